@@ -1,0 +1,144 @@
+"""Patterns in which products applications use together.
+
+An application's *profile* is the set of its products. Many applications share one, so models are fitted to the
+distinct profiles, weighted by their numbers of applications.
+"""
+
+from collections.abc import Sequence
+from fractions import Fraction
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from accessgov.functions import risk
+from accessgov.functions.literals import constant, text_array, texts_by
+from accessgov.functions.text import strip
+from accessgov.operators.mapping import connected_products
+from accessgov.policy import REQUIRED_PRODUCTS
+from accessgov.scale.joins import lookup
+from accessgov.sources.tables import setting_rows
+from accessgov.sources.workspace import materialize
+
+# Keeps the regression of one product on the others stable when few applications use it.
+_RIDGE = 20.0
+
+
+def _profiles(current_apps: DataFrame, connections: DataFrame, product_ids: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The applications that use any of these ``products``, and each profile with its ``count`` and ``features``."""
+    held = connected_products(connections, product_ids)
+    users = materialize(current_apps.join(held, "app_id")).filter(F.size("products") > 0)
+    marks = F.transform(text_array(product_ids), lambda product: F.array_contains("products", product).cast("double"))
+    # Sorted, so that seeded methods see the same input on every run.
+    counted = users.groupBy("products").count().sortWithinPartitions("products")
+    return users, materialize(counted.withColumn("features", array_to_vector(marks)))
+
+
+def _sum_of(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def peer_groups(
+    current_apps: DataFrame, connections: DataFrame, products: DataFrame, groups: int = 8, seed: int = 0
+) -> DataFrame:
+    """Each connected application's k-means group, and its squared distance from the mean profile of that group."""
+    product_ids = sorted(product.product_id for product in setting_rows(products, "products"))
+    users, profiles = _profiles(current_apps.select("app_id"), connections, product_ids)
+    if profiles.isEmpty():
+        grouped = profiles.withColumn("peer_group", F.lit(0))
+    else:
+        grouped = KMeans(k=groups, seed=seed, weightCol="count", predictionCol="peer_group").fit(profiles).transform(profiles)
+    # The fitted centres are one step behind the final assignment, so the means are taken afresh.
+    mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("count"))).alias("mean")
+    squares = F.zip_with(vector_to_array("features"), "mean", lambda own, usual: (own - usual) * (own - usual))
+    with_mean = lookup(grouped, grouped.groupBy("peer_group").agg(mean), "peer_group")
+    placed = materialize(with_mean.select("products", "peer_group", _sum_of(squares).alias("squared_distance")))
+    size = F.size("products").alias("products")
+    return lookup(users, placed, "products").select("app_id", size, "peer_group", "squared_distance")
+
+
+def bundles(connections: DataFrame, least_share: Fraction = Fraction(2, 100)) -> DataFrame:
+    """Every set of two or more product ids that at least this share of the connected applications holds in full."""
+    pairs = materialize(connections.select("app_id", "iam_product_id").dropna().distinct())
+    holders = max(pairs.select("app_id").distinct().count(), 1)
+    fewest = -(-holders * least_share.numerator // least_share.denominator)
+    common = pairs.groupBy("iam_product_id").count().filter(F.col("count") >= fewest)
+    supports = {product: apps / holders for product, apps in setting_rows(common, "common product ids")}
+
+    # Baskets hold only common ids, which bounds them however many mistyped ones an application has.
+    baskets = connected_products(pairs, sorted(supports))
+    found = FPGrowth(itemsCol="products", minSupport=(fewest - 0.5) / holders).fit(baskets).freqItemsets
+    single = constant(supports, "map<string,double>")
+    by_chance = F.aggregate(F.sort_array("items"), F.lit(1.0), lambda so_far, product: so_far * single[product])
+    support = F.col("freq") / holders
+    return found.filter(F.size("items") >= 2).select(
+        F.array_join(F.sort_array("items"), ",").alias("bundle"),
+        F.size("items").alias("bundle_size"),
+        F.col("freq").alias("apps"),
+        support.alias("support"),
+        (support / by_chance).alias("lift"),
+    )
+
+
+def _affinities(profiles: DataFrame, product_ids: Sequence[str]) -> np.ndarray:
+    """Entry (i, j): how much using product i speaks for using product j.
+
+    This is the closed-form ridge regression of each product on all others (Steck, "Embarrassingly shallow
+    autoencoders for sparse data", 2019). Spark sums the matrix of joint uses, whose side is the registry's length.
+    """
+    joint_uses = Summarizer.sum(F.col("features"), F.col("count"))
+    by_product = profiles.withColumn("product", F.explode("products")).groupBy("product").agg(joint_uses)
+    gram = _RIDGE * np.eye(len(product_ids))
+    for product, uses in setting_rows(by_product, "products"):
+        gram[product_ids.index(product)] += uses.toArray()
+    inverse = np.linalg.inv(gram)
+    return np.eye(len(product_ids)) - inverse / np.diag(inverse)
+
+
+def recommend(current_apps: DataFrame, connections: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
+    """Up to ``k`` further products for each connected application, each with the product that speaks most for it.
+
+    Products that its tier or the registry requires anyway, or that do not support its environment, are left out.
+    """
+    registry = sorted(setting_rows(products, "products"), key=lambda product: product.product_id)
+    product_ids = [product.product_id for product in registry]
+    apps = current_apps.select(
+        "app_id", "data_sensitivity", strip("environment").alias("environment"), risk.tier_level().alias("tier_level")
+    )
+    users, profiles = _profiles(apps, connections, product_ids)
+    weights = _affinities(profiles, product_ids)
+    candidates = constant(
+        [{"id": product, "from": dict(zip(product_ids, weights[:, j]))} for j, product in enumerate(product_ids)],
+        "array<struct<id:string,from:map<string,double>>>",
+    )
+
+    def scored(candidate: Column) -> Column:
+        pulls = F.transform("products", lambda held: candidate["from"][held])
+        strongest = F.element_at("products", F.array_position(pulls, F.array_max(pulls)).cast("int"))
+        return F.struct(F.round(_sum_of(pulls), 6).alias("score"), candidate["id"].alias("id"), strongest.alias("because"))
+
+    def is_new(offer: Column) -> Column:
+        return (offer["score"] > 0) & ~F.array_contains("products", offer["id"])
+
+    required_for = {product.product_id: product.required_for_sensitivity or [] for product in registry}
+    runs_in = {p.product_id: set(p.supported_environments) - {None} for p in registry if p.supported_environments is not None}
+
+    def suits(offer: Column) -> Column:
+        by_tier = F.array_contains(texts_by(risk.level_name(F.col("tier_level")), REQUIRED_PRODUCTS), offer["id"])
+        by_registry = F.array_contains(texts_by(offer["id"], required_for), F.col("data_sensitivity"))
+        unsupported = ~F.array_contains(texts_by(offer["id"], runs_in), F.col("environment"))
+        return ~(by_tier | by_registry | unsupported).eqNullSafe(True)
+
+    offers = F.sort_array(F.filter(F.transform(candidates, scored), is_new), asc=False).alias("offers")
+    offered = lookup(users, materialize(profiles.select("products", offers)), "products")
+    return offered.select("app_id", F.posexplode(F.slice(F.filter("offers", suits), 1, k)).alias("place", "offer")).select(
+        "app_id",
+        (F.col("place") + 1).alias("product_rank"),
+        F.col("offer.id").alias("product_id"),
+        "offer.score",
+        F.col("offer.because").alias("because_of"),
+    )

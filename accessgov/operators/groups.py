@@ -1,0 +1,73 @@
+"""Applications that belong together: through their reviewers, or because they are the same one registered twice."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from accessgov.functions.text import as_email, names_somebody
+from accessgov.scale.components import connected_components
+from accessgov.scale.joins import lookup
+from accessgov.sources.workspace import materialize
+
+SHORTEST_COMPARED_NAME = 8
+
+# Tell the two kinds of node apart in the graph of applications and reviewers.
+_APP, _REVIEWER = "a", "r"
+
+
+def review_circles(connections: DataFrame) -> DataFrame:
+    """Each application's circle: all those linked to it by a chain of shared reviewers.
+
+    Reviewers are nodes of the graph too, so one who signs for a million applications costs a million edges and
+    not all their pairs.
+    """
+    email = as_email("reviewed_by")
+    app = F.concat(F.lit(_APP), "app_id")
+    partner = F.when(names_somebody(email), F.concat(F.lit(_REVIEWER), email)).otherwise(app)
+    nodes = connected_components(connections.dropna(subset="app_id").select(app.alias("a"), partner.alias("b")))
+    node = F.col("node")
+    members = nodes.select("component", F.when(node.startswith(_APP), F.substr(node, F.lit(2))).alias("app_id"))
+    circles = members.groupBy("component").agg(
+        F.min("app_id").alias("circle_id"),
+        F.count("app_id").alias("circle_apps"),
+        F.count_if(F.isnull("app_id")).alias("circle_reviewers"),
+    )
+    return lookup(members.dropna(subset="app_id"), circles, "component", "inner").drop("component")
+
+
+def _near_names(names: DataFrame) -> DataFrame:
+    """Edges that connect exactly those names of a department that are one edit apart.
+
+    Each name gives its patterns with one character blanked out or one blank put in. Two names are one edit apart
+    if and only if they share a pattern, and no pattern fits more than 37 names: one per letter and digit, and the
+    one without. Each name is tied to the least name of the pattern.
+    """
+    plain, length = F.col("plain"), F.length("plain")
+    cut = F.col("cut")
+    head, tail = F.left(plain, F.shiftright(cut, 1)), F.right(plain, length - F.shiftright(cut + 1, 1))
+    patterns = names.withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * length))).select(
+        F.col("first_app").alias("a"),
+        F.xxhash64("department", head, tail).alias("pattern"),
+        F.xxhash64(tail, head, "department").alias("check"),
+    )
+    least = F.min("a").over(Window.partitionBy("pattern", "check")).alias("b")
+    return patterns.select("a", least).filter(F.col("a") != F.col("b"))
+
+
+def duplicate_groups(current_apps: DataFrame) -> DataFrame:
+    """The applications of a department whose names, reduced to letters and digits, chain up by single edits."""
+    plain = F.lower(F.regexp_replace("app_name", "[^A-Za-z0-9]+", ""))
+    named = materialize(
+        current_apps.filter(F.length(plain) >= SHORTEST_COMPARED_NAME).select(
+            "app_id", "app_name", F.struct("department", plain.alias("plain")).alias("name")
+        )
+    )
+    names = materialize(named.groupBy("name").agg(F.min("app_id").alias("first_app"), F.count("*").alias("apps")))
+    chains = connected_components(_near_names(names.select("name.*", "first_app"))).toDF("first_app", "chain")
+    grouped = materialize(
+        names.join(chains, "first_app", "left")
+        .filter(F.isnotnull("chain") | (F.col("apps") > 1))
+        .withColumn("chain", F.coalesce("chain", "first_app"))
+    )
+    groups = grouped.groupBy("chain").agg(F.min("first_app").alias("group_id"), F.sum("apps").alias("group_size"))
+    by_name = lookup(grouped.select("name", "chain"), groups, "chain", "inner")
+    return lookup(named, by_name, "name", "inner").select("app_id", "app_name", "group_id", "group_size")

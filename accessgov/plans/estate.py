@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accessgov.operators import cleaning, departments, feeds, gaps, remediation
 from accessgov.policy import FieldRules, RemediationRules
-from accessgov.sources.rules import field_rules_from_table, remediation_rules_from_table
-from accessgov.sources.tables import read_table
+from accessgov.sources.folder import SourceFolder
 from accessgov.sources.workspace import materialize, scratch_folder
 
 # The default dates: the day of the export, and the day up to which the feeds that follow it run.
@@ -25,13 +24,12 @@ class Estate:
     """The applications, products and connections in ``data_dir`` as they stand on ``as_of``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: date = RUN_DATE):
-        self._spark = spark
-        self._data_dir = data_dir
+        self._sources = SourceFolder(spark, data_dir)
         self.as_of = as_of
 
     def table(self, name: str) -> DataFrame:
         """A source table, raw."""
-        return read_table(self._spark, self._data_dir, name)
+        return self._sources.table(name)
 
     @cached_property
     def apps(self) -> DataFrame:
@@ -61,12 +59,12 @@ class Estate:
     @cached_property
     def rules(self) -> RemediationRules:
         """The deadline policy."""
-        return remediation_rules_from_table(self.table("remediation_rules"))
+        return self._sources.remediation_rules()
 
     @cached_property
     def field_rules(self) -> FieldRules:
         """The ownership of each field."""
-        return field_rules_from_table(self.table("field_rules"))
+        return self._sources.field_rules()
 
     @cached_property
     def by_department(self) -> DataFrame:

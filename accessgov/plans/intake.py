@@ -9,7 +9,6 @@ from accessgov.operators import cleaning, quality
 from accessgov.plans.estate import RUN_DATE, Estate, output_path
 from accessgov.scale.totals import stack
 from accessgov.sources import registry, sheets
-from accessgov.sources.tables import read_table
 from accessgov.sources.workspace import cached, save
 
 
@@ -29,7 +28,7 @@ def current_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_registry_drafts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed product entries of all registry drafts. Unreadable drafts are quarantined with the reason."""
-    parsed = registry.parse_documents(read_table(spark, data_dir, "registry_drafts"))
+    parsed = registry.parse_documents(Estate(spark, data_dir).table("registry_drafts"))
     save(registry.rejected_documents(parsed), output_path(spark, output_dir, "registry_drafts/quarantine"))
     return registry.product_entries(parsed, "draft_id")
 
@@ -37,7 +36,7 @@ def load_registry_drafts(spark: SparkSession, data_dir: str, output_dir: str | N
 def load_review_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the records of all review spreadsheets. Bad sheets and records are quarantined with the reason."""
     folder = output_path(spark, output_dir, "review_sheets")
-    with cached(sheets.parse_sheets(read_table(spark, data_dir, "review_sheets"))) as parsed:
+    with cached(sheets.parse_sheets(Estate(spark, data_dir).table("review_sheets"))) as parsed:
         save(sheets.rejected_records(parsed), f"{folder}/quarantine")
         return save(sheets.accepted_records(parsed).drop("uploaded_at"), f"{folder}/records")
 
@@ -56,7 +55,7 @@ def validate_sources(
     validations = {"app_inventory": quality.inventory_validation(), "connection_log": quality.log_validation(as_of)}
     summaries = {}
     for table, validation in validations.items():
-        passing, failing = validation.split(read_table(spark, data_dir, table))
+        passing, failing = validation.split(Estate(spark, data_dir).table(table))
         summaries[table] = validation.summarise(
             save(passing, f"{folder}/{table}/passing"), save(failing, f"{folder}/{table}/quarantine")
         )
@@ -66,7 +65,7 @@ def validate_sources(
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blanks, padding, variety and dominant value of every column of the inventory and the log."""
     tables = ("app_inventory", "connection_log")
-    return _by_source({table: quality.profile(read_table(spark, data_dir, table)) for table in tables})
+    return _by_source({table: quality.profile(Estate(spark, data_dir).table(table)) for table in tables})
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +78,5 @@ def mixed_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date behind every date text of the inventory and the log, by an ordered list of accepted formats."""
     dated = {"app_inventory": ("app_id", "last_updated"), "connection_log": ("connection_id", "last_reviewed")}
     return _by_source(
-        {table: quality.recover_dates(read_table(spark, data_dir, table), *columns) for table, columns in dated.items()}
+        {table: quality.recover_dates(Estate(spark, data_dir).table(table), *columns) for table, columns in dated.items()}
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accessgov.operators import estimates, groups, reviews
 from accessgov.plans.estate import RUN_DATE, Estate
-from accessgov.sources.tables import read_table
 
 
 def review_logging_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +68,4 @@ def approx_busiest_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_reviewed_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, estimates of how many applications had a review in that week and in the past half year."""
-    return estimates.rolling_reviewed_apps(read_table(spark, data_dir, "access_reviews"))
+    return estimates.rolling_reviewed_apps(Estate(spark, data_dir).table("access_reviews"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accessgov.operators import gaps, tickets
 from accessgov.plans.estate import FEED_END, RUN_DATE, Estate, output_path
-from accessgov.sources.tables import read_table
 from accessgov.sources.workspace import materialize
 from accessgov.stores.tickets import TicketStore
 
@@ -55,4 +54,4 @@ def ticket_escalations(spark: SparkSession, data_dir: str, as_of: date = RUN_DAT
 
 def recurring_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults that came back after their ticket was closed."""
-    return tickets.recurring_findings(read_table(spark, data_dir, "remediation_tickets"))
+    return tickets.recurring_findings(Estate(spark, data_dir).table("remediation_tickets"))

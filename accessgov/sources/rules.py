@@ -48,11 +48,8 @@ def _section(value: object, name: str) -> Mapping:
 
 def read_policy(spark: SparkSession, path: str) -> Mapping:
     """The sections of a YAML policy file."""
-    location = Location(spark, path)
-    if not location.exists():
-        raise PolicyError(f"there is no policy file {path}")
     try:
-        return _section(yaml.safe_load(location.read_text()), path)
+        return _section(yaml.safe_load(Location(spark, path).read_text()), path)
     except yaml.YAMLError as error:
         raise PolicyError(f"{path} is not valid YAML: {error}") from error
 

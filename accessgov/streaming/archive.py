@@ -17,7 +17,7 @@ class UpdateArchive(FeedJob):
     """Lands every update exactly once, raw: in ``archive``, split by arrival date, or else in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.archive = AppendTable(spark, f"{folder}/archive", _SCHEMA, split_by=["arrival_date"])
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", _SCHEMA)
 

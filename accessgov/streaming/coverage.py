@@ -20,7 +20,7 @@ class DepartmentCoverage(FeedJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, current_apps: DataFrame, current_connections: DataFrame):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         departments = AppendTable(spark, f"{folder}/departments", "app_id string, department string")
         departments.append(0, current_apps)
         self._departments = departments.read()

@@ -9,7 +9,7 @@ from accessgov.functions import risk
 from accessgov.functions.dates import duration
 from accessgov.functions.numbers import total
 from accessgov.functions.text import as_code
-from accessgov.operators import feeds
+from accessgov.operators.feeds import logged_records
 from accessgov.policy import INVENTORY_SOURCE
 from accessgov.scale.joins import lookup
 from accessgov.scale.sequences import with_running
@@ -25,13 +25,6 @@ _CONFIRMATIONS = "update_id bigint, app_id string, changed_at timestamp_ntz"
 _PROPOSALS = "update_id bigint, app_id string, raised_at timestamp_ntz, followups bigint, first_followup_at timestamp_ntz"
 
 
-def followup_events(app_feed: DataFrame, connection_feed: DataFrame) -> DataFrame:
-    """Both feeds as one: proposals of high sensitivity, marked ``is_proposal``, and confirmations of connections."""
-    proposals = app_feed.filter((F.col("source_system") == INVENTORY_SOURCE) & (as_code("data_sensitivity") == "HIGH"))
-    confirmations = feeds.logged_records(connection_feed).filter(risk.is_active())
-    return proposals.select(*_EVENT, F.lit(True).alias("is_proposal")).union(confirmations.select(*_EVENT, F.lit(False)))
-
-
 def count_followups(proposals: DataFrame, confirmations: DataFrame, within: timedelta = FOLLOWUP_TIME) -> DataFrame:
     """For each proposal, the confirmations of its application from ``raised_at`` until ``within`` later.
 
@@ -58,14 +51,23 @@ def count_followups(proposals: DataFrame, confirmations: DataFrame, within: time
 
 
 class ReclassificationFollowup(FeedJob):
-    """Follows :func:`followup_events`. Either side may come first: each batch recounts the proposals it touches."""
+    """Follows both feeds. Either side may come first: each batch recounts the proposals that it touches."""
+
+    feeds = ("app_updates", "connection_updates")
 
     def __init__(self, spark: SparkSession, folder: str, current_apps: DataFrame):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self._confirmations = AppendTable(spark, f"{folder}/confirmations", _CONFIRMATIONS)
         self._proposals = KeyedTable(spark, f"{folder}/proposals", _PROPOSALS, ["update_id"])
         self._not_high = materialize(current_apps.filter(~F.col("data_sensitivity").eqNullSafe("HIGH")).select("app_id"))
 
+    def events(self, *streams: DataFrame) -> DataFrame:
+        """Proposals of high sensitivity, marked ``is_proposal``, and confirmations of connections."""
+        apps, connections = streams
+        proposals = apps.filter((F.col("source_system") == INVENTORY_SOURCE) & (as_code("data_sensitivity") == "HIGH"))
+        confirmations = logged_records(connections).filter(risk.is_active()).select(*_EVENT, F.lit(False))
+        return proposals.select(*_EVENT, F.lit(True).alias("is_proposal")).union(confirmations)
+
     def process(self, rows: DataFrame, batch: int) -> None:
         confirming = rows.filter(~F.col("is_proposal")).select(*_EVENT)
         confirmed_apps = append_unseen(self._confirmations, batch, confirming, "update_id", "changed_at").select("app_id")

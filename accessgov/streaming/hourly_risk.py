@@ -21,7 +21,7 @@ class HourlyRisk(FeedJob):
     """Adds every record, once and however late, to the hour in which the change was made."""
 
     def __init__(self, spark: SparkSession, folder: str, current_apps: DataFrame):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self._counted = AppendTable(spark, f"{folder}/counted", f"update_id bigint, {_SCHEMA}")
         self._hours = KeyedTable(spark, f"{folder}/hours", _SCHEMA, _KEY)
         self._levels = materialize(current_apps.select("app_id", risk.app_level().alias("app_level")))

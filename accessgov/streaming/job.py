@@ -36,8 +36,16 @@ def append_unseen(table: AppendTable, batch: int, rows: DataFrame, id_column: st
 class FeedJob(ABC):
     """A streaming job that keeps its progress and its tables in one folder, and can be stopped at any point."""
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    feeds: tuple[str, ...] = ("connection_updates",)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._progress = f"{folder}/progress"
+
+    def events(self, *streams: DataFrame) -> DataFrame:
+        """The one stream that the job processes, made of a stream for each of its ``feeds``."""
+        (only,) = streams
+        return only
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -50,20 +58,21 @@ class FeedJob(ABC):
     def pass_time(self) -> None:
         """Do what falls due even when no rows arrive. For most jobs that is nothing."""
 
-    def catch_up(self, feed: DataFrame) -> None:
-        """Process whatever has arrived since the job last ran, and stop."""
-        self._start(feed, availableNow=True).awaitTermination()
+    def catch_up(self, feeds_dir: str, files_per_batch: int | None = None) -> None:
+        """Process whatever has arrived in ``<feeds_dir>/<feed>`` since the job last ran, and stop."""
+        self._start(feeds_dir, files_per_batch, availableNow=True).awaitTermination()
         self.pass_time()
 
-    def follow(self, feed: DataFrame, seconds: int) -> None:
+    def follow(self, feeds_dir: str, seconds: int, files_per_batch: int | None = None) -> None:
         """Process arrivals at this interval until the query is stopped."""
-        query = self._start(feed, processingTime=f"{seconds} seconds")
+        query = self._start(feeds_dir, files_per_batch, processingTime=f"{seconds} seconds")
         try:
             while not query.awaitTermination(seconds):
                 self.pass_time()
         finally:
             query.stop()
 
-    def _start(self, feed: DataFrame, **trigger) -> StreamingQuery:
-        writer = feed.writeStream.foreachBatch(lambda rows, epoch: self.process(rows, epoch + 1))
-        return writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+    def _start(self, feeds_dir: str, files_per_batch: int | None, **trigger) -> StreamingQuery:
+        streams = (read_feed(self._spark, feed, f"{feeds_dir}/{feed}", files_per_batch) for feed in self.feeds)
+        writer = self.events(*streams).writeStream.foreachBatch(lambda rows, epoch: self.process(rows, epoch + 1))
+        return writer.option("checkpointLocation", self._progress).trigger(**trigger).start()

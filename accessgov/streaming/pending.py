@@ -42,7 +42,7 @@ class PendingTimeouts(FeedJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, clock: Callable[[], datetime] = datetime.now):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self._changes = AppendTable(spark, f"{folder}/state_changes", _CHANGES)
         self._spells = KeyedTable(spark, f"{folder}/spells", _SPELLS, _KEY)
         self._alerts = KeyedTable(spark, f"{folder}/alerts", _SPELLS, _KEY)

@@ -23,7 +23,7 @@ class RemediationStream(FeedJob):
     """Keeps in ``queue`` one entry per gap, from the first record to show it, and in ``tickets`` the critical ones."""
 
     def __init__(self, spark: SparkSession, folder: str, current_apps: DataFrame, rules: RemediationRules):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.queue = KeyedTable(spark, f"{folder}/queue", _SCHEMA, GAP_KEY)
         self.tickets = KeyedTable(spark, f"{folder}/ticket_feed", _SCHEMA, GAP_KEY)
         self._facts = materialize(gaps.app_facts(current_apps))

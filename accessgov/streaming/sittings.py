@@ -15,8 +15,10 @@ _SITTINGS = "reviewer string, started_at timestamp_ntz, ended_at timestamp_ntz,
 class ReviewSittings(FeedJob):
     """Joins the new reviews of each batch with the stored sittings around them; a late one may join two."""
 
+    feeds = ("access_reviews",)
+
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self._counted = AppendTable(spark, f"{folder}/counted", _REVIEWS)
         self._sittings = KeyedTable(spark, f"{folder}/sittings", _SITTINGS, ["reviewer", "started_at"])
 

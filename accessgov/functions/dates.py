@@ -73,6 +73,11 @@ def as_hours(seconds: Column) -> Column:
     return seconds.cast("double") / SECONDS_PER_HOUR
 
 
+def time_slot(timestamp: str, length: timedelta = timedelta(minutes=1)) -> Column:
+    """The number of the slot into which a timestamp column falls, when all time is cut into slots of this length."""
+    return F.call_function("div", F.col(timestamp) - moment(datetime.min), duration(length))
+
+
 def hour_start(timestamp: Column | str) -> Column:
     """The first instant of the clock hour; ``date_trunc`` would go through the session's zone."""
     return F.to_date(timestamp).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(timestamp))

@@ -24,6 +24,9 @@ from accessgov.scale.joins import lookup
 from accessgov.sources.tables import setting_rows
 from accessgov.sources.workspace import materialize
 
+# K-means can settle on a poor split, so the best of several starts is taken.
+_STARTS = 3
+
 # Keeps the regression of one product on the others stable when few applications use it.
 _RIDGE = 20.0
 
@@ -51,7 +54,9 @@ def peer_groups(
     if profiles.isEmpty():
         grouped = profiles.withColumn("peer_group", F.lit(0))
     else:
-        grouped = KMeans(k=groups, seed=seed, weightCol="count", predictionCol="peer_group").fit(profiles).transform(profiles)
+        learner = KMeans(k=groups, weightCol="count", predictionCol="peer_group")
+        models = [learner.setSeed(seed + start).fit(profiles) for start in range(_STARTS)]
+        grouped = min(models, key=lambda model: round(model.summary.trainingCost, 3)).transform(profiles)
     # The fitted centres are one step behind the final assignment, so the means are taken afresh.
     mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("count"))).alias("mean")
     squares = F.zip_with(vector_to_array("features"), "mean", lambda own, usual: (own - usual) * (own - usual))

@@ -19,6 +19,7 @@ _REGISTER_BITS = 14
 
 # With this many counters a frequency is overestimated by less than 0.04% of all rows.
 _TRACKED_REVIEWERS = 10_000
+_SKETCH_GROUPS = 512
 
 AGE_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
@@ -68,9 +69,13 @@ def busiest_reviewers(connections: DataFrame, share: float = 0.005) -> DataFrame
     signed = connections.select(as_email("reviewed_by").alias("reviewer")).filter(names_somebody(F.col("reviewer")))
     # Estimates are never too low, and too little too high for more people than this to reach the share.
     most = min(int(2 / share), _TRACKED_REVIEWERS)
-    top = F.expr(f"approx_top_k(reviewer, {most}, {_TRACKED_REVIEWERS})").alias("top")
-    candidates = signed.agg(top, F.count("*").alias("rows")).select(F.inline("top"), "rows")
-    return candidates.filter(F.col("count") / F.col("rows") >= share).toDF("reviewer", "approx_connections", "total_rows")
+    sketch = F.expr(f"approx_top_k_accumulate(reviewer, {_TRACKED_REVIEWERS})").alias("sketch")
+    # The partitions' sketches are merged in groups first, so that no task has to read them all.
+    grouped = signed.withColumn("part", F.spark_partition_id() % _SKETCH_GROUPS).groupBy("part")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_REVIEWERS}), {most})").alias("top")
+    merged = grouped.agg(sketch, F.count("*").alias("rows")).groupBy(F.lit("all")).agg(top, *totals("rows"))
+    candidates = merged.select(F.inline("top"), "rows").toDF("reviewer", "approx_connections", "total_rows")
+    return candidates.filter(F.col("approx_connections") / F.col("total_rows") >= share)
 
 
 def rolling_reviewed_apps(reviews: DataFrame, weeks: int = 26) -> DataFrame:

@@ -9,6 +9,7 @@ from accessgov.policy import LOG_SOURCE
 from accessgov.scale.sequences import state_periods
 from accessgov.scale.totals import stack
 from accessgov.sources.schemas import CONNECTION_COLUMNS
+from accessgov.sources.workspace import materialize
 
 DELETED = "DELETED"
 
@@ -55,15 +56,16 @@ def deciding_updates(feed: DataFrame) -> DataFrame:
 def newer_than_stored(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """Those deciding updates that are newer than the stored row of their connection, if there is one."""
     applied = stored.filter(F.col("last_update_id").isNotNull()).select("connection_id", version().alias("applied"))
-    compared = updates.join(applied, "connection_id", "left")
+    # Narrowed first, so that a small batch is broadcast to the stored rows instead of having them all shuffled.
+    compared = updates.join(applied.join(updates, "connection_id", "left_semi"), "connection_id", "left")
     return compared.filter(F.col("applied").isNull() | (version() > F.col("applied"))).drop("applied")
 
 
 def merged_log(current_connections: DataFrame, feed: DataFrame) -> DataFrame:
     """The log, or those of its columns that are given, after the whole feed."""
-    updates = deciding_updates(feed)
+    updates = materialize(deciding_updates(feed).select(*current_connections.columns, "is_deleted"))
     untouched = current_connections.join(updates, "connection_id", "left_anti")
-    return untouched.unionByName(updates.filter(~F.col("is_deleted")).select(*untouched.columns))
+    return untouched.unionByName(updates.filter(~F.col("is_deleted")).drop("is_deleted"))
 
 
 def state_changes(feed: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessgov.functions import risk
-from accessgov.functions.literals import text_array, texts_by
+from accessgov.functions.literals import texts_by
 from accessgov.functions.ordering import newest_first, place_in
-from accessgov.operators.mapping import connected_products
 from accessgov.policy import (
     GAP_TYPES,
     MISSING_CONNECTION,
@@ -77,6 +76,12 @@ def requirement_tiers(facts: DataFrame, required: Requirements = REQUIRED_PRODUC
     return tiers.filter(F.col("tier").isin(*required))
 
 
+def _once_per_failed(rows: DataFrame, tests: Mapping[str, Column], column: str) -> DataFrame:
+    """Each row once for every test that is true of it, with that test's name in ``column``."""
+    names = F.array(*(F.when(test, name) for name, test in tests.items()))
+    return rows.withColumn(column, F.explode(names)).filter(F.isnotnull(column))
+
+
 def connection_faults(connections: DataFrame, gap_types: Sequence[str] = GAP_TYPES) -> DataFrame:
     """Each connection once per fault of its record, in one pass, with ``gap_type``, ``value`` and ``level``."""
     tests = {
@@ -84,8 +89,7 @@ def connection_faults(connections: DataFrame, gap_types: Sequence[str] = GAP_TYP
         UNDOCUMENTED_CONNECTION: risk.is_undocumented(),
         MISSING_REVIEW_DATE: risk.is_active() & F.col("last_reviewed").isNull(),
     }
-    raised = F.array(*(F.when(test, gap_type) for gap_type, test in tests.items() if gap_type in gap_types))
-    faults = connections.withColumn("gap_type", F.explode(raised)).filter(F.col("gap_type").isNotNull())
+    faults = _once_per_failed(connections, {name: tests[name] for name in tests if name in gap_types}, "gap_type")
     age = F.when(F.col("gap_type") == STALE_REVIEW, F.col("days_since_review").cast("string"))
     return faults.withColumns(
         {"value": F.coalesce(age, "connection_id", F.lit(_NO_ID)), "level": risk.connection_level()}
@@ -106,24 +110,26 @@ def app_faults(facts: DataFrame, connections: DataFrame, gap_types: Sequence[str
 
     Any connection meets a requirement, whatever its status. Only a connected application counts as ownerless.
     """
-    required = required if MISSING_CONNECTION in gap_types else {}
-    held = connected_products(connections, sorted(set().union(*required.values())))
-    tier = risk.level_name(F.col("tier_level"))
-    nothing = text_array([])
-    lacking = F.array_except(F.coalesce(texts_by(tier, required), nothing), F.coalesce("products", nothing))
-    ownerless = F.col("ownerless") & F.col("products").isNotNull() & (UNKNOWN_OWNER in gap_types)
-    values = F.concat(lacking, F.when(ownerless, text_array([None])).otherwise(nothing))
-    is_product = F.col("value").isNotNull()
+    product_ids = sorted(set().union(*required.values())) if MISSING_CONNECTION in gap_types else []
+    marks = F.array(*(F.bool_or(F.col("iam_product_id") == product_id) for product_id in product_ids))
+    connected = connections.groupBy("app_id").agg(marks.alias("held"))
+
+    tier, held, fault = risk.level_name(F.col("tier_level")), F.col("held"), F.col("fault")
+    tests = {UNKNOWN_OWNER: F.col("ownerless") & held.isNotNull() & (UNKNOWN_OWNER in gap_types)}
+    for place, product_id in enumerate(product_ids):
+        needs_it = tier.isin([name for name, needed in required.items() if product_id in needed])
+        tests[product_id] = needs_it & ~held[place].eqNullSafe(True)
+    is_product = fault != UNKNOWN_OWNER
     return (
-        facts.join(held, "app_id", "left")
-        .withColumn("value", F.explode(values))
+        _once_per_failed(facts.join(connected, "app_id", "left"), tests, "fault")
         .withColumns(
             {
-                "gap_type": F.when(is_product, MISSING_CONNECTION).otherwise(UNKNOWN_OWNER),
+                "gap_type": F.when(is_product, MISSING_CONNECTION).otherwise(fault),
                 "risk_range": F.when(is_product, tier).otherwise("MEDIUM"),
+                "value": F.when(is_product, fault),
             }
         )
-        .drop("app_level", "tier_level", "ownerless", "products")
+        .drop("app_level", "tier_level", "ownerless", "held", "fault")
     )
 
 

@@ -1,6 +1,6 @@
 """Applications that belong together: through their reviewers, or because they are the same one registered twice."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessgov.functions.text import as_email, names_somebody
@@ -10,6 +10,10 @@ from accessgov.sources.workspace import materialize
 
 SHORTEST_COMPARED_NAME = 8
 
+# Spans of a name are cut into this many parts until none is too wide to be searched character by character.
+_PARTS = 4
+_WIDEST_SEARCHED_SPAN = 1000
+
 # Tell the two kinds of node apart in the graph of applications and reviewers.
 _APP, _REVIEWER = "a", "r"
 
@@ -34,23 +38,39 @@ def review_circles(connections: DataFrame) -> DataFrame:
     return lookup(members.dropna(subset="app_id"), circles, "component", "inner").drop("component")
 
 
+def _blank_out(spans: DataFrame, width: Column) -> DataFrame:
+    """Cut each span into spans of this width, each with a 128-bit ``pattern`` of what lies outside it."""
+    start, stop, size = F.col("start"), F.col("stop"), F.col("size")
+    cut = spans.withColumn("width", width).withColumn("start", F.explode(F.sequence(start, stop - 1, "width")))
+    outside = ["department", size, F.left("plain", start), F.right("plain", size - stop)]
+    pattern = F.struct(F.xxhash64(*outside).alias("high"), F.xxhash64(*reversed(outside)).alias("low"))
+    return cut.withColumn("stop", F.least(start + F.col("width"), stop)).withColumn("pattern", pattern).drop("width")
+
+
 def _near_names(names: DataFrame) -> DataFrame:
     """Edges that connect exactly those names of a department that are one edit apart.
 
-    Each name gives its patterns with one character blanked out or one blank put in. Two names are one edit apart
-    if and only if they share a pattern, and no pattern fits more than 37 names: one per letter and digit, and the
-    one without. Each name is tied to the least name of the pattern.
+    Two names are one edit apart if and only if they share a pattern with one blank, which takes the place of a
+    character or is put in between two. No such pattern fits more than 37 names, one per letter and digit and one
+    without, and each is tied to the least of them.
+
+    Names that share a pattern also share it with a wider blank. So wide blanks are tried first, and only the few
+    spans in which another name can differ are searched further, however long a name is.
     """
-    plain, length = F.col("plain"), F.length("plain")
-    cut = F.col("cut")
-    head, tail = F.left(plain, F.shiftright(cut, 1)), F.right(plain, length - F.shiftright(cut + 1, 1))
-    patterns = names.withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * length))).select(
-        F.col("first_app").alias("a"),
-        F.xxhash64("department", head, tail).alias("pattern"),
-        F.xxhash64(tail, head, "department").alias("check"),
-    )
-    least = F.min("a").over(Window.partitionBy("pattern", "check")).alias("b")
-    return patterns.select("a", least).filter(F.col("a") != F.col("b"))
+    length = F.length("plain")
+    spans = names.withColumn("size", F.explode(F.array(length, length + 1)))
+    spans = spans.withColumns({"start": F.lit(0), "stop": F.col("size")})
+    (widest,) = names.agg(F.coalesce(F.max(length), F.lit(0))).first()
+    while True:
+        parts = _blank_out(spans, F.ceil((F.col("stop") - F.col("start")) / _PARTS).cast("int"))
+        parts = parts.withColumn("pattern", F.col("pattern.high"))
+        shared = materialize(parts.groupBy("pattern").count().filter(F.col("count") > 1).select("pattern"))
+        spans = materialize(lookup(parts, shared, "pattern", "left_semi").drop("pattern"))
+        widest /= _PARTS
+        if widest <= _WIDEST_SEARCHED_SPAN:
+            break
+    least = F.min("first_app").over(Window.partitionBy("pattern.high", "pattern.low"))
+    return _blank_out(spans, F.lit(1)).select("first_app", least).toDF("a", "b").filter(F.col("a") != F.col("b"))
 
 
 def duplicate_groups(current_apps: DataFrame) -> DataFrame:

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from accessgov.functions import risk
 from accessgov.functions.literals import text_array
-from accessgov.scale.joins import lookup
+from accessgov.scale.joins import fits_broadcast, lookup
 from accessgov.sources.schemas import text_schema
+from accessgov.sources.tables import MAX_SETTING_ROWS
 
 MAP_APP_COLUMNS = ("app_name", "owner", "department", "environment", "data_sensitivity", "business_critical")
-MAP_COLUMNS = (
+ENRICHED_COLUMNS = (
     "connection_id", "app_id", *MAP_APP_COLUMNS, "iam_product_id", "product_name", "type", "connection_status",
-    "last_reviewed", "reviewed_by", "days_since_review", "is_stale", "risk_range",
+    "last_reviewed", "reviewed_by",
 )
+MAP_COLUMNS = (*ENRICHED_COLUMNS, "days_since_review", "is_stale", "risk_range")
 MAP_SCHEMA = text_schema(MAP_COLUMNS, last_reviewed="date", days_since_review="int", is_stale="boolean")
 
 # What :func:`map_counts` counts. Only ``total_connections`` leaves out rows without a connection id.
@@ -23,14 +25,21 @@ RISK_COUNTS = ("high_risk", "medium_risk", "low_risk")
 MAP_COUNTS = (*_PLAIN_COUNTS, *RISK_COUNTS)
 
 
-def enrich_with_apps(connections: DataFrame, apps: DataFrame, repeated_ids: bool = True) -> DataFrame:
-    """Add the application's columns, null for an unknown one. Each repeat of an application gives a row."""
-    return lookup(connections, apps.select("app_id", *MAP_APP_COLUMNS), "app_id", repeated_keys=repeated_ids)
+def enrich_with_products(rows: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+    """Add the named columns of the product, null for an unknown one.
+
+    A registry lists some dozens of products, whatever the size of the estate; it is broadcast once that is checked.
+    """
+    registry = products.select(F.col("product_id").alias("iam_product_id"), *columns)
+    if fits_broadcast(registry) or registry.count() <= MAX_SETTING_ROWS:
+        return rows.join(F.broadcast(registry), "iam_product_id", "left")
+    return lookup(rows, registry, "iam_product_id")
 
 
-def enrich_with_products(rows: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
-    """Add the named columns of the product, null for an unknown one."""
-    return lookup(rows, products.select(F.col("product_id").alias("iam_product_id"), *columns), "iam_product_id")
+def enrich(connections: DataFrame, apps: DataFrame, products: DataFrame, **join_options: bool) -> DataFrame:
+    """Add the map's columns of the application and the product, null for unknown ones. Options go to ``lookup``."""
+    with_apps = lookup(connections.drop("notes"), apps.select("app_id", *MAP_APP_COLUMNS), "app_id", **join_options)
+    return enrich_with_products(with_apps, products, "product_name", "type")
 
 
 def classify_risk(enriched: DataFrame) -> DataFrame:
@@ -38,11 +47,9 @@ def classify_risk(enriched: DataFrame) -> DataFrame:
     return enriched.withColumn("risk_range", risk.risk_class(risk.app_level(), risk.connection_level()))
 
 
-def master_map(apps: DataFrame, connections: DataFrame, products: DataFrame, repeated_ids: bool = True) -> DataFrame:
+def master_map(apps: DataFrame, connections: DataFrame, products: DataFrame) -> DataFrame:
     """The three sources as one risk-classified table. No connection is lost, whatever it points to."""
-    with_products = enrich_with_products(connections.drop("notes"), products, "product_name", "type")
-    mapped = classify_risk(enrich_with_apps(with_products, apps, repeated_ids))
-    return mapped.select(*MAP_COLUMNS, *(name for name in mapped.columns if name not in MAP_COLUMNS))
+    return classify_risk(enrich(connections, apps, products, repeated_keys=True)).select(*MAP_COLUMNS)
 
 
 def connection_counts(connections: DataFrame, by: Sequence[str] = ()) -> DataFrame:

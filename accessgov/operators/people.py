@@ -14,6 +14,7 @@ from accessgov.scale.hierarchy import first_outside, subtree_totals
 from accessgov.scale.joins import lookup
 from accessgov.scale.sequences import top_per_group
 from accessgov.scale.totals import add_up
+from accessgov.sources.workspace import materialize
 
 
 def _is_employed(as_of: date) -> Column:
@@ -44,7 +45,7 @@ def route_queue(queue: DataFrame) -> DataFrame:
 
 def owner_digest(queue: DataFrame, listed: int = 5) -> DataFrame:
     """Each owner's open work, with the ``listed`` applications that are due first. The queue has ``owner``."""
-    per_app = (
+    per_app = materialize(
         queue.withColumn("owner", as_email("owner"))
         .filter(names_somebody(F.col("owner")))
         .groupBy("owner", "app_id")

@@ -12,6 +12,7 @@ from accessgov.functions.text import strip
 from accessgov.operators.gaps import Requirements, requirement_tiers
 from accessgov.operators.mapping import connected_products, enrich_with_products
 from accessgov.policy import REQUIRED_PRODUCTS, SENSITIVITIES, STALE_AFTER_DAYS
+from accessgov.scale.totals import stack
 from accessgov.sources.tables import setting_rows
 
 
@@ -147,27 +148,43 @@ def product_adoption(current_apps: DataFrame, connections: DataFrame, products:
     )
 
 
+def _requirements_of_drafts(entries: DataFrame) -> dict[int, dict[str, list[str]]]:
+    by_draft: dict[int, list[Row]] = {}
+    for entry in setting_rows(entries.select("draft_id", "product_id", "required_for_sensitivity"), "draft entries"):
+        by_draft.setdefault(entry.draft_id, []).append(entry)
+    return {draft_id: _required_by_sensitivity(rows) for draft_id, rows in by_draft.items()}
+
+
 def draft_impact(current_apps: DataFrame, connections: DataFrame, products: DataFrame, entries: DataFrame) -> DataFrame:
-    """For each draft of the registry, given as its ``entries``, the required connections it would add and drop.
+    """For each draft of the registry, given as its ``entries``, the missing connections it would add and drop.
 
     Applications with the same sensitivity and products fare alike, so each such profile is judged once.
     """
     present = _required_by_sensitivity(setting_rows(products, "products"))
-    by_draft: dict[int, list[Row]] = {}
-    for entry in setting_rows(entries.select("draft_id", "product_id", "required_for_sensitivity"), "draft entries"):
-        by_draft.setdefault(entry.draft_id, []).append(entry)
-    drafts = [{"draft_id": key, "required": _required_by_sensitivity(rows)} for key, rows in by_draft.items()]
-    involved = _all_of(ids for required in (present, *(draft["required"] for draft in drafts)) for ids in required.values())
+    drafts = _requirements_of_drafts(entries)
+    involved = _all_of(ids for required in (present, *drafts.values()) for ids in required.values())
+    profiles = _with_products(current_apps, connections, involved).groupBy("data_sensitivity", "products").count()
+    # Gives every draft a row even if there are no applications.
+    nobody = entries.sparkSession.sql("SELECT 0L AS count")
+    listed = constant(
+        [{"draft_id": draft_id, "required": required} for draft_id, required in drafts.items()],
+        "array<struct<draft_id:bigint,required:map<string,array<string>>>>",
+    )
 
     def lacking(required: Column) -> Column:
         return F.array_except(F.coalesce(required, text_array([])), "products")
 
-    profiles = _with_products(current_apps, connections, involved).groupBy("data_sensitivity", "products").count()
-    each_draft = F.inline(constant(drafts, "array<struct<draft_id:bigint,required:map<string,array<string>>>>"))
     now = lacking(texts_by("data_sensitivity", present))
     then = lacking(F.try_element_at("required", "data_sensitivity"))
-    new, dropped = F.size(F.array_except(then, now)), F.size(F.array_except(now, then))
-    per_app = {"draft_gaps": F.size(then), "new_gaps": new, "dropped_gaps": dropped}
-    per_app["affected_apps"] = (new + dropped > 0).cast("int")
-    figures = (total(value * F.col("count")).alias(name) for name, value in per_app.items())
-    return profiles.select("*", each_draft).groupBy("draft_id").agg(*figures)
+    new, dropped, apps = F.size(F.array_except(then, now)), F.size(F.array_except(now, then)), F.col("count")
+    return (
+        stack([profiles, nobody])
+        .select("*", F.inline(listed))
+        .groupBy("draft_id")
+        .agg(
+            total(F.size(then) * apps).alias("draft_gaps"),
+            total(new * apps).alias("new_gaps"),
+            total(dropped * apps).alias("dropped_gaps"),
+            total(F.when(new + dropped > 0, apps)).alias("affected_apps"),
+        )
+    )

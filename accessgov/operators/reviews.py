@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessgov.functions import risk
-from accessgov.functions.dates import as_hours, duration, month_start, seconds_between
+from accessgov.functions.dates import as_hours, duration, month_start, seconds_between, time_slot
 from accessgov.functions.numbers import percent, total, totals
 from accessgov.operators.requirements import review_cycle
 from accessgov.policy import STALE_AFTER_DAYS, STALE_REVIEW
+from accessgov.scale.joins import lookup
 from accessgov.scale.sequences import with_running
 from accessgov.scale.totals import stack
 
@@ -105,22 +106,24 @@ def ticket_evidence(tickets: DataFrame, reviews: DataFrame) -> DataFrame:
 
     Reviews and closings share one time line per connection, so tickets and reviews are never paired up.
     """
-    closings = tickets.filter((F.col("gap_type") == STALE_REVIEW) & F.isnotnull("closed_at")).select(
-        "ticket_id", "subject", "opened_at", F.col("closed_at").alias("at")
+    closed = tickets.filter((F.col("gap_type") == STALE_REVIEW) & F.isnotnull("closed_at")).select(
+        "ticket_id", "opened_at", F.struct("subject", F.col("closed_at").alias("at")).alias("closing")
     )
-    held = (
-        reviews.dropna(subset="connection_id")
-        .groupBy(F.col("connection_id").alias("subject"), F.col("completed_at").alias("at"))
-        .agg(F.max("review_id").alias("review_id"))
+    held = reviews.select(F.col("connection_id").alias("subject"), F.col("completed_at").alias("at"), "review_id")
+    instants = (
+        stack([held, closed.select("closing.*")])
+        .dropna(subset="subject")
+        .groupBy("subject", "at")
+        .agg(F.max("review_id").alias("review_id"), F.bool_or(F.isnull("review_id")).alias("closes"))
     )
     review = F.when(F.isnotnull("review_id"), F.struct(F.col("at").alias("completed_at"), "review_id"))
-    # A review has no ticket id, so it comes before the tickets closed at the same instant.
-    line = with_running(
-        stack([closings, held]), ["subject"], ["at", "ticket_id"], F.to_date("at"), before={"evidence": (F.max, review)}
+    time_line = with_running(instants, ["subject"], ["at"], time_slot("at"), before={"earlier": (F.max, review)})
+    evidence = time_line.filter("closes").select(
+        F.struct("subject", "at").alias("closing"), F.coalesce(review, "earlier").alias("evidence")
     )
     is_backed = F.coalesce(F.col("evidence.completed_at") >= F.col("opened_at"), F.lit(False)).alias("is_backed")
-    return line.dropna(subset="ticket_id").select(
-        "ticket_id", "subject", "evidence.review_id", "evidence.completed_at", is_backed
+    return lookup(closed, evidence, "closing").select(
+        "ticket_id", "closing.subject", "evidence.review_id", "evidence.completed_at", is_backed
     )
 
 
@@ -178,17 +181,15 @@ def join_sittings(sittings: DataFrame, longest_pause: timedelta = LONGEST_PAUSE)
     Those that start in the same slot of that length belong together anyway and are added up first. However busy
     a reviewer is, the window then sees one row per slot.
     """
-    pause = duration(longest_pause)
     joined = (
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         *totals("reviews", "approved", "accounts"),
     )
-    slot = F.call_function("div", F.col("started_at") - F.expr("TIMESTAMP_NTZ '0001-01-01'"), pause)
-    slots = sittings.groupBy("reviewer", slot.alias("slot")).agg(*joined)
+    slots = sittings.groupBy("reviewer", time_slot("started_at", longest_pause).alias("slot")).agg(*joined)
     in_order = Window.partitionBy("reviewer").orderBy("slot")
     busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = slots.withColumn("begins", F.col("started_at") > busy_until + pause)
+    marked = slots.withColumn("begins", F.col("started_at") > busy_until + duration(longest_pause))
     return (
         marked.withColumn("sitting", F.count_if("begins").over(in_order))
         .groupBy("reviewer", "sitting")

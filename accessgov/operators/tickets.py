@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accessgov.functions.dates import as_hours, duration, moment, month_start, seconds_between
+from accessgov.functions.dates import as_hours, duration, moment, month_start, seconds_between, time_slot
 from accessgov.operators.gaps import FINDING_KEY
 from accessgov.operators.remediation import is_critical, rule_for
 from accessgov.policy import IAM_TEAM, STALE_REVIEW, RemediationRules
@@ -79,7 +79,7 @@ def sla_compliance(tickets: DataFrame, rules: RemediationRules, as_of: date) ->
         F.count_if(~closed & late).alias("open_overdue"),
         F.count_if(~closed & ~late).alias("open_in_time"),
     )
-    medians = exact_median(timed, group, "hours", step=1).withColumnRenamed("median", "median_hours")
+    medians = exact_median(timed, group, "hours", step=1 / 60).withColumnRenamed("median", "median_hours")
     return counts.join(medians, group, "left")
 
 
@@ -140,7 +140,8 @@ def recurring_findings(tickets: DataFrame) -> DataFrame:
     )
     day = F.to_date("at")
     last_closing = {"last_closed": (F.max, F.when(F.col("closes"), day))}
-    openings = with_running(instants, FINDING_KEY, ["at"], day, before=last_closing).filter(F.col("openings") > 0)
+    time_line = with_running(instants, FINDING_KEY, ["at"], time_slot("at"), before=last_closing)
+    openings = time_line.filter(F.col("openings") > 0)
     per_fault = openings.groupBy(*FINDING_KEY).agg(
         F.sum("openings").alias("tickets"),
         F.sum(F.when(F.isnotnull("last_closed"), F.col("openings"))).alias("recurrences"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from accessgov.operators import departments, gaps
 from accessgov.plans.estate import FEED_END, RUN_DATE, Estate, output_path
+from accessgov.scale.joins import gather
 from accessgov.sources.csv_files import export_csv
 from accessgov.sources.workspace import materialize
 
@@ -30,8 +31,7 @@ def department_gap_views(
     """Export the gaps as one CSV folder per department, so that each can be given access to its own alone."""
     found = Estate(spark, data_dir, as_of).gaps("department")
     views = found.select("department", *gaps.GAP_COLUMNS, departments.view_name(F.col("department")).alias("view"))
-    # Unlike a repartition, a rebalance spreads a large department over several tasks.
-    return export_csv(views.hint("rebalance", "view"), output_path(spark, output_dir, "department_gap_views"), "view")
+    return export_csv(gather(views, "view"), output_path(spark, output_dir, "department_gap_views"), "view")
 
 
 def department_full_coverage(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

@@ -87,5 +87,5 @@ class Estate:
     def logs_around_feed(self, until: date) -> tuple[DataFrame, DataFrame]:
         """The current connections aged to ``as_of``, and those after the whole connection feed aged to ``until``."""
         before = materialize(self.current_connections.drop("reviewed_by", "notes"))
-        after = materialize(feeds.merged_log(before, self.table("connection_updates")))
+        after = feeds.merged_log(before, self.table("connection_updates"))
         return cleaning.with_review_age(before, self.as_of), cleaning.with_review_age(after, until)

@@ -34,6 +34,7 @@ def executive_summary(
     """Publish the month's one-page summary as HTML, and return the figures on it."""
     estate = Estate(spark, data_dir, as_of)
     folder = output_path(spark, output_dir, f"executive_summary/{as_of:%Y-%m}")
-    figures = save(executive.summary_figures(estate.apps, estate.by_department, estate.queue()), f"{folder}/figures")
-    executive.publish_summary(f"{folder}/index.html", as_of, figures)
-    return figures
+    figures = executive.summary_figures(estate.apps, materialize(estate.by_department), estate.queue())
+    stored = save(figures, f"{folder}/figures")
+    executive.publish_summary(f"{folder}/index.html", as_of, stored)
+    return stored

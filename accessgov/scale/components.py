@@ -22,6 +22,8 @@ from accessgov.sources.workspace import materialize
 # Bounds the memory of a task; further edges of its partition are merged in further chunks.
 EDGES_PER_CHUNK = 1_000_000
 
+_ROOTS = "node string, root string, rank bigint"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, which is one of its nodes, for the ends of the edges in text columns ``a``, ``b``."""
@@ -84,4 +86,5 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
             yield merge(pa.Table.from_batches(held))
 
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"))
-    return ranked.mapInArrow(merge_chunks, "node string, root string, rank bigint")
+    # Sorted, so that a task that is rerun after the loss of an executor cuts the same chunks.
+    return ranked.sortWithinPartitions("a_rank", "b_rank").mapInArrow(merge_chunks, _ROOTS)

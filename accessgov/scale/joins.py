@@ -1,4 +1,4 @@
-"""Joins in which no key, however frequent, is left to one task."""
+"""Joins and repartitioning in which no key, however frequent, is left to one task."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` that has few rows per key.
 
-    A table that is small enough is broadcast. Beyond that, the frequent keys are counted, their rows are salted
+    Spark broadcasts a table that is small enough. Beyond that, the frequent keys are counted, their rows are salted
     into pieces, and only their rows of the table are copied to each piece. Set ``repeated_keys`` if the table
     can have frequent keys too: these are then cut up on both sides. Counting reads the key of ``rows`` once more;
     if they are ``costly`` to compute, they are stored first.
@@ -34,7 +34,7 @@ def lookup(
     matches nothing; to join on several columns, or with nulls equal, make the key a struct.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(table, key, how)
     if how in ("inner", "left_semi"):
         rows = rows.filter(F.col(key).isNotNull())
     table = table.filter(F.col(key).isNotNull())
@@ -56,9 +56,21 @@ def lookup(
     return rows.join(table, on, how).drop(*on[1:])
 
 
+def gather(rows: DataFrame, key: str) -> DataFrame:
+    """Repartition so that each key lies in as few partitions as its size allows: most in one, a frequent one in many."""
+    rows = materialize(rows)
+    if (hot := _hot_keys(rows, key)) is None:
+        return rows.repartition(_shuffle_partitions(rows), key)
+    return _scatter(rows, hot, key, "_piece").repartition(_shuffle_partitions(rows), key, "_piece").drop("_piece")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """The hashes of the most frequent keys, null among them, with the ``_pieces`` each needs; None without any."""
-    most = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = PIECES_PER_PARTITION * _shuffle_partitions(rows)
     counts = rows.groupBy(F.xxhash64(key).alias("_hot_key")).count().filter(F.col("count") > ROWS_PER_PIECE)
     pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(most)).alias("_pieces")
     hot = materialize(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_hot_key", pieces))

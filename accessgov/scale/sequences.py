@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accessgov.functions.dates import time_slot
 from accessgov.sources.workspace import materialize
 
 # An aggregate that can be applied to its own results (``F.sum``, ``F.min`` or ``F.max``), and its input.
@@ -41,6 +42,7 @@ def with_running(
     own = rows.withColumns({"_own": F.lit(True), "_period": period, **{name: fold[1] for name, fold in folds.items()}})
     stretch_totals = own.groupBy(*stretch).agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
     carried = run(stretch_totals.withColumn("_own", F.lit(False)), keys, ["_period"])
+    carried = carried.dropna(how="all", subset=list(folds))
     complete = run(own.unionByName(carried, allowMissingColumns=True), stretch, order)
     return complete.filter("_own").drop("_own", "_period")
 
@@ -51,17 +53,11 @@ def state_periods(events: DataFrame, key: str) -> DataFrame:
     ``events`` has one row per key and ``valid_from``; a null time comes first. Each period keeps the columns of
     its first event and gains ``version_no``, from 1, and ``valid_to``, which is null for the last.
     """
-    day = F.to_date("valid_from")
-    previous = {"previous": (F.max, F.struct("valid_from", "state"))}
-    linked = with_running(events, [key], ["valid_from"], day, before=previous)
+    time_line = ([key], ["valid_from"], time_slot("valid_from"))
+    linked = with_running(events, *time_line, before={"previous": (F.max, F.struct("valid_from", "state"))})
     starts = materialize(linked.filter(~F.col("previous.state").eqNullSafe(F.col("state"))).drop("previous"))
     periods = with_running(
-        starts,
-        [key],
-        ["valid_from"],
-        day,
-        before={"version_no": (F.sum, F.lit(1))},
-        after={"valid_to": (F.min, F.col("valid_from"))},
+        starts, *time_line, before={"version_no": (F.sum, F.lit(1))}, after={"valid_to": (F.min, F.col("valid_from"))}
     )
     return periods.withColumn("version_no", (F.coalesce("version_no", F.lit(0)) + 1).cast("int"))
 

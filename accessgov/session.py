@@ -8,7 +8,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression triples the time that building a plan takes.
+    # Join by hashing rather than sorting wherever the partitions turn out small enough for that.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run compiles more stages than the default cache of 100 holds, and many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,5 +1,7 @@
 """Small file operations on whatever file system Spark reads: local, HDFS or an object store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -48,9 +50,16 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot rename {self} to {target}")
 
-    def make_temporary_folder(self) -> None:
-        """Make a new folder that is removed when the application ends. An existing path is refused."""
-        if self.exists():
-            raise FileExistsError(self._text)
+
+class TemporaryFolder(Location):
+    """A folder that is made under a new name, and removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/accessgov-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put into it."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

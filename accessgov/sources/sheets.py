@@ -45,9 +45,9 @@ def parse_sheets(sheets: DataFrame) -> DataFrame:
         F.array(*(F.array_position("header", name).cast("int") - 1 for name in CONNECTION_COLUMNS)).alias("places"),
         F.when(sheet_fault.isNull(), F.slice("records", 2, F.size("records"))).otherwise(F.array("body")).alias("rest"),
     )
-    records = checked.select("*", F.posexplode("rest").alias("place", "record")).withColumn(
-        "fields", _fields(F.col("record"))
-    )
+    # Fields are cut inside the generator, so that no filter is pushed below it to cut them again.
+    with_fields = F.transform("rest", lambda record: F.struct(record.alias("record"), _fields(record).alias("fields")))
+    records = checked.select("*", F.posexplode(with_fields).alias("place", "cut")).select("*", "cut.*")
     surplus = F.size("fields") - F.col("width")
     reason = F.coalesce("sheet_fault", F.when(surplus > 0, "too_many_fields").when(surplus < 0, "too_few_fields"))
     return records.select(

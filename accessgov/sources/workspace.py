@@ -1,14 +1,16 @@
 """Intermediate results, kept so that they survive the loss of an executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from accessgov.errors import GovernanceError
-from accessgov.sources.filesystem import Location
+from accessgov.sources.filesystem import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,12 +26,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder. It lasts as long as the application."""
-    folder = Location(spark, f"{shared_folder(spark)}/accessgov-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
+    """A new, empty folder in the shared folder. It lasts until its :func:`scratch_scope` or the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within this block when it ends, for work that leaves its results elsewhere."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as stored."""
     rows.write.mode("overwrite").parquet(path)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from accessgov.functions.text import blank_to_null
 from accessgov.operators import feeds, mapping
 from accessgov.operators.cleaning import with_review_age
+from accessgov.sources.filesystem import Location
 from accessgov.sources.schemas import CONNECTION_COLUMNS, TABLES, text_schema
-from accessgov.sources.workspace import materialize
 from accessgov.stores.tables import KeyedTable
 
 _KEY = ["connection_id"]
@@ -64,27 +64,35 @@ class ConnectionStore:
 
 
 class MapStore:
-    """The master map with one row per connection."""
+    """The master map with one row per connection.
+
+    Review age, staleness and risk class change on every row with every day. They are derived on reading, from the
+    stored run date, so that a refresh writes only the rows that the feed has changed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, current_apps: DataFrame, products: DataFrame):
-        self._table = KeyedTable(spark, f"{folder}/master_map", f"{mapping.MAP_SCHEMA}, {_VERSION_SCHEMA}", _KEY)
+        schema = f"{text_schema(mapping.ENRICHED_COLUMNS, last_reviewed='date')}, {_VERSION_SCHEMA}"
+        self._table = KeyedTable(spark, f"{folder}/master_map", schema, _KEY)
+        self._run_date = Location(spark, f"{folder}/master_map/_RUN_DATE")
         self._apps = current_apps
         self._products = products
 
     def load(self, current_connections: DataFrame, as_of: date) -> None:
         """Store the first map. A store that has one stays as it is."""
-        self._table.replace(0, _as_first_version(self._mapped(current_connections, as_of)))
+        if self._table.next_batch() == 0:
+            self._run_date.write_text(as_of.isoformat())
+            self._table.replace(0, _as_first_version(self._enriched(current_connections)))
 
     def refresh(self, feed: DataFrame, as_of: date) -> None:
-        """Apply raw updates and age every review to ``as_of``. Only the changed rows are joined to the sources."""
-        stored = self._table.read()
-        changes = materialize(feeds.newer_than_stored(feeds.deciding_updates(feed), stored))
-        aged = mapping.classify_risk(with_review_age(stored.join(changes, _KEY, "left_anti"), as_of))
-        self._table.replace(self._table.next_batch(), aged.unionByName(self._mapped(changes, as_of)))
+        """Apply raw updates and move the run date to ``as_of``."""
+        changes = feeds.newer_than_stored(feeds.deciding_updates(feed), self._table.read())
+        self._table.upsert(self._table.next_batch(), self._enriched(changes))
+        self._run_date.write_text(as_of.isoformat())
 
     def read(self) -> DataFrame:
-        """The map as of its last refresh."""
-        return _alive(self._table.read()).drop("last_update_id")
+        """The map as of its run date."""
+        aged = with_review_age(_alive(self._table.read()), date.fromisoformat(self._run_date.read_text()))
+        return mapping.classify_risk(aged).select(*mapping.MAP_COLUMNS)
 
-    def _mapped(self, connections: DataFrame, as_of: date) -> DataFrame:
-        return mapping.master_map(self._apps, with_review_age(connections, as_of), self._products, repeated_ids=False)
+    def _enriched(self, connections: DataFrame) -> DataFrame:
+        return mapping.enrich(connections, self._apps, self._products, costly=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessgov.functions import risk
-from accessgov.functions.dates import duration
+from accessgov.functions.dates import duration, time_slot
 from accessgov.functions.numbers import total
 from accessgov.functions.text import as_code
 from accessgov.operators.feeds import logged_records
@@ -34,20 +34,22 @@ def count_followups(proposals: DataFrame, confirmations: DataFrame, within: time
     raised, edge = F.col("raised_at"), F.col("edge")
     confirmed = confirmations.groupBy("app_id", F.col("changed_at").alias("at")).count().withColumn("edge", F.lit(0))
     span = F.create_map(F.lit(-1), raised, F.lit(1), raised + duration(within))
-    line = with_running(
-        stack([confirmed, proposals.select("*", F.explode(span).alias("edge", "at"))]),
+    edges = proposals.select("app_id", raised).distinct().select("*", F.explode(span).alias("edge", "at"))
+    time_line = with_running(
+        stack([confirmed, edges]),
         ["app_id"],
         ["at", "edge"],
-        F.to_date("at"),
+        time_slot("at"),
         before={"so_far": (F.sum, F.col("count"))},
         after={"next_at": (F.min, F.when(edge == 0, F.col("at")))},
     )
-    followups = total(edge * F.col("so_far"))
-    return (
-        line.filter(edge != 0)
-        .groupBy("update_id", "app_id", "raised_at")
+    start, followups = F.struct("app_id", raised).alias("start"), total(edge * F.col("so_far"))
+    counted = (
+        time_line.filter(edge != 0)
+        .groupBy(start)
         .agg(followups.alias("followups"), F.when(followups > 0, F.min("next_at")).alias("first_followup_at"))
     )
+    return lookup(proposals.select("*", start), materialize(counted), "start").drop("start")
 
 
 class ReclassificationFollowup(FeedJob):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accessgov.sources.schemas import TABLES
+from accessgov.sources.workspace import scratch_scope
 from accessgov.stores.tables import AppendTable
 
 
@@ -61,18 +62,24 @@ class FeedJob(ABC):
     def catch_up(self, feeds_dir: str, files_per_batch: int | None = None) -> None:
         """Process whatever has arrived in ``<feeds_dir>/<feed>`` since the job last ran, and stop."""
         self._start(feeds_dir, files_per_batch, availableNow=True).awaitTermination()
-        self.pass_time()
+        with scratch_scope():
+            self.pass_time()
 
     def follow(self, feeds_dir: str, seconds: int, files_per_batch: int | None = None) -> None:
         """Process arrivals at this interval until the query is stopped."""
         query = self._start(feeds_dir, files_per_batch, processingTime=f"{seconds} seconds")
         try:
             while not query.awaitTermination(seconds):
-                self.pass_time()
+                with scratch_scope():
+                    self.pass_time()
         finally:
             query.stop()
 
+    def _take_batch(self, rows: DataFrame, epoch: int) -> None:
+        with scratch_scope():
+            self.process(rows, epoch + 1)
+
     def _start(self, feeds_dir: str, files_per_batch: int | None, **trigger) -> StreamingQuery:
         streams = (read_feed(self._spark, feed, f"{feeds_dir}/{feed}", files_per_batch) for feed in self.feeds)
-        writer = self.events(*streams).writeStream.foreachBatch(lambda rows, epoch: self.process(rows, epoch + 1))
+        writer = self.events(*streams).writeStream.foreachBatch(self._take_batch)
         return writer.option("checkpointLocation", self._progress).trigger(**trigger).start()

@@ -31,9 +31,10 @@ class RemediationStream(FeedJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         key, arrival = F.struct(*GAP_KEY).alias("key"), F.struct("detected_at", "update_id")
-        known = self.queue.read(before=batch).select(key, arrival.alias("known_since"))
-        entries = self._entries(rows).select("*", key).join(known, "key", "left")
-        self.queue.upsert(batch, entries.filter(F.isnull("known_since") | (arrival < F.col("known_since"))))
+        entries = materialize(self._entries(rows)).select("*", key)
+        known = self.queue.read(before=batch).select(key, arrival.alias("known_since")).join(entries, "key", "left_semi")
+        is_first = F.isnull("known_since") | (arrival < F.col("known_since"))
+        self.queue.upsert(batch, entries.join(known, "key", "left").filter(is_first))
 
         # A record that was delivered out of turn replaces an entry, and may thereby take its ticket back.
         raised = self.queue.changed_in(batch)

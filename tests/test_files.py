@@ -20,7 +20,7 @@ from accessgov.sources.workspace import scratch_folder
 from tests.helpers import bag, by_key, csv_records, frame
 
 TRICKY = ["a,b", '"', '""', 'say "hi"', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "lone\rcr", " padded\t", "#first", "é試\U0001f600"]
-texts = st.text(alphabet='ab,"\\\n\r \t#é\'', max_size=8)
+texts = st.text(alphabet='ab,"\\\n\r \t#é\'\x00\x85\u2028\ufeff', max_size=8)
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
 

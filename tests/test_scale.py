@@ -12,8 +12,9 @@ from accessgov.errors import GovernanceError, SourceError
 from accessgov.plans import audit, reviews
 from accessgov.scale import components, hierarchy, sequences
 from accessgov.scale.joins import lookup
+from accessgov.sources.filesystem import Location
 from accessgov.sources.tables import MAX_SETTING_ROWS, setting_rows
-from accessgov.sources.workspace import materialize, shared_folder
+from accessgov.sources.workspace import materialize, scratch_folder, scratch_scope, shared_folder
 from tests.helpers import bag, by_key, frame, plan_of
 
 
@@ -140,6 +141,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    earlier = scratch_folder(spark)
+    with pytest.raises(InterruptedError), scratch_scope():
+        within = scratch_folder(spark)
+        raise InterruptedError
+    assert [Location(spark, path).exists() for path in (earlier, within, scratch_folder(spark))] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(GovernanceError, match="spark.checkpoint.dir"):

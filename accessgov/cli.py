@@ -62,7 +62,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job.result().show(truncate=40)
 
 
-def _add_command(commands, name: str, purpose: str, action: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+def _add_command(
+    commands, name: str, purpose: str, action: Callable[[SparkSession, Namespace], None]
+) -> ArgumentParser:
     command = commands.add_parser(name, help=purpose, description=purpose)
     command.add_argument("--input", required=True, help="the folder of sources")
     command.set_defaults(action=action, name=name)

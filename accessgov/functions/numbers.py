@@ -14,6 +14,11 @@ def totals(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def percent(part: str, whole: str) -> Column:
     """An unrounded percentage, null where the whole is 0."""
     return F.try_divide(F.col(part) * 100.0, F.col(whole))

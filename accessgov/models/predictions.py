@@ -69,7 +69,9 @@ def predict_revocation(reviews: DataFrame, current_apps: DataFrame, scored_from:
     rows = with_features(known, features).withColumn("label", F.col("outcome") == "REVOKED")
     earlier = F.to_date("completed_at") < F.lit(scored_from)
     scored = fit_and_score(rows.filter(earlier).dropna(subset="label"), rows.filter(~earlier), 2)
-    return scored.select("review_id", F.col("label").alias("was_revoked"), F.col("probabilities")[1].alias("probability"))
+    return scored.select(
+        "review_id", F.col("label").alias("was_revoked"), F.col("probabilities")[1].alias("probability")
+    )
 
 
 def predict_breach(
@@ -87,4 +89,6 @@ def predict_breach(
     rows = with_features(known, features).withColumn("label", was_breached(as_of))
     training = rows.filter((opened < start) & (due < start)).dropna(subset="label")
     scored = fit_and_score(training, rows.filter(opened >= start), 2)
-    return scored.select("ticket_id", due, F.col("label").alias("was_breached"), F.col("probabilities")[1].alias("probability"))
+    return scored.select(
+        "ticket_id", due, F.col("label").alias("was_breached"), F.col("probabilities")[1].alias("probability")
+    )

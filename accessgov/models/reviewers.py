@@ -90,4 +90,6 @@ def unusual_reviewers(reviews: DataFrame, staff: DataFrame) -> DataFrame:
     score = F.round(F.sqrt(sum(F.greatest(f"{sign}_z", F.lit(0.0)) ** 2 for sign in SIGNS)), 3)
     unusual = (score >= UNUSUAL_SCORE) & (F.col("reviews") >= FEWEST_REVIEWS)
     strongest = F.greatest(*(F.struct(F.col(f"{sign}_z").alias("z"), F.lit(sign).alias("sign")) for sign in SIGNS))
-    return measured.withColumns({"score": score, "is_unusual": unusual, "main_sign": F.when(unusual, strongest["sign"])})
+    return measured.withColumns(
+        {"score": score, "is_unusual": unusual, "main_sign": F.when(unusual, strongest["sign"])}
+    )

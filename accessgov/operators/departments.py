@@ -105,7 +105,8 @@ def rating_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def full_coverage(facts: DataFrame, gaps: DataFrame) -> DataFrame:
     """Per department, its applications that lack no product, and its gaps by kind. Both inputs have ``department``."""
     by_kind = (F.count_if(F.col("gap_type") == gap_type).alias(name) for name, gap_type in _GAP_COUNTS.items())
-    per_app = gaps.dropna(subset="department").groupBy("department", "app_id").agg(F.count("*").alias("gap_count"), *by_kind)
+    of_known_apps = gaps.dropna(subset="department")
+    per_app = of_known_apps.groupBy("department", "app_id").agg(F.count("*").alias("gap_count"), *by_kind)
     with_gaps = per_app.drop("app_id").withColumn("lacking_apps", (F.col("missing_connections") > 0).cast("int"))
     summed = add_up([facts.select("department", F.lit(1).alias("total_apps")), with_gaps], by=["department"])
     return summed.withColumn("fully_covered_apps", F.col("total_apps") - F.col("lacking_apps")).select(

@@ -1,17 +1,14 @@
-"""Figures for which a bounded error, or a sample, is the point."""
+"""Figures from sketches and histograms, whose size does not depend on the number of rows."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from accessgov.functions import risk
 from accessgov.functions.dates import week_start
 from accessgov.functions.numbers import totals
 from accessgov.functions.text import as_email, names_somebody
-from accessgov.operators.mapping import RISK_COUNTS, app_variants, map_counts
+from accessgov.operators.mapping import RISK_COUNTS, map_counts
 from accessgov.operators.metrics import by_risk_class
 from accessgov.policy import UNKNOWN
-from accessgov.scale.joins import lookup
-from accessgov.scale.sequences import top_per_group
 from accessgov.scale.totals import stack
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six of them away.
@@ -100,24 +97,3 @@ def rolling_reviewed_apps(reviews: DataFrame, weeks: int = 26) -> DataFrame:
         )
     )
     return estimates.filter("listed").drop("listed")
-
-
-def audit_sample(apps: DataFrame, connections: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:
-    """Up to ``size`` connections from each department and risk class, with weights that restore the totals.
-
-    Members are drawn in the order of a seeded hash, so all have the same chance and every run draws the same.
-    """
-    stratum = ["department", "risk_range"]
-    identified = connections.dropna(subset="connection_id")
-    rated = lookup(
-        identified.select("connection_id", "app_id", risk.connection_level().alias("level")),
-        app_variants(apps, ["department"]).drop("copies"),
-        "app_id",
-    ).withColumn("risk_range", risk.risk_class("app_level", "level"))
-    members = rated.select(*stratum, "connection_id").distinct()
-    lot = F.xxhash64(F.lit(seed), *stratum, "connection_id")
-    key = F.struct(*stratum).alias("stratum")
-    drawn = top_per_group(members, stratum, [lot, "connection_id"], size, "draw_no").select(key, "draw_no", "connection_id")
-    sizes = members.groupBy(*stratum).count().select(key, F.col("count").alias("stratum_size"))
-    weight = (F.col("stratum_size") / F.least("stratum_size", F.lit(size))).alias("weight")
-    return drawn.join(sizes, "stratum").select("stratum.*", "draw_no", "connection_id", "stratum_size", weight)

@@ -47,7 +47,10 @@ def version() -> Column:
 def deciding_updates(feed: DataFrame) -> DataFrame:
     """The newest usable update of each connection: its record, its :func:`version` and whether it ``is_deleted``."""
     candidate = F.struct(
-        "changed_at", F.col("update_id").alias("last_update_id"), (~is_upsert()).alias("is_deleted"), *CONNECTION_COLUMNS[1:]
+        "changed_at",
+        F.col("update_id").alias("last_update_id"),
+        (~is_upsert()).alias("is_deleted"),
+        *CONNECTION_COLUMNS[1:],
     )
     newest = usable_updates(feed).groupBy("connection_id").agg(F.max(candidate).alias("newest"))
     return newest.select("connection_id", "newest.*")

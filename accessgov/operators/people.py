@@ -40,7 +40,9 @@ def route_queue(queue: DataFrame) -> DataFrame:
     owner = F.when(role == APPLICATION_OWNER, F.col("owner_email"))
     head = F.when(role.isin(APPLICATION_OWNER, DEPARTMENT_HEAD), F.col("head_email"))
     routed_to = F.when(owner.isNotNull(), APPLICATION_OWNER).when(head.isNotNull(), DEPARTMENT_HEAD).otherwise(IAM_TEAM)
-    return queue.select(*GAP_KEY, "priority", role, routed_to.alias("routed_to"), F.coalesce(owner, head).alias("assignee"))
+    return queue.select(
+        *GAP_KEY, "priority", role, routed_to.alias("routed_to"), F.coalesce(owner, head).alias("assignee")
+    )
 
 
 def owner_digest(queue: DataFrame, listed: int = 5) -> DataFrame:
@@ -49,7 +51,9 @@ def owner_digest(queue: DataFrame, listed: int = 5) -> DataFrame:
         queue.withColumn("owner", as_email("owner"))
         .filter(names_somebody(F.col("owner")))
         .groupBy("owner", "app_id")
-        .agg(F.count("*").alias("gaps"), F.count_if(is_critical()).alias("critical_gaps"), F.min("deadline").alias("due"))
+        .agg(
+            F.count("*").alias("gaps"), F.count_if(is_critical()).alias("critical_gaps"), F.min("deadline").alias("due")
+        )
     )
     figures = per_app.groupBy("owner").agg(
         *totals("gaps", "critical_gaps"), F.count("*").alias("apps"), F.min("due").alias("first_deadline")
@@ -64,19 +68,21 @@ def owner_succession(current_apps: DataFrame, staff: DataFrame, as_of: date) ->
     leavers = staff.filter(~_is_employed(as_of)).select("email", "manager_email").toDF("node", "parent")
     employed = staff.filter(_is_employed(as_of)).select(F.col("email").alias("ancestor"))
     reached = lookup(first_outside(leavers), employed, "ancestor", "left_semi")
-    successors = leavers.select("node").join(reached, "node", "left")
+    successors = materialize(leavers.select("node").join(reached, "node", "left"))
     owned = current_apps.select("app_id", as_email("owner").alias("node"))
     orphaned = lookup(owned, successors, "node", "inner", costly=True)
-    return orphaned.select("app_id", "node", "ancestor", F.col("hops").cast("int")).toDF(
-        "app_id", "former_owner", "successor", "hops"
+    return orphaned.select(
+        "app_id", F.col("node").alias("former_owner"), F.col("ancestor").alias("successor"), F.col("hops").cast("int")
     )
 
 
 def manager_rollup(facts: DataFrame, gaps: DataFrame, staff: DataFrame) -> DataFrame:
     """For everybody, the size of their whole team and its applications and gaps. Both inputs have ``owner``."""
     owner = as_email("owner").alias("node")
-    high = (F.col("risk_range") == "HIGH").cast("int").alias("high_risk_gaps")
-    owned = add_up([facts.select(owner, F.lit(1).alias("apps")), gaps.select(owner, F.lit(1).alias("gaps"), high)], ["node"])
+    is_high = (F.col("risk_range") == "HIGH").cast("int")
+    each_app = facts.select(owner, F.lit(1).alias("apps"))
+    each_gap = gaps.select(owner, F.lit(1).alias("gaps"), is_high.alias("high_risk_gaps"))
+    owned = add_up([each_app, each_gap], by=["node"])
     people = staff.select("email", "manager_email", F.lit(1).cast("bigint")).toDF("node", "parent", "team_size")
     measures = ["team_size", "apps", "gaps", "high_risk_gaps"]
     return subtree_totals(people.join(owned, "node", "left").fillna(0, measures), measures).toDF("email", *measures)

@@ -19,21 +19,18 @@ from accessgov.scale.totals import add_up
 
 def quality_counts(apps: DataFrame, connections: DataFrame, products: DataFrame) -> DataFrame:
     """One row: what was loaded, what cleaning had to fill or flag, and how large the map is."""
-    return add_up(
-        [
-            apps.agg(F.count("*").alias("app_rows"), F.count_if(risk.is_ownerless()).alias("unknown_owners")),
-            products.agg(F.count("*").alias("product_rows")),
-            connections.agg(
-                F.count("*").alias("connection_rows"),
-                F.count_if(F.col("connection_status") == UNDOCUMENTED).alias("undocumented"),
-                F.count_if("is_stale").alias("stale"),
-            ),
-            map_counts(apps, connections).agg(
-                F.sum("map_rows").alias("map_rows"), F.count_distinct("app_id").alias("mapped_apps")
-            ),
-        ]
-    ).select(
-        "app_rows", "product_rows", "connection_rows", "unknown_owners", "undocumented", "stale", "map_rows", "mapped_apps"
+    of_apps = apps.agg(F.count("*").alias("app_rows"), F.count_if(risk.is_ownerless()).alias("unknown_owners"))
+    of_products = products.agg(F.count("*").alias("product_rows"))
+    of_log = connections.agg(
+        F.count("*").alias("connection_rows"),
+        F.count_if(F.col("connection_status") == UNDOCUMENTED).alias("undocumented"),
+        F.count_if("is_stale").alias("stale"),
+    )
+    of_map = map_counts(apps, connections).agg(
+        F.sum("map_rows").alias("map_rows"), F.count_distinct("app_id").alias("mapped_apps")
+    )
+    return add_up([of_apps, of_products, of_log, of_map]).select(
+        "app_rows", "product_rows", "connection_rows", "unknown_owners", "undocumented", "stale", *of_map.columns
     )
 
 

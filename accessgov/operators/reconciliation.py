@@ -43,11 +43,11 @@ def _conflicts(
     pairs = lookup(incoming, current.select(key, values.alias("current_value")), key, "inner")
     per_field = [{"field_name": name, "rule": vars(rules[name]) if name in rules else None} for name in fields]
     field = constant(per_field, f"array<struct<field_name:string,rule:{_RULE_TYPE}>>").alias("field")
-    compared = pairs.select(
-        "update_id", key, "source_system", "arrived_at", F.inline(F.arrays_zip(field, "current_value", "incoming_value"))
-    ).select("*", "field.field_name", "field.rule.*")
+    side_by_side = F.inline(F.arrays_zip(field, "current_value", "incoming_value"))
     return (
-        compared.filter(F.col("source_system") == F.col("authoritative_source"))
+        pairs.select("update_id", key, "source_system", "arrived_at", side_by_side)
+        .select("*", "field.field_name", "field.rule.*")
+        .filter(F.col("source_system") == F.col("authoritative_source"))
         .filter(F.col("current_value") != F.col("incoming_value"))
         .withColumn("due_date", F.date_add(F.to_date("arrived_at"), F.col("sla_days")))
         .select("update_id", "field_name", key, "current_value", "incoming_value", *_ROUTING)
@@ -93,10 +93,10 @@ def scheduled_refresh_due(current_apps: DataFrame, rules: FieldRules, as_of: dat
         if (rule.update_mode, rule.authoritative_source) == ("SCHEDULED", INVENTORY_SOURCE)
         and rule.schedule_days is not None
     ]
-    due = F.date_add("last_updated", F.col("days"))
     return (
         current_apps.select("*", F.inline(constant(schedule, "array<struct<field_name:string,days:int>>")))
-        .select("app_id", "field_name", "owner", due.alias("due_date"), F.datediff(F.lit(as_of), due).alias("days_overdue"))
+        .select("app_id", "field_name", "owner", F.date_add("last_updated", F.col("days")).alias("due_date"))
+        .withColumn("days_overdue", F.datediff(F.lit(as_of), "due_date"))
         .filter(F.col("due_date").isNull() | (F.col("days_overdue") >= 0))
     )
 
@@ -150,7 +150,8 @@ def reconcile_sheets(records: DataFrame, current_connections: DataFrame) -> Data
         F.struct("app_id", "iam_product_id").alias("link"), risk.status().alias("status"), "last_reviewed"
     )
     sent = F.struct("uploaded_at", "sheet_id", "record_no", entry.alias("sheet"))
-    latest = clean_connections(records).dropna(subset="connection_id").groupBy("connection_id").agg(F.max(sent).alias("sent"))
+    identified = clean_connections(records).dropna(subset="connection_id")
+    latest = identified.groupBy("connection_id").agg(F.max(sent).alias("sent"))
     logged = current_connections.select("connection_id", entry.alias("log"))
     sheet_review, log_review = F.col("sheet.last_reviewed"), F.col("log.last_reviewed")
     verdict = (
@@ -161,6 +162,5 @@ def reconcile_sheets(records: DataFrame, current_connections: DataFrame) -> Data
         .otherwise("nothing_new")
     )
     compared = latest.select("connection_id", "sent.sheet_id", "sent.sheet").join(logged, "connection_id", "left")
-    return compared.select("connection_id", "sheet_id", sheet_review, log_review, verdict).toDF(
-        "connection_id", "sheet_id", "sheet_review", "log_review", "verdict"
-    )
+    outcome = {"sheet_review": sheet_review, "log_review": log_review, "verdict": verdict}
+    return compared.withColumns(outcome).drop("sheet", "log")

@@ -3,13 +3,14 @@
 from dataclasses import asdict
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessgov.functions.literals import constant
 from accessgov.functions.ordering import place_in
 from accessgov.operators.gaps import report_order
 from accessgov.policy import DEFAULT_RULE, PRIORITIES, RemediationRules
+from accessgov.scale.sequences import top_rows
 from accessgov.sources.schemas import text_schema
 
 QUEUE_COLUMNS = (
@@ -59,7 +60,5 @@ def queue_report(queue: DataFrame) -> DataFrame:
 
 
 def most_urgent(queue: DataFrame, k: int = 20) -> DataFrame:
-    """The first ``k`` items with their ``queue_rank``. Each task keeps only its own first ``k``."""
-    order = _urgency()
-    rank = F.row_number().over(Window.orderBy(*order)).alias("queue_rank")
-    return queue.orderBy(*order).limit(k).select(rank, *QUEUE_COLUMNS)
+    """The first ``k`` items with their ``queue_rank``, found without sorting the queue."""
+    return top_rows(queue, _urgency(), k, "queue_rank").select("queue_rank", *QUEUE_COLUMNS)

@@ -127,7 +127,7 @@ def capability_gaps(current_apps: DataFrame, connections: DataFrame, products: D
 
 def product_adoption(current_apps: DataFrame, connections: DataFrame, products: DataFrame) -> DataFrame:
     """For each product and sensitivity, how many applications there are, are connected, and are actively so."""
-    classified = current_apps.select("app_id", "data_sensitivity").filter(F.col("data_sensitivity").isin(*SENSITIVITIES))
+    classified = current_apps.filter(F.col("data_sensitivity").isin(*SENSITIVITIES))
     product_ids = text_array(product.product_id for product in setting_rows(products, "products"))
     reach = (
         _pair_counts(connections.filter(F.array_contains(product_ids, F.col("iam_product_id"))))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessgov.functions import risk
-from accessgov.functions.dates import as_hours, duration, month_start, seconds_between, time_slot
+from accessgov.functions.dates import as_hours, month_start, seconds_between, time_slot
 from accessgov.functions.numbers import percent, total, totals
+from accessgov.functions.text import as_email, names_somebody
 from accessgov.operators.requirements import review_cycle
 from accessgov.policy import STALE_AFTER_DAYS, STALE_REVIEW
 from accessgov.scale.joins import lookup
@@ -15,7 +16,6 @@ from accessgov.scale.sequences import with_running
 from accessgov.scale.totals import stack
 
 LOGGING_TIME = timedelta(hours=24)
-LONGEST_PAUSE = timedelta(minutes=30)
 
 
 def distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
@@ -127,8 +127,30 @@ def ticket_evidence(tickets: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def unauthorised_reviews(reviews: DataFrame, staff: DataFrame) -> DataFrame:
+    """Per reviewer, the reviews that cannot count as evidence: the directory does not know them, or they had left."""
+    day = F.to_date("completed_at").alias("day")
+    daily = (
+        distinct_reviews(reviews, "reviewer", "completed_at", "outcome")
+        .groupBy(as_email("reviewer").alias("reviewer"), day)
+        .agg(F.count("*").alias("reviews"), F.count_if(F.col("outcome") == "APPROVED").alias("approved"))
+        .filter(names_somebody(F.col("reviewer")))
+    )
+    reason = F.when(F.isnull("email"), "not_in_directory").when(F.col("day") > F.col("left_on"), "after_leaving")
+    return (
+        daily.join(staff, F.col("reviewer") == F.col("email"), "left")
+        .groupBy("reviewer", reason.alias("reason"), "left_on")
+        .agg(*totals("reviews", "approved"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        .dropna(subset="reason")
+    )
+
+
 def stale_trend(
-    reviews: DataFrame, current_apps: DataFrame, first_month: date, last_month: date, stale_after: int = STALE_AFTER_DAYS
+    reviews: DataFrame,
+    current_apps: DataFrame,
+    first_month: date,
+    last_month: date,
+    stale_after: int = STALE_AFTER_DAYS,
 ) -> DataFrame:
     """Per department and end of month, the share of reviewed connections whose last review was too old by then.
 
@@ -161,38 +183,3 @@ def stale_trend(
         .agg(*totals("connections", "stale"))
         .withColumn("stale_pct", percent("stale", "connections"))
     )
-
-
-def as_sittings(reviews: DataFrame) -> DataFrame:
-    """Each of these distinct reviews that has a reviewer as a sitting of its own."""
-    return reviews.dropna(subset="reviewer").select(
-        "reviewer",
-        F.col("completed_at").alias("started_at"),
-        F.col("completed_at").alias("ended_at"),
-        F.lit(1).alias("reviews"),
-        (F.col("outcome") == "APPROVED").cast("int").alias("approved"),
-        "accounts",
-    )
-
-
-def join_sittings(sittings: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:
-    """Join a reviewer's sittings wherever they overlap or lie at most ``longest_pause`` apart.
-
-    Those that start in the same slot of that length belong together anyway and are added up first. However busy
-    a reviewer is, the window then sees one row per slot.
-    """
-    joined = (
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        *totals("reviews", "approved", "accounts"),
-    )
-    slots = sittings.groupBy("reviewer", time_slot("started_at", longest_pause).alias("slot")).agg(*joined)
-    in_order = Window.partitionBy("reviewer").orderBy("slot")
-    busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = slots.withColumn("begins", F.col("started_at") > busy_until + duration(longest_pause))
-    return (
-        marked.withColumn("sitting", F.count_if("begins").over(in_order))
-        .groupBy("reviewer", "sitting")
-        .agg(*joined)
-        .drop("sitting")
-    )

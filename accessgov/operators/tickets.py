@@ -131,10 +131,11 @@ def recurring_findings(tickets: DataFrame) -> DataFrame:
 
     Openings and closings are laid on one time line per fault, so tickets are never compared in pairs.
     """
-    times = _plausible(tickets).dropna(subset="app_id").unpivot(list(FINDING_KEY), ["opened_at", "closed_at"], "kind", "at")
     opens = F.col("kind") == "opened_at"
     instants = (
-        times.dropna(subset="at")
+        _plausible(tickets)
+        .unpivot(list(FINDING_KEY), ["opened_at", "closed_at"], "kind", "at")
+        .dropna(subset=["app_id", "at"])
         .groupBy(*FINDING_KEY, "at")
         .agg(F.count_if(opens).alias("openings"), F.bool_or(~opens).alias("closes"))
     )

@@ -4,8 +4,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accessgov.models import predictions, product_use, reviewers
-from accessgov.operators import groups
+from accessgov.models import bundles, peer_groups, predictions, recommendations, reviewers
+from accessgov.operators import duplicates
 from accessgov.plans.estate import RUN_DATE, Estate
 
 # By default the predictions learn from the history before this day and score the rest.
@@ -14,7 +14,7 @@ SCORED_FROM = date(2025, 12, 1)
 
 def duplicate_app_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications registered more than once, under different ids and nearly the same name."""
-    return groups.duplicate_groups(Estate(spark, data_dir).current_apps)
+    return duplicates.duplicate_groups(Estate(spark, data_dir).current_apps)
 
 
 def suggest_sensitivity(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, valid_days: int = 90) -> DataFrame:
@@ -41,18 +41,18 @@ def predict_ticket_breach(
 def app_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight groups of applications that use similar products, and how far each application is from its peers."""
     estate = Estate(spark, data_dir)
-    return product_use.peer_groups(estate.current_apps, estate.connections, estate.products)
+    return peer_groups.peer_groups(estate.current_apps, estate.connections, estate.products)
 
 
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of products that applications commonly connect together, as candidates for new requirements."""
-    return product_use.bundles(Estate(spark, data_dir).connections)
+    return bundles.product_bundles(Estate(spark, data_dir).connections)
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each application, further products that similar ones use, beyond those that policy requires."""
     estate = Estate(spark, data_dir)
-    return product_use.recommend(estate.current_apps, estate.connections, estate.products)
+    return recommendations.recommend_products(estate.current_apps, estate.connections, estate.products)
 
 
 def unusual_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:

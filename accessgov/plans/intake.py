@@ -76,7 +76,6 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date behind every date text of the inventory and the log, by an ordered list of accepted formats."""
+    estate = Estate(spark, data_dir)
     dated = {"app_inventory": ("app_id", "last_updated"), "connection_log": ("connection_id", "last_reviewed")}
-    return _by_source(
-        {table: quality.recover_dates(Estate(spark, data_dir).table(table), *columns) for table, columns in dated.items()}
-    )
+    return _by_source({table: quality.recover_dates(estate.table(table), *columns) for table, columns in dated.items()})

@@ -54,7 +54,8 @@ def latest_review_wins(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_path(spark, output_dir, "review_dates")
     dates = reconciliation.latest_review_wins(estate.current_connections, estate.table("connection_updates"))
     merged = save(dates, f"{folder}/merged")
-    save(merged.filter("overwritten").select("connection_id", "previous_review", "last_reviewed"), f"{folder}/overwrites")
+    overwrites = merged.filter("overwritten").select("connection_id", "previous_review", "last_reviewed")
+    save(overwrites, f"{folder}/overwrites")
     return merged
 
 

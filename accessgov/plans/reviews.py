@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accessgov.operators import estimates, groups, reviews
+from accessgov.operators import circles, estimates, reviews, sampling
 from accessgov.plans.estate import RUN_DATE, Estate
 
 
@@ -32,6 +32,12 @@ def stale_ticket_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.ticket_evidence(estate.table("remediation_tickets"), estate.table("access_reviews"))
 
 
+def unauthorised_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who signed reviews after leaving, or without being in the staff directory, and how many."""
+    estate = Estate(spark, data_dir)
+    return reviews.unauthorised_reviews(estate.table("access_reviews"), estate.table("staff_directory"))
+
+
 def stale_trend_monthly(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, years: int = 2) -> DataFrame:
     """Each department's share of stale reviews at the end of every month of the ``years`` before that of ``as_of``."""
     estate = Estate(spark, data_dir)
@@ -41,13 +47,15 @@ def stale_trend_monthly(spark: SparkSession, data_dir: str, as_of: date = RUN_DA
 
 def review_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications linked through shared reviewers, so that a campaign can be split without splitting work."""
-    return groups.review_circles(Estate(spark, data_dir).connections)
+    return circles.review_circles(Estate(spark, data_dir).connections)
 
 
-def audit_sample(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, size: int = 25, seed: int = 0) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, size: int = 25, seed: int = 0
+) -> DataFrame:
     """A reproducible sample of connections from every department and risk class, for auditors to test."""
     estate = Estate(spark, data_dir, as_of)
-    return estimates.audit_sample(estate.apps, estate.connections, size, seed)
+    return sampling.audit_sample(estate.apps, estate.connections, size, seed)
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,4 +10,6 @@ SELECT draft_id, entry_no::INTEGER AS entry_no,
         THEN try_cast(entry ->> 'review_cycle_days' AS INTEGER) END AS review_cycle_days
 FROM (
     SELECT draft_id, unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no
-    FROM (SELECT draft_id, json_extract(if(json_valid(body), body, '{}'), '$.iam_products[*]') AS entries FROM registry_drafts))
+    FROM (
+        SELECT draft_id, json_extract(if(json_valid(body), body, '{}'), '$.iam_products[*]') AS entries
+        FROM registry_drafts))

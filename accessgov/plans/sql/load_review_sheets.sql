@@ -10,7 +10,8 @@ cells AS (
             FOR field IN regexp_extract_all(',' || record, ',((?:"[^"]*"|[^",])*)', 1)] AS fields
     FROM lines),
 named AS (
-    SELECT sheet_id, r.record_no, h.fields AS header, [if(field IN $null_tokens, NULL, field) FOR field IN r.fields] AS cell
+    SELECT sheet_id, r.record_no, h.fields AS header,
+        [if(field IN $null_tokens, NULL, field) FOR field IN r.fields] AS cell
     FROM cells AS r JOIN cells AS h USING (sheet_id)
     WHERE h.record_no = 0 AND r.record_no > 0 AND len(r.fields) = len(h.fields)
         AND list_has_all(h.fields, ['connection_id', 'app_id', 'iam_product_id']))

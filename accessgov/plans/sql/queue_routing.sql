@@ -6,5 +6,7 @@ SELECT gap_type, app_id, detail, priority, responsible_owner,
     coalesce(o.email, h.email) AS assignee
 FROM remediation_queue
 LEFT JOIN current_apps AS a USING (app_id)
-LEFT JOIN employed AS o ON o.email = if(responsible_owner = 'application_owner', lower(trim(a.owner, $white_space)), NULL)
-LEFT JOIN heads AS h ON h.department = if(responsible_owner IN ('application_owner', 'department_head'), a.department, NULL)
+LEFT JOIN employed AS o
+    ON o.email = if(responsible_owner = 'application_owner', lower(trim(a.owner, $white_space)), NULL)
+LEFT JOIN heads AS h
+    ON h.department = if(responsible_owner IN ('application_owner', 'department_head'), a.department, NULL)

@@ -11,5 +11,6 @@ SELECT draft_id, count(in_draft) AS draft_gaps,
     count(in_draft) FILTER (in_registry IS NULL) AS new_gaps,
     count(in_registry) FILTER (in_draft IS NULL) AS dropped_gaps,
     count(DISTINCT app_id) FILTER (in_draft IS NULL OR in_registry IS NULL) AS affected_apps
-FROM drafts LEFT JOIN (SELECT * FROM proposed FULL JOIN present USING (draft_id, app_id, iam_product_id)) USING (draft_id)
+FROM drafts
+LEFT JOIN (SELECT * FROM proposed FULL JOIN present USING (draft_id, app_id, iam_product_id)) USING (draft_id)
 GROUP BY draft_id

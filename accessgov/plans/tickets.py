@@ -12,7 +12,8 @@ from accessgov.stores.tickets import TicketStore
 
 def open_findings(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Every gap under an identity that stays the same from run to run, with its priority and time limit."""
-    return Estate(spark, data_dir, as_of).findings().select(*gaps.FINDING_KEY, "risk_range", "priority", "deadline_days")
+    findings = Estate(spark, data_dir, as_of).findings()
+    return findings.select(*gaps.FINDING_KEY, "risk_range", "priority", "deadline_days")
 
 
 def finding_changes(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, until: date = FEED_END) -> DataFrame:

@@ -4,65 +4,84 @@ import html
 from datetime import date
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessgov.functions.numbers import coverage_percent, percent, totals
 from accessgov.functions.ordering import place_in
 from accessgov.policy import GAP_TYPES, PRIORITIES, RATINGS
 from accessgov.reports import pages
-from accessgov.scale.totals import add_up, stack
+from accessgov.scale.sequences import top_rows
+from accessgov.scale.totals import add_up
 from accessgov.sources.filesystem import Location
 
 WATCHED_DEPARTMENTS = 5
 SOON_DAYS = 7
 
-SECTIONS = ("Overview", "Gaps by priority", "Gaps by kind", "Departments by rating", "Coverage of the weakest departments")
+# The sections that count the values of a column: by column, the heading and the values.
+_BREAKDOWNS = {
+    "priority": ("Gaps by priority", PRIORITIES),
+    "gap_type": ("Gaps by kind", GAP_TYPES),
+    "risk_rating": ("Departments by rating", RATINGS),
+}
+_OVERVIEW = "Overview"
+_WEAKEST = "Coverage of the weakest departments"
+SECTIONS = (_OVERVIEW, *(heading for heading, _ in _BREAKDOWNS.values()), _WEAKEST)
 
 
-def summary_figures(apps: DataFrame, by_department: DataFrame, queue: DataFrame) -> DataFrame:
-    """The two dozen figures of the page: ``section``, ``item_no`` within it, ``item``, ``value`` and ``unit``."""
-
-    def counts(column: str, values: tuple[str, ...]) -> list[Column]:
-        return [F.count_if(F.col(column) == value).alias(f"{column} {value}") for value in values]
-
-    def breakdown(column: str, values: tuple[str, ...]) -> list[tuple[str, Column, str]]:
-        return [(value.replace("_", " ").capitalize(), F.col(f"{column} {value}"), "count") for value in values]
-
-    summed = totals("map_rows", "total_connections", "active_connections", "high_risk", "stale")
-    soon = F.count_if(F.col("deadline_days") <= SOON_DAYS).alias("soon")
-    overall = add_up(
-        [
-            apps.agg(F.count_distinct("app_id").alias("apps")),
-            by_department.agg(*summed, *counts("risk_rating", RATINGS)),
-            queue.agg(F.count("*").alias("gaps"), soon, *counts("priority", PRIORITIES), *counts("gap_type", GAP_TYPES)),
-        ]
+def _figure(section: str, number: Column | int, item: Column | str, value: Column, unit: str = "count") -> Column:
+    fields = {"section": section, "item_no": number, "item": item, "value": value.cast("double"), "unit": unit}
+    return F.struct(*(F.lit(field).alias(name) for name, field in fields.items()))
+
+
+def _value_counts(column: str) -> list[Column]:
+    return [F.count_if(F.col(column) == value).alias(f"{column} {value}") for value in _BREAKDOWNS[column][1]]
+
+
+def _company_figures(apps: DataFrame, by_department: DataFrame, queue: DataFrame) -> DataFrame:
+    of_apps = apps.agg(F.count_distinct("app_id").alias("apps"))
+    of_map = by_department.agg(
+        *totals("map_rows", "total_connections", "active_connections", "high_risk", "stale"),
+        *_value_counts("risk_rating"),
+    )
+    of_queue = queue.agg(
+        F.count("*").alias("gaps"),
+        F.count_if(F.col("deadline_days") <= SOON_DAYS).alias("due_soon"),
+        *_value_counts("priority"),
+        *_value_counts("gap_type"),
     )
     overview = [
-        ("Applications", F.col("apps"), "count"),
-        ("Connections", F.col("map_rows"), "count"),
+        ("Applications", F.col("apps")),
+        ("Connections", F.col("map_rows")),
         ("Connections active", coverage_percent("active_connections", "total_connections"), "percent"),
         ("Connections at high risk", F.round(percent("high_risk", "map_rows"), 1), "percent"),
         ("Reviews stale", F.round(percent("stale", "map_rows"), 1), "percent"),
-        ("Open gaps", F.col("gaps"), "count"),
-        (f"Gaps due within {SOON_DAYS} days", F.col("soon"), "count"),
-    ]
-    fixed = [overview, breakdown("priority", PRIORITIES), breakdown("gap_type", GAP_TYPES), breakdown("risk_rating", RATINGS)]
-    figures = [
-        _figure(section, number, F.lit(item), value, unit)
-        for section, items in zip(SECTIONS, fixed)
-        for number, (item, value, unit) in enumerate(items, start=1)
+        ("Open gaps", F.col("gaps")),
+        (f"Gaps due within {SOON_DAYS} days", F.col("due_soon")),
     ]
+    figures = [_figure(_OVERVIEW, number, *item) for number, item in enumerate(overview, start=1)]
+    for column, (heading, values) in _BREAKDOWNS.items():
+        for number, value in enumerate(values, start=1):
+            figures.append(_figure(heading, number, value.replace("_", " ").capitalize(), F.col(f"{column} {value}")))
+    return add_up([of_apps, of_map, of_queue]).select(F.inline(F.array(*figures)))
+
+
+def _weakest_departments(by_department: DataFrame) -> DataFrame:
     weakness = [place_in("risk_rating", RATINGS), F.desc("high_sensitivity_apps"), F.asc("department")]
-    weakest = by_department.dropna(subset="department").orderBy(*weakness).limit(WATCHED_DEPARTMENTS)
-    place = F.row_number().over(Window.orderBy(*weakness))
-    watched = _figure(SECTIONS[-1], place, F.col("department"), F.col("coverage_pct"), "percent")
-    return stack([overall.select(F.inline(F.array(*figures))), weakest.select(watched.alias("figure")).select("figure.*")])
+    weakest = top_rows(by_department.dropna(subset="department"), weakness, WATCHED_DEPARTMENTS, "place")
+    figure = _figure(_WEAKEST, F.col("place"), F.col("department"), F.col("coverage_pct"), "percent")
+    return weakest.select(figure.alias("figure")).select("figure.*")
 
 
-def _figure(section: str, number: Column | int, item: Column, value: Column, unit: str) -> Column:
-    fields = {"section": section, "item_no": number, "item": item, "value": value.cast("double"), "unit": unit}
-    return F.struct(*(F.lit(field).alias(name) for name, field in fields.items()))
+def summary_figures(apps: DataFrame, by_department: DataFrame, queue: DataFrame) -> DataFrame:
+    """The at most 25 figures of the page: ``section``, ``item_no`` within it, ``item``, ``value`` and ``unit``."""
+    return _company_figures(apps, by_department, queue).unionByName(_weakest_departments(by_department))
+
+
+def _shown(value: float | None, unit: str) -> str:
+    if value is None:
+        return "none"
+    return f"{value:.1f}%" if unit == "percent" else f"{value:,.0f}"
 
 
 def publish_summary(path: str, as_of: date, figures: DataFrame) -> None:
@@ -70,11 +89,6 @@ def publish_summary(path: str, as_of: date, figures: DataFrame) -> None:
     rows = sorted(figures.collect(), key=lambda row: (SECTIONS.index(row.section), row.item_no))
     parts = []
     for section, items in groupby(rows, key=lambda row: row.section):
-        parts += [f"<h2>{html.escape(section)}</h2>", pages.tiles({row.item: _shown(row.value, row.unit) for row in items})]
+        parts.append(f"<h2>{html.escape(section)}</h2>")
+        parts.append(pages.tiles({row.item: _shown(row.value, row.unit) for row in items}))
     Location(figures.sparkSession, path).write_text(pages.document(f"Access governance summary, {as_of:%B %Y}", parts))
-
-
-def _shown(value: float | None, unit: str) -> str:
-    if value is None:
-        return "none"
-    return f"{value:.1f}%" if unit == "percent" else f"{value:,.0f}"

@@ -57,7 +57,7 @@ def lookup(
 
 
 def gather(rows: DataFrame, key: str) -> DataFrame:
-    """Repartition so that each key lies in as few partitions as its size allows: most in one, a frequent one in many."""
+    """Repartition by a key, but give a frequent one as many partitions as it needs."""
     rows = materialize(rows)
     if (hot := _hot_keys(rows, key)) is None:
         return rows.repartition(_shuffle_partitions(rows), key)

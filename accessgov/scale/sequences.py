@@ -1,12 +1,12 @@
 """Ordered computations over groups that may be too large for one task."""
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessgov.functions.dates import time_slot
+from accessgov.functions.literals import constant
 from accessgov.sources.workspace import materialize
 
 # An aggregate that can be applied to its own results (``F.sum``, ``F.min`` or ``F.max``), and its input.
@@ -79,17 +79,24 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     Spark applies such a limit before the shuffle as well, so a group's task gets ``k`` rows per input partition.
     """
-    return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).filter(F.col(rank) <= k)
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.filter(F.col(rank) <= k)
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
+    """The first ``k`` of all rows, numbered from 1. Each task keeps its own first ``k``; the window sees ``k`` rows."""
+    return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order. Only one count per partition leaves the executors."""
-    placed = materialize(
-        rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    # Within a partition these ids are consecutive, so one shift per partition turns them into the numbers.
+    position = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(position))
     parts = sorted(placed.groupBy("_part").agg(F.min("_id"), F.count("*")).collect())
-    shifts = [0] * (parts[-1][0] + 1 if parts else 1)
-    for (part, first_id, _), start in zip(parts, accumulate((size for _, _, size in parts), initial=1)):
-        shifts[part] = start - first_id
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})")[F.col("_part")]
-    return placed.withColumn(name, F.col("_id") + shift).drop("_part", "_id")
+    shifts, next_number = [0] * (parts[-1]["_part"] + 1 if parts else 0), 1
+    for part, first_id, size in parts:
+        shifts[part] = next_number - first_id
+        next_number += size
+    shift = constant(shifts, "array<bigint>")[F.col("_part")]
+    return placed.withColumn(name, F.col("_id") + shift).drop(*position)

@@ -10,11 +10,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from accessgov.sources.tables import require_columns
 
+# A code point that Unicode reserves never to be text. It fills options that cannot be switched off.
+_NO_CHARACTER = "\uffff"
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READING = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 
-# Spark reads a quoted empty text as null unless null is given another spelling; this one is no legal text.
-_NEVER_WRITTEN = "\uffff\ufffe"
+# Left to itself, the parser takes NUL for a second escape character and drops it from quoted values.
+_READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": _NO_CHARACTER}
 
 # Keeps an export in files small enough for one task each to read back.
 ROWS_PER_FILE = 1_000_000
@@ -34,7 +36,8 @@ def read_source_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """An export with its types, and with empty texts told from nulls."""
-    options = {**_READING, "nullValue": _NEVER_WRITTEN, "mode": "FAILFAST", "recursiveFileLookup": True}
+    # Spark reads a quoted empty text as null unless null is given another spelling.
+    options = {**_READING, "nullValue": _NO_CHARACTER, "mode": "FAILFAST", "recursiveFileLookup": True}
     return spark.read.options(**options).schema(schema).csv(path)
 
 

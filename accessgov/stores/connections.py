@@ -49,7 +49,8 @@ class ConnectionStore:
     def merge(self, feed: DataFrame, batch: int | None = None) -> None:
         """Apply raw updates, as the given batch or else as the next one."""
         batch = self._table.next_batch() if batch is None else batch
-        self.quarantine.upsert(self.quarantine.next_batch(), feed.filter(blank_to_null("connection_id").isNull()).distinct())
+        without_id = feed.filter(blank_to_null("connection_id").isNull()).distinct()
+        self.quarantine.upsert(self.quarantine.next_batch(), without_id)
         self._table.upsert(batch, feeds.newer_than_stored(feeds.deciding_updates(feed), self._table.read(before=batch)))
 
     def read(self) -> DataFrame:

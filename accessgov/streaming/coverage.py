@@ -10,7 +10,9 @@ from accessgov.stores.connections import ConnectionStore
 from accessgov.stores.tables import AppendTable, KeyedTable
 from accessgov.streaming.job import FeedJob
 
-_SCHEMA = "department string, total_connections bigint, active_connections bigint, undocumented bigint, coverage_pct double"
+_SCHEMA = (
+    "department string, total_connections bigint, active_connections bigint, undocumented bigint, coverage_pct double"
+)
 
 
 class DepartmentCoverage(FeedJob):
@@ -45,4 +47,5 @@ class DepartmentCoverage(FeedJob):
             F.sum(F.when(risk.is_undocumented(), sign)).alias("undocumented"),
         )
         counts = add_up([so_far, per_app.join(self._departments, "app_id").drop("app_id")], by=["department"])
-        self._coverage.replace(batch, counts.withColumn("coverage_pct", coverage_percent("active_connections", "total_connections")))
+        coverage = coverage_percent("active_connections", "total_connections")
+        self._coverage.replace(batch, counts.withColumn("coverage_pct", coverage))

@@ -22,7 +22,9 @@ FOLLOWUP_TIME = timedelta(days=7)
 
 _EVENT = ("update_id", "app_id", "changed_at")
 _CONFIRMATIONS = "update_id bigint, app_id string, changed_at timestamp_ntz"
-_PROPOSALS = "update_id bigint, app_id string, raised_at timestamp_ntz, followups bigint, first_followup_at timestamp_ntz"
+_PROPOSALS = (
+    "update_id bigint, app_id string, raised_at timestamp_ntz, followups bigint, first_followup_at timestamp_ntz"
+)
 
 
 def count_followups(proposals: DataFrame, confirmations: DataFrame, within: timedelta = FOLLOWUP_TIME) -> DataFrame:
@@ -61,7 +63,8 @@ class ReclassificationFollowup(FeedJob):
         super().__init__(spark, folder)
         self._confirmations = AppendTable(spark, f"{folder}/confirmations", _CONFIRMATIONS)
         self._proposals = KeyedTable(spark, f"{folder}/proposals", _PROPOSALS, ["update_id"])
-        self._not_high = materialize(current_apps.filter(~F.col("data_sensitivity").eqNullSafe("HIGH")).select("app_id"))
+        is_high = F.col("data_sensitivity").eqNullSafe("HIGH")
+        self._not_high = materialize(current_apps.filter(~is_high).select("app_id"))
 
     def events(self, *streams: DataFrame) -> DataFrame:
         """Proposals of high sensitivity, marked ``is_proposal``, and confirmations of connections."""
@@ -72,12 +75,12 @@ class ReclassificationFollowup(FeedJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         confirming = rows.filter(~F.col("is_proposal")).select(*_EVENT)
-        confirmed_apps = append_unseen(self._confirmations, batch, confirming, "update_id", "changed_at").select("app_id")
+        confirmed = append_unseen(self._confirmations, batch, confirming, "update_id", "changed_at")
         proposed = rows.filter("is_proposal").select("update_id", "app_id", F.col("changed_at").alias("raised_at"))
         known = self._proposals.read(before=batch).select(*proposed.columns)
         touched = materialize(
             lookup(proposed, self._not_high, "app_id", "left_semi")
-            .unionByName(lookup(known, confirmed_apps.distinct(), "app_id", "left_semi"))
+            .unionByName(lookup(known, confirmed.select("app_id").distinct(), "app_id", "left_semi"))
             .distinct()
         )
         confirmations = self._confirmations.read(before=batch + 1)

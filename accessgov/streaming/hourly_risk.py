@@ -36,8 +36,12 @@ class HourlyRisk(FeedJob):
             (~risk.is_active()).cast("bigint").alias("not_active"),
             F.col("is_stale").cast("bigint").alias("stale"),
         )
-        rated = lookup(records, self._levels, "app_id").withColumn("risk_range", risk.risk_class("app_level", "level"))
-        fresh = append_unseen(self._counted, batch, rated.drop("app_id", "app_level", "level"), "update_id", "hour_start")
+        rated = (
+            lookup(records, self._levels, "app_id")
+            .withColumn("risk_range", risk.risk_class("app_level", "level"))
+            .drop("app_id", "app_level", "level")
+        )
+        fresh = append_unseen(self._counted, batch, rated, "update_id", "hour_start")
         added = add_up([fresh.drop("update_id")], by=_KEY)
         so_far = self._hours.read(before=batch).join(added, _KEY, "left_semi")
         self._hours.upsert(batch, add_up([so_far, added], by=_KEY))

@@ -29,7 +29,8 @@ def append_unseen(table: AppendTable, batch: int, rows: DataFrame, id_column: st
     fresh = rows.distinct()
     if table.batches(before=batch):
         first, last = (rows.agg(edge(time_column)).scalar() for edge in (F.min, F.max))
-        fresh = fresh.join(table.read(before=batch).filter(F.col(time_column).between(first, last)), id_column, "left_anti")
+        seen = table.read(before=batch).filter(F.col(time_column).between(first, last))
+        fresh = fresh.join(seen, id_column, "left_anti")
     table.append(batch, fresh)
     return table.added_in(batch)
 

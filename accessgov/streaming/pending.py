@@ -18,7 +18,10 @@ PATIENCE = timedelta(days=7)
 
 _KEY = ["connection_id", "pending_since"]
 _CHANGES = "connection_id string, changed_at timestamp_ntz, update_id bigint, app_id string, state string"
-_SPELLS = "connection_id string, pending_since timestamp_ntz, app_id string, timeout_at timestamp_ntz, resolved_at timestamp_ntz"
+_SPELLS = (
+    "connection_id string, pending_since timestamp_ntz, app_id string, "
+    "timeout_at timestamp_ntz, resolved_at timestamp_ntz"
+)
 
 
 def long_spells(changes: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
@@ -52,8 +55,8 @@ class PendingTimeouts(FeedJob):
         self._changes.append(batch, feeds.state_changes(rows))
         touched = self._changes.added_in(batch).select("connection_id").distinct()
         history = lookup(self._changes.read(before=batch + 1), touched, "connection_id", "left_semi")
-        earlier = self._spells.read(before=batch).select(*_KEY)
-        self._spells.upsert(batch, long_spells(history), withdrawn=lookup(earlier, touched, "connection_id", "left_semi"))
+        earlier = lookup(self._spells.read(before=batch).select(*_KEY), touched, "connection_id", "left_semi")
+        self._spells.upsert(batch, long_spells(history), withdrawn=earlier)
 
     def pass_time(self) -> None:
         """Alert on the spells that have timed out by now, whether or not anything has arrived."""

@@ -32,7 +32,8 @@ class RemediationStream(FeedJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         key, arrival = F.struct(*GAP_KEY).alias("key"), F.struct("detected_at", "update_id")
         entries = materialize(self._entries(rows)).select("*", key)
-        known = self.queue.read(before=batch).select(key, arrival.alias("known_since")).join(entries, "key", "left_semi")
+        queued = self.queue.read(before=batch).select(key, arrival.alias("known_since"))
+        known = queued.join(entries, "key", "left_semi")
         is_first = F.isnull("known_since") | (arrival < F.col("known_since"))
         self.queue.upsert(batch, entries.join(known, "key", "left").filter(is_first))
 

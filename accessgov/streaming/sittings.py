@@ -1,15 +1,57 @@
 """Each reviewer's sittings, in which approving in bulk shows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accessgov.functions.dates import duration
-from accessgov.operators.reviews import LONGEST_PAUSE, as_sittings, join_sittings
+from accessgov.functions.dates import duration, time_slot
+from accessgov.functions.numbers import totals
 from accessgov.stores.tables import AppendTable, KeyedTable
 from accessgov.streaming.job import FeedJob, append_unseen
 
+LONGEST_PAUSE = timedelta(minutes=30)
+
 _REVIEWS = "review_id bigint, reviewer string, completed_at timestamp_ntz, outcome string, accounts int"
-_SITTINGS = "reviewer string, started_at timestamp_ntz, ended_at timestamp_ntz, reviews bigint, approved bigint, accounts bigint"
+_SITTINGS = (
+    "reviewer string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+    "reviews bigint, approved bigint, accounts bigint"
+)
+
+
+def as_sittings(reviews: DataFrame) -> DataFrame:
+    """Each of these distinct reviews that has a reviewer as a sitting of its own."""
+    return reviews.dropna(subset="reviewer").select(
+        "reviewer",
+        F.col("completed_at").alias("started_at"),
+        F.col("completed_at").alias("ended_at"),
+        F.lit(1).alias("reviews"),
+        (F.col("outcome") == "APPROVED").cast("int").alias("approved"),
+        "accounts",
+    )
+
+
+def join_sittings(sittings: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:
+    """Join a reviewer's sittings wherever they overlap or lie at most ``longest_pause`` apart.
+
+    Those that start in the same slot of that length belong together anyway and are added up first. However busy
+    a reviewer is, the window then sees one row per slot.
+    """
+    joined = (
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        *totals("reviews", "approved", "accounts"),
+    )
+    slots = sittings.groupBy("reviewer", time_slot("started_at", longest_pause).alias("slot")).agg(*joined)
+    in_order = Window.partitionBy("reviewer").orderBy("slot")
+    busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = slots.withColumn("begins", F.col("started_at") > busy_until + duration(longest_pause))
+    return (
+        marked.withColumn("sitting", F.count_if("begins").over(in_order))
+        .groupBy("reviewer", "sitting")
+        .agg(*joined)
+        .drop("sitting")
+    )
 
 
 class ReviewSittings(FeedJob):

@@ -10,7 +10,7 @@ import json
 from datetime import date, datetime, timedelta
 from random import Random
 
-from accessgov.policy import GAP_TYPES
+from accessgov.policy import GAP_TYPES, INVENTORY_SOURCE, LOG_SOURCE
 from accessgov.sources.schemas import APP_FIELDS, CONNECTION_COLUMNS
 
 TODAY = datetime(2026, 3, 9)
@@ -76,7 +76,7 @@ def _connection(dice: _Dice) -> dict:
     return {
         "connection_id": dice.connection_id(),
         "app_id": dice.app_id(),
-        "iam_product_id": dice.one(None, "iam001", "N/A", "IAM099") if dice.random() < 0.1 else dice.choice(PRODUCT_IDS[:7]),
+        "iam_product_id": dice.one(None, "iam001", "N/A", "IAM099", *PRODUCT_IDS[:7] * 5),
         "connection_status": dice.cell("Active", "Active", "Active", "PENDING", "PENDING", "Undocumented", "Deleted"),
         "last_reviewed": dice.date_text(),
         "reviewed_by": dice.cell(dice.choice(PEOPLE), f"temp{dice.randrange(300)}@corp.example", "UNKNOWN", "null"),
@@ -102,7 +102,9 @@ def _product(dice: _Dice, product_id: str | None) -> dict:
 def _draft(dice: _Dice) -> str:
     entries = [_product(dice, dice.one(None, "IAM099", *PRODUCT_IDS)) for _ in range(dice.randrange(1, 7))]
     entries[0] |= {"review_cycle_days": dice.one("monthly", "90", 9.5, {"days": 1}), "extra": {"product_id": "X"}}
-    return json.dumps({"iam_products": [dict(dice.sample(list(entry.items()), len(entry))) for entry in entries]}, indent=1)
+    return json.dumps(
+        {"iam_products": [dict(dice.sample(list(entry.items()), len(entry))) for entry in entries]}, indent=1
+    )
 
 
 def _sheet(dice: _Dice) -> str:
@@ -119,7 +121,21 @@ def _sheet(dice: _Dice) -> str:
 def _delivery(dice: _Dice, update_id: int, *sources: str) -> dict:
     changed = dice.instant(0, 1, 7, 8, 14, 21, 27)
     lag = timedelta(seconds=dice.one(0, 0.5, -0.5, 3600, 86400 * 9))
-    return {"update_id": update_id, "source_system": dice.one(*sources), "changed_at": changed, "arrived_at": changed + lag}
+    return {
+        "update_id": update_id,
+        "source_system": dice.one(*sources),
+        "changed_at": changed,
+        "arrived_at": changed + lag,
+    }
+
+
+def _app_update(dice: _Dice, update_id: int) -> dict:
+    return _app(dice) | _delivery(dice, update_id, INVENTORY_SOURCE, INVENTORY_SOURCE, LOG_SOURCE, "discovery_scan")
+
+
+def _connection_update(dice: _Dice, update_id: int) -> dict:
+    delivery = _delivery(dice, update_id, LOG_SOURCE, LOG_SOURCE, LOG_SOURCE, "discovery_scan")
+    return _connection(dice) | delivery | {"change_type": dice.one(*["UPSERT"] * 8, "DELETE", "upsert")}
 
 
 def _review(dice: _Dice, review_id: int) -> dict:
@@ -156,12 +172,16 @@ def _ticket(dice: _Dice, ticket_id: int, log: list[dict]) -> dict:
 def _person(dice: _Dice, number: int) -> dict:
     # A long line of leavers, a loop of three with a tail, somebody who reports to themselves, and broken lines.
     managers = {n: n + 1 for n in range(11)} | {12: 13, 13: 14, 14: 12, 15: 12, 16: 16}
+    if number in managers:
+        manager, left_on = PEOPLE[managers[number]], TODAY.date()
+    else:
+        manager, left_on = dice.one(None, "gone", dice.choice(PEOPLE)), dice.one(None, date(2026, 3, 10))
     return {
         "email": PEOPLE[number],
         "department": dice.one(None, *DEPARTMENTS),
         "job_role": dice.one("staff", "department_head", None),
-        "manager_email": PEOPLE[managers[number]] if number in managers else dice.one(None, "gone", dice.choice(PEOPLE)),
-        "left_on": TODAY.date() if number in managers else dice.one(None, date(2026, 3, 10), None if number < 20 else date(2020, 1, 1)),
+        "manager_email": manager,
+        "left_on": date(2020, 1, 1) if number > 25 else left_on,
     }
 
 
@@ -170,9 +190,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     dice = _Dice(seed)
     log = dice.with_copies([_connection(dice) for _ in range(400)])
     broken_drafts = [None, "", '{"iam_products": []}', '{"iam_products": {}}', _draft(dice)[:-9], _draft(dice) + "}"]
-    feed_sources = ("connection_log", "connection_log", "connection_log", "discovery_scan")
+    sources = dict.fromkeys(APP_FIELDS[:-1], INVENTORY_SOURCE) | dict.fromkeys(CONNECTION_COLUMNS[3:], LOG_SOURCE)
     return {
-        "app_inventory": dice.with_copies([_app(dice) | {"app_id": "A0"} for _ in range(3)] + [_app(dice) for _ in range(110)]),
+        "app_inventory": dice.with_copies(
+            [_app(dice) | {"app_id": "A0"} for _ in range(3)] + [_app(dice) for _ in range(110)]
+        ),
         "connection_log": log,
         "iam_products": [_product(dice, product_id) for product_id in PRODUCT_IDS],
         "remediation_rules": [
@@ -193,14 +215,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
                 "authoritative_source": dice.one(*[source] * 5, "discovery_scan"),
                 "rule_type": "FALLBACK",
                 "fallback_source": dice.one(None, "connection_log"),
-                "update_mode": dice.one("MANUAL", "SCHEDULED", "SCHEDULED"),
+                "update_mode": "MANUAL" if name == "app_name" else "SCHEDULED",
                 "schedule_days": None if name == "owner" else dice.one(90, 180),
                 "conflict_resolution": dice.one("use_most_recent", "use_most_recent", "flag_for_review", None),
                 "escalation": dice.one("iam_team", None),
                 "sla_days": dice.one(None, 5),
             }
-            for source, names in (("application_inventory", APP_FIELDS[:-1]), ("connection_log", CONNECTION_COLUMNS[3:]))
-            for name in names
+            for name, source in sources.items()
         ],
         "registry_drafts": [
             {"draft_id": number, "submitted_at": TODAY, "body": body}
@@ -210,18 +231,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             {"sheet_id": number, "uploaded_at": dice.instant(0, 1), "body": body}
             for number, body in enumerate([None, "", "\r\n\n", *(_sheet(dice) for _ in range(40))])
         ],
-        "app_updates": dice.with_copies(
-            [
-                _app(dice) | _delivery(dice, number, "application_inventory", "application_inventory", *feed_sources[2:])
-                for number in range(200)
-            ]
-        ),
-        "connection_updates": dice.with_copies(
-            [
-                _connection(dice) | _delivery(dice, number, *feed_sources) | {"change_type": dice.one(*["UPSERT"] * 8, "DELETE", "upsert")}
-                for number in range(400)
-            ]
-        ),
+        "app_updates": dice.with_copies([_app_update(dice, number) for number in range(200)]),
+        "connection_updates": dice.with_copies([_connection_update(dice, number) for number in range(400)]),
         "access_reviews": dice.with_copies([_review(dice, number) for number in range(400)]),
         "remediation_tickets": [_ticket(dice, number, log) for number in range(400)],
         "staff_directory": [_person(dice, number) for number in range(len(PEOPLE))],

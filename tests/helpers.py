@@ -39,7 +39,8 @@ CONNECTION = {
 def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Rows given as tuples, or as mappings in which absent columns are null. ``schema`` may name a source table."""
     columns = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(columns.names, row)) for row in rows], columns)
+    records = [row if isinstance(row, Mapping) else dict(zip(columns.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, columns)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
@@ -82,7 +83,8 @@ def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
     """Check that a result has the statement's columns, types and rows, and return the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
-    assert [(field.name, field.type.id) for field in actual.schema] == [(field.name, field.type.id) for field in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert bag(actual) == bag(expected)
     return len(actual)
 

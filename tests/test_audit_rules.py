@@ -19,7 +19,8 @@ STALE = CONNECTION | {"last_reviewed": "2025-09-09"}
 def estate(spark):
     def build(apps, connections, stale_after=180):
         log = cleaning.clean_connections(frame(spark, "connection_log", connections))
-        return cleaning.clean_apps(frame(spark, "app_inventory", apps)), cleaning.with_review_age(log, TODAY, stale_after)
+        inventory = cleaning.clean_apps(frame(spark, "app_inventory", apps))
+        return inventory, cleaning.with_review_age(log, TODAY, stale_after)
 
     return build
 
@@ -50,7 +51,12 @@ def test_repeats_multiply_and_unmatched_connections_keep_nulls(spark, estate):
     apps = [APP, APP | {"owner": None}, APP | {"app_id": None}]
     log = [CONNECTION, CONNECTION, CONNECTION | {"app_id": "a1"}, CONNECTION | {"app_id": None}]
     mapped = mapping.master_map(*estate(apps, log), frame(spark, "iam_products", []))
-    assert bag(mapped.select("app_id", "owner")) == {("A1", APP["owner"]): 2, ("A1", "UNKNOWN"): 2, ("a1", None): 1, (None, None): 1}
+    assert bag(mapped.select("app_id", "owner")) == {
+        ("A1", APP["owner"]): 2,
+        ("A1", "UNKNOWN"): 2,
+        ("a1", None): 1,
+        (None, None): 1,
+    }
 
 
 def test_required_products(estate):
@@ -115,7 +121,14 @@ def test_coverage_rounds_the_scaled_double_half_to_even(spark):
 
 def test_department_ratings_at_their_limits(estate):
     # Of twenty connections, how many are active and how many stale.
-    cases = {(15, 0): "CRITICAL", (16, 0): "AT RISK", (18, 0): "MONITOR", (19, 0): "COMPLIANT", (20, 3): "MONITOR", (20, 4): "AT RISK"}
+    cases = {
+        (15, 0): "CRITICAL",
+        (16, 0): "AT RISK",
+        (18, 0): "MONITOR",
+        (19, 0): "COMPLIANT",
+        (20, 3): "MONITOR",
+        (20, 4): "AT RISK",
+    }
     apps = [HIGH_APP | {"app_id": str(case), "department": str(case)} for case in [*cases, "unconnected"]] + [APP]
     log = [
         (STALE if number < stale else CONNECTION)
@@ -151,10 +164,14 @@ def test_the_queue_follows_the_rules_and_puts_unknown_priorities_last(estate):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_the_most_urgent_items_do_not_depend_on_the_order_of_the_input(estate, partitions):
-    apps, log = estate([APP], [CONNECTION | {"connection_id": f"C{n:02}", "connection_status": None} for n in range(50)])
+    apps, log = estate(
+        [APP], [CONNECTION | {"connection_id": f"C{n:02}", "connection_status": None} for n in range(50)]
+    )
     shuffled = log.repartition(partitions).sortWithinPartitions(F.rand(partitions))
     top = remediation.most_urgent(remediation.apply_rules(gaps_of(apps, shuffled), {}, TODAY))
-    assert by_key(top, "queue_rank", "detail") == {n + 1: f"Connection C{n:02} has no documented status" for n in range(20)}
+    assert by_key(top, "queue_rank", "detail") == {
+        n + 1: f"Connection C{n:02} has no documented status" for n in range(20)
+    }
 
 
 def test_product_sets_hold_more_products_than_a_word_has_bits(spark):

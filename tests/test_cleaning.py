@@ -32,7 +32,8 @@ def test_only_exact_null_tokens_are_blank(spark):
 
 def test_sensitivity_is_upper_cased_and_stripped_but_not_filled(spark):
     values = ["\thigh\xa0", " ", "N/A", None]
-    assert cleaned_cells(spark, "app_inventory", "data_sensitivity", values, cleaning.clean_apps) == ["HIGH", "", None, None]
+    classes = cleaned_cells(spark, "app_inventory", "data_sensitivity", values, cleaning.clean_apps)
+    assert classes == ["HIGH", "", None, None]
 
 
 def test_a_status_of_white_space_is_empty_and_not_undocumented(spark):
@@ -42,8 +43,18 @@ def test_a_status_of_white_space_is_empty_and_not_undocumented(spark):
 
 
 def test_only_whole_and_real_iso_dates_are_read(spark):
-    unreadable = ["2025-02-29", "0000-01-01", " 2025-03-07", "2025-03-07\n", "2025-03-07 10:00", "2025-03", "07/03/2025"]
-    dates = cleaned_cells(spark, "app_inventory", "last_updated", ["2025-3-7", "2024-02-29", *unreadable], cleaning.clean_apps)
+    unreadable = [
+        "2025-02-29",
+        "0000-01-01",
+        " 2025-03-07",
+        "2025-03-07\n",
+        "2025-03-07 10:00",
+        "2025-03",
+        "07/03/2025",
+    ]
+    dates = cleaned_cells(
+        spark, "app_inventory", "last_updated", ["2025-3-7", "2024-02-29", *unreadable], cleaning.clean_apps
+    )
     assert dates == [date(2025, 3, 7), date(2024, 2, 29)] + [None] * len(unreadable)
 
 
@@ -56,7 +67,12 @@ def test_the_first_fitting_format_wins(spark):
         "03-aPR-2025": 6,
         "20250403": 7,
     }
-    others = [("04/13/2025", date(2025, 4, 13), 3), ("3/4/2025", None, None), ("31/02/2025", None, None), (None, None, None)]
+    others = [
+        ("04/13/2025", date(2025, 4, 13), 3),
+        ("3/4/2025", None, None),
+        ("31/02/2025", None, None),
+        (None, None, None),
+    ]
     rows = [(text, date(2025, 4, 3), number) for text, number in expected.items()] + others
     raw = frame(spark, "app_inventory", [{"last_updated": row[0]} for row in rows])
     assert bag(quality.recover_dates(raw, "app_id", "last_updated").drop("record_id")) == bag(rows)

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from accessgov.operators import estimates
+from accessgov.operators import estimates, sampling
 from accessgov.plans import reviews
 from accessgov.plans.estate import Estate
 from accessgov.plans.statements import load_statements
@@ -29,7 +29,11 @@ def test_product_reach(spark, data_dir):
     for row in run_sql(data_dir, STATEMENTS["clean_connections"]).to_pylist():
         by_product[row["iam_product_id"]].append(row)
     assert {row[0]: row[1:] for row in reviews.approx_product_reach(spark, data_dir).collect()} == {
-        product: (len(rows), near({row["app_id"] for row in rows} - {None}), near({row["reviewed_by"] for row in rows} - {"UNKNOWN"}))
+        product: (
+            len(rows),
+            near({row["app_id"] for row in rows} - {None}),
+            near({row["reviewed_by"] for row in rows} - {"UNKNOWN"}),
+        )
         for product, rows in by_product.items()
         if product is not None
     }
@@ -42,7 +46,8 @@ def test_a_product_without_applications_or_reviewers_reaches_none(spark, tmp_pat
 
 def test_rolling_reviewed_apps(spark, data_dir):
     by_week = defaultdict(set)
-    for app_id, day in bag(run_sql(data_dir, "SELECT app_id, completed_at::DATE FROM access_reviews WHERE app_id IS NOT NULL")):
+    reviewed = run_sql(data_dir, "SELECT app_id, completed_at::DATE FROM access_reviews WHERE app_id IS NOT NULL")
+    for app_id, day in bag(reviewed):
         by_week[day - timedelta(day.weekday())].add(app_id)
     weeks = [min(by_week) + timedelta(days) for days in range(0, (max(by_week) - min(by_week)).days + 1, 7)]
     assert {row[0]: row[1:] for row in reviews.approx_rolling_reviewed_apps(spark, data_dir).collect()} == {
@@ -52,7 +57,9 @@ def test_rolling_reviewed_apps(spark, data_dir):
 
 
 def test_busiest_reviewers(spark, data_dir):
-    signed = Counter(name.strip().lower() for name in run_sql(data_dir, STATEMENTS["clean_connections"])["reviewed_by"].to_pylist())
+    signed = Counter(
+        name.strip().lower() for name in run_sql(data_dir, STATEMENTS["clean_connections"])["reviewed_by"].to_pylist()
+    )
     del signed[""], signed["unknown"]
     expected = [(name, count, signed.total()) for name, count in signed.items() if 200 * count >= signed.total()]
     assert bag(reviews.approx_busiest_reviewers(spark, data_dir)) == bag(expected)
@@ -86,9 +93,13 @@ def test_the_sample_draws_distinct_members_of_every_stratum(spark, data_dir):
 def test_the_sample_is_fair_and_the_same_in_any_order(spark, tmp_path):
     apps = [APP | {"app_id": f"A{n}", "department": f"D{n}"} for n in range(200)]
     # In every stratum the first half of the connections is entered five times.
-    log = [CONNECTION | {"app_id": app["app_id"], "connection_id": f"C{n}"} for app in apps for n in [*range(10), *[*range(5)] * 4]]
+    log = [
+        CONNECTION | {"app_id": app["app_id"], "connection_id": f"C{n}"}
+        for app in apps
+        for n in [*range(10), *[*range(5)] * 4]
+    ]
     estate = Estate(spark, write_tables(tmp_path, app_inventory=apps, connection_log=log))
-    sample = bag(estimates.audit_sample(estate.apps, estate.connections, size=5))
+    sample = bag(sampling.audit_sample(estate.apps, estate.connections, size=5))
     assert all(70 < times < 130 for times in Counter(row[3] for row in sample).values())
-    assert bag(estimates.audit_sample(estate.apps, estate.connections.orderBy(F.rand(1)), size=5)) == sample
-    assert bag(estimates.audit_sample(estate.apps, estate.connections, size=5, seed=1)) != sample
+    assert bag(sampling.audit_sample(estate.apps, estate.connections.orderBy(F.rand(1)), size=5)) == sample
+    assert bag(sampling.audit_sample(estate.apps, estate.connections, size=5, seed=1)) != sample

@@ -19,7 +19,21 @@ from accessgov.sources.schemas import CONNECTION_IDS
 from accessgov.sources.workspace import scratch_folder
 from tests.helpers import bag, by_key, csv_records, frame
 
-TRICKY = ["a,b", '"', '""', 'say "hi"', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "lone\rcr", " padded\t", "#first", "é試\U0001f600"]
+TRICKY = [
+    "a,b",
+    '"',
+    '""',
+    'say "hi"',
+    "back\\slash\\",
+    '\\"',
+    "two\nlines",
+    "cr\r\nlf",
+    "lone\rcr",
+    " padded\t",
+    "#first",
+    '"\x00',
+    "é試\U0001f600",
+]
 texts = st.text(alphabet='ab,"\\\n\r \t#é\'\x00\x85\u2028\ufeff', max_size=8)
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
@@ -46,8 +60,11 @@ def test_an_empty_export_keeps_its_header(spark, tmp_path):
 def test_source_columns_are_taken_by_name(spark, tmp_path, line_end, encoding):
     values = [text for text in TRICKY if "\r" not in text]
     with (tmp_path / "source.csv").open("w", newline="", encoding=encoding) as file:
-        csv.writer(file, lineterminator=line_end).writerows([("b", "extra", "a"), *((text, "x", "007") for text in values)])
-    assert bag(read_source_csv(spark, str(tmp_path / "source.csv"), ["a", "b"])) == bag(("007", text) for text in values)
+        csv.writer(file, lineterminator=line_end).writerows(
+            [("b", "extra", "a"), *((text, "x", "007") for text in values)]
+        )
+    rows = read_source_csv(spark, str(tmp_path / "source.csv"), ["a", "b"])
+    assert bag(rows) == bag(("007", text) for text in values)
 
 
 def test_a_missing_column_fails_at_once(spark, tmp_path):
@@ -74,16 +91,22 @@ def test_a_folder_reports_missing_sources_and_columns(spark, tmp_path):
 
 
 def parsed_sheets(spark, bodies):
-    return sheets.parse_sheets(frame(spark, "review_sheets", [{"sheet_id": n, "body": body} for n, body in enumerate(bodies)]))
+    return sheets.parse_sheets(
+        frame(spark, "review_sheets", [{"sheet_id": n, "body": body} for n, body in enumerate(bodies)])
+    )
 
 
 @few_examples
-@given(records=st.lists(st.tuples(texts, texts, texts), min_size=50, max_size=100), header=st.permutations(CONNECTION_IDS))
+@given(
+    records=st.lists(st.tuples(texts, texts, texts), min_size=50, max_size=100), header=st.permutations(CONNECTION_IDS)
+)
 def test_sheets_give_back_what_a_csv_writer_wrote(spark, records, header):
     body = io.StringIO()
     csv.writer(body).writerows([header, *records])
     loaded = sheets.accepted_records(parsed_sheets(spark, [body.getvalue()]))
-    expected = [(n, *(None if cell in NULL_TOKENS else cell for cell in record)) for n, record in enumerate(records, start=1)]
+    expected = [
+        (n, *(None if cell in NULL_TOKENS else cell for cell in record)) for n, record in enumerate(records, start=1)
+    ]
     assert bag(loaded.select("record_no", *header)) == bag(expected)
 
 
@@ -117,7 +140,9 @@ def test_bad_sheets_and_records_are_set_aside_and_spare_the_others(spark):
 def test_a_registry_document_must_be_valid_as_a_whole(spark):
     good = '{"iam_products": [{"product_id": "P"}]}'
     reasons = {good: None, f"\n{good}\n": None, '{"iam_products": []}': None, None: "no_body"}
-    reasons |= dict.fromkeys(["{}", '{"iam_products": null}', '{"iam_products": {"product_id": "P"}}'], "no_product_array")
+    reasons |= dict.fromkeys(
+        ["{}", '{"iam_products": null}', '{"iam_products": {"product_id": "P"}}'], "no_product_array"
+    )
     invalid = ["", "7", good[:-1], good + "x", good + good, f"{good},{good}", good + "] x", f"[{good}]"]
     invalid += [good.replace('"P"', bad) for bad in ("'P'", "NaN", '"a\nb"', '"P",', '"\\q"')]
     reasons |= dict.fromkeys(invalid, "not_a_json_object")
@@ -129,7 +154,9 @@ def test_a_registry_document_must_be_valid_as_a_whole(spark):
 
 def test_a_cycle_that_is_no_integer_spoils_nothing_else(spark):
     cycles = [90, "90", "quarterly", 90.0, True, [90], {"days": 90}, 2**40, None]
-    entries = [{"review_cycle_days": cycle, "product_id": "é", "coverage": ["b", "a", "b"], "other": 1} for cycle in cycles]
+    entries = [
+        {"review_cycle_days": cycle, "product_id": "é", "coverage": ["b", "a", "b"], "other": 1} for cycle in cycles
+    ]
     parsed = registry.parse_documents(frame(spark, "body string", [(json.dumps({"iam_products": [*entries, None]}),)]))
     loaded = registry.product_entries(parsed).select("entry_no", "product_id", "coverage", "review_cycle_days")
     expected = [(n, "é", ["b", "a", "b"], 90 if n == 1 else None) for n in range(1, 10)] + [(10, None, None, None)]
@@ -163,9 +190,13 @@ remediation_rules:
 def test_a_policy_file_gives_both_kinds_of_rule(spark, tmp_path):
     (tmp_path / "policy.yaml").write_text(POLICY)
     folder = SourceFolder(spark, str(tmp_path))
-    assert folder.remediation_rules() == {("STALE_REVIEW", "HIGH"): RemediationRule(3, "CRITICAL", "iam_team", "Review it.")}
+    assert folder.remediation_rules() == {
+        ("STALE_REVIEW", "HIGH"): RemediationRule(3, "CRITICAL", "iam_team", "Review it.")
+    }
     assert folder.field_rules() == {
-        "owner": FieldRule("application_inventory", "FALLBACK", "connection_log", "MANUAL", None, "ask", "application_owner", 7)
+        "owner": FieldRule(
+            "application_inventory", "FALLBACK", "connection_log", "MANUAL", None, "ask", "application_owner", 7
+        )
     }
     assert rules.remediation_rules_from_policy({}) == {}
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from accessgov.models import predictions, product_use, reviewers
+from accessgov.models import predictions, recommendations, reviewers
 from accessgov.plans import insights
 from accessgov.plans.estate import RUN_DATE, Estate
 from accessgov.plans.insights import SCORED_FROM
@@ -74,17 +74,35 @@ def test_breach_scores_ignore_what_happened_to_scored_tickets(spark, awkward_dir
     estate = Estate(spark, awkward_dir)
     tickets, earlier = estate.table("remediation_tickets"), F.to_date("opened_at") < SCORED_FROM
     seeing, blind = (
-        by_key(predictions.predict_breach(rows, estate.current_apps, estate.rules, SCORED_FROM, RUN_DATE), "ticket_id", "probability")
-        for rows in (tickets, tickets.withColumn("closed_at", F.when(earlier, F.col("closed_at"))).drop("acknowledged_at"))
+        by_key(
+            predictions.predict_breach(rows, estate.current_apps, estate.rules, SCORED_FROM, RUN_DATE),
+            "ticket_id",
+            "probability",
+        )
+        for rows in (
+            tickets,
+            tickets.withColumn("closed_at", F.when(earlier, F.col("closed_at"))).drop("acknowledged_at"),
+        )
     )
     assert seeing == pytest.approx({ticket_id: blind[ticket_id] for ticket_id in seeing}, abs=1e-4)
 
 
 def test_breach_labels_and_the_score_without_any_history(spark, tmp_path):
     def ticket(ticket_id, opened, closed=None):
-        return {"ticket_id": ticket_id, "gap_type": "OTHER", "opened_at": datetime(2026, *opened), "closed_at": closed and datetime(2026, *closed)}
-
-    tickets = [ticket(1, (1, 1), (1, 31, 23)), ticket(2, (1, 1), (2, 1)), ticket(3, (2, 6)), ticket(4, (2, 7)), ticket(5, (1, 2), (1, 1))]
+        return {
+            "ticket_id": ticket_id,
+            "gap_type": "OTHER",
+            "opened_at": datetime(2026, *opened),
+            "closed_at": closed and datetime(2026, *closed),
+        }
+
+    tickets = [
+        ticket(1, (1, 1), (1, 31, 23)),
+        ticket(2, (1, 1), (2, 1)),
+        ticket(3, (2, 6)),
+        ticket(4, (2, 7)),
+        ticket(5, (1, 2), (1, 1)),
+    ]
     assert bag(insights.predict_ticket_breach(spark, write_tables(tmp_path, remediation_tickets=tickets))) == bag(
         [
             (1, date(2026, 1, 31), False, 0.5),
@@ -98,7 +116,9 @@ def test_breach_labels_and_the_score_without_any_history(spark, tmp_path):
 def profiles_of(estate):
     product_ids = [row.product_id for row in estate.products.collect()]
     pairs = bag(estate.connections.select("app_id", "iam_product_id"))
-    profiles = {row.app_id: tuple((row.app_id, p) in pairs for p in product_ids) for row in estate.current_apps.collect()}
+    profiles = {
+        row.app_id: tuple((row.app_id, p) in pairs for p in product_ids) for row in estate.current_apps.collect()
+    }
     return {app_id: profile for app_id, profile in profiles.items() if any(profile)}
 
 
@@ -128,10 +148,13 @@ def test_recommendations_find_held_out_products_better_than_popularity(spark, sa
     optional = [row.product_id for row in estate.products.collect() if not row.required_for_sensitivity]
     is_held_out = F.col("iam_product_id").isin(optional) & (F.xxhash64("app_id", "iam_product_id") % 5 == 0)
     held_out, kept = (
-        set(bag(estate.connections.filter(side).select("app_id", "iam_product_id"))) for side in (is_held_out, ~is_held_out)
+        set(bag(estate.connections.filter(side).select("app_id", "iam_product_id")))
+        for side in (is_held_out, ~is_held_out)
     )
     runs_anywhere = estate.products.withColumn("supported_environments", F.lit(None).cast("array<string>"))
-    recommended = product_use.recommend(estate.current_apps, estate.connections.filter(~is_held_out), runs_anywhere)
+    recommended = recommendations.recommend_products(
+        estate.current_apps, estate.connections.filter(~is_held_out), runs_anywhere
+    )
 
     popular = [product for product, _ in Counter(product for _, product in kept).most_common() if product in optional]
     by_popularity = sum(product in [p for p in popular if (app, p) not in kept][:3] for app, product in held_out)
@@ -148,21 +171,41 @@ def test_nothing_held_required_or_unsupported_is_recommended(spark, tmp_path):
     ]
     peers = [APP | {"app_id": f"peer{n}"} for n in range(30)]
     apps = [*peers, APP, APP | {"app_id": "A2", "data_sensitivity": "MEDIUM", "environment": "Staging"}]
-    log = [{"app_id": app["app_id"], "iam_product_id": p["product_id"]} for app in apps for p in products[: 4 if app in peers else 1]]
-    result = insights.recommend_products(spark, write_tables(tmp_path, app_inventory=apps, connection_log=log, iam_products=products))
-    assert bag(result.select("app_id", "product_id", "because_of")) == bag(("A1", p, "BASE") for p in ("IAM001", "LISTED", "LIVE"))
+    log = [
+        {"app_id": app["app_id"], "iam_product_id": p["product_id"]}
+        for app in apps
+        for p in products[: 4 if app in peers else 1]
+    ]
+    result = insights.recommend_products(
+        spark, write_tables(tmp_path, app_inventory=apps, connection_log=log, iam_products=products)
+    )
+    assert bag(result.select("app_id", "product_id", "because_of")) == bag(
+        ("A1", p, "BASE") for p in ("IAM001", "LISTED", "LIVE")
+    )
 
 
 def test_planted_rubber_stampers_stand_out_from_their_peers(spark):
     # Made-up habits: minutes between reviews, the hour at which they start, the share approved, and their number.
     habits = {f"p{n}": (7, 9, 0.6, 60) for n in range(60)}
-    habits |= {"racer": (0.1, 9, 0.6, 3000), "owl": (2, 1, 0.6, 60), "yes-sayer": (7, 9, 1.0, 60), "newcomer": (0.1, 1, 1.0, 4)}
+    habits |= {
+        "racer": (0.1, 9, 0.6, 3000),
+        "owl": (2, 1, 0.6, 60),
+        "yes-sayer": (7, 9, 1.0, 60),
+        "newcomer": (0.1, 1, 1.0, 4),
+    }
     dice, rows = Random(6), []
     for name, (pause, hour, approves, count) in habits.items():
         for n in range(count):
             completed_at = datetime(2026, 3, 2, hour) + timedelta(minutes=pause * n)
             outcome = "APPROVED" if dice.random() < approves else "CHANGED"
-            rows.append({"review_id": len(rows), "reviewer": dice.choice([name, name.upper()]), "completed_at": completed_at, "outcome": outcome})
+            rows.append(
+                {
+                    "review_id": len(rows),
+                    "reviewer": dice.choice([name, name.upper()]),
+                    "completed_at": completed_at,
+                    "outcome": outcome,
+                }
+            )
     history = frame(spark, "access_reviews", [*rows, *rows[:1] * 99, rows[0] | {"review_id": -1, "reviewer": None}])
     staff = frame(spark, "staff_directory", [(name, "Finance", "staff") for name in habits if name != "racer"])
 

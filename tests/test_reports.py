@@ -47,7 +47,9 @@ def test_a_long_table_is_cut_into_linked_pages_in_order(spark, tmp_path):
     rows = [(n, '<script>alert("x")</script> & 100%') for n in range(25)]
     layout = {"No.": pages.text("n"), "Remark": pages.badge("remark")}
     for rows_per_page in (2, 10):
-        listed = pages.write_long_table("A & B", frame(spark, "n int, remark string", rows[::-1]), ["n"], layout, str(tmp_path), rows_per_page)
+        listed = pages.write_long_table(
+            "A & B", frame(spark, "n int, remark string", rows[::-1]), ["n"], layout, str(tmp_path), rows_per_page
+        )
 
     assert by_key(listed, "page", "row_count") == {1: 10, 2: 10, 3: 5}
     written = [Page(path) for path in sorted(tmp_path.glob("page=*/index.html"))]
@@ -59,13 +61,15 @@ def test_a_long_table_is_cut_into_linked_pages_in_order(spark, tmp_path):
 
 def test_the_dashboard_shows_the_audit(spark, awkward_dir, tmp_path):
     def expected(name, columns):
-        return bag(run_sql(awkward_dir, f"SELECT coalesce(COLUMNS(*)::VARCHAR, '') FROM (SELECT {columns} FROM ({STATEMENTS[name]}))"))
+        chosen = f"SELECT {columns} FROM ({STATEMENTS[name]})"
+        return bag(run_sql(awkward_dir, f"SELECT coalesce(COLUMNS(*)::VARCHAR, '') FROM ({chosen})"))
 
     listed = publishing.dashboard_report(spark, awkward_dir, output_dir=str(tmp_path)).collect()
     shown = {row.section: Page(tmp_path / "dashboard" / row.file).rows for row in listed}
     assert all(len(shown[row.section]) == row.row_count for row in listed)
     assert bag(shown["gaps"]) == expected("governance_gaps", "*")
-    columns = "app_id, app_name, owner, department, sensitivity_band, total_connections, active_connections, high_risk, stale"
+    counts = "total_connections, active_connections, high_risk, stale"
+    columns = f"app_id, app_name, owner, department, sensitivity_band, {counts}"
     assert bag(shown["applications"]) == expected("app_summary", columns)
     assert bag(row[:2] for row in shown["departments"]) == expected("department_scorecard", "department, risk_rating")
 
@@ -92,4 +96,5 @@ def test_the_executive_summary_adds_up_to_the_headline_figures(spark, awkward_di
 
 def test_the_executive_summary_of_an_empty_estate(spark, empty_dir, tmp_path):
     publishing.executive_summary(spark, empty_dir, date(2026, 4, 1), str(tmp_path))
-    assert set(Page(tmp_path / "executive_summary" / "2026-04" / "index.html").figures.values()) == {"0", "0.0%", "none"}
+    page = Page(tmp_path / "executive_summary" / "2026-04" / "index.html")
+    assert set(page.figures.values()) == {"0", "0.0%", "none"}

@@ -56,7 +56,10 @@ def test_a_stopped_run_is_finished_by_starting_it_again(spark, sources, awkward_
         output.read()
 
     published = run_audit(spark, str(sources), str(reports), SECOND).read()
-    sizes = {name: assert_matches_sql(published[name], awkward_dir, STATEMENTS[name]) for name in (*CSV_REPORTS, *DASHBOARD_DATA)}
+    sizes = {
+        name: assert_matches_sql(published[name], awkward_dir, STATEMENTS[name])
+        for name in (*CSV_REPORTS, *DASHBOARD_DATA)
+    }
     assert by_key(output.counts(), "output_name", "row_count") == sizes | {"run_audit_log": 2}
     assert by_key(published["run_audit_log"], "run_ts", "gaps")[SECOND] == sizes["governance_gaps"]
     assert first_record.items() < files_of(reports / "run_audit_log").items()
@@ -85,14 +88,18 @@ def test_an_unusable_source_fails_the_run_before_it_writes(spark, sources, tmp_p
 
 def test_the_command_line_publishes_sorted_reports_and_the_dashboard(spark, sources, tmp_path):
     reports = tmp_path / "reports"
-    assert main(["run", "--input", str(sources), "--output", str(reports), "--run-time", SECOND.isoformat()], spark) == 0
+    folders = ["--input", str(sources), "--output", str(reports)]
+    assert main(["run", *folders, "--run-time", SECOND.isoformat()], spark) == 0
     assert OutputFolder(spark, str(reports)).is_complete()
     assert (reports / "dashboard" / "index.html").exists()
 
     orders = {
         "governance_gaps": lambda row: GAP_TYPES.index(row["gap_type"]),
         "department_scorecard": lambda row: (row["risk_rating"], -int(row["high_sensitivity_apps"]), row["department"]),
-        "remediation_queue": lambda row: ((*PRIORITIES, row["priority"]).index(row["priority"]), int(row["deadline_days"])),
+        "remediation_queue": lambda row: (
+            (*PRIORITIES, row["priority"]).index(row["priority"]),
+            int(row["deadline_days"]),
+        ),
     }
     for name, order in orders.items():
         keys = list(map(order, csv_records(reports / name)))
@@ -100,9 +107,9 @@ def test_the_command_line_publishes_sorted_reports_and_the_dashboard(spark, sour
 
 
 def test_a_single_job_runs_on_the_source_files(spark, sources, awkward_dir, tmp_path):
-    arguments = ["job", "gap_stale_reviews", "--input", str(sources), "--as-of", "2026-03-09", "--output", str(tmp_path)]
-    assert main(arguments, spark) == 0
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "gap_stale_reviews")), awkward_dir, STATEMENTS["gap_stale_reviews"])
+    name, folders = "gap_stale_reviews", ["--input", str(sources), "--output", str(tmp_path)]
+    assert main(["job", name, *folders, "--as-of", "2026-03-09"], spark) == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path / name)), awkward_dir, STATEMENTS[name])
 
 
 def test_the_command_line_reports_a_missing_source(spark, tmp_path, capsys):

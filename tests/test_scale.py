@@ -21,7 +21,9 @@ from tests.helpers import bag, by_key, frame, plan_of
 @pytest.fixture
 def skewed(spark):
     dice = Random(1)
-    rows = [(dice.choice(["hot", "hot", "absent", None, f"k{dice.randrange(30)}"]), dice.randrange(5)) for _ in range(300)]
+    rows = [
+        (dice.choice(["hot", "hot", "absent", None, f"k{dice.randrange(30)}"]), dice.randrange(5)) for _ in range(300)
+    ]
     return frame(spark, "key string, x int", rows)
 
 
@@ -33,14 +35,18 @@ def test_a_salted_lookup_equals_the_plain_join(spark, skewed, as_if_large, how):
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_keys_may_be_frequent_on_both_sides(spark, skewed, as_if_large, how):
-    table = frame(spark, "key string, y int", [("hot", 1)] * 30 + [("k1", n) for n in range(30)] + [("k2", 0), ("unused", 0)])
+    table = frame(
+        spark, "key string, y int", [("hot", 1)] * 30 + [("k1", n) for n in range(30)] + [("k2", 0), ("unused", 0)]
+    )
     assert bag(lookup(skewed, table, "key", how, repeated_keys=True)) == bag(skewed.join(table, "key", how))
 
 
 @pytest.mark.parametrize("frequent", ["hot", None])
 def test_no_task_gets_all_copies_of_a_frequent_row(spark, as_if_large, configure, frequent):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    copies = spark.range(0, 6400, numPartitions=64).select(F.when(F.col("id") >= 0, frequent).otherwise("").alias("key"))
+    copies = spark.range(0, 6400, numPartitions=64).select(
+        F.when(F.col("id") >= 0, frequent).otherwise("").alias("key")
+    )
     joined = lookup(copies, frame(spark, "key string, y int", [("hot", 1)]), "key")
     per_task = bag(joined.select(F.spark_partition_id(), "y"))
     assert per_task.total() == 6400 and max(per_task.values()) < 6400 / 3
@@ -55,7 +61,10 @@ def test_a_table_is_broadcast_only_within_the_threshold(spark, configure):
 
 def test_running_aggregates_carry_across_stretches(spark):
     dice = Random(2)
-    rows = [(dice.choice(["a", "a", "b", None]), t, dice.choice([None, dice.randrange(100)])) for t in dice.sample(range(900), 200)]
+    rows = [
+        (dice.choice(["a", "a", "b", None]), t, dice.choice([None, dice.randrange(100)]))
+        for t in dice.sample(range(900), 200)
+    ]
     value = F.col("v")
     result = sequences.with_running(
         frame(spark, "key string, t int, v int", rows),
@@ -109,7 +118,9 @@ def tangled_lines() -> dict[str, str | None]:
     dice = Random(5)
     parents = {f"l{n}": f"l{n + 1}" for n in range(40)} | {f"o{n}": f"o{(n + 1) % 70}" for n in range(70)}
     parents |= {"t0": "t1", "t1": "o5", "self": "self"}
-    return parents | {f"r{n}": dice.choice([None, "unknown", *(f"r{dice.randrange(80)}" for _ in range(20))]) for n in range(80)}
+    return parents | {
+        f"r{n}": dice.choice([None, "unknown", *(f"r{dice.randrange(80)}" for _ in range(20))]) for n in range(80)
+    }
 
 
 def line_of(parents, node):
@@ -127,7 +138,9 @@ def test_the_first_ancestor_outside(spark):
     assert bag(hierarchy.first_outside(frame(spark, "node string, parent string", parents.items()))) == bag(expected)
 
 
-@pytest.mark.parametrize("parents", [tangled_lines(), {f"n{n}": f"n{n // 3}" for n in range(1, 100)}], ids=["loops", "tree"])
+@pytest.mark.parametrize(
+    "parents", [tangled_lines(), {f"n{n}": f"n{n // 3}" for n in range(1, 100)}], ids=["loops", "tree"]
+)
 def test_subtree_totals_count_everybody_once(spark, parents):
     nodes = [(node, parent, weight) for weight, (node, parent) in enumerate(parents.items(), start=1)]
     expected = Counter()

@@ -84,7 +84,11 @@ def test_a_sync_closes_and_creates_tickets_once(spark, awkward_dir, tmp_path):
     after = stored()
     closed = {row.ticket_id for row in actions if row.sync_action.startswith("close")}
     assert all(after[key] == (row | {"closed_at": now} if key in closed else row) for key, row in before.items())
-    created = [(row["gap_type"], row["app_id"], row["subject"], row["opened_at"]) for key, row in after.items() if key not in before]
+    created = [
+        (row["gap_type"], row["app_id"], row["subject"], row["opened_at"])
+        for key, row in after.items()
+        if key not in before
+    ]
     assert bag(created) == bag((*row[1:4], now) for row in actions if row.sync_action == "create")
 
     again = tickets.ticket_sync(spark, awkward_dir, output_dir=str(tmp_path))
@@ -115,7 +119,11 @@ def test_each_department_has_its_own_folder_and_a_rerun_leaves_no_other(spark, a
     ("job", "output", "sql"),
     [
         (maintenance.app_field_conflicts, "app_field_conflicts/review_queue", "FROM ({}) WHERE due_date IS NOT NULL"),
-        (maintenance.connection_field_conflicts, "connection_field_conflicts/review_queue", "FROM ({}) WHERE due_date IS NOT NULL"),
+        (
+            maintenance.connection_field_conflicts,
+            "connection_field_conflicts/review_queue",
+            "FROM ({}) WHERE due_date IS NOT NULL",
+        ),
         (
             maintenance.latest_review_wins,
             "review_dates/overwrites",
@@ -125,7 +133,8 @@ def test_each_department_has_its_own_folder_and_a_rerun_leaves_no_other(spark, a
 )
 def test_jobs_publish_their_side_outputs(spark, awkward_dir, tmp_path, job, output, sql):
     job(spark, awkward_dir, str(tmp_path))
-    assert assert_matches_sql(spark.read.parquet(str(tmp_path / output)), awkward_dir, sql.format(STATEMENTS[job.__name__])) > 0
+    published = spark.read.parquet(str(tmp_path / output))
+    assert assert_matches_sql(published, awkward_dir, sql.format(STATEMENTS[job.__name__])) > 0
 
 
 def test_loading_quarantines_what_it_rejects(spark, awkward_dir, tmp_path):

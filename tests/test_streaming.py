@@ -24,7 +24,12 @@ def at(**offset):
 
 
 def update(update_id, changed_at, **values):
-    delivery = {"source_system": "connection_log", "change_type": "UPSERT", "changed_at": changed_at, "arrived_at": changed_at}
+    delivery = {
+        "source_system": "connection_log",
+        "change_type": "UPSERT",
+        "changed_at": changed_at,
+        "arrived_at": changed_at,
+    }
     return CONNECTION | delivery | {"update_id": update_id} | values
 
 
@@ -97,7 +102,9 @@ def test_a_gap_is_queued_once_from_its_first_record_and_ticketed_if_critical(sma
     receive(job, connection_updates=[update(1, at(days=1), **undocumented), update(4, at(days=3), app_id="A2")])
     critical = ("CRITICAL", "UNDOCUMENTED_CONNECTION", date(2026, 3, 11), at(days=1))
     shown = ("priority", "gap_type", "deadline", "detected_at")
-    assert bag(job.result().select(*shown)) == bag([critical, ("MEDIUM", "MISSING_REVIEW_DATE", date(2026, 4, 10), at(days=2))])
+    assert bag(job.result().select(*shown)) == bag(
+        [critical, ("MEDIUM", "MISSING_REVIEW_DATE", date(2026, 4, 10), at(days=2))]
+    )
     assert job.tickets.read().select(*shown).collect() == [critical]
 
 
@@ -138,16 +145,27 @@ def test_a_late_change_counts_in_its_own_hour(small, receive):
 def test_an_alert_comes_with_time_alone_and_goes_with_a_late_update(small, receive):
     now = [at(days=7)]
     job = streams.pending_timeouts(*small, clock=lambda: now[-1])
-    spell = [update(1, START, connection_status="pending"), update(2, at(days=1), connection_status="PENDING", app_id="A2")]
+    spell = [
+        update(1, START, connection_status="pending"),
+        update(2, at(days=1), connection_status="PENDING", app_id="A2"),
+    ]
     assert receive(job, connection_updates=spell) == {}
     now.append(at(days=7, seconds=1))
     assert receive(job) == bag([("C1", START, "A1", at(days=7), None)])
-    assert receive(job, connection_updates=[update(4, at(days=8))]) == bag([("C1", START, "A1", at(days=7), at(days=8))])
+    assert receive(job, connection_updates=[update(4, at(days=8))]) == bag(
+        [("C1", START, "A1", at(days=7), at(days=8))]
+    )
     assert receive(job, connection_updates=[update(3, at(days=7), change_type="DELETE")]) == {}
 
 
 def review(review_id, **offset):
-    return {"review_id": review_id, "reviewer": "ann", "completed_at": at(**offset), "outcome": "APPROVED", "accounts": 5}
+    return {
+        "review_id": review_id,
+        "reviewer": "ann",
+        "completed_at": at(**offset),
+        "outcome": "APPROVED",
+        "accounts": 5,
+    }
 
 
 def test_a_late_review_joins_two_sittings(small, receive):
@@ -155,7 +173,9 @@ def test_a_late_review_joins_two_sittings(small, receive):
     assert len(receive(job, access_reviews=[review(1), review(2, minutes=60), review(3, minutes=90, seconds=1)])) == 3
     late = review(4, minutes=30) | {"outcome": None, "accounts": None}
     last = at(minutes=90, seconds=1)
-    assert receive(job, access_reviews=[late, review(1)]) == bag([("ann", START, at(minutes=60), 3, 2, 10), ("ann", last, last, 1, 1, 5)])
+    assert receive(job, access_reviews=[late, review(1)]) == bag(
+        [("ann", START, at(minutes=60), 3, 2, 10), ("ann", last, last, 1, 1, 5)]
+    )
 
 
 def test_followups_count_whichever_feed_comes_first(small, receive):
@@ -185,5 +205,6 @@ def test_following_goes_on_until_the_query_is_stopped(spark, small, tmp_path):
 def test_the_command_line_catches_up(small, tmp_path):
     spark, tables, state = small
     deliver(tmp_path / "feeds", access_reviews=[review(1)])
-    assert main(["stream", "review_sessions", "--input", tables, "--feeds", str(tmp_path / "feeds"), "--state", state], spark) == 0
+    folders = ["--input", tables, "--feeds", str(tmp_path / "feeds"), "--state", state]
+    assert main(["stream", "review_sessions", *folders], spark) == 0
     assert streams.review_sessions(*small).result().count() == 1

@@ -1,6 +1,6 @@
-"""Sort keys for value lists, and for picking one row of a group with ``min`` or ``max``."""
+"""Sort keys for value lists, and the choice of the newest row of a group."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,12 +12,14 @@ def place_in(name: str, values: Sequence[str]) -> Column:
     return F.expr(f"CASE `{name}` {cases} ELSE {len(values)} END")
 
 
-def newest_first(date_column: str, tie_breakers: Sequence[str]) -> Column:
-    """A struct that is least for the row with the latest date, then the least tie-breakers; nulls come last.
+def newest_row(date_column: str, tie_breakers: Sequence[str], wanted: Collection[str]) -> Column:
+    """An aggregate: the row with the latest date, then the least tie-breakers in their order; nulls come last.
 
-    It holds all these columns under their names, so its minimum is the winning row itself.
+    The struct holds the date and the ``wanted`` columns. Tie-breakers after the last of those cannot change them,
+    and are neither read nor shuffled.
     """
-    fields = [f"`{date_column}` IS NULL", f"-unix_date(`{date_column}`)"]
-    for name in tie_breakers:
-        fields += [f"`{name}` IS NULL", f"`{name}`"]
-    return F.expr(f"struct({', '.join(fields)}, `{date_column}`)")
+    deciding = [name for place, name in enumerate(tie_breakers) if set(tie_breakers[place:]) & set(wanted)]
+    if not deciding:
+        return F.struct(F.max(date_column).alias(date_column))
+    ties = ", ".join(f"`{name}` IS NULL, `{name}`" for name in deciding)
+    return F.expr(f"min(struct(`{date_column}` IS NULL, -unix_date(`{date_column}`), {ties}, `{date_column}`))")

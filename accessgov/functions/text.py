@@ -1,5 +1,7 @@
 """Expressions for hand-typed text."""
 
+from string import Formatter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,16 @@ def as_email(text: Column | str) -> Column:
     return F.lower(strip(text))
 
 
+def fill_in(template: str, **values: Column | int) -> Column:
+    """The template with each ``{name}`` replaced by the value given for it, or else by the column of that name."""
+    parts = []
+    for text, name, _, _ in Formatter().parse(template):
+        parts.append(F.lit(text))
+        if name:
+            parts.append(F.lit(values.get(name, F.col(name))).cast("string"))
+    return F.concat(*parts)
+
+
 def names_somebody(email: Column) -> Column:
     """Whether an address in directory form is more than a placeholder."""
     return ~email.isin("", "unknown")

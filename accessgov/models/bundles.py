@@ -18,22 +18,25 @@ def product_bundles(connections: DataFrame, least_share: Fraction = Fraction(2,
 
     ``lift`` says how much more common a set is than it would be if its members were chosen independently.
     """
-    pairs = materialize(connections.select("app_id", "iam_product_id").dropna().distinct())
-    all_apps = max(pairs.select("app_id").distinct().count(), 1)
+    links = connections.select("app_id", "iam_product_id").dropna()
+    all_apps = max(links.select("app_id").distinct().count(), 1)
     fewest_apps = math.ceil(all_apps * least_share)
-    common = pairs.groupBy("iam_product_id").count().filter(F.col("count") >= fewest_apps)
-    supports = {product: apps / all_apps for product, apps in setting_rows(common, "common product ids")}
 
-    # Baskets hold only common ids, which bounds them however many mistyped ones an application has.
-    baskets = materialize(connected_products(pairs, sorted(supports)).select("products"))
+    # An id with too few rows has too few applications. Leaving those out bounds the baskets.
+    candidates = links.groupBy("iam_product_id").count().filter(F.col("count") >= fewest_apps)
+    product_ids = sorted(row.iam_product_id for row in setting_rows(candidates, "common product ids"))
+    baskets = materialize(connected_products(links, product_ids).select("products"))
+
     # Half an application less keeps the threshold clear of floating-point error.
     miner = FPGrowth(itemsCol="products", minSupport=(fewest_apps - 0.5) / all_apps)
-    found = miner.fit(baskets).freqItemsets.filter(F.size("items") >= 2)
+    found = materialize(miner.fit(baskets).freqItemsets)
+    singles = setting_rows(found.filter(F.size("items") == 1), "common product ids")
+    supports = {product: apps / all_apps for (product,), apps in singles}
 
     members, support = F.sort_array("items"), F.col("freq") / all_apps
     support_of = constant(supports, "map<string,double>")
     by_chance = F.aggregate(members, F.lit(1.0), lambda so_far, product: so_far * support_of[product])
-    return found.select(
+    return found.filter(F.size("items") >= 2).select(
         F.array_join(members, ",").alias("bundle"),
         F.size("items").alias("bundle_size"),
         F.col("freq").alias("apps"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessgov.functions.dates import ISO_FORMAT, DateFormat, parse_date
-from accessgov.functions.ordering import newest_first
+from accessgov.functions.ordering import newest_row
 from accessgov.functions.text import as_code, blank_to_null, strip
 from accessgov.policy import STALE_AFTER_DAYS, UNDOCUMENTED, UNKNOWN
 from accessgov.sources.schemas import APP_COLUMNS, APP_FIELDS, CONNECTION_COLUMNS
@@ -54,24 +54,30 @@ def with_review_age(connections: DataFrame, as_of: date | Column, stale_after: i
     return connections.withColumns({"days_since_review": age, "is_stale": F.coalesce(age > stale_after, F.lit(False))})
 
 
-def current_apps(apps: DataFrame, with_counts: bool = False) -> DataFrame:
-    """The most recently updated row of each application; ``with_counts`` adds ``row_count`` and ``versions``."""
-    return _newest_per_id(apps, APP_COLUMNS, "last_updated", with_counts)
+def current_apps(apps: DataFrame, *fields: str, with_counts: bool = False) -> DataFrame:
+    """The most recently updated row of each application: all of it, or its id and the named ``fields``.
+
+    ``with_counts`` adds ``row_count`` and ``versions``: how many rows, and how many different ones, the id has.
+    """
+    return _newest_per_id(apps, APP_COLUMNS, "last_updated", fields, with_counts)
 
 
-def current_connections(connections: DataFrame, with_counts: bool = False) -> DataFrame:
-    """The most recently reviewed row of each connection; ``with_counts`` adds ``row_count`` and ``versions``."""
-    return _newest_per_id(connections, CONNECTION_COLUMNS, "last_reviewed", with_counts)
+def current_connections(connections: DataFrame, *fields: str, with_counts: bool = False) -> DataFrame:
+    """The most recently reviewed row of each connection, with the same options as :func:`current_apps`."""
+    return _newest_per_id(connections, CONNECTION_COLUMNS, "last_reviewed", fields, with_counts)
 
 
-def _newest_per_id(rows: DataFrame, columns: Sequence[str], date_column: str, with_counts: bool) -> DataFrame:
+def _newest_per_id(
+    rows: DataFrame, columns: Sequence[str], date_column: str, fields: Sequence[str], with_counts: bool
+) -> DataFrame:
     """Ties go by the other columns in order. As an aggregate, it reduces an id's rows before they are shuffled."""
     key, *values = columns
+    fields = fields or values
     rows = rows.filter(F.col(key).isNotNull())
     counts = {}
     if with_counts:
         rows = rows.groupBy(*columns).count()
         counts = {"row_count": F.sum("count"), "versions": F.count("*")}
-    winner = F.min(newest_first(date_column, [name for name in values if name != date_column]))
+    winner = newest_row(date_column, [name for name in values if name != date_column], fields)
     chosen = rows.groupBy(key).agg(winner.alias("winner"), *(count.alias(name) for name, count in counts.items()))
-    return chosen.select(key, *(f"winner.{name}" for name in values), *counts)
+    return chosen.select(key, *(f"winner.{name}" for name in fields), *counts)

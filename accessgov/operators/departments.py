@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accessgov import policy
 from accessgov.functions.dates import week_start
 from accessgov.functions.numbers import coverage_percent, percent, totals
 from accessgov.functions.ordering import place_in
 from accessgov.operators.mapping import MAP_COUNTS, RISK_COUNTS, map_counts
 from accessgov.operators.remediation import is_critical
-from accessgov.policy import GAP_TYPES, RATINGS, STALE_AFTER_DAYS
 from accessgov.scale.sequences import top_per_group
 from accessgov.scale.totals import add_up
 
@@ -18,19 +18,22 @@ SCORECARD_SCHEMA = (
     "medium_risk_connections bigint, low_risk_connections bigint, stale_connections bigint, undocumented bigint, "
     "coverage_pct double, risk_rating string"
 )
-SCORECARD_ORDER = ("risk_rating", "-high_sensitivity_apps", "department")
 
-_GAP_COUNTS = dict(
-    zip(("missing_connections", "stale_reviews", "undocumented", "unknown_owners", "missing_review_dates"), GAP_TYPES)
-)
+_GAP_COUNTS = {
+    "missing_connections": policy.MISSING_CONNECTION,
+    "stale_reviews": policy.STALE_REVIEW,
+    "undocumented": policy.UNDOCUMENTED_CONNECTION,
+    "unknown_owners": policy.UNKNOWN_OWNER,
+    "missing_review_dates": policy.MISSING_REVIEW_DATE,
+}
 
 
 def _rating() -> Column:
     coverage, stale = F.col("coverage_pct"), F.col("stale")
     return (
-        F.when((F.col("high_sensitivity_apps") > 0) & (coverage < 80), "CRITICAL")
-        .when((coverage < 90) | (stale > 3), "AT RISK")
-        .when((coverage >= 95) & (stale == 0), "COMPLIANT")
+        F.when((F.col("high_sensitivity_apps") > 0) & (coverage < policy.CRITICAL_BELOW_COVERAGE), "CRITICAL")
+        .when((coverage < policy.AT_RISK_BELOW_COVERAGE) | (stale > policy.AT_RISK_ABOVE_STALE), "AT RISK")
+        .when((coverage >= policy.COMPLIANT_FROM_COVERAGE) & (stale == 0), "COMPLIANT")
         .otherwise("MONITOR")
     )
 
@@ -69,14 +72,20 @@ def scorecard(by_department: DataFrame) -> DataFrame:
     )
 
 
+def scorecard_order() -> list[Column]:
+    """Ratings in alphabetical order, and within each the most exposed departments first."""
+    return [F.asc("risk_rating"), F.desc("high_sensitivity_apps"), F.asc("department")]
+
+
 def scorecard_report(cards: DataFrame) -> DataFrame:
-    """The scorecard as it is published: ratings in alphabetical order, the most exposed departments first."""
-    return cards.orderBy(*map(F.expr, SCORECARD_ORDER))
+    """The scorecard as it is published."""
+    return cards.orderBy(*scorecard_order())
 
 
 def coverage_bands(cards: DataFrame) -> DataFrame:
     """The dashboard's view of the scorecard, with coverage capped at 100 and sorted into three bands."""
     shown = F.least("coverage_pct", F.lit(100.0))
+    good, fair = shown >= policy.COMPLIANT_FROM_COVERAGE, shown >= policy.CRITICAL_BELOW_COVERAGE
     return cards.select(
         "department",
         "total_apps",
@@ -85,7 +94,7 @@ def coverage_bands(cards: DataFrame) -> DataFrame:
         "high_risk_connections",
         "risk_rating",
         shown.alias("shown_pct"),
-        F.when(shown >= 95, "GOOD").when(shown >= 80, "FAIR").otherwise("POOR").alias("coverage_band"),
+        F.when(good, "GOOD").when(fair, "FAIR").otherwise("POOR").alias("coverage_band"),
     )
 
 
@@ -96,7 +105,7 @@ def rating_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         cards.select("department", *(F.col(source).alias(f"{name}_{side}") for name, source in shown.items()))
         for side, cards in (("before", before), ("after", after))
     ]
-    gain = place_in("rating_after", RATINGS) - place_in("rating_before", RATINGS)
+    gain = place_in("rating_after", policy.RATINGS) - place_in("rating_before", policy.RATINGS)
     trend = F.when(gain > 0, "better").when(gain < 0, "worse").otherwise("same")
     pairs = (f"{name}_{side}" for name in shown for side in ("before", "after"))
     return sides[0].join(sides[1], "department").select("department", *pairs, trend.alias("trend"))
@@ -130,7 +139,9 @@ def worst_apps(queue: DataFrame, k: int = 3) -> DataFrame:
     return worst.select("department", "app_rank", "app_id", "app_name", "critical_gaps", "gaps")
 
 
-def reviews_coming_due(apps: DataFrame, connections: DataFrame, stale_after: int = STALE_AFTER_DAYS) -> DataFrame:
+def reviews_coming_due(
+    apps: DataFrame, connections: DataFrame, stale_after: int = policy.STALE_AFTER_DAYS
+) -> DataFrame:
     """Per department and week, the connections that will turn stale then, and their running total."""
     fresh = connections.filter(F.col("last_reviewed").isNotNull() & ~F.col("is_stale"))
     due = fresh.withColumn("week_start", week_start(F.date_add("last_reviewed", stale_after + 1)))

@@ -1,5 +1,7 @@
 """The feed of whole connection records. Results depend on when changes were made, never on when they arrived."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,6 @@ from accessgov.operators.cleaning import clean_connections
 from accessgov.policy import LOG_SOURCE
 from accessgov.scale.sequences import state_periods
 from accessgov.scale.totals import stack
-from accessgov.sources.schemas import CONNECTION_COLUMNS
 from accessgov.sources.workspace import materialize
 
 DELETED = "DELETED"
@@ -44,13 +45,13 @@ def version() -> Column:
     return F.struct("changed_at", "last_update_id")
 
 
-def deciding_updates(feed: DataFrame) -> DataFrame:
-    """The newest usable update of each connection: its record, its :func:`version` and whether it ``is_deleted``."""
+def deciding_updates(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each connection's newest usable update: its ``fields``, its :func:`version` and whether it ``is_deleted``."""
     candidate = F.struct(
         "changed_at",
         F.col("update_id").alias("last_update_id"),
         (~is_upsert()).alias("is_deleted"),
-        *CONNECTION_COLUMNS[1:],
+        *fields,
     )
     newest = usable_updates(feed).groupBy("connection_id").agg(F.max(candidate).alias("newest"))
     return newest.select("connection_id", "newest.*")
@@ -66,9 +67,9 @@ def newer_than_stored(updates: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merged_log(current_connections: DataFrame, feed: DataFrame) -> DataFrame:
     """The log, or those of its columns that are given, after the whole feed."""
-    updates = materialize(deciding_updates(feed).select(*current_connections.columns, "is_deleted"))
+    updates = materialize(deciding_updates(feed, current_connections.drop("connection_id").columns))
     untouched = current_connections.join(updates, "connection_id", "left_anti")
-    return untouched.unionByName(updates.filter(~F.col("is_deleted")).drop("is_deleted"))
+    return untouched.unionByName(updates.filter(~F.col("is_deleted")).select(*untouched.columns))
 
 
 def state_changes(feed: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from accessgov.functions import risk
 from accessgov.functions.literals import texts_by
-from accessgov.functions.ordering import newest_first, place_in
+from accessgov.functions.ordering import newest_row, place_in
+from accessgov.functions.text import fill_in
 from accessgov.policy import (
     GAP_TYPES,
     MISSING_CONNECTION,
@@ -30,7 +31,8 @@ GAP_COLUMNS = ("gap_type", "risk_range", "app_id", "app_name", "detail", "recomm
 GAP_KEY = ("gap_type", "app_id", "detail")
 FINDING_KEY = ("gap_type", "app_id", "subject")
 
-# The wording of each kind of gap: what is wrong, around the value it quotes, and what to do about it.
+# The wording of the gap report: what is wrong, what to do about it (for a missing connection, by tier), and what
+# is written for a connection without an id. ``value`` is the product, age or connection that the gap is about.
 _DETAILS = {
     MISSING_CONNECTION: "Required IAM product {value} not connected",
     STALE_REVIEW: "Last reviewed {value} days ago (threshold: {threshold} days)",
@@ -38,7 +40,9 @@ _DETAILS = {
     UNKNOWN_OWNER: "No registered application owner",
     MISSING_REVIEW_DATE: "Active connection {value} has no review date recorded",
 }
+_ADVICE_FOR_HIGH_TIER = "Connect {app_id} to {value} immediately"
 _ADVICE = {
+    MISSING_CONNECTION: "Connect {app_id} to {value} within 30 days",
     STALE_REVIEW: "Schedule immediate access review with application owner",
     UNDOCUMENTED_CONNECTION: "Review and document connection status within 14 days",
     UNKNOWN_OWNER: "Assign owner in application inventory within 7 days",
@@ -49,6 +53,16 @@ _NO_ID = "nan"
 Requirements = Mapping[str, Sequence[str]]
 
 
+def _maxima(*levels: Column) -> list[Column]:
+    """The group's maximum of each of these levels from 0 to 2, all out of a single aggregate.
+
+    A level sets as many bits in its own pair. Separate aggregates would be pruned differently in each branch of a
+    plan; with one, Spark sees that the branches can share a scan and a shuffle.
+    """
+    bits = F.bit_or(sum(F.expr("array(0, 1, 3)")[level] * 4**pair for pair, level in enumerate(levels)))
+    return [F.bit_count(bits.bitwiseAND(3 * 4**pair)) for pair in range(len(levels))]
+
+
 def app_facts(apps: DataFrame, *fields: str) -> DataFrame:
     """One row per application with all that gaps depend on; of repeated rows, the worst case counts.
 
@@ -56,14 +70,15 @@ def app_facts(apps: DataFrame, *fields: str) -> DataFrame:
     adds, are passed on to the application's gaps, which saves joining the gaps to the inventory again.
     """
     wanted = ("app_name", *fields)
-    current = F.min(newest_first("last_updated", APP_FIELDS[: max(map(APP_FIELDS.index, wanted)) + 1]))
+    current = newest_row("last_updated", APP_FIELDS, wanted)
+    app_level, tier_level, ownerless = _maxima(risk.app_level(), risk.tier_level(), risk.is_ownerless().cast("int"))
     return (
         apps.filter(F.col("app_id").isNotNull())
         .groupBy("app_id")
         .agg(
-            F.max(risk.app_level()).alias("app_level"),
-            F.max(risk.tier_level()).alias("tier_level"),
-            F.bool_or(risk.is_ownerless()).alias("ownerless"),
+            app_level.alias("app_level"),
+            tier_level.alias("tier_level"),
+            (ownerless == 1).alias("ownerless"),
             *(current[name].alias(name) for name in wanted),
         )
     )
@@ -133,21 +148,17 @@ def app_faults(facts: DataFrame, connections: DataFrame, gap_types: Sequence[str
     )
 
 
-def _by_gap_type(choices: Mapping[str, Column | str]) -> Column:
+def describe(faults: DataFrame, stale_after: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Put rated faults into words: ``detail`` and ``recommended_action`` take the place of ``value``."""
     gap_type = F.col("gap_type")
-    return F.coalesce(*(F.when(gap_type == name, choice) for name, choice in choices.items()))
 
+    def worded(templates: Mapping[str, str]) -> Column:
+        texts = (F.when(gap_type == kind, fill_in(text, threshold=stale_after)) for kind, text in templates.items())
+        return F.coalesce(*texts)
 
-def describe(faults: DataFrame, stale_after: int = STALE_AFTER_DAYS) -> DataFrame:
-    """Put rated faults into words: ``detail`` and ``recommended_action`` take the place of ``value``."""
-    details = {}
-    for gap_type, wording in _DETAILS.items():
-        head, _, tail = wording.partition("{value}")
-        details[gap_type] = F.concat_ws("", F.lit(head), "value", F.lit(tail.format(threshold=stale_after)))
-    urgency = F.when(F.col("risk_range") == "HIGH", "immediately").otherwise("within 30 days")
-    connect = F.concat_ws(" ", F.lit("Connect"), "app_id", F.lit("to"), "value", urgency)
-    advice = _by_gap_type({MISSING_CONNECTION: connect, **_ADVICE})
-    return faults.withColumns({"detail": _by_gap_type(details), "recommended_action": advice}).drop("value")
+    high_tier = (gap_type == MISSING_CONNECTION) & (F.col("risk_range") == "HIGH")
+    advice = F.when(high_tier, fill_in(_ADVICE_FOR_HIGH_TIER)).otherwise(worded(_ADVICE))
+    return faults.withColumns({"detail": worded(_DETAILS), "recommended_action": advice}).drop("value")
 
 
 def find_gaps(

@@ -11,9 +11,10 @@ from accessgov.scale.joins import fits_broadcast, lookup
 from accessgov.sources.schemas import text_schema
 from accessgov.sources.tables import MAX_SETTING_ROWS
 
-MAP_APP_COLUMNS = ("app_name", "owner", "department", "environment", "data_sensitivity", "business_critical")
+MAP_APP_FIELDS = ("app_name", "owner", "department", "environment", "data_sensitivity", "business_critical")
+MAP_CONNECTION_FIELDS = ("app_id", "iam_product_id", "connection_status", "last_reviewed", "reviewed_by")
 ENRICHED_COLUMNS = (
-    "connection_id", "app_id", *MAP_APP_COLUMNS, "iam_product_id", "product_name", "type", "connection_status",
+    "connection_id", "app_id", *MAP_APP_FIELDS, "iam_product_id", "product_name", "type", "connection_status",
     "last_reviewed", "reviewed_by",
 )
 MAP_COLUMNS = (*ENRICHED_COLUMNS, "days_since_review", "is_stale", "risk_range")
@@ -38,7 +39,7 @@ def enrich_with_products(rows: DataFrame, products: DataFrame, *columns: str) ->
 
 def enrich(connections: DataFrame, apps: DataFrame, products: DataFrame, **join_options: bool) -> DataFrame:
     """Add the map's columns of the application and the product, null for unknown ones. Options go to ``lookup``."""
-    with_apps = lookup(connections.drop("notes"), apps.select("app_id", *MAP_APP_COLUMNS), "app_id", **join_options)
+    with_apps = lookup(connections.drop("notes"), apps.select("app_id", *MAP_APP_FIELDS), "app_id", **join_options)
     return enrich_with_products(with_apps, products, "product_name", "type")
 
 
@@ -99,14 +100,19 @@ def connected_products(connections: DataFrame, product_ids: Sequence[str]) -> Da
 
     While rows are combined and shuffled the set is one bit per product, however many connections there are.
     """
-    known = text_array(product_ids)
-    placed = connections.filter(F.col("app_id").isNotNull()).select(
-        "app_id", (F.array_position(known, F.col("iam_product_id")).cast("int") - 1).alias("place")
-    )
+    place = F.array_position(text_array(product_ids), F.col("iam_product_id")).cast("int") - 1
     words = [
-        f"bit_or(if(place BETWEEN {first} AND {first + 63}, shiftleft(1L, place - {first}), 0L))"
-        for first in range(0, max(len(product_ids), 1), 64)
+        F.expr(f"bit_or(if(place BETWEEN {first} AND {first + 63}, shiftleft(1L, place - {first}), 0L))")
+        for first in range(0, len(product_ids), 64)
+    ]
+    held_or_empty = [
+        F.when(F.expr(f"bit_get(words[{number // 64}], {number % 64}) = 1"), product_id).otherwise("")
+        for number, product_id in enumerate(product_ids)
     ]
-    bits = placed.groupBy("app_id").agg(F.expr(f"array({', '.join(words)})").alias("words"))
-    held = F.filter(known, lambda _, place: F.bit_get(F.col("words")[F.shiftright(place, 6)], place % 64) == 1)
-    return bits.select("app_id", held.alias("products"))
+    return (
+        connections.dropna(subset="app_id")
+        .withColumn("place", place)
+        .groupBy("app_id")
+        .agg(F.array(*words).alias("words"))
+        .select("app_id", F.array_remove(F.array(F.lit(""), *held_or_empty), "").alias("products"))
+    )

@@ -12,6 +12,7 @@ from accessgov.policy import IAM_TEAM, STALE_REVIEW, RemediationRules
 from accessgov.scale.joins import lookup
 from accessgov.scale.sequences import exact_median, numbered, with_running
 from accessgov.scale.totals import add_up, stack
+from accessgov.sources.workspace import materialize
 
 RESPONSE_TIME = timedelta(hours=24)
 
@@ -41,7 +42,11 @@ def sync_actions(findings: DataFrame, tickets: DataFrame) -> DataFrame:
     fault = F.struct(*FINDING_KEY).alias("fault")
     open_tickets = tickets.filter(F.col("closed_at").isNull()).select("ticket_id", fault)
     oldest = open_tickets.groupBy("fault").agg(F.min("ticket_id").alias("oldest"))
-    matched = findings.select(fault, "risk_range", "priority", "deadline").join(oldest, "fault", "left")
+    matched = materialize(
+        findings.select(fault, "risk_range", "priority", "deadline")
+        .join(oldest, "fault", "left")
+        .filter(F.isnotnull("oldest") | is_critical())
+    )
     ticketed = matched.dropna(subset="oldest").select("fault", "oldest")
     action = (
         F.when(F.col("oldest").isNull(), "close_resolved")
@@ -49,7 +54,7 @@ def sync_actions(findings: DataFrame, tickets: DataFrame) -> DataFrame:
         .otherwise("close_duplicate")
     )
     existing = lookup(open_tickets, ticketed, "fault").withColumn("sync_action", action)
-    created = matched.filter(F.col("oldest").isNull() & is_critical()).withColumn("sync_action", F.lit("create"))
+    created = matched.filter(F.col("oldest").isNull()).withColumn("sync_action", F.lit("create"))
     return stack([existing, created]).select("ticket_id", "fault.*", "sync_action", "deadline", "risk_range")
 
 

@@ -51,7 +51,7 @@ def department_rating_changes(
 ) -> DataFrame:
     """How each department's coverage and rating move between ``as_of`` and, after the connection feed, ``until``."""
     estate = Estate(spark, data_dir, as_of)
-    apps = materialize(estate.current_apps)
+    apps = materialize(estate.current_apps())
     cards = (departments.scorecard(departments.department_totals(apps, log)) for log in estate.logs_around_feed(until))
     return departments.rating_changes(*cards)
 

@@ -41,16 +41,6 @@ class Estate:
         """The cleaned log with review ages, repeats included."""
         return cleaning.with_review_age(cleaning.clean_connections(self.table("connection_log")), self.as_of)
 
-    @cached_property
-    def current_apps(self) -> DataFrame:
-        """One record per application."""
-        return cleaning.current_apps(self.apps)
-
-    @cached_property
-    def current_connections(self) -> DataFrame:
-        """One record per connection, without review ages."""
-        return cleaning.current_connections(self.connections)
-
     @cached_property
     def products(self) -> DataFrame:
         """The product registry."""
@@ -71,6 +61,14 @@ class Estate:
         """All counts per department."""
         return departments.department_totals(self.apps, self.connections)
 
+    def current_apps(self, *fields: str) -> DataFrame:
+        """One record per application: whole, or, which is cheaper, only its id and these fields."""
+        return cleaning.current_apps(self.apps, *fields)
+
+    def current_connections(self, *fields: str) -> DataFrame:
+        """One record per connection, without review ages: whole, or only its id and these fields."""
+        return cleaning.current_connections(self.connections, *fields)
+
     def gaps(self, *app_fields: str) -> DataFrame:
         """All gaps, with these fields of their application's current record."""
         return gaps.find_gaps(gaps.app_facts(self.apps, *app_fields), self.connections)
@@ -86,6 +84,6 @@ class Estate:
 
     def logs_around_feed(self, until: date) -> tuple[DataFrame, DataFrame]:
         """The current connections aged to ``as_of``, and those after the whole connection feed aged to ``until``."""
-        before = materialize(self.current_connections.drop("reviewed_by", "notes"))
+        before = materialize(self.current_connections("app_id", "iam_product_id", "connection_status", "last_reviewed"))
         after = feeds.merged_log(before, self.table("connection_updates"))
         return cleaning.with_review_age(before, self.as_of), cleaning.with_review_age(after, until)

@@ -14,19 +14,19 @@ SCORED_FROM = date(2025, 12, 1)
 
 def duplicate_app_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications registered more than once, under different ids and nearly the same name."""
-    return duplicates.duplicate_groups(Estate(spark, data_dir).current_apps)
+    return duplicates.duplicate_groups(Estate(spark, data_dir).current_apps("app_name", "department"))
 
 
 def suggest_sensitivity(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, valid_days: int = 90) -> DataFrame:
     """A sensitivity for each application whose own is missing or due for its check, learned from the others."""
     estate = Estate(spark, data_dir)
-    return predictions.suggest_sensitivity(estate.current_apps, estate.connections, as_of - timedelta(valid_days))
+    return predictions.suggest_sensitivity(estate.current_apps(), estate.connections, as_of - timedelta(valid_days))
 
 
 def predict_review_revocation(spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """How likely each recent review was to end in revocation, so that such connections are looked at first."""
     estate = Estate(spark, data_dir)
-    return predictions.predict_revocation(estate.table("access_reviews"), estate.current_apps, scored_from)
+    return predictions.predict_revocation(estate.table("access_reviews"), estate.current_apps(), scored_from)
 
 
 def predict_ticket_breach(
@@ -35,13 +35,13 @@ def predict_ticket_breach(
     """How likely each recent ticket was, when it was opened, to miss its deadline."""
     estate = Estate(spark, data_dir)
     tickets = estate.table("remediation_tickets")
-    return predictions.predict_breach(tickets, estate.current_apps, estate.rules, scored_from, as_of)
+    return predictions.predict_breach(tickets, estate.current_apps(), estate.rules, scored_from, as_of)
 
 
 def app_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight groups of applications that use similar products, and how far each application is from its peers."""
     estate = Estate(spark, data_dir)
-    return peer_groups.peer_groups(estate.current_apps, estate.connections, estate.products)
+    return peer_groups.peer_groups(estate.current_apps(), estate.connections, estate.products)
 
 
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each application, further products that similar ones use, beyond those that policy requires."""
     estate = Estate(spark, data_dir)
-    return recommendations.recommend_products(estate.current_apps, estate.connections, estate.products)
+    return recommendations.recommend_products(estate.current_apps(), estate.connections, estate.products)
 
 
 def unusual_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:

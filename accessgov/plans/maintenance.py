@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from accessgov.functions.dates import moment
 from accessgov.operators import feeds, reconciliation
+from accessgov.operators.mapping import MAP_APP_FIELDS, MAP_CONNECTION_FIELDS
 from accessgov.plans.estate import FEED_END, RUN_DATE, Estate, output_path
 from accessgov.sources import sheets
 from accessgov.sources.workspace import materialize, save
@@ -18,13 +19,13 @@ from accessgov.stores.inventory import InventoryStore
 def owner_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application's owner, taken from the connection log where the inventory has none."""
     estate = Estate(spark, data_dir)
-    return reconciliation.owner_fallback(estate.current_apps, estate.connections)
+    return reconciliation.owner_fallback(estate.current_apps("owner"), estate.connections)
 
 
 def scheduled_refresh_due(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The application fields whose scheduled reconfirmation is due."""
     estate = Estate(spark, data_dir)
-    return reconciliation.scheduled_refresh_due(estate.current_apps, estate.field_rules, as_of)
+    return reconciliation.scheduled_refresh_due(estate.current_apps("owner", "last_updated"), estate.field_rules, as_of)
 
 
 def _log_conflicts(conflicts: DataFrame, folder: str) -> DataFrame:
@@ -36,15 +37,15 @@ def _log_conflicts(conflicts: DataFrame, folder: str) -> DataFrame:
 def app_field_conflicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log the proposed application values that contradict the inventory, and queue those with a due date."""
     estate = Estate(spark, data_dir)
-    conflicts = reconciliation.app_conflicts(estate.current_apps, estate.table("app_updates"), estate.field_rules)
+    conflicts = reconciliation.app_conflicts(estate.current_apps(), estate.table("app_updates"), estate.field_rules)
     return _log_conflicts(conflicts, output_path(spark, output_dir, "app_field_conflicts"))
 
 
 def connection_field_conflicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Log the incoming connection values that contradict the log, and queue those with a due date."""
     estate = Estate(spark, data_dir)
-    feed = estate.table("connection_updates")
-    conflicts = reconciliation.connection_conflicts(estate.current_connections, feed, estate.field_rules)
+    current = estate.current_connections("connection_status", "last_reviewed", "reviewed_by")
+    conflicts = reconciliation.connection_conflicts(current, estate.table("connection_updates"), estate.field_rules)
     return _log_conflicts(conflicts, output_path(spark, output_dir, "connection_field_conflicts"))
 
 
@@ -52,8 +53,8 @@ def latest_review_wins(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Store each connection's most recent review date out of log and feed, and log every overwrite."""
     estate = Estate(spark, data_dir)
     folder = output_path(spark, output_dir, "review_dates")
-    dates = reconciliation.latest_review_wins(estate.current_connections, estate.table("connection_updates"))
-    merged = save(dates, f"{folder}/merged")
+    current = estate.current_connections("last_reviewed")
+    merged = save(reconciliation.latest_review_wins(current, estate.table("connection_updates")), f"{folder}/merged")
     overwrites = merged.filter("overwritten").select("connection_id", "previous_review", "last_reviewed")
     save(overwrites, f"{folder}/overwrites")
     return merged
@@ -63,7 +64,7 @@ def merge_app_inventory(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge the application feed into the stored inventory: add applications and fill blanks, but never overwrite."""
     estate = Estate(spark, data_dir)
     store = InventoryStore(spark, output_path(spark, output_dir, "stores"))
-    store.load(estate.current_apps)
+    store.load(estate.current_apps())
     store.merge(estate.table("app_updates"), estate.field_rules)
     return store.read()
 
@@ -86,7 +87,7 @@ def merge_connection_log(
     """Apply the feed's inserts, updates and deletes to the stored log, in batches by time of arrival."""
     estate = Estate(spark, data_dir)
     store = ConnectionStore(spark, output_path(spark, output_dir, "stores"))
-    store.load(estate.current_connections)
+    store.load(estate.current_connections())
     for batch in _by_arrival(estate.table("connection_updates"), batches):
         store.merge(batch)
     return store.read()
@@ -97,8 +98,9 @@ def refresh_master_map(
 ) -> DataFrame:
     """Bring the stored map of ``as_of`` forward to ``until``, by the connection feed and the passing of time."""
     estate = Estate(spark, data_dir)
-    store = MapStore(spark, output_path(spark, output_dir, "stores"), materialize(estate.current_apps), estate.products)
-    store.load(estate.current_connections, as_of)
+    apps = materialize(estate.current_apps(*MAP_APP_FIELDS))
+    store = MapStore(spark, output_path(spark, output_dir, "stores"), apps, estate.products)
+    store.load(estate.current_connections(*MAP_CONNECTION_FIELDS), as_of)
     store.refresh(estate.table("connection_updates"), until)
     return store.read()
 
@@ -106,7 +108,7 @@ def refresh_master_map(
 def connection_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each connection's states as periods of validity, so that auditors can ask what held at any time."""
     estate = Estate(spark, data_dir)
-    history = feeds.status_history(estate.current_connections, estate.table("connection_updates"))
+    history = feeds.status_history(estate.current_connections("connection_status"), estate.table("connection_updates"))
     return save(history, output_path(spark, output_dir, "connection_status_history"))
 
 
@@ -114,4 +116,5 @@ def review_sheet_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """What the latest spreadsheet record of each connection has to add to the log."""
     estate = Estate(spark, data_dir)
     records = sheets.accepted_records(sheets.parse_sheets(estate.table("review_sheets")))
-    return reconciliation.reconcile_sheets(records, estate.current_connections)
+    current = estate.current_connections("app_id", "iam_product_id", "connection_status", "last_reviewed")
+    return reconciliation.reconcile_sheets(records, current)

@@ -26,7 +26,7 @@ def queue_routing(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) ->
 def owner_succession(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """For each application whose owner has left, the nearest manager up the line who is still employed."""
     estate = Estate(spark, data_dir)
-    return people.owner_succession(estate.current_apps, estate.table("staff_directory"), as_of)
+    return people.owner_succession(estate.current_apps("owner"), estate.table("staff_directory"), as_of)
 
 
 def manager_gap_rollup(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

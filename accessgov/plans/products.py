@@ -19,13 +19,13 @@ def stale_by_product_cycle(spark: SparkSession, data_dir: str, as_of: date = RUN
 def registry_required_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing connections by the registry's own requirement lists instead of the built-in tiers."""
     estate = Estate(spark, data_dir)
-    return requirements.registry_required_gaps(estate.current_apps, estate.connections, estate.products)
+    return requirements.registry_required_gaps(estate.current_apps(), estate.connections, estate.products)
 
 
 def unsupported_environment_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications connected to a product that does not support their environment."""
     estate = Estate(spark, data_dir)
-    return requirements.unsupported_environment_use(estate.current_apps, estate.connections, estate.products)
+    return requirements.unsupported_environment_use(estate.current_apps(), estate.connections, estate.products)
 
 
 def ineffective_required_connections(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
@@ -37,23 +37,23 @@ def ineffective_required_connections(spark: SparkSession, data_dir: str, as_of:
 def unconnected_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications with no connection at all."""
     estate = Estate(spark, data_dir)
-    return requirements.unconnected_apps(estate.current_apps, estate.connections)
+    return requirements.unconnected_apps(estate.current_apps(), estate.connections)
 
 
 def capability_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The access-control capabilities that each application needs and gets from none of its active products."""
     estate = Estate(spark, data_dir)
-    return requirements.capability_gaps(estate.current_apps, estate.connections, estate.products)
+    return requirements.capability_gaps(estate.current_apps(), estate.connections, estate.products)
 
 
 def product_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each product has been rolled out among the applications of each sensitivity."""
     estate = Estate(spark, data_dir)
-    return requirements.product_adoption(estate.current_apps, estate.connections, estate.products)
+    return requirements.product_adoption(estate.current_apps(), estate.connections, estate.products)
 
 
 def registry_draft_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing connections that each draft of the registry would open and close if it were approved."""
     estate = Estate(spark, data_dir)
     entries = registry.product_entries(registry.parse_documents(estate.table("registry_drafts")), "draft_id")
-    return requirements.draft_impact(estate.current_apps, estate.connections, estate.products, entries)
+    return requirements.draft_impact(estate.current_apps(), estate.connections, estate.products, entries)

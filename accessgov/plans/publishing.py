@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accessgov.operators import departments, metrics, remediation
 from accessgov.plans.estate import RUN_DATE, Estate, output_path
-from accessgov.reports import dashboard, executive
+from accessgov.reports import dashboard, executive, pages
 from accessgov.sources.workspace import materialize, save
 
 
 def dashboard_report(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the management dashboard as HTML, and list the pages of its full tables."""
+    """Publish the management dashboard as HTML, and return its pages as written."""
     estate = Estate(spark, data_dir, as_of)
     gaps, by_department = materialize(estate.gaps()), materialize(estate.by_department)
     queue = remediation.apply_rules(gaps, estate.rules, as_of)
-    return dashboard.publish_dashboard(
-        output_path(spark, output_dir, "dashboard"),
+    folder = output_path(spark, output_dir, "dashboard")
+    dashboard.publish_dashboard(
+        folder,
         as_of,
         kpis=metrics.kpis(estate.apps, by_department, queue),
         scorecard=departments.scorecard(by_department),
@@ -26,6 +27,7 @@ def dashboard_report(
         app_summary=metrics.app_summary(estate.apps, estate.connections),
         gaps=gaps,
     )
+    return pages.read_pages(spark, folder)
 
 
 def executive_summary(

@@ -11,7 +11,7 @@ from accessgov.plans.estate import RUN_DATE, Estate
 def review_logging_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """By department and month, whether completed reviews were entered in the log within a day."""
     estate = Estate(spark, data_dir)
-    return reviews.logging_delays(estate.table("access_reviews"), estate.current_apps)
+    return reviews.logging_delays(estate.table("access_reviews"), estate.current_apps("department"))
 
 
 def review_cycle_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,8 @@ def review_cycle_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_evidence_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connections whose log entry disagrees with the review tool's latest record."""
     estate = Estate(spark, data_dir)
-    return reviews.evidence_mismatches(estate.current_connections, estate.table("access_reviews"))
+    current = estate.current_connections("connection_status", "last_reviewed")
+    return reviews.evidence_mismatches(current, estate.table("access_reviews"))
 
 
 def stale_ticket_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def stale_trend_monthly(spark: SparkSession, data_dir: str, as_of: date = RUN_DA
     """Each department's share of stale reviews at the end of every month of the ``years`` before that of ``as_of``."""
     estate = Estate(spark, data_dir)
     months = date(as_of.year - years, as_of.month, 1), as_of.replace(day=1) - timedelta(1)
-    return reviews.stale_trend(estate.table("access_reviews"), estate.current_apps, *months)
+    return reviews.stale_trend(estate.table("access_reviews"), estate.current_apps("department"), *months)
 
 
 def review_circles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from accessgov.streaming.sittings import ReviewSittings
 def remediation(spark: SparkSession, data_dir: str, state_dir: str) -> RemediationStream:
     """Raise a queue entry as soon as a connection record shows a gap, and feed the critical ones to ticketing."""
     estate = Estate(spark, data_dir)
-    return RemediationStream(spark, state_dir, estate.current_apps, estate.rules)
+    return RemediationStream(spark, state_dir, estate.current_apps(), estate.rules)
 
 
 def update_archive(spark: SparkSession, data_dir: str, state_dir: str) -> UpdateArchive:
@@ -29,12 +29,13 @@ def update_archive(spark: SparkSession, data_dir: str, state_dir: str) -> Update
 def department_coverage(spark: SparkSession, data_dir: str, state_dir: str) -> DepartmentCoverage:
     """Keep each department's connection counts and coverage current."""
     estate = Estate(spark, data_dir)
-    return DepartmentCoverage(spark, state_dir, estate.current_apps, estate.current_connections)
+    connections = estate.current_connections(*DepartmentCoverage.connection_fields)
+    return DepartmentCoverage(spark, state_dir, estate.current_apps("department"), connections)
 
 
 def hourly_risk(spark: SparkSession, data_dir: str, state_dir: str) -> HourlyRisk:
     """Count the connection changes of each hour by risk class."""
-    return HourlyRisk(spark, state_dir, Estate(spark, data_dir).current_apps)
+    return HourlyRisk(spark, state_dir, Estate(spark, data_dir).current_apps())
 
 
 def pending_timeouts(
@@ -51,4 +52,4 @@ def review_sessions(spark: SparkSession, data_dir: str, state_dir: str) -> Revie
 
 def reclassification_followup(spark: SparkSession, data_dir: str, state_dir: str) -> ReclassificationFollowup:
     """Watch whether the connections of applications proposed as highly sensitive are confirmed within seven days."""
-    return ReclassificationFollowup(spark, state_dir, Estate(spark, data_dir).current_apps)
+    return ReclassificationFollowup(spark, state_dir, Estate(spark, data_dir).current_apps())

@@ -19,7 +19,7 @@ def open_findings(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) ->
 def finding_changes(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, until: date = FEED_END) -> DataFrame:
     """Which findings are new, resolved or persisting between ``as_of`` and, after the connection feed, ``until``."""
     estate = Estate(spark, data_dir, as_of)
-    facts = materialize(gaps.app_facts(estate.current_apps))
+    facts = materialize(gaps.app_facts(estate.current_apps()))
     return gaps.compare_findings(*(gaps.find_findings(facts, log) for log in estate.logs_around_feed(until)))
 
 

@@ -4,6 +4,12 @@ from dataclasses import dataclass
 
 STALE_AFTER_DAYS = 180
 
+# The limits of the department ratings: coverage in percent, and stale reviews.
+CRITICAL_BELOW_COVERAGE = 80
+AT_RISK_BELOW_COVERAGE = 90
+AT_RISK_ABOVE_STALE = 3
+COMPLIANT_FROM_COVERAGE = 95
+
 # What cleaning puts in place of a missing person or department, and of a missing status.
 UNKNOWN = "UNKNOWN"
 UNDOCUMENTED = "UNDOCUMENTED"

@@ -40,6 +40,9 @@ def lookup(
     table = table.filter(F.col(key).isNotNull())
     if costly:
         rows = materialize(rows)
+    if how != "inner" and fits_broadcast(rows):
+        # Spark cannot broadcast this side, and would shuffle the whole table for the sake of a few rows.
+        table = table.join(rows.select(key).distinct(), key, "left_semi")
 
     on = [key]
     if (hot := _hot_keys(rows, key)) is not None:

@@ -1,11 +1,12 @@
 """Headered CSV as in RFC 4180, in which commas, quotes, backslashes, line breaks and padding all survive.
 
-Values may hold line breaks, so a file cannot be split and is read by one task: deliver a large source as many files.
+A file in which values hold line breaks cannot be split and is read by one task: deliver such a source as many files.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from accessgov.sources.tables import require_columns
@@ -22,6 +23,12 @@ _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "charToEscape
 ROWS_PER_FILE = 1_000_000
 
 
+def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
+    """Whether some line leaves a quote open. The search runs in parallel and ends at the first one."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+
+
 def read_source_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of a CSV file or folder, as text, wherever the header puts them.
 
@@ -31,7 +38,8 @@ def read_source_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     header = spark.read.options(**_READING).csv(path).columns
     require_columns(path, header, columns)
     schema = StructType([StructField(name, StringType()) for name in header])
-    return spark.read.options(**_READING).schema(schema).csv(path).select(*columns)
+    options = {**_READING, "multiLine": _has_line_breaks_in_values(spark, path)}
+    return spark.read.options(**options).schema(schema).csv(path).select(*columns)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -20,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self._text}/{name}")
 
+    def uri_path(self) -> str:
+        """The absolute path as it is written in a URI."""
+        return self._system.makeQualified(self._path).toUri().getRawPath()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)

@@ -10,6 +10,7 @@ APP_COLUMNS = ("app_id", *APP_FIELDS, "last_updated")
 
 CONNECTION_IDS = ("connection_id", "app_id", "iam_product_id")
 CONNECTION_COLUMNS = (*CONNECTION_IDS, "connection_status", "last_reviewed", "reviewed_by", "notes")
+CONNECTION_FIELDS = CONNECTION_COLUMNS[1:]
 
 
 def text_schema(columns: Sequence[str], **other_types: str) -> str:

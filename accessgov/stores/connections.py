@@ -4,6 +4,7 @@ Every row remembers the version that set it, and a deleted connection stays behi
 repeated update therefore loses against what is stored, and cannot bring a connection back.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from accessgov.functions.text import blank_to_null
 from accessgov.operators import feeds, mapping
 from accessgov.operators.cleaning import with_review_age
 from accessgov.sources.filesystem import Location
-from accessgov.sources.schemas import CONNECTION_COLUMNS, TABLES, text_schema
+from accessgov.sources.schemas import CONNECTION_FIELDS, TABLES, text_schema
 from accessgov.stores.tables import KeyedTable
 
 _KEY = ["connection_id"]
@@ -35,10 +36,11 @@ def _alive(rows: DataFrame) -> DataFrame:
 
 
 class ConnectionStore:
-    """One current record per connection. Updates that name no connection are kept in ``quarantine``."""
+    """The current ``fields`` of each connection. Updates that name no connection are kept in ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{text_schema(CONNECTION_COLUMNS, last_reviewed='date')}, {_VERSION_SCHEMA}"
+    def __init__(self, spark: SparkSession, folder: str, fields: Sequence[str] = CONNECTION_FIELDS):
+        self._fields = fields
+        schema = f"{text_schema([*_KEY, *fields], last_reviewed='date')}, {_VERSION_SCHEMA}"
         self._table = KeyedTable(spark, f"{folder}/connections", schema, _KEY)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", TABLES["connection_updates"], ["update_id"])
 
@@ -51,7 +53,8 @@ class ConnectionStore:
         batch = self._table.next_batch() if batch is None else batch
         without_id = feed.filter(blank_to_null("connection_id").isNull()).distinct()
         self.quarantine.upsert(self.quarantine.next_batch(), without_id)
-        self._table.upsert(batch, feeds.newer_than_stored(feeds.deciding_updates(feed), self._table.read(before=batch)))
+        updates = feeds.deciding_updates(feed, self._fields)
+        self._table.upsert(batch, feeds.newer_than_stored(updates, self._table.read(before=batch)))
 
     def read(self) -> DataFrame:
         """The surviving connections, each with the ``last_update_id`` that set it."""
@@ -86,7 +89,8 @@ class MapStore:
 
     def refresh(self, feed: DataFrame, as_of: date) -> None:
         """Apply raw updates and move the run date to ``as_of``."""
-        changes = feeds.newer_than_stored(feeds.deciding_updates(feed), self._table.read())
+        updates = feeds.deciding_updates(feed, mapping.MAP_CONNECTION_FIELDS)
+        changes = feeds.newer_than_stored(updates, self._table.read())
         self._table.upsert(self._table.next_batch(), self._enriched(changes))
         self._run_date.write_text(as_of.isoformat())
 

@@ -38,7 +38,7 @@ class _BatchFolders:
         return [number for number in found if before is None or number < before]
 
     def write(self, number: int, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
-        folder = f"{self._path}/batch={number}"
+        folder = self._folder(number)
         marker = Location(self._spark, f"{folder}/{_COMPLETE}")
         if not marker.exists():
             columns = [field.name for field in self._fields]
@@ -49,10 +49,14 @@ class _BatchFolders:
     def read(self, numbers: Sequence[int]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, batch bigint")
         if numbers:
-            reader = reader.option("basePath", self._path)
-        rows = reader.parquet(*(f"{self._path}/batch={number}" for number in numbers))
+            rows = reader.option("basePath", self._path).parquet(*map(self._folder, numbers))
+        else:
+            rows = reader.parquet().limit(0)
         return rows.select(*(field.name for field in self._fields), "batch")
 
+    def _folder(self, number: int) -> str:
+        return f"{self._path}/batch={number}"
+
 
 class AppendTable:
     """A table to which batches only add rows."""

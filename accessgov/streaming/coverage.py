@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from accessgov.functions import risk
 from accessgov.functions.numbers import coverage_percent
 from accessgov.scale.totals import add_up
+from accessgov.sources.workspace import materialize
 from accessgov.stores.connections import ConnectionStore
 from accessgov.stores.tables import AppendTable, KeyedTable
 from accessgov.streaming.job import FeedJob
@@ -21,12 +22,14 @@ class DepartmentCoverage(FeedJob):
     The departments are those of the first start, so that a connection is taken off where it was counted.
     """
 
+    connection_fields = ("app_id", "connection_status")
+
     def __init__(self, spark: SparkSession, folder: str, current_apps: DataFrame, current_connections: DataFrame):
         super().__init__(spark, folder)
         departments = AppendTable(spark, f"{folder}/departments", "app_id string, department string")
         departments.append(0, current_apps)
         self._departments = departments.read()
-        self._connections = ConnectionStore(spark, folder)
+        self._connections = ConnectionStore(spark, folder, self.connection_fields)
         self._connections.load(current_connections)
         self._coverage = KeyedTable(spark, f"{folder}/coverage", _SCHEMA, ["department"])
         self._count(0, self._departments.select("department"), self._connections.read().withColumn("sign", F.lit(1)))
@@ -46,6 +49,8 @@ class DepartmentCoverage(FeedJob):
             F.sum(F.when(risk.is_active(), sign)).alias("active_connections"),
             F.sum(F.when(risk.is_undocumented(), sign)).alias("undocumented"),
         )
-        counts = add_up([so_far, per_app.join(self._departments, "app_id").drop("app_id")], by=["department"])
+        # Stored, so that the planner sees how few applications a batch touches and does not shuffle all the others.
+        changes = materialize(per_app).join(self._departments, "app_id").drop("app_id")
+        counts = add_up([so_far, changes], by=["department"])
         coverage = coverage_percent("active_connections", "total_connections")
         self._coverage.replace(batch, counts.withColumn("coverage_pct", coverage))

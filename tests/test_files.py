@@ -8,6 +8,7 @@ import pytest
 import yaml
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from accessgov.errors import PolicyError, SourceError
 from accessgov.functions.text import NULL_TOKENS
@@ -56,9 +57,10 @@ def test_an_empty_export_keeps_its_header(spark, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("*.csv")] == ["a,b\n"]
 
 
+@pytest.mark.parametrize("left_out", ["\r", "\r\n"], ids=["with line breaks", "without"])
 @pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
-def test_source_columns_are_taken_by_name(spark, tmp_path, line_end, encoding):
-    values = [text for text in TRICKY if "\r" not in text]
+def test_source_columns_are_taken_by_name(spark, tmp_path, line_end, encoding, left_out):
+    values = [text for text in TRICKY if not set(text) & set(left_out)]
     with (tmp_path / "source.csv").open("w", newline="", encoding=encoding) as file:
         csv.writer(file, lineterminator=line_end).writerows(
             [("b", "extra", "a"), *((text, "x", "007") for text in values)]
@@ -67,6 +69,17 @@ def test_source_columns_are_taken_by_name(spark, tmp_path, line_end, encoding):
     assert bag(rows) == bag(("007", text) for text in values)
 
 
+@pytest.mark.parametrize(("last_value", "is_split"), [('a "b", c', True), ("two\nlines", False)])
+def test_one_large_file_is_split_unless_a_value_spans_lines(spark, configure, tmp_path, last_value, is_split):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    records = [(f"row {number}",) for number in range(1000)] + [(last_value,)]
+    with (tmp_path / "source.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("a",), *records])
+    rows = read_source_csv(spark, str(tmp_path), ["a"])
+    assert bag(rows) == bag(records)
+    assert (len(bag(rows.select(F.spark_partition_id()))) > 1) == is_split
+
+
 def test_a_missing_column_fails_at_once(spark, tmp_path):
     (tmp_path / "source.csv").write_text("a,c\n1,2\n")
     with pytest.raises(SourceError, match="required columns b"):

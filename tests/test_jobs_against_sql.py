@@ -14,6 +14,7 @@ JOBS = {
     **BATCH_JOBS,
 }
 STATED = [name for name in JOBS if name in STATEMENTS]
+PAGES = ("dashboard_report", "executive_summary")
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -39,6 +40,6 @@ def test_empty_sources_still_have_a_profile_for_every_column(spark, empty_dir):
     assert bag(figures) == {(0, 0, 0, 0, None, None, 0): 17}
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in (*STATED, "executive_summary")])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in (*STATED, *PAGES)])
 def test_jobs_without_a_statement_give_nothing_on_empty_tables(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []

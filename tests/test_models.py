@@ -39,10 +39,10 @@ def test_suggestions_agree_with_recorded_classes_that_were_held_out(spark, sampl
 def test_suggestions_ignore_the_class_recorded_for_the_application(spark, awkward_dir):
     estate, cutoff = Estate(spark, awkward_dir), date(2025, 12, 9)
     confirmed = (F.col("last_updated") > cutoff) & F.col("data_sensitivity").isin(*SENSITIVITIES)
-    hidden = estate.current_apps.withColumn("data_sensitivity", F.when(confirmed, F.col("data_sensitivity")))
+    hidden = estate.current_apps().withColumn("data_sensitivity", F.when(confirmed, F.col("data_sensitivity")))
     seeing, blind = (
         bag(predictions.suggest_sensitivity(apps, estate.connections, cutoff).drop("recorded_sensitivity"))
-        for apps in (estate.current_apps, hidden)
+        for apps in (estate.current_apps(), hidden)
     )
     assert seeing == blind and seeing.total() == hidden.filter(F.isnull("data_sensitivity")).count()
     assert all(suggestion in SENSITIVITIES and 0.33 <= confidence <= 1 for _, suggestion, confidence in seeing)
@@ -58,7 +58,7 @@ def test_revocation_scores_ignore_the_outcomes_of_scored_reviews(spark, awkward_
     estate = Estate(spark, awkward_dir)
     history, earlier = estate.table("access_reviews"), F.to_date("completed_at") < SCORED_FROM
     seeing, blind = (
-        by_key(predictions.predict_revocation(rows, estate.current_apps, SCORED_FROM), "review_id", "probability")
+        by_key(predictions.predict_revocation(rows, estate.current_apps(), SCORED_FROM), "review_id", "probability")
         for rows in (history, history.withColumn("outcome", F.when(earlier, F.col("outcome"))).drop("recorded_at"))
     )
     assert seeing == pytest.approx(blind, abs=1e-4) and all(0 <= value <= 1 for value in seeing.values())
@@ -75,7 +75,7 @@ def test_breach_scores_ignore_what_happened_to_scored_tickets(spark, awkward_dir
     tickets, earlier = estate.table("remediation_tickets"), F.to_date("opened_at") < SCORED_FROM
     seeing, blind = (
         by_key(
-            predictions.predict_breach(rows, estate.current_apps, estate.rules, SCORED_FROM, RUN_DATE),
+            predictions.predict_breach(rows, estate.current_apps(), estate.rules, SCORED_FROM, RUN_DATE),
             "ticket_id",
             "probability",
         )
@@ -117,7 +117,7 @@ def profiles_of(estate):
     product_ids = [row.product_id for row in estate.products.collect()]
     pairs = bag(estate.connections.select("app_id", "iam_product_id"))
     profiles = {
-        row.app_id: tuple((row.app_id, p) in pairs for p in product_ids) for row in estate.current_apps.collect()
+        row.app_id: tuple((row.app_id, p) in pairs for p in product_ids) for row in estate.current_apps().collect()
     }
     return {app_id: profile for app_id, profile in profiles.items() if any(profile)}
 
@@ -153,7 +153,7 @@ def test_recommendations_find_held_out_products_better_than_popularity(spark, sa
     )
     runs_anywhere = estate.products.withColumn("supported_environments", F.lit(None).cast("array<string>"))
     recommended = recommendations.recommend_products(
-        estate.current_apps, estate.connections.filter(~is_held_out), runs_anywhere
+        estate.current_apps(), estate.connections.filter(~is_held_out), runs_anywhere
     )
 
     popular = [product for product, _ in Counter(product for _, product in kept).most_common() if product in optional]

@@ -45,13 +45,14 @@ class Page(HTMLParser):
 def test_a_long_table_is_cut_into_linked_pages_in_order(spark, tmp_path):
     # The markup is made up for the test; it must come out as text.
     rows = [(n, '<script>alert("x")</script> & 100%') for n in range(25)]
-    layout = {"No.": pages.text("n"), "Remark": pages.badge("remark")}
-    for rows_per_page in (2, 10):
-        listed = pages.write_long_table(
-            "A & B", frame(spark, "n int, remark string", rows[::-1]), ["n"], layout, str(tmp_path), rows_per_page
-        )
-
-    assert by_key(listed, "page", "row_count") == {1: 10, 2: 10, 3: 5}
+    cells = {"No.": pages.text("n"), "Remark": pages.badge("remark")}
+    table = pages.Table(frame(spark, "n int, remark string", rows[::-1]), ["n"], cells)
+    assert pages.write_long_table("A & B", table, str(tmp_path), rows_per_page=2) == 13
+    assert pages.write_long_table("A & B", table, str(tmp_path), rows_per_page=10) == 3
+    assert "first 24 rows" in pages.short_table("A", table, 24) and "first" not in pages.short_table("A", table, 25)
+
+    sizes = by_key(pages.read_pages(spark, str(tmp_path)), "file", "row_count")
+    assert sizes == {"page=1/index.html": 10, "page=2/index.html": 10, "page=3/index.html": 5}
     written = [Page(path) for path in sorted(tmp_path.glob("page=*/index.html"))]
     assert [row for page in written for row in page.rows] == [(str(n), remark) for n, remark in rows]
     assert not any("script" in page.tags for page in written)
@@ -65,8 +66,8 @@ def test_the_dashboard_shows_the_audit(spark, awkward_dir, tmp_path):
         return bag(run_sql(awkward_dir, f"SELECT coalesce(COLUMNS(*)::VARCHAR, '') FROM ({chosen})"))
 
     listed = publishing.dashboard_report(spark, awkward_dir, output_dir=str(tmp_path)).collect()
-    shown = {row.section: Page(tmp_path / "dashboard" / row.file).rows for row in listed}
-    assert all(len(shown[row.section]) == row.row_count for row in listed)
+    shown = {row.file.split("/")[0]: Page(tmp_path / "dashboard" / row.file).rows for row in listed}
+    assert [len(rows) for rows in shown.values()] == [row.row_count for row in listed]
     assert bag(shown["gaps"]) == expected("governance_gaps", "*")
     counts = "total_connections, active_connections, high_risk, stale"
     columns = f"app_id, app_name, owner, department, sensitivity_band, {counts}"
@@ -77,7 +78,14 @@ def test_the_dashboard_shows_the_audit(spark, awkward_dir, tmp_path):
     assert bag([[value.replace(",", "") for value in overview.figures.values()]]) == expected("governance_kpis", "*")
     assert bag(overview.rows[:20]) == expected("remediation_top20", "* EXCLUDE (deadline_days)")
     assert overview.rows[20:] == shown["departments"]
-    assert sorted(overview.links) == sorted(row.file for row in listed)
+    assert sorted([*overview.links, "index.html"]) == sorted(row.file for row in listed)
+
+
+def test_the_dashboard_of_an_empty_estate_is_its_overview(spark, empty_dir, tmp_path):
+    listed = publishing.dashboard_report(spark, empty_dir, output_dir=str(tmp_path))
+    assert by_key(listed, "file", "row_count") == {"index.html": 0}
+    overview = Page(tmp_path / "dashboard" / "index.html")
+    assert overview.links == [] and set(overview.figures.values()) == {"0"}
 
 
 def test_the_executive_summary_adds_up_to_the_headline_figures(spark, awkward_dir, tmp_path):

@@ -53,7 +53,7 @@ def test_no_task_gets_all_copies_of_a_frequent_row(spark, as_if_large, configure
 
 
 def test_a_table_is_broadcast_only_within_the_threshold(spark, configure):
-    rows, table = spark.range(10).toDF("key"), spark.range(1000).toDF("key")
+    rows, table = spark.range(5000).toDF("key"), spark.range(1000).toDF("key")
     assert "BroadcastHashJoin" in plan_of(lookup(rows, table, "key"))
     configure("spark.sql.autoBroadcastJoinThreshold", "1k")
     assert "Broadcast" not in plan_of(lookup(rows, table, "key"))
@@ -180,5 +180,17 @@ def test_the_queue_reads_only_what_it_needs_and_is_never_sorted_for_its_top(spar
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_all_kinds_of_gap_share_one_pass_over_the_inventory(spark, awkward_dir, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    assert plan_of(audit.remediation_top20(spark, awkward_dir)).count("app_inventory.parquet") == 1
+
+
+def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    joined = lookup(spark.range(-1, 2).toDF("key"), spark.range(1000).selectExpr("id AS key", "id AS y"), "key")
+    assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+    assert by_key(joined, "key", "y") == {-1: None, 0: 0, 1: 1}
+
+
 def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(spark, awkward_dir):
     assert "row_number(), 25, Partial" in plan_of(reviews.audit_sample(spark, awkward_dir))

@@ -46,7 +46,7 @@ def test_a_batch_that_was_not_completed_does_not_count(spark, tmp_path):
 def test_the_log_ends_the_same_when_batches_come_backwards_and_twice(spark, awkward_dir, tmp_path):
     estate, store = Estate(spark, awkward_dir), ConnectionStore(spark, str(tmp_path))
     feed, older = estate.table("connection_updates"), F.to_date("changed_at") < "2026-03-20"
-    store.load(estate.current_connections)
+    store.load(estate.current_connections())
     for part in (~older, older, older):
         store.merge(feed.filter(part))
     assert_matches_sql(store.read(), awkward_dir, STATEMENTS["merge_connection_log"])
@@ -56,9 +56,9 @@ def test_the_log_ends_the_same_when_batches_come_backwards_and_twice(spark, awkw
 
 def test_the_map_ends_the_same_when_refreshed_in_steps_and_again(spark, awkward_dir, tmp_path):
     estate = Estate(spark, awkward_dir)
-    store = MapStore(spark, str(tmp_path), estate.current_apps, estate.products)
+    store = MapStore(spark, str(tmp_path), estate.current_apps(), estate.products)
     feed, older = estate.table("connection_updates"), F.to_date("changed_at") < "2026-03-20"
-    store.load(estate.current_connections, RUN_DATE)
+    store.load(estate.current_connections(), RUN_DATE)
     for part, as_of in ((~older, date(2026, 3, 30)), (older, FEED_END), (older, FEED_END)):
         store.refresh(feed.filter(part), as_of)
     assert_matches_sql(store.read(), awkward_dir, STATEMENTS["refresh_master_map"])

@@ -111,12 +111,9 @@ def connection_faults(connections: DataFrame, gap_types: Sequence[str] = GAP_TYP
     )
 
 
-def rate_faults(faults: DataFrame, facts: DataFrame, reduced: bool = False) -> DataFrame:
-    """Give faults of connections their application's columns and their ``risk_range``.
-
-    ``reduced`` says that the faults come out of an aggregation, which is then not computed twice.
-    """
-    rated = lookup(faults, facts.drop("tier_level", "ownerless"), "app_id", costly=reduced)
+def rate_faults(merged_faults: DataFrame, facts: DataFrame) -> DataFrame:
+    """Give the aggregated faults of connections their application's columns and their ``risk_range``."""
+    rated = lookup(merged_faults, facts.drop("tier_level", "ownerless"), "app_id", costly=True)
     return rated.withColumn("risk_range", risk.risk_class("app_level", "level")).drop("app_level", "level")
 
 
@@ -184,7 +181,7 @@ def find_gaps(
             .groupBy("gap_type", "app_id", "value")
             .agg(F.max("level").alias("level"), F.min("connection_id").alias("first_connection_id"))
         )
-        parts.append(rate_faults(merged, facts, reduced=True))
+        parts.append(rate_faults(merged, facts))
     return describe(reduce(DataFrame.unionByName, parts), stale_after)
 
 
@@ -208,7 +205,7 @@ def find_findings(facts: DataFrame, connections: DataFrame, required: Requiremen
         .groupBy("gap_type", "app_id", F.col("connection_id").alias("subject"))
         .agg(F.max("level").alias("level"))
     )
-    on_connections = rate_faults(merged, facts.select("app_id", "app_level"), reduced=True)
+    on_connections = rate_faults(merged, facts.select("app_id", "app_level"))
     return on_apps.select(*FINDING_KEY, "risk_range").unionByName(on_connections)
 
 

@@ -8,6 +8,7 @@ Before anything is shuffled, each task merges what its own edges connect. That s
 leaves a node with millions of edges only one row per task.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import count
 
@@ -40,11 +41,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         leaders = choices.filter("chosen").select("node", "leader")
         passes.append(leaders)
-        if choices.filter(F.col("root") != F.col("leader")).isEmpty():
+        size, disagreements = choices.agg(F.count("*"), F.count_if(F.col("root") != F.col("leader"))).first()
+        if not disagreements:
             break
         ties = choices.select("root", F.col("leader").alias("a")).distinct()
-        contracted = lookup(ties, leaders.toDF("root", "b"), "root", "inner")
-        edges = contracted.filter(F.col("a") != F.col("b")).select("a", "b").distinct()
+        contracted = lookup(ties, leaders.toDF("root", "b"), "root", "inner").select("a", "b").distinct()
+        # Full chunks merge the most, so the shrinking graph is spread over no more tasks than its size needs.
+        edges = contracted.filter(F.col("a") != F.col("b")).repartition(math.ceil(size / EDGES_PER_CHUNK), "a", "b")
 
     labels = passes.pop()
     for leaders in reversed(passes):

@@ -1,12 +1,12 @@
 """Joins and repartitioning in which no key, however frequent, is left to one task."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessgov.sources.workspace import materialize
 
 # A key with more rows than this is cut into pieces of about this size, but into no more than can run side by side.
-ROWS_PER_PIECE = 20_000
+ROWS_PER_PIECE = 5_000
 PIECES_PER_PARTITION = 4
 
 # Bounds the list of frequent keys, which is broadcast. Any other key has under a ten-thousandth of the rows
@@ -84,10 +84,6 @@ def _with_pieces(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(hot), F.xxhash64(key) == F.col("_hot_key"), "left").drop("_hot_key")
 
 
-def _piece_count() -> Column:
-    return F.coalesce("_pieces", F.lit(1))
-
-
 def _scatter(rows: DataFrame, hot: DataFrame, key: str, name: str) -> DataFrame:
     # The partition number parts exact copies and, unlike a random number, is the same when a lost task is rerun.
     salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
@@ -96,4 +92,5 @@ def _scatter(rows: DataFrame, hot: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def _copy_to_pieces(rows: DataFrame, hot: DataFrame, key: str, name: str) -> DataFrame:
-    return _with_pieces(rows, hot, key).withColumn(name, F.explode(F.sequence(F.lit(0), _piece_count() - 1)))
+    every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
+    return _with_pieces(rows, hot, key).withColumn(name, every_piece)

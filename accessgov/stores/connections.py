@@ -35,6 +35,12 @@ def _alive(rows: DataFrame) -> DataFrame:
     return rows.filter(~F.col("is_deleted")).drop("changed_at", "is_deleted")
 
 
+def _changes(table: KeyedTable, batch: int, feed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The rows by which raw updates change the table as it was before the batch."""
+    stored = table.read(before=batch, among=feed.select(*_KEY))
+    return feeds.newer_than_stored(feeds.deciding_updates(feed, fields), stored)
+
+
 class ConnectionStore:
     """The current ``fields`` of each connection. Updates that name no connection are kept in ``quarantine``."""
 
@@ -53,8 +59,7 @@ class ConnectionStore:
         batch = self._table.next_batch() if batch is None else batch
         without_id = feed.filter(blank_to_null("connection_id").isNull()).distinct()
         self.quarantine.upsert(self.quarantine.next_batch(), without_id)
-        updates = feeds.deciding_updates(feed, self._fields)
-        self._table.upsert(batch, feeds.newer_than_stored(updates, self._table.read(before=batch)))
+        self._table.upsert(batch, _changes(self._table, batch, feed, self._fields))
 
     def read(self) -> DataFrame:
         """The surviving connections, each with the ``last_update_id`` that set it."""
@@ -63,7 +68,7 @@ class ConnectionStore:
     def difference(self, batch: int) -> DataFrame:
         """The records that a batch put in, with ``sign`` 1, and those that it replaced or deleted, with -1."""
         changes = self._table.changed_in(batch)
-        replaced = self._table.read(before=batch).join(changes, _KEY, "left_semi")
+        replaced = self._table.read(before=batch, among=changes.select(*_KEY))
         return _alive(changes.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1))))
 
 
@@ -89,9 +94,8 @@ class MapStore:
 
     def refresh(self, feed: DataFrame, as_of: date) -> None:
         """Apply raw updates and move the run date to ``as_of``."""
-        updates = feeds.deciding_updates(feed, mapping.MAP_CONNECTION_FIELDS)
-        changes = feeds.newer_than_stored(updates, self._table.read())
-        self._table.upsert(self._table.next_batch(), self._enriched(changes))
+        batch = self._table.next_batch()
+        self._table.upsert(batch, self._enriched(_changes(self._table, batch, feed, mapping.MAP_CONNECTION_FIELDS)))
         self._run_date.write_text(as_of.isoformat())
 
     def read(self) -> DataFrame:

@@ -22,7 +22,8 @@ class InventoryStore:
 
     def merge(self, feed: DataFrame, rules: FieldRules) -> None:
         """Add the new applications of a raw feed and fill blanks from it. Only these rows are written."""
-        self._table.upsert(self._table.next_batch(), inventory_changes(self.read(), feed, rules))
+        touched = self._table.read(among=feed.select("app_id"))
+        self._table.upsert(self._table.next_batch(), inventory_changes(touched, feed, rules))
 
     def read(self) -> DataFrame:
         """The inventory as it stands."""

@@ -9,7 +9,6 @@ retention rules.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,12 @@ _COMPLETE = "_COMPLETE"
 CHANGES_PER_SNAPSHOT = 50
 
 
+def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which nulls are equal."""
+    same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
+    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, how)
+
+
 class _BatchFolders:
     """The complete ``batch=n`` folders below one path."""
 
@@ -108,24 +113,33 @@ class KeyedTable:
         """
         changes = rows.withColumn("removed", F.lit(False))
         if withdrawn is not None:
-            gone = self._without(withdrawn.select(*self._key), rows).withColumn("removed", F.lit(True))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
+            gone = _match(withdrawn.select(*self._key), rows.select(*self._key), "left_anti")
+            changes = changes.unionByName(gone.withColumn("removed", F.lit(True)), allowMissingColumns=True)
         self._changes.write(batch, changes)
         if len(self._layers(batch + 1)[1]) >= CHANGES_PER_SNAPSHOT:
             self.replace(batch, self.read(before=batch + 1))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the given batch."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was before the given batch.
+
+        ``among`` has some or all of the key's columns and limits the result to their values. It is applied at the
+        scans, so that looking up a few keys shuffles nothing else.
+        """
+
+        def scan(folders: _BatchFolders, numbers: list[int]) -> DataFrame:
+            rows = folders.read(numbers)
+            return rows if among is None else _match(rows, among.distinct(), "left_semi")
+
         snapshot, later = self._layers(before)
-        base = self._snapshots.read(snapshot).drop("batch")
+        base = scan(self._snapshots, snapshot).drop("batch")
         if not later:
             return base
-        latest = changes = self._changes.read(later)
+        latest = changes = scan(self._changes, later)
         if len(later) > 1:
             values = F.struct(*(name for name in changes.columns if name not in self._key))
             latest = changes.groupBy(*self._key).agg(F.max_by(values, "batch").alias("row")).select(*self._key, "row.*")
         present = latest.filter(~F.col("removed")).select(*base.columns)
-        return self._without(base, changes).unionByName(present) if snapshot else present
+        return _match(base, changes.select(*self._key), "left_anti").unionByName(present)
 
     def changed_in(self, batch: int) -> DataFrame:
         """The rows that one complete batch inserted or replaced."""
@@ -135,8 +149,3 @@ class KeyedTable:
         """The last snapshot, if there is one, and the batches of changes after it."""
         snapshot = self._snapshots.numbers(before)[-1:]
         return snapshot, [number for number in self._changes.numbers(before) if not snapshot or number > snapshot[0]]
-
-    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in self._key))
-        same = reduce(lambda a, b: a & b, (F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in self._key))
-        return rows.join(keys, same, "left_anti")

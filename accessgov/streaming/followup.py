@@ -21,7 +21,7 @@ from accessgov.streaming.job import FeedJob, append_unseen
 FOLLOWUP_TIME = timedelta(days=7)
 
 _EVENT = ("update_id", "app_id", "changed_at")
-_CONFIRMATIONS = "update_id bigint, app_id string, changed_at timestamp_ntz"
+_CONFIRMATIONS = "update_id bigint, app_id string, changed_at timestamp_ntz, day date"
 _PROPOSALS = (
     "update_id bigint, app_id string, raised_at timestamp_ntz, followups bigint, first_followup_at timestamp_ntz"
 )
@@ -74,8 +74,8 @@ class ReclassificationFollowup(FeedJob):
         return proposals.select(*_EVENT, F.lit(True).alias("is_proposal")).union(confirmations)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        confirming = rows.filter(~F.col("is_proposal")).select(*_EVENT)
-        confirmed = append_unseen(self._confirmations, batch, confirming, "update_id", "changed_at")
+        confirming = rows.filter(~F.col("is_proposal")).select(*_EVENT, F.to_date("changed_at").alias("day"))
+        confirmed = append_unseen(self._confirmations, batch, confirming, "update_id", "day")
         proposed = rows.filter("is_proposal").select("update_id", "app_id", F.col("changed_at").alias("raised_at"))
         known = self._proposals.read(before=batch).select(*proposed.columns)
         touched = materialize(

@@ -14,7 +14,11 @@ from accessgov.stores.tables import AppendTable, KeyedTable
 from accessgov.streaming.job import FeedJob, append_unseen
 
 _KEY = ["hour_start", "risk_range"]
-_SCHEMA = "hour_start timestamp_ntz, risk_range string, updates bigint, not_active bigint, stale bigint"
+_RECORDS = (
+    "update_id bigint, app_id string, hour_start timestamp_ntz, level int, "
+    "is_active boolean, is_stale boolean, day date"
+)
+_HOURS = "hour_start timestamp_ntz, risk_range string, updates bigint, not_active bigint, stale bigint"
 
 
 class HourlyRisk(FeedJob):
@@ -22,28 +26,32 @@ class HourlyRisk(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, current_apps: DataFrame):
         super().__init__(spark, folder)
-        self._counted = AppendTable(spark, f"{folder}/counted", f"update_id bigint, {_SCHEMA}")
-        self._hours = KeyedTable(spark, f"{folder}/hours", _SCHEMA, _KEY)
+        self._counted = AppendTable(spark, f"{folder}/counted", _RECORDS)
+        self._hours = KeyedTable(spark, f"{folder}/hours", _HOURS, _KEY)
         self._levels = materialize(current_apps.select("app_id", risk.app_level().alias("app_level")))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        records = with_review_age(feeds.logged_records(rows), F.to_date("changed_at")).select(
+        day = F.to_date("changed_at")
+        records = with_review_age(feeds.logged_records(rows), day).select(
             "update_id",
             "app_id",
             hour_start("changed_at").alias("hour_start"),
             risk.connection_level().alias("level"),
-            F.lit(1).cast("bigint").alias("updates"),
-            (~risk.is_active()).cast("bigint").alias("not_active"),
-            F.col("is_stale").cast("bigint").alias("stale"),
+            risk.is_active().alias("is_active"),
+            "is_stale",
+            day.alias("day"),
         )
-        rated = (
-            lookup(records, self._levels, "app_id")
-            .withColumn("risk_range", risk.risk_class("app_level", "level"))
-            .drop("app_id", "app_level", "level")
+        fresh = append_unseen(self._counted, batch, records, "update_id", "day")
+        added = materialize(
+            lookup(fresh, self._levels, "app_id")
+            .groupBy("hour_start", risk.risk_class("app_level", "level").alias("risk_range"))
+            .agg(
+                F.count("*").alias("updates"),
+                F.count_if(~F.col("is_active")).alias("not_active"),
+                F.count_if("is_stale").alias("stale"),
+            )
         )
-        fresh = append_unseen(self._counted, batch, rated, "update_id", "hour_start")
-        added = add_up([fresh.drop("update_id")], by=_KEY)
-        so_far = self._hours.read(before=batch).join(added, _KEY, "left_semi")
+        so_far = self._hours.read(before=batch, among=added.select(*_KEY))
         self._hours.upsert(batch, add_up([so_far, added], by=_KEY))
 
     def result(self) -> DataFrame:

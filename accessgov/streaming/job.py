@@ -20,16 +20,16 @@ def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def append_unseen(table: AppendTable, batch: int, rows: DataFrame, id_column: str, time_column: str) -> DataFrame:
+def append_unseen(table: AppendTable, batch: int, rows: DataFrame, id_column: str, day_column: str) -> DataFrame:
     """Append, once each, the rows whose id the table does not have yet, and return them.
 
-    A redelivered row is an exact copy and so has its original's time. Only the part of the table within the
-    batch's span of time is searched; Parquet statistics skip the rest.
+    A redelivered row is an exact copy and so has its original's day. Only the days that the batch spans are
+    searched; Parquet statistics skip the files of all others.
     """
     fresh = rows.distinct()
     if table.batches(before=batch):
-        first, last = (rows.agg(edge(time_column)).scalar() for edge in (F.min, F.max))
-        seen = table.read(before=batch).filter(F.col(time_column).between(first, last))
+        first, last = rows.agg(F.min(day_column), F.max(day_column)).first()
+        seen = table.read(before=batch).filter(F.col(day_column).between(first, last))
         fresh = fresh.join(seen, id_column, "left_anti")
     table.append(batch, fresh)
     return table.added_in(batch)

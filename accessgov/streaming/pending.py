@@ -52,10 +52,10 @@ class PendingTimeouts(FeedJob):
         self._clock = clock
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._changes.append(batch, feeds.state_changes(rows))
+        self._changes.append(batch, feeds.state_changes(rows).distinct())
         touched = self._changes.added_in(batch).select("connection_id").distinct()
         history = lookup(self._changes.read(before=batch + 1), touched, "connection_id", "left_semi")
-        earlier = lookup(self._spells.read(before=batch).select(*_KEY), touched, "connection_id", "left_semi")
+        earlier = self._spells.read(before=batch, among=touched)
         self._spells.upsert(batch, long_spells(history), withdrawn=earlier)
 
     def pass_time(self) -> None:

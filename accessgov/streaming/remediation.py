@@ -31,15 +31,14 @@ class RemediationStream(FeedJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         key, arrival = F.struct(*GAP_KEY).alias("key"), F.struct("detected_at", "update_id")
-        entries = materialize(self._entries(rows)).select("*", key)
-        queued = self.queue.read(before=batch).select(key, arrival.alias("known_since"))
-        known = queued.join(entries, "key", "left_semi")
-        is_first = F.isnull("known_since") | (arrival < F.col("known_since"))
-        self.queue.upsert(batch, entries.join(known, "key", "left").filter(is_first))
+        entries = materialize(self._entries(rows))
+        queued = self.queue.read(before=batch, among=entries.select(*GAP_KEY))
+        compared = entries.select("*", key).join(queued.select(key, arrival.alias("known_since")), "key", "left")
+        self.queue.upsert(batch, compared.filter(F.isnull("known_since") | (arrival < F.col("known_since"))))
 
         # A record that was delivered out of turn replaces an entry, and may thereby take its ticket back.
         raised = self.queue.changed_in(batch)
-        replaced = self.tickets.read(before=batch).select("*", key).join(raised.select(key), "key", "left_semi")
+        replaced = self.tickets.read(before=batch, among=raised.select(*GAP_KEY))
         self.tickets.upsert(batch, raised.filter(is_critical()), withdrawn=replaced)
 
     def result(self) -> DataFrame:
@@ -51,5 +50,5 @@ class RemediationStream(FeedJob):
         first = F.min(F.struct(F.col("arrived_at").alias("detected_at"), "update_id", "level")).alias("first")
         same_gap = ["gap_type", "app_id", "value"]
         faults = gaps.connection_faults(records).groupBy(*same_gap).agg(first).select(*same_gap, "first.*")
-        described = gaps.describe(gaps.rate_faults(faults, self._facts, reduced=True))
+        described = gaps.describe(gaps.rate_faults(faults, self._facts))
         return apply_rules(described, self._rules, F.to_date("detected_at"))

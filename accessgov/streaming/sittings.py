@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from accessgov.functions.dates import duration, time_slot
 from accessgov.functions.numbers import totals
+from accessgov.sources.workspace import materialize
 from accessgov.stores.tables import AppendTable, KeyedTable
 from accessgov.streaming.job import FeedJob, append_unseen
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
-_REVIEWS = "review_id bigint, reviewer string, completed_at timestamp_ntz, outcome string, accounts int"
+_REVIEWS = "review_id bigint, reviewer string, completed_at timestamp_ntz, outcome string, accounts int, day date"
 _SITTINGS = (
     "reviewer string, started_at timestamp_ntz, ended_at timestamp_ntz, "
     "reviews bigint, approved bigint, accounts bigint"
@@ -65,14 +66,16 @@ class ReviewSittings(FeedJob):
         self._sittings = KeyedTable(spark, f"{folder}/sittings", _SITTINGS, ["reviewer", "started_at"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        reviews = rows.select("review_id", "reviewer", "completed_at", "outcome", "accounts")
-        fresh = as_sittings(append_unseen(self._counted, batch, reviews, "review_id", "completed_at"))
+        day = F.to_date("completed_at")
+        reviews = rows.select("review_id", "reviewer", "completed_at", "outcome", "accounts", day.alias("day"))
+        fresh = as_sittings(append_unseen(self._counted, batch, reviews, "review_id", "day"))
         pause = duration(LONGEST_PAUSE)
         reach = fresh.groupBy("reviewer").agg(
             (F.min("started_at") - pause).alias("earliest"), (F.max("ended_at") + pause).alias("latest")
         )
         within = (F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest"))
-        nearby = self._sittings.read(before=batch).join(reach, "reviewer").filter(within).drop("earliest", "latest")
+        stored = self._sittings.read(before=batch, among=fresh.select("reviewer"))
+        nearby = materialize(stored.join(reach, "reviewer").filter(within).drop("earliest", "latest"))
         self._sittings.upsert(batch, join_sittings(fresh.unionByName(nearby)), withdrawn=nearby)
 
     def result(self) -> DataFrame:

@@ -32,6 +32,8 @@ def test_a_keyed_table_shows_the_latest_row_of_each_key(spark, tmp_path, monkeyp
     assert bag(table.read(before=2)) == bag([("b", 0), ("c", 1), (None, 1)])
     assert bag(table.read(before=3)) == bag([("a", 2), ("b", 0), ("c", None), (None, 1)])
     assert bag(table.read()) == bag([("a", 2), ("b", 4), ("c", None)])
+    some = frame(spark, "k string", [("a",), ("b",), ("b",), (None,)])
+    assert bag(table.read(before=2, among=some)) == bag([("b", 0), (None, 1)])
 
 
 def test_a_batch_that_was_not_completed_does_not_count(spark, tmp_path):

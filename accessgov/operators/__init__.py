@@ -1,6 +1,8 @@
 """The audit's logic, as functions from DataFrames to DataFrames.
 
-Operators never read the clock and never touch a source or an output. Unless they say otherwise, ``apps`` is the
-cleaned inventory with all its repeats, ``connections`` the cleaned log with review ages, and anything named
-``current_...`` has one row per id.
+Operators never read the clock and never touch a source or an output. Some run Spark jobs when they are called,
+to count frequent keys or to store an intermediate result in the shared folder.
+
+Unless they say otherwise, ``apps`` is the cleaned inventory with all its repeats, ``connections`` the cleaned log
+with review ages, and anything named ``current_...`` has one row per id.
 """

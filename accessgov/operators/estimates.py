@@ -63,16 +63,24 @@ def busiest_reviewers(connections: DataFrame, share: float = 0.005) -> DataFrame
 
     A frequent-items sketch finds them in one pass, without a count for each of the many others.
     """
-    signed = connections.select(as_email("reviewed_by").alias("reviewer")).filter(names_somebody(F.col("reviewer")))
-    # Estimates are never too low, and too little too high for more people than this to reach the share.
-    most = min(int(2 / share), _TRACKED_REVIEWERS)
-    sketch = F.expr(f"approx_top_k_accumulate(reviewer, {_TRACKED_REVIEWERS})").alias("sketch")
-    # The partitions' sketches are merged in groups first, so that no task has to read them all.
-    grouped = signed.withColumn("part", F.spark_partition_id() % _SKETCH_GROUPS).groupBy("part")
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_REVIEWERS}), {most})").alias("top")
-    merged = grouped.agg(sketch, F.count("*").alias("rows")).groupBy(F.lit("all")).agg(top, *totals("rows"))
-    candidates = merged.select(F.inline("top"), "rows").toDF("reviewer", "approx_connections", "total_rows")
-    return candidates.filter(F.col("approx_connections") / F.col("total_rows") >= share)
+    sketch = F.expr(f"approx_top_k_accumulate(reviewer, {_TRACKED_REVIEWERS})")
+    # Estimates are never too low and hardly too high, so not much more than 1 / share people can reach the share.
+    listed = min(int(2 / share), _TRACKED_REVIEWERS)
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_REVIEWERS}), {listed})")
+    return (
+        connections.select(as_email("reviewed_by").alias("reviewer"))
+        .filter(names_somebody(F.col("reviewer")))
+        # The partitions' sketches are merged in groups first, so that no task has to read them all.
+        .withColumn("sketch_group", F.spark_partition_id() % _SKETCH_GROUPS)
+        .groupBy("sketch_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # A constant key, so that no input gives no row instead of an estimate from no sketch.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), *totals("rows"))
+        .select(F.inline("top"), "rows")
+        .toDF("reviewer", "approx_connections", "total_rows")
+        .filter(F.col("approx_connections") / F.col("total_rows") >= share)
+    )
 
 
 def rolling_reviewed_apps(reviews: DataFrame, weeks: int = 26) -> DataFrame:

@@ -1,6 +1,7 @@
 """What happens when sources disagree, as the field rules lay it down."""
 
 from collections.abc import Mapping
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +42,7 @@ def _conflicts(
     values = F.array(*fields.values())
     incoming = updates.select("update_id", key, "source_system", "arrived_at", values.alias("incoming_value"))
     pairs = lookup(incoming, current.select(key, values.alias("current_value")), key, "inner")
-    per_field = [{"field_name": name, "rule": vars(rules[name]) if name in rules else None} for name in fields]
+    per_field = [{"field_name": name, "rule": asdict(rules[name]) if name in rules else None} for name in fields]
     field = constant(per_field, f"array<struct<field_name:string,rule:{_RULE_TYPE}>>").alias("field")
     side_by_side = F.inline(F.arrays_zip(field, "current_value", "incoming_value"))
     return (

@@ -9,11 +9,13 @@ from accessgov.functions import risk
 from accessgov.functions.dates import as_hours, month_start, seconds_between, time_slot
 from accessgov.functions.numbers import percent, total, totals
 from accessgov.functions.text import as_email, names_somebody
+from accessgov.operators.mapping import enrich_with_products
 from accessgov.operators.requirements import review_cycle
 from accessgov.policy import STALE_AFTER_DAYS, STALE_REVIEW
 from accessgov.scale.joins import lookup
 from accessgov.scale.sequences import with_running
 from accessgov.scale.totals import stack
+from accessgov.sources.workspace import materialize
 
 LOGGING_TIME = timedelta(hours=24)
 
@@ -58,29 +60,31 @@ def logging_delays(reviews: DataFrame, current_apps: DataFrame) -> DataFrame:
 def cycle_adherence(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, the days between successive reviews of a connection, against the product's cycle.
 
-    Only the first review of a day can follow a pause, so a connection is put in order as one row per day. Every
-    review counts as an interval of 0 days at first; the days are then added, and first reviews taken off again.
+    Only the first review of a day can follow a pause; the others are intervals of 0 days. So a connection is put in
+    order as one row per day and product, with all unknown products as one.
     """
-    reviews = reviews.dropna(subset="connection_id").withColumnRenamed("iam_product_id", "product_id")
-    counted = distinct_reviews(reviews, "product_id").groupBy("product_id").agg(F.count("*").alias("change"))
-    first_product = F.min_by("product_id", F.struct("completed_at", "review_id")).alias("product_id")
-    daily = reviews.groupBy("connection_id", F.to_date("completed_at").alias("day")).agg(first_product)
-    pause = F.datediff("day", F.lag("day").over(Window.partitionBy("connection_id").orderBy("day")))
-    pauses = daily.select("product_id", pause.alias("days")).groupBy("product_id", "days").count()
-    days, count = F.col("days"), F.col("count")
-    figures = stack([counted.withColumn("days", F.lit(0)), pauses.withColumn("change", F.when(days.isNull(), -count))])
-    intervals = total("change")
-    return (
-        products.select("product_id", review_cycle().alias("cycle_days"))
-        .join(figures, "product_id", "left")
-        .groupBy("product_id", "cycle_days")
+    cycles = products.select("product_id", review_cycle().alias("cycle_days"))
+    held = distinct_reviews(reviews.dropna(subset="connection_id"), "connection_id", "iam_product_id", "completed_at")
+    daily = (
+        enrich_with_products(held, cycles, "cycle_days")
+        .withColumn("product_id", F.when(F.isnotnull("cycle_days"), F.col("iam_product_id")))
+        .groupBy("connection_id", F.to_date("completed_at").alias("day"), "product_id", "cycle_days")
+        .agg(F.count("*").alias("reviews"), F.min(F.struct("completed_at", "review_id")).alias("first"))
+    )
+    previous_day = F.lag("day").over(Window.partitionBy("connection_id").orderBy("first"))
+    per_product = (
+        daily.withColumn("pause", F.datediff("day", previous_day))
+        .withColumn("intervals", F.col("reviews") - F.isnull("pause").cast("int"))
+        .filter(F.col("intervals") > 0)
+        .groupBy("product_id")
         .agg(
-            intervals.alias("intervals"),
-            total(F.when(days > F.col("cycle_days"), count)).alias("late_intervals"),
-            F.try_divide(total(days * count), intervals).alias("mean_days"),
-            F.when(intervals > 0, F.max(days)).alias("max_days"),
+            F.sum("intervals").alias("intervals"),
+            F.count_if(F.col("pause") > F.col("cycle_days")).alias("late_intervals"),
+            (total("pause") / F.sum("intervals")).alias("mean_days"),
+            F.coalesce(F.max("pause"), F.lit(0)).alias("max_days"),
         )
     )
+    return cycles.join(per_product, "product_id", "left").fillna(0, ["intervals", "late_intervals"])
 
 
 def evidence_mismatches(current_connections: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -110,8 +114,9 @@ def ticket_evidence(tickets: DataFrame, reviews: DataFrame) -> DataFrame:
         "ticket_id", "opened_at", F.struct("subject", F.col("closed_at").alias("at")).alias("closing")
     )
     held = reviews.select(F.col("connection_id").alias("subject"), F.col("completed_at").alias("at"), "review_id")
-    instants = (
-        stack([held, closed.select("closing.*")])
+    relevant = lookup(held, closed.select("closing.subject").distinct(), "subject", "left_semi")
+    instants = materialize(
+        stack([relevant, closed.select("closing.*")])
         .dropna(subset="subject")
         .groupBy("subject", "at")
         .agg(F.max("review_id").alias("review_id"), F.bool_or(F.isnull("review_id")).alias("closes"))

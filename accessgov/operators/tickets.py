@@ -37,7 +37,7 @@ def was_breached(as_of: date) -> Column:
 def sync_actions(findings: DataFrame, tickets: DataFrame) -> DataFrame:
     """What to do with each open ticket, and which tickets to create. ``findings`` have had the rules applied.
 
-    The oldest ticket of a finding is kept. Only critical findings get a new one.
+    Of a finding's tickets, the oldest, by its id, is kept. Only critical findings get a new one.
     """
     fault = F.struct(*FINDING_KEY).alias("fault")
     open_tickets = tickets.filter(F.col("closed_at").isNull()).select("ticket_id", fault)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from accessgov.sources.schemas import text_schema
 from accessgov.sources.tables import require_columns
 
 # A code point that Unicode reserves never to be text. It fills options that cannot be switched off.
@@ -19,6 +20,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # Left to itself, the parser takes NUL for a second escape character and drops it from quoted values.
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": _NO_CHARACTER}
 
+# Holds the text of a record that is shorter or longer than the header.
+_ODD_RECORD = "_odd_record"
+
 # Keeps an export in files small enough for one task each to read back.
 ROWS_PER_FILE = 1_000_000
 
@@ -29,17 +33,28 @@ def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
 
 
+def _refuse_long_records(rows: DataFrame, width: int, label: str) -> DataFrame:
+    """Fail on a value beyond the header's ``width``: an unquoted comma has shifted the record's other values."""
+    beyond = F.from_csv(_ODD_RECORD, text_schema([f"c{place}" for place in range(width + 1)]), {"escape": '"'})
+    complaint = F.concat_ws(" ", F.lit("the record of"), label, F.lit("has more values than the header has names"))
+    return rows.filter(F.assert_true(beyond[f"c{width}"].isNull(), complaint).isNull())
+
+
 def read_source_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of a CSV file or folder, as text, wherever the header puts them.
 
-    Extra columns are ignored and a missing one fails at once. The files of a folder must share their header;
-    one that does not fails the read instead of being taken by position.
+    Extra columns are ignored and a missing one fails at once. A short record is filled with nulls. A long one fails
+    the read, and so does a file whose header differs from that of the others in its folder.
     """
     header = spark.read.options(**_READING).csv(path).columns
     require_columns(path, header, columns)
-    schema = StructType([StructField(name, StringType()) for name in header])
-    options = {**_READING, "multiLine": _has_line_breaks_in_values(spark, path)}
-    return spark.read.options(**options).schema(schema).csv(path).select(*columns)
+    rows = (
+        spark.read.options(**_READING, columnNameOfCorruptRecord=_ODD_RECORD, columnPruning=False)
+        .option("multiLine", _has_line_breaks_in_values(spark, path))
+        .schema(StructType([StructField(name, StringType()) for name in (*header, _ODD_RECORD)]))
+        .csv(path)
+    )
+    return _refuse_long_records(rows, len(header), label=columns[0]).select(*columns)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

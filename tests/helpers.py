@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from accessgov.sources.schemas import TABLES
 
+# An application and a connection with nothing wrong, made up for the tests, which vary them.
 APP = {
     "app_id": "A1",
     "app_name": "Ledger",

@@ -86,6 +86,16 @@ def test_a_missing_column_fails_at_once(spark, tmp_path):
         read_source_csv(spark, str(tmp_path), ["a", "b"])
 
 
+@pytest.mark.parametrize("value", ["one line", "two\nlines"])
+def test_a_short_record_is_filled_and_a_long_one_fails(spark, tmp_path, value):
+    text = f'a,b\n1,"{value}"\n2\n3,"{value}",\n'
+    (tmp_path / "short.csv").write_text(text)
+    (tmp_path / "long.csv").write_text(f'{text}4,"{value}",shifted\n')
+    assert read_source_csv(spark, str(tmp_path / "short.csv"), ["b"]).collect() == [(value,), (None,), (value,)]
+    with pytest.raises(Exception, match="the record of 4 has more values"):
+        read_source_csv(spark, str(tmp_path / "long.csv"), ["a"]).count()
+
+
 def test_a_file_with_another_header_is_never_taken_by_position(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")

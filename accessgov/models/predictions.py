@@ -30,7 +30,7 @@ def _as_they_are(*names: str) -> dict[str, Column]:
 def suggest_sensitivity(current_apps: DataFrame, connections: DataFrame, confirmed_after: date) -> DataFrame:
     """A sensitivity, and the confidence in it, for each application without a valid one confirmed after the date.
 
-    It is learned from the others' names, criticality and environments, and from which required products they use.
+    It is learned from the confirmed ones' names, criticality and environments, and the required products they use.
     """
     held = connected_products(connections, sorted(set().union(*REQUIRED_PRODUCTS.values())))
     products = F.coalesce("products", text_array([]))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accessgov.functions.dates import time_slot
 from accessgov.functions.numbers import totals
 from accessgov.functions.text import as_email, names_somebody
 from accessgov.operators.reviews import distinct_reviews
@@ -23,13 +24,13 @@ SIGNS = {
 
 
 def _habits(reviews: DataFrame) -> DataFrame:
-    """The counts behind ``SIGNS`` per reviewer. A review is hasty if another was completed in the same minute."""
+    """The counts behind ``SIGNS`` per reviewer. A review is hasty if it is not their first in its minute."""
     at = F.col("completed_at")
     in_office = F.hour(at).between(FIRST_OFFICE_HOUR, LAST_OFFICE_HOUR) & (F.weekday(at) < 5)
     per_minute = (
         distinct_reviews(reviews.withColumn("reviewer", as_email("reviewer")), "reviewer", "completed_at", "outcome")
         .filter(names_somebody(F.col("reviewer")))
-        .groupBy("reviewer", F.to_date(at), F.hour(at), F.minute(at))
+        .groupBy("reviewer", time_slot("completed_at"))
         .agg(
             F.count("*").alias("reviews"),
             (F.count("*") - 1).alias("hasty"),

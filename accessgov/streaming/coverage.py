@@ -32,7 +32,9 @@ class DepartmentCoverage(FeedJob):
         self._connections = ConnectionStore(spark, folder, self.connection_fields)
         self._connections.load(current_connections)
         self._coverage = KeyedTable(spark, f"{folder}/coverage", _SCHEMA, ["department"])
-        self._count(0, self._departments.select("department"), self._connections.read().withColumn("sign", F.lit(1)))
+        if self._coverage.next_batch() == 0:
+            whole_log = self._connections.read().withColumn("sign", F.lit(1))
+            self._count(0, self._departments.select("department"), whole_log)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self._connections.merge(rows, batch)

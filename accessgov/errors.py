@@ -13,5 +13,9 @@ class PolicyError(GovernanceError):
     """A policy rule is incomplete or malformed."""
 
 
+class OutputError(GovernanceError):
+    """Writing an output would destroy files that are no earlier output."""
+
+
 class IncompleteRunError(GovernanceError):
     """An output folder does not hold the reports of exactly one completed run."""

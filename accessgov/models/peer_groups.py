@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from accessgov.functions.numbers import array_sum
 from accessgov.models.profiles import distinct_profiles, product_users
+from accessgov.scale.concurrency import side_by_side
 from accessgov.scale.joins import lookup
 from accessgov.sources.tables import setting_rows
 from accessgov.sources.workspace import materialize
@@ -19,8 +20,8 @@ _STARTS = 3
 def _with_group(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("peer_group", F.lit(0))
-    learner = KMeans(k=groups, weightCol="count", predictionCol="peer_group")
-    models = [learner.setSeed(seed + start).fit(profiles) for start in range(_STARTS)]
+    learners = [KMeans(k=groups, weightCol="count", predictionCol="peer_group", seed=seed + n) for n in range(_STARTS)]
+    models = side_by_side(profiles.sparkSession, lambda learner: learner.fit(profiles), learners)
     return min(models, key=lambda model: round(model.summary.trainingCost, 3)).transform(profiles)
 
 

@@ -1,11 +1,13 @@
-"""The feed of whole connection records. Results depend on when changes were made, never on when they arrived."""
+"""The feed of whole connection records. The log depends on when changes were made, never on when they arrived."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessgov.functions import risk
+from accessgov.functions.dates import as_hours, seconds_between
 from accessgov.operators.cleaning import clean_connections
 from accessgov.policy import LOG_SOURCE
 from accessgov.scale.sequences import state_periods
@@ -14,6 +16,9 @@ from accessgov.sources.workspace import materialize
 
 DELETED = "DELETED"
 
+# An update that takes longer than this to arrive is late.
+DELIVERY_TIME = timedelta(hours=1)
+
 
 def is_upsert() -> Column:
     """Whether an update brings a record rather than removing one."""
@@ -93,3 +98,23 @@ def status_history(current_connections: DataFrame, feed: DataFrame) -> DataFrame
     # Most connections never change and need not be put in order.
     constant = initial.join(touched, "connection_id", "left_anti").withColumn("version_no", F.lit(1))
     return stack([periods, constant]).select("connection_id", "version_no", "state", "valid_from", "valid_to")
+
+
+def delivery_health(feed: DataFrame) -> DataFrame:
+    """For either feed, per source system and day of arrival, the updates and how many came again, late or early.
+
+    An update that arrives before it was made shows that a clock is wrong.
+    """
+    lag = seconds_between("changed_at", "arrived_at")
+    return (
+        feed.groupBy("update_id", "source_system", "changed_at", "arrived_at")
+        .count()
+        .groupBy("source_system", F.to_date("arrived_at").alias("arrival_date"))
+        .agg(
+            F.count("*").alias("updates"),
+            F.sum(F.col("count") - 1).alias("redeliveries"),
+            F.count_if(lag > int(DELIVERY_TIME.total_seconds())).alias("late"),
+            F.count_if(lag < 0).alias("early"),
+            as_hours(F.max(lag)).alias("max_lag_hours"),
+        )
+    )

@@ -111,9 +111,9 @@ def connection_faults(connections: DataFrame, gap_types: Sequence[str] = GAP_TYP
     )
 
 
-def rate_faults(merged_faults: DataFrame, facts: DataFrame) -> DataFrame:
-    """Give the aggregated faults of connections their application's columns and their ``risk_range``."""
-    rated = lookup(merged_faults, facts.drop("tier_level", "ownerless"), "app_id", costly=True)
+def rate_faults(merged_faults: DataFrame, facts: DataFrame, **join_options: bool | DataFrame) -> DataFrame:
+    """Give aggregated faults their application's columns and their ``risk_range``. Options go to ``lookup``."""
+    rated = lookup(merged_faults, facts.drop("tier_level", "ownerless"), "app_id", **join_options)
     return rated.withColumn("risk_range", risk.risk_class("app_level", "level")).drop("app_level", "level")
 
 
@@ -181,7 +181,7 @@ def find_gaps(
             .groupBy("gap_type", "app_id", "value")
             .agg(F.max("level").alias("level"), F.min("connection_id").alias("first_connection_id"))
         )
-        parts.append(rate_faults(merged, facts))
+        parts.append(rate_faults(merged, facts, derived_from=connections))
     return describe(reduce(DataFrame.unionByName, parts), stale_after)
 
 
@@ -205,7 +205,7 @@ def find_findings(facts: DataFrame, connections: DataFrame, required: Requiremen
         .groupBy("gap_type", "app_id", F.col("connection_id").alias("subject"))
         .agg(F.max("level").alias("level"))
     )
-    on_connections = rate_faults(merged, facts.select("app_id", "app_level"))
+    on_connections = rate_faults(merged, facts.select("app_id", "app_level"), derived_from=connections)
     return on_apps.select(*FINDING_KEY, "risk_range").unionByName(on_connections)
 
 

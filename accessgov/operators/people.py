@@ -13,7 +13,7 @@ from accessgov.policy import APPLICATION_OWNER, DEPARTMENT_HEAD, IAM_TEAM
 from accessgov.scale.hierarchy import first_outside, subtree_totals
 from accessgov.scale.joins import lookup
 from accessgov.scale.sequences import top_per_group
-from accessgov.scale.totals import add_up
+from accessgov.scale.totals import add_up, stack
 from accessgov.sources.workspace import materialize
 
 
@@ -63,17 +63,39 @@ def owner_digest(queue: DataFrame, listed: int = 5) -> DataFrame:
     return figures.join(urgent, "owner")
 
 
-def owner_succession(current_apps: DataFrame, staff: DataFrame, as_of: date) -> DataFrame:
-    """The applications whose owner has left, each with the nearest manager above who is still employed, if any."""
+def _successors(staff: DataFrame, as_of: date) -> DataFrame:
+    """Each leaver's ``email``, with the nearest employed manager above as ``successor``, if any, and the ``hops``."""
     leavers = staff.filter(~_is_employed(as_of)).select("email", "manager_email").toDF("node", "parent")
     employed = staff.filter(_is_employed(as_of)).select(F.col("email").alias("ancestor"))
     reached = lookup(first_outside(leavers), employed, "ancestor", "left_semi")
-    successors = materialize(leavers.select("node").join(reached, "node", "left"))
-    owned = current_apps.select("app_id", as_email("owner").alias("node"))
-    orphaned = lookup(owned, successors, "node", "inner", costly=True)
-    return orphaned.select(
-        "app_id", F.col("node").alias("former_owner"), F.col("ancestor").alias("successor"), F.col("hops").cast("int")
+    found = leavers.join(reached, "node", "left").select("node", "ancestor", F.col("hops").cast("int"))
+    return materialize(found.toDF("email", "successor", "hops"))
+
+
+def owner_succession(current_apps: DataFrame, staff: DataFrame, as_of: date) -> DataFrame:
+    """The applications whose owner has left, each with the nearest manager above who is still employed, if any."""
+    owned = current_apps.select("app_id", as_email("owner").alias("email"))
+    orphaned = lookup(owned, _successors(staff, as_of), "email", "inner", costly=True)
+    return orphaned.select("app_id", F.col("email").alias("former_owner"), "successor", "hops")
+
+
+def stranded_tickets(tickets: DataFrame, staff: DataFrame, as_of: date) -> DataFrame:
+    """The open tickets on which nobody can be working, each with the ``reason`` and whom to ``reassign_to``.
+
+    A leaver's tickets go to the nearest manager above who is still employed, and all others to the team.
+    """
+    employed = staff.filter(_is_employed(as_of)).select("email", F.lit(False).alias("has_left"))
+    everybody = stack([employed, _successors(staff, as_of).withColumn("has_left", F.lit(True))])
+    shown = ("ticket_id", "gap_type", "risk_range", "app_id", "assignee", "opened_at")
+    open_tickets = tickets.filter(F.isnull("closed_at")).select(*shown, as_email("assignee").alias("email"))
+    reason = (
+        F.when(F.isnull("email") | ~names_somebody(F.col("email")), "unassigned")
+        .when(F.isnull("has_left"), "not_in_directory")
+        .when(F.col("has_left"), "assignee_left")
     )
+    reassign_to = F.coalesce("successor", F.lit(IAM_TEAM)).alias("reassign_to")
+    judged = lookup(open_tickets, everybody, "email").select(*shown, reason.alias("reason"), reassign_to)
+    return judged.dropna(subset="reason")
 
 
 def manager_rollup(facts: DataFrame, gaps: DataFrame, staff: DataFrame) -> DataFrame:

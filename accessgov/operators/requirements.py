@@ -12,7 +12,7 @@ from accessgov.functions.text import strip
 from accessgov.operators.gaps import Requirements, requirement_tiers
 from accessgov.operators.mapping import connected_products, enrich_with_products
 from accessgov.policy import REQUIRED_PRODUCTS, SENSITIVITIES, STALE_AFTER_DAYS
-from accessgov.scale.totals import stack
+from accessgov.scale.totals import add_up, stack
 from accessgov.sources.tables import setting_rows
 
 
@@ -109,14 +109,20 @@ def unconnected_apps(current_apps: DataFrame, connections: DataFrame) -> DataFra
     return unconnected.select("app_id", "app_name", "department", "data_sensitivity", ownerless)
 
 
-def capability_gaps(current_apps: DataFrame, connections: DataFrame, products: DataFrame) -> DataFrame:
-    """The capabilities of an application's required products that none of its active products gives it."""
+def _offers_and_needs(products: DataFrame) -> tuple[dict[str, set[str]], dict[str, list[str]]]:
+    """The capabilities of each product, and those that each sensitivity needs: all of its required products'."""
     registry = setting_rows(products, "products")
     offers = {product.product_id: set(product.coverage or ()) - {None} for product in registry}
     needs = {
         sensitivity: _all_of(offers[product_id] for product_id in ids)
         for sensitivity, ids in _required_by_sensitivity(registry).items()
     }
+    return offers, needs
+
+
+def capability_gaps(current_apps: DataFrame, connections: DataFrame, products: DataFrame) -> DataFrame:
+    """The capabilities of an application's required products that none of its active products gives it."""
+    offers, needs = _offers_and_needs(products)
     needed = texts_by("data_sensitivity", needs)
     given = F.flatten(F.transform("products", lambda product_id: texts_by(product_id, offers)))
     compared = _with_products(current_apps, connections.filter(risk.is_active()), sorted(offers)).select(
@@ -125,6 +131,39 @@ def capability_gaps(current_apps: DataFrame, connections: DataFrame, products: D
     return compared.filter(F.size("missing_capabilities") > 0)
 
 
+def retirement_impact(current_apps: DataFrame, connections: DataFrame, products: DataFrame) -> DataFrame:
+    """For each product, what its ``active_apps`` would lose if it alone were retired.
+
+    ``sole_product_apps`` have no other active product. ``exposed_apps`` get a needed capability from this one only,
+    and ``lost_capabilities`` counts those capabilities. Applications that are alike are judged once.
+    """
+    offers, needs = _offers_and_needs(products)
+    suppliers = {
+        sensitivity: [[product_id for product_id in offers if need in offers[product_id]] for need in needed]
+        for sensitivity, needed in needs.items()
+    }
+    per_need = F.try_element_at(constant(suppliers, "map<string,array<array<string>>>"), "data_sensitivity")
+    in_use = F.transform(per_need, lambda product_ids: F.array_intersect(product_ids, "products"))
+    sole_suppliers = F.flatten(F.filter(in_use, lambda product_ids: F.size(product_ids) == 1))
+    lost = F.size("sole_suppliers") - F.size(F.array_remove("sole_suppliers", F.col("product_id")))
+    apps = F.col("count")
+    impact = (
+        _with_products(current_apps, connections.filter(risk.is_active()), sorted(offers))
+        .groupBy("data_sensitivity", "products")
+        .count()
+        .withColumn("sole_suppliers", sole_suppliers)
+        .withColumn("product_id", F.explode("products"))
+        .select(
+            "product_id",
+            apps.alias("active_apps"),
+            F.when(F.size("products") == 1, apps).alias("sole_product_apps"),
+            F.when(lost > 0, apps).alias("exposed_apps"),
+            (lost * apps).alias("lost_capabilities"),
+        )
+    )
+    return add_up([impact, products.select("product_id")], by=["product_id"])
+
+
 def product_adoption(current_apps: DataFrame, connections: DataFrame, products: DataFrame) -> DataFrame:
     """For each product and sensitivity, how many applications there are, are connected, and are actively so."""
     classified = current_apps.filter(F.col("data_sensitivity").isin(*SENSITIVITIES))

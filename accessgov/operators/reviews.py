@@ -30,6 +30,13 @@ def _with_department(per_app: DataFrame, current_apps: DataFrame) -> DataFrame:
     return per_app.join(current_apps.select("app_id", "department"), "app_id", "left")
 
 
+def _latest_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
+    """Each connection's latest review, with its time, its id and the named columns."""
+    newest = F.max(F.struct("completed_at", "review_id", *columns)).alias("review")
+    per_connection = reviews.dropna(subset="connection_id").groupBy("connection_id").agg(newest)
+    return per_connection.select("connection_id", "review.*")
+
+
 def logging_delays(reviews: DataFrame, current_apps: DataFrame) -> DataFrame:
     """Per department and month, how many reviews were entered in the log in time, late or never."""
     delay = seconds_between("completed_at", "recorded_at")
@@ -89,8 +96,6 @@ def cycle_adherence(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 def evidence_mismatches(current_connections: DataFrame, reviews: DataFrame) -> DataFrame:
     """The connections whose log entry disagrees with their latest review, and how."""
-    newest = F.max(F.struct("completed_at", "review_id", "outcome")).alias("review")
-    latest = reviews.groupBy("connection_id").agg(newest).select("connection_id", "review.*")
     reviewed, logged = F.to_date("completed_at"), F.col("last_reviewed")
     mismatch = (
         F.when((F.col("outcome") == "REVOKED") & risk.is_active(), "revoked_but_active")
@@ -99,12 +104,40 @@ def evidence_mismatches(current_connections: DataFrame, reviews: DataFrame) -> D
         .when(logged > reviewed, "log_ahead")
     )
     return (
-        current_connections.join(latest, "connection_id")
+        current_connections.join(_latest_reviews(reviews, "outcome"), "connection_id")
         .select("connection_id", "review_id", reviewed.alias("review_date"), logged, mismatch.alias("mismatch"))
         .dropna(subset="mismatch")
     )
 
 
+def dormant_exposure(reviews: DataFrame, current_apps: DataFrame) -> DataFrame:
+    """Per department and sensitivity, the unused accounts that each connection's latest review approved unchanged.
+
+    A review that changed or revoked access is taken to have dealt with them. One whose counts are missing or
+    impossible is only counted among the ``uncounted_connections``.
+    """
+    accounts, dormant = F.col("accounts"), F.col("dormant_accounts")
+    is_counted = dormant.between(0, accounts).eqNullSafe(True)
+    per_app = (
+        _latest_reviews(reviews, "app_id", "outcome", "accounts", "dormant_accounts")
+        .filter(F.col("outcome") == "APPROVED")
+        .groupBy("app_id")
+        .agg(
+            F.count("*").alias("approved_connections"),
+            F.count_if(~is_counted).alias("uncounted_connections"),
+            F.count_if(is_counted & (dormant > 0)).alias("exposed_connections"),
+            F.sum(F.when(is_counted, accounts)).alias("accounts"),
+            F.sum(F.when(is_counted, dormant)).alias("dormant_accounts"),
+        )
+    )
+    return (
+        per_app.join(current_apps, "app_id", "left")
+        .groupBy("department", "data_sensitivity")
+        .agg(*totals(*per_app.drop("app_id").columns))
+        .withColumn("dormant_pct", percent("dormant_accounts", "accounts"))
+    )
+
+
 def ticket_evidence(tickets: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each closed stale-review ticket with the last review before its closing, and whether that fell in its time.
 

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessgov.operators import cleaning, quality
+from accessgov.operators import cleaning, feeds, quality
 from accessgov.plans.estate import RUN_DATE, Estate, output_path
+from accessgov.scale.concurrency import side_by_side
 from accessgov.scale.totals import stack
 from accessgov.sources import registry, sheets
-from accessgov.sources.workspace import cached, save
+from accessgov.sources.workspace import cached, save, save_each
 
 
 def _by_source(results: dict[str, DataFrame]) -> DataFrame:
@@ -53,13 +54,13 @@ def validate_sources(
     """Split the inventory and the log into passing and quarantined rows, and count the failures of each check."""
     folder = output_path(spark, output_dir, "validation")
     validations = {"app_inventory": quality.inventory_validation(), "connection_log": quality.log_validation(as_of)}
-    summaries = {}
-    for table, validation in validations.items():
-        passing, failing = validation.split(Estate(spark, data_dir).table(table))
-        summaries[table] = validation.summarise(
-            save(passing, f"{folder}/{table}/passing"), save(failing, f"{folder}/{table}/quarantine")
-        )
-    return _by_source(summaries)
+
+    def validate(table: str) -> DataFrame:
+        passing, failing = validations[table].split(Estate(spark, data_dir).table(table))
+        stored = save_each(spark, {f"{folder}/{table}/passing": passing, f"{folder}/{table}/quarantine": failing})
+        return validations[table].summarise(*stored)
+
+    return _by_source(dict(zip(validations, side_by_side(spark, validate, validations))))
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +80,9 @@ def mixed_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     estate = Estate(spark, data_dir)
     dated = {"app_inventory": ("app_id", "last_updated"), "connection_log": ("connection_id", "last_reviewed")}
     return _by_source({table: quality.recover_dates(estate.table(table), *columns) for table, columns in dated.items()})
+
+
+def feed_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By feed, source system and day, how many updates arrived, and how many came again, late or before their time."""
+    estate, tables = Estate(spark, data_dir), ("app_updates", "connection_updates")
+    return _by_source({table: feeds.delivery_health(estate.table(table)) for table in tables})

@@ -29,6 +29,12 @@ def owner_succession(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE)
     return people.owner_succession(estate.current_apps("owner"), estate.table("staff_directory"), as_of)
 
 
+def stranded_tickets(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """The open tickets whose assignee is missing, unknown or gone, and who should take each over."""
+    estate = Estate(spark, data_dir)
+    return people.stranded_tickets(estate.table("remediation_tickets"), estate.table("staff_directory"), as_of)
+
+
 def manager_gap_rollup(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The applications and gaps of everybody's whole team, all the way down the reporting line."""
     estate = Estate(spark, data_dir, as_of)

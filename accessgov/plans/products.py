@@ -52,6 +52,12 @@ def product_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     return requirements.product_adoption(estate.current_apps(), estate.connections, estate.products)
 
 
+def product_retirement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, how many applications would lose a capability that they need if it were retired."""
+    estate = Estate(spark, data_dir)
+    return requirements.retirement_impact(estate.current_apps("data_sensitivity"), estate.connections, estate.products)
+
+
 def registry_draft_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing connections that each draft of the registry would open and close if it were approved."""
     estate = Estate(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from accessgov.operators import departments, metrics, remediation
 from accessgov.plans.estate import RUN_DATE, Estate, output_path
 from accessgov.reports import dashboard, executive, pages
-from accessgov.sources.workspace import materialize, save
+from accessgov.sources.workspace import materialize, materialize_each, save
 
 
 def dashboard_report(
@@ -15,7 +15,7 @@ def dashboard_report(
 ) -> DataFrame:
     """Publish the management dashboard as HTML, and return its pages as written."""
     estate = Estate(spark, data_dir, as_of)
-    gaps, by_department = materialize(estate.gaps()), materialize(estate.by_department)
+    gaps, by_department = materialize_each(estate.gaps(), estate.by_department)
     queue = remediation.apply_rules(gaps, estate.rules, as_of)
     folder = output_path(spark, output_dir, "dashboard")
     dashboard.publish_dashboard(

@@ -39,6 +39,13 @@ def unauthorised_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.unauthorised_reviews(estate.table("access_reviews"), estate.table("staff_directory"))
 
 
+def dormant_account_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By department and sensitivity, the unused accounts that the latest reviews approved instead of removing."""
+    estate = Estate(spark, data_dir)
+    apps = estate.current_apps("department", "data_sensitivity")
+    return reviews.dormant_exposure(estate.table("access_reviews"), apps)
+
+
 def stale_trend_monthly(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, years: int = 2) -> DataFrame:
     """Each department's share of stale reviews at the end of every month of the ``years`` before that of ``as_of``."""
     estate = Estate(spark, data_dir)

@@ -21,14 +21,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", *, repeated_keys: bool = False, costly: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    repeated_keys: bool = False,
+    costly: bool = False,
+    derived_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` that has few rows per key.
 
     Spark broadcasts a table that is small enough. Beyond that, the frequent keys are counted, their rows are salted
     into pieces, and only their rows of the table are copied to each piece. Set ``repeated_keys`` if the table
-    can have frequent keys too: these are then cut up on both sides. Counting reads the key of ``rows`` once more;
-    if they are ``costly`` to compute, they are stored first.
+    can have frequent keys too: these are then cut up on both sides.
+
+    Counting reads the key of ``rows`` once more. If they are ``costly`` to compute, they are stored first. If they
+    are ``derived_from`` a table in which the same keys are frequent, that is counted instead, and nothing is stored.
 
     ``how`` is ``left`` or ``inner``, or, without ``repeated_keys``, ``left_semi`` or ``left_anti``. A null key
     matches nothing; to join on several columns, or with nulls equal, make the key a struct.
@@ -45,7 +54,7 @@ def lookup(
         table = table.join(rows.select(key).distinct(), key, "left_semi")
 
     on = [key]
-    if (hot := _hot_keys(rows, key)) is not None:
+    if (hot := _hot_keys(rows if derived_from is None else derived_from, key)) is not None:
         rows = _scatter(rows, hot, key, "_row_piece")
         table = _copy_to_pieces(table, hot, key, "_row_piece").drop("_pieces")
         on.append("_row_piece")

@@ -1,7 +1,4 @@
-"""Headered CSV as in RFC 4180, in which commas, quotes, backslashes, line breaks and padding all survive.
-
-A file in which values hold line breaks cannot be split and is read by one task: deliver such a source as many files.
-"""
+"""Headered CSV as in RFC 4180, in which commas, quotes, backslashes, line breaks and padding all survive."""
 
 from collections.abc import Sequence
 
@@ -9,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from accessgov.sources.csv_records import leaves_quote_open, read_records
 from accessgov.sources.schemas import text_schema
 from accessgov.sources.tables import require_columns
+from accessgov.sources.workspace import replacing
 
 # A code point that Unicode reserves never to be text. It fills options that cannot be switched off.
 _NO_CHARACTER = "\uffff"
@@ -26,11 +25,18 @@ _ODD_RECORD = "_odd_record"
 # Keeps an export in files small enough for one task each to read back.
 ROWS_PER_FILE = 1_000_000
 
+# Spark gives a file with line breaks in its values to a single task. Above this size it is cut into records instead.
+LARGEST_UNSPLIT_BYTES = 512 * 2**20
+
 
 def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
     """Whether some line leaves a quote open. The search runs in parallel and ends at the first one."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+    return not spark.read.text(path).filter(leaves_quote_open(F.col("value"))).isEmpty()
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task. The smaller ones are not even opened."""
+    return not spark.read.text(path).filter(F.col("_metadata.file_size") > LARGEST_UNSPLIT_BYTES).isEmpty()
 
 
 def _refuse_long_records(rows: DataFrame, width: int, label: str) -> DataFrame:
@@ -40,20 +46,44 @@ def _refuse_long_records(rows: DataFrame, width: int, label: str) -> DataFrame:
     return rows.filter(F.assert_true(beyond[f"c{width}"].isNull(), complaint).isNull())
 
 
+def _parse_files(spark: SparkSession, path: str, header: Sequence[str], multi_line: bool) -> DataFrame:
+    return (
+        spark.read.options(**_READING, columnNameOfCorruptRecord=_ODD_RECORD, columnPruning=False)
+        .option("multiLine", multi_line)
+        .schema(StructType([StructField(name, StringType()) for name in (*header, _ODD_RECORD)]))
+        .csv(path)
+    )
+
+
+def _parse_records(records: DataFrame, header: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The named columns of whole records. Every file's header must have them in the places that ``header`` gives."""
+    schema = text_schema([*(f"c{place}" for place in range(len(header))), _ODD_RECORD])
+    options = {"escape": '"', "charToEscapeQuoteEscaping": _NO_CHARACTER, "columnNameOfCorruptRecord": _ODD_RECORD}
+    values = {name: F.col(f"c{header.index(name)}") for name in columns}
+    conforms = F.array(*values.values()) == F.lit(list(values))
+    checked_header = F.when(conforms, False).otherwise(F.raise_error("a header does not conform to that of the others"))
+    return (
+        # Parsed inside a generator, so that no filter is pushed below it to parse the record again.
+        records.select("is_header", F.inline(F.array(F.from_csv("text", schema, options))))
+        .filter(F.when(F.col("is_header"), checked_header).otherwise(True))
+        .select(*(value.alias(name) for name, value in values.items()), _ODD_RECORD)
+    )
+
+
 def read_source_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of a CSV file or folder, as text, wherever the header puts them.
 
     Extra columns are ignored and a missing one fails at once. A short record is filled with nulls. A long one fails
-    the read, and so does a file whose header differs from that of the others in its folder.
+    the read, and so does a file whose header differs from that of the others in its folder. A large file is read by
+    many tasks, even if its values hold line breaks.
     """
     header = spark.read.options(**_READING).csv(path).columns
     require_columns(path, header, columns)
-    rows = (
-        spark.read.options(**_READING, columnNameOfCorruptRecord=_ODD_RECORD, columnPruning=False)
-        .option("multiLine", _has_line_breaks_in_values(spark, path))
-        .schema(StructType([StructField(name, StringType()) for name in (*header, _ODD_RECORD)]))
-        .csv(path)
-    )
+    multi_line = _has_line_breaks_in_values(spark, path)
+    if multi_line and _has_large_file(spark, path):
+        rows = _parse_records(read_records(spark, path), header, columns)
+    else:
+        rows = _parse_files(spark, path, header, multi_line)
     return _refuse_long_records(rows, len(header), label=columns[0]).select(*columns)
 
 
@@ -70,9 +100,9 @@ def export_csv(rows: DataFrame, path: str, folder_column: str | None = None) ->
     Sorted rows stay in order when the part files are taken by name. With ``folder_column``, each of its values
     gets a folder of its own and the column is left out of the files.
     """
-    writer = rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer = replacing(rows, path).options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     if folder_column:
-        writer = writer.partitionBy(folder_column).option("partitionOverwriteMode", "static")
+        writer = writer.partitionBy(folder_column)
         rows = rows.drop(folder_column)
     writer.csv(path)
     return read_export(rows.sparkSession, path, rows.schema)

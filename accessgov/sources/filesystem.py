@@ -28,6 +28,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
+    def names(self) -> list[str]:
+        """The names of what a folder holds, or a file's own name; none if there is nothing here."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern."""
         matches = self._system.globStatus((self / pattern)._path) or []

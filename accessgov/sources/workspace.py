@@ -1,14 +1,19 @@
-"""Intermediate results, kept so that they survive the loss of an executor."""
+"""Writing results, and keeping intermediate ones so that they survive the loss of an executor."""
 
+import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from accessgov.errors import GovernanceError
-from accessgov.sources.filesystem import TemporaryFolder
+from accessgov.errors import GovernanceError, OutputError
+from accessgov.scale.concurrency import side_by_side
+from accessgov.sources.filesystem import Location, TemporaryFolder
+
+# How the names begin that a Spark write leaves in its folder: data files, partitions, and the committers' own files.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|\w+=|_SUCCESS|_temporary|_started_|_committed_|__magic|spark-staging-)")
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -41,17 +46,36 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the whole of an earlier output at ``path``. It is refused if anything else lies there."""
+    for name in Location(rows.sparkSession, path).names():
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise OutputError(f"{path} cannot be replaced, because {name} is no part of an earlier output")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_each(spark: SparkSession, by_path: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """As :func:`save`, for several independent tables at the same time."""
+    return side_by_side(spark, lambda path: save(by_path[path], path), by_path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared folder. This cuts their lineage and tells the planner their true size."""
     return save(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def materialize_each(*tables: DataFrame) -> list[DataFrame]:
+    """As :func:`materialize`, for several independent tables at the same time."""
+    spark = tables[0].sparkSession
+    return save_each(spark, {f"{scratch_folder(spark)}/rows": rows for rows in tables})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several outputs are written from them. Lost blocks are recomputed."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from accessgov.sources.filesystem import Location
+from accessgov.sources.workspace import replacing
 
 _COMPLETE = "_COMPLETE"
 
@@ -47,8 +48,7 @@ class _BatchFolders:
         marker = Location(self._spark, f"{folder}/{_COMPLETE}")
         if not marker.exists():
             columns = [field.name for field in self._fields]
-            writer = rows.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.parquet(folder, partitionBy=list(split_by))
+            replacing(rows.select(*columns), folder).parquet(folder, partitionBy=list(split_by))
             marker.write_text("")
 
     def read(self, numbers: Sequence[int]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from accessgov.functions.dates import seconds_between
 from accessgov.functions.text import blank_to_null
 from accessgov.operators import feeds
+from accessgov.scale.concurrency import side_by_side
 from accessgov.sources.schemas import TABLES
 from accessgov.stores.tables import AppendTable
 from accessgov.streaming.job import FeedJob, append_unseen
@@ -35,8 +36,10 @@ class UpdateArchive(FeedJob):
             }
         )
         accepted = F.col("disposition") == "accepted"
-        append_unseen(self.archive, batch, judged.filter(accepted), "update_id", "arrival_date")
-        append_unseen(self.quarantine, batch, judged.filter(~accepted), "update_id", "arrival_date")
+        parts = {self.archive: judged.filter(accepted), self.quarantine: judged.filter(~accepted)}
+        side_by_side(
+            self._spark, lambda table: append_unseen(table, batch, parts[table], "update_id", "arrival_date"), parts
+        )
 
     def result(self) -> DataFrame:
         """What became of each update, and how long it took to arrive."""

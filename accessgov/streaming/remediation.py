@@ -50,5 +50,5 @@ class RemediationStream(FeedJob):
         first = F.min(F.struct(F.col("arrived_at").alias("detected_at"), "update_id", "level")).alias("first")
         same_gap = ["gap_type", "app_id", "value"]
         faults = gaps.connection_faults(records).groupBy(*same_gap).agg(first).select(*same_gap, "first.*")
-        described = gaps.describe(gaps.rate_faults(faults, self._facts))
+        described = gaps.describe(gaps.rate_faults(faults, self._facts, costly=True))
         return apply_rules(described, self._rules, F.to_date("detected_at"))

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+from random import Random
 
 import pytest
 import yaml
@@ -10,10 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from accessgov.errors import PolicyError, SourceError
+from accessgov.errors import OutputError, PolicyError, SourceError
 from accessgov.functions.text import NULL_TOKENS
 from accessgov.policy import FieldRule, RemediationRule
-from accessgov.sources import registry, rules, sheets
+from accessgov.sources import csv_files, registry, rules, sheets
 from accessgov.sources.csv_files import export_csv, read_source_csv
 from accessgov.sources.folder import SourceFolder
 from accessgov.sources.schemas import CONNECTION_IDS
@@ -52,6 +53,14 @@ def test_an_export_is_standard_csv_and_replaces_the_earlier_one(spark, tmp_path)
     assert csv_records(tmp_path) == [{"a": text, "b": text} for text in TRICKY]
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"], ids=["its folder", "the file itself"])
+def test_an_export_never_replaces_a_file_that_is_no_earlier_output(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(OutputError, match="notes.txt is no part"):
+        export_csv(frame(spark, "a string", [("new",)]), str(tmp_path / target))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["keep me"]
+
+
 def test_an_empty_export_keeps_its_header(spark, tmp_path):
     export_csv(frame(spark, "a string, b date", []), str(tmp_path))
     assert [path.read_text() for path in tmp_path.glob("*.csv")] == ["a,b\n"]
@@ -70,7 +79,7 @@ def test_source_columns_are_taken_by_name(spark, tmp_path, line_end, encoding, l
 
 
 @pytest.mark.parametrize(("last_value", "is_split"), [('a "b", c', True), ("two\nlines", False)])
-def test_one_large_file_is_split_unless_a_value_spans_lines(spark, configure, tmp_path, last_value, is_split):
+def test_a_modest_file_is_split_unless_a_value_spans_lines(spark, configure, tmp_path, last_value, is_split):
     configure("spark.sql.files.maxPartitionBytes", "1000")
     records = [(f"row {number}",) for number in range(1000)] + [(last_value,)]
     with (tmp_path / "source.csv").open("w", newline="") as file:
@@ -80,6 +89,50 @@ def test_one_large_file_is_split_unless_a_value_spans_lines(spark, configure, tm
     assert (len(bag(rows.select(F.spark_partition_id()))) > 1) == is_split
 
 
+@pytest.fixture
+def as_if_huge(configure, monkeypatch):
+    """Make every file too large for one task, and cut it into blocks shorter than some of its records."""
+    monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_BYTES", 0)
+    configure("spark.sql.files.maxPartitionBytes", "150")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
+def test_huge_files_are_split_although_values_span_lines_and_blocks(spark, as_if_huge, tmp_path, line_end, encoding):
+    dice = Random(0)
+    values = [*TRICKY, *("".join(dice.choices('a,"\n\r\\ ', k=dice.randrange(1, 12))) for _ in range(200))]
+    records = [(dice.choice(values), "x", dice.choice(values)) for _ in range(600)]
+    records += [("no quotes\n\n" * 60, "x", 'looks,"like",records\n' * 30)]
+    for half in (0, 1):
+        with (tmp_path / f"{half}.csv").open("w", newline="", encoding=encoding) as file:
+            writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_ALL)
+            writer.writerows([("b", "extra", "a"), *records[half::2]])
+    rows = read_source_csv(spark, str(tmp_path), ["a", "b"]).withColumn("task", F.spark_partition_id()).collect()
+    assert bag((row.a, row.b) for row in rows) == bag((a, b) for b, _, a in records)
+    assert max(bag((row.task,) for row in rows).values()) < len(records) / 3
+
+
+def test_a_huge_file_may_have_stray_quotes_empty_lines_and_short_records(spark, as_if_huge, tmp_path):
+    (tmp_path / "source.csv").write_text("\na,b\n" + '1,5" disk\n\n2,"two\n\nlines"\n3\n4,""\n' * 21 + "5,last")
+    expected = [("1", '5" disk'), ("2", "two\n\nlines"), ("3", None), ("4", None)] * 21 + [("5", "last")]
+    assert bag(read_source_csv(spark, str(tmp_path), ["a", "b"])) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ('a,b\n3,"never closed\n4,5\n', "ends within a quoted value"),
+        ("a,b\n3,4,shifted\n", "the record of 3 has more values"),
+        ("b,a\n4,3\n", "header does not conform"),
+    ],
+)
+def test_a_broken_huge_file_fails_the_read(spark, as_if_huge, tmp_path, text, complaint):
+    (tmp_path / "good.csv").write_text('a,b\n1,"two\nlines"\n')
+    (tmp_path / "broken.csv").write_text(text)
+    with pytest.raises(Exception, match=complaint):
+        read_source_csv(spark, str(tmp_path), ["a", "b"]).count()
+
+
 def test_a_missing_column_fails_at_once(spark, tmp_path):
     (tmp_path / "source.csv").write_text("a,c\n1,2\n")
     with pytest.raises(SourceError, match="required columns b"):

@@ -3,6 +3,7 @@
 import statistics
 from collections import Counter
 from random import Random
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from accessgov.errors import GovernanceError, SourceError
 from accessgov.plans import audit, reviews
 from accessgov.scale import components, hierarchy, sequences
+from accessgov.scale.concurrency import side_by_side
 from accessgov.scale.joins import lookup
 from accessgov.sources.filesystem import Location
 from accessgov.sources.tables import MAX_SETTING_ROWS, setting_rows
@@ -162,6 +164,27 @@ def test_a_scope_removes_its_own_scratch_folders_only(spark):
     assert [Location(spark, path).exists() for path in (earlier, within, scratch_folder(spark))] == [True, False, True]
 
 
+def test_steps_run_at_the_same_time_and_in_the_scope_of_their_caller(spark):
+    all_started = Barrier(3, timeout=30)
+
+    def step(number):
+        all_started.wait()
+        return number, spark.sparkContext.getLocalProperty("audit"), scratch_folder(spark)
+
+    spark.sparkContext.setLocalProperty("audit", "weekly")
+    with scratch_scope():
+        results = side_by_side(spark, step, range(3))
+    assert [result[:2] for result in results] == [(0, "weekly"), (1, "weekly"), (2, "weekly")]
+    assert not any(Location(spark, folder).exists() for _, _, folder in results)
+
+
+def test_a_failed_step_is_reported_once_the_others_have_ended(spark):
+    sizes = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda number: sizes.append(spark.range(10 // number).count()), [0, 2])
+    assert sizes == [5]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(GovernanceError, match="spark.checkpoint.dir"):

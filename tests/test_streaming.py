@@ -3,7 +3,7 @@
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
-from threading import Event
+from threading import Event, Lock
 
 import pyarrow.parquet as pq
 import pytest
@@ -74,10 +74,11 @@ def test_batches_and_stops_do_not_change_the_result(spark, awkward_dir, tmp_path
     for half in (0, 1):
         deliver(tmp_path / "halves", **{feed: tables[feed][half::2] for feed in undisturbed.feeds})
     job = STREAM_JOBS[name](spark, awkward_dir, str(tmp_path / "disturbed"))
-    write_text, stopped_at = Location.write_text, set()
+    # Tables may be written side by side. Only one of them stops in each attempt, so that the others get ahead of it.
+    write_text, stopped_at, one_stop = Location.write_text, set(), Lock()
 
     def stop_once_before_each_table_is_complete(location, text):
-        if "batch=2" in str(location) and str(location) not in stopped_at:
+        if "batch=2" in str(location) and str(location) not in stopped_at and one_stop.acquire(blocking=False):
             stopped_at.add(str(location))
             raise InterruptedError
         write_text(location, text)
@@ -89,6 +90,7 @@ def test_batches_and_stops_do_not_change_the_result(spark, awkward_dir, tmp_path
             break
         except StreamingQueryException as error:
             assert "InterruptedError" in str(error)
+            one_stop.release()
             job = STREAM_JOBS[name](spark, awkward_dir, str(tmp_path / "disturbed"))
 
     assert stopped_at

@@ -65,7 +65,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _add_command(
     commands, name: str, purpose: str, action: Callable[[SparkSession, Namespace], None]
 ) -> ArgumentParser:
-    command = commands.add_parser(name, help=purpose, description=purpose)
+    command = commands.add_parser(name, help=purpose.partition("\n")[0], description=purpose.replace("``", ""))
     command.add_argument("--input", required=True, help="the folder of sources")
     command.set_defaults(action=action, name=name)
     return command

@@ -4,6 +4,7 @@ Features are hashed, so the model has a fixed size however many departments or p
 unseen value needs no special care.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,6 +18,9 @@ from accessgov.sources.workspace import cached
 _HASH_SIZE = 1 << 14
 _MAX_ITERATIONS = 30
 
+# In every iteration each task sends a gradient as large as the model, so smaller tasks than this are not worth it.
+_EXAMPLES_PER_TASK = 20_000
+
 # The precision of a normal prior on every weight: rare values stay near zero, frequent ones follow the data.
 _PRIOR_PRECISION = 3.0
 
@@ -46,5 +50,5 @@ def fit_and_score(training: DataFrame, scored: DataFrame, classes: int) -> DataF
             shares = [(seen.get(label, 0) + 1) / (size + classes) for label in range(classes)]
             return scored.withColumn("probabilities", F.lit(shares))
         learner = LogisticRegression(regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=_MAX_ITERATIONS)
-        model = learner.fit(examples)
+        model = learner.fit(examples.coalesce(math.ceil(size / _EXAMPLES_PER_TASK)))
     return model.transform(scored).select(*scored.columns, vector_to_array("probability").alias("probabilities"))

@@ -103,16 +103,13 @@ def connected_products(connections: DataFrame, product_ids: Sequence[str]) -> Da
     place = F.array_position(text_array(product_ids), F.col("iam_product_id")).cast("int") - 1
     words = [
         F.expr(f"bit_or(if(place BETWEEN {first} AND {first + 63}, shiftleft(1L, place - {first}), 0L))")
-        for first in range(0, len(product_ids), 64)
-    ]
-    held_or_empty = [
-        F.when(F.expr(f"bit_get(words[{number // 64}], {number % 64}) = 1"), product_id).otherwise("")
-        for number, product_id in enumerate(product_ids)
+        for first in range(0, max(len(product_ids), 1), 64)
     ]
+    held = F.filter(text_array(product_ids), lambda _, n: F.bit_get(F.col("words")[F.shiftright(n, 6)], n % 64) == 1)
     return (
         connections.dropna(subset="app_id")
         .withColumn("place", place)
         .groupBy("app_id")
         .agg(F.array(*words).alias("words"))
-        .select("app_id", F.array_remove(F.array(F.lit(""), *held_or_empty), "").alias("products"))
+        .select("app_id", held.alias("products"))
     )

@@ -18,7 +18,11 @@ from accessgov.stores.audit_trail import AuditTrail
 
 
 def master_map(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, output_dir: str | None = None) -> DataFrame:
-    """Export every connection with its application, product and risk class as CSV, for audit systems."""
+    """Export every connection with its application, product and risk class as CSV, for audit systems.
+
+    The map shows the sources as they are kept: a repeated row on either side repeats in it, and a connection to an
+    unknown application or product stays, with nulls for what is unknown.
+    """
     estate = Estate(spark, data_dir, as_of)
     mapped = mapping.master_map(estate.apps, estate.connections, estate.products)
     return export_csv(mapped, output_path(spark, output_dir, "master_map"))
@@ -27,7 +31,11 @@ def master_map(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, outpu
 def governance_gaps(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the gaps of all five kinds as CSV, for application owners."""
+    """Export the gaps of all five kinds as CSV, for application owners.
+
+    One row per kind, application and wording, sorted by kind. Faults that read the same are one gap at the highest of
+    their risks, so repeated source rows never add work.
+    """
     report = gaps.gap_report(Estate(spark, data_dir, as_of).gaps())
     return export_csv(report, output_path(spark, output_dir, "governance_gaps"))
 
@@ -37,68 +45,112 @@ def _gaps_of_kind(estate: Estate, gap_type: str) -> DataFrame:
 
 
 def gap_missing_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that an application's tier requires and to which it is not connected."""
+    """The products that an application's tier requires and to which it is not connected.
+
+    One row per application and lacking product. Any log row for the pair satisfies the requirement;
+    ``ineffective_required_connections`` shows those that do so only on paper.
+    """
     return _gaps_of_kind(Estate(spark, data_dir), MISSING_CONNECTION)
 
 
 def gap_stale_reviews(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The reviews that are too old, once per application and review day."""
+    """The reviews that are too old, once per application and review day.
+
+    A review is stale once it is more than 180 days old, whatever the connection's status. A connection without a date
+    is not stale; ``gap_missing_review_dates`` reports it if it is active.
+    """
     return _gaps_of_kind(Estate(spark, data_dir, as_of), STALE_REVIEW)
 
 
 def gap_undocumented(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connections without a documented status."""
+    """The connections without a documented status.
+
+    Nobody can tell whether such a connection is in force. One row per application and connection id.
+    """
     return _gaps_of_kind(Estate(spark, data_dir), UNDOCUMENTED_CONNECTION)
 
 
 def gap_unknown_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connected applications without a registered owner."""
+    """The connected applications without a registered owner.
+
+    Without an owner, nobody holds the reviews. One ownerless inventory row is enough, and the risk is always medium.
+    """
     return _gaps_of_kind(Estate(spark, data_dir), UNKNOWN_OWNER)
 
 
 def gap_missing_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active connections without a usable review date."""
+    """The active connections without a usable review date.
+
+    These would never turn stale and so never come up for review. A date that is impossible, or not written
+    year-month-day, counts as none.
+    """
     return _gaps_of_kind(Estate(spark, data_dir), MISSING_REVIEW_DATE)
 
 
 def requirement_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The applications that must be connected to certain products, with their tier and those products."""
+    """The applications that must be connected to certain products, with their tier and those products.
+
+    The high tier is highly sensitive, business critical and in production; the medium tier is of medium sensitivity.
+    An application that was entered several times takes its highest tier.
+    """
     return gaps.requirement_tiers(gaps.app_facts(Estate(spark, data_dir).apps))
 
 
 def remediation_queue(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Export every gap with its priority, responsible role and deadline as CSV, most urgent first."""
+    """Export every gap with its priority, responsible role and deadline as CSV, most urgent first.
+
+    The policy's rule for the gap's kind and risk sets all three and supplies the advice. A gap without a rule gets 30
+    days at medium priority, so that none falls through.
+    """
     report = remediation.queue_report(Estate(spark, data_dir, as_of).queue())
     return export_csv(report, output_path(spark, output_dir, "remediation_queue"))
 
 
 def remediation_top20(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The twenty most urgent items of the queue."""
+    """The twenty most urgent items of the queue.
+
+    Priority comes first, then the shorter time limit, then the order of the gap report.
+    """
     return remediation.most_urgent(Estate(spark, data_dir, as_of).queue(), 20)
 
 
 def governance_kpis(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The dashboard's one row of headline figures."""
+    """The dashboard's one row of headline figures.
+
+    Applications count once each. Connections, risk classes and stale reviews count as rows of the master map, so the
+    figures can be checked against the exports.
+    """
     estate = Estate(spark, data_dir, as_of)
     return metrics.kpis(estate.apps, estate.by_department, estate.queue())
 
 
 def app_summary(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Each connected application with its active, high-risk and stale connections."""
+    """Each connected application with its active, high-risk and stale connections.
+
+    An application whose inventory rows disagree appears once per version. One without a name or a sensitivity is left
+    out.
+    """
     estate = Estate(spark, data_dir, as_of)
     return metrics.app_summary(estate.apps, estate.connections)
 
 
 def risk_distribution(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The number and share of connections in each risk class."""
+    """The number and share of connections in each risk class.
+
+    Always three rows, which count rows of the master map.
+    """
     estate = Estate(spark, data_dir, as_of)
     return metrics.risk_distribution(estate.apps, estate.connections)
 
 
 def risk_rollup(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The risk classes for the whole company and down through department, environment and product type."""
+    """The risk classes for the whole company and down through department, environment and product type.
+
+    ``depth`` runs from 0 to 3 and tells a subtotal from a group whose value is really null. ``apps`` is a distinct
+    count and, unlike the other figures, does not add up from one depth to the next.
+    """
     estate = Estate(spark, data_dir, as_of)
     return metrics.risk_rollup(estate.apps, estate.connections, estate.products)
 
@@ -111,7 +163,11 @@ def run_audit_log(
     weeks: int = 3,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Log one run a week from ``as_of`` on, each with reviews aged to its own day, and return the whole trail."""
+    """Log one run a week from ``as_of`` on, each with reviews aged to its own day, and return the whole trail.
+
+    A record holds the numbers of applications, connections, gaps and critical items. It is written once and never
+    changed; a run time that the trail already has is skipped.
+    """
     trail = AuditTrail(spark, output_path(spark, output_dir, "run_audit_log"))
     for week in range(weeks):
         day = as_of + timedelta(weeks=week)

@@ -15,41 +15,64 @@ from accessgov.sources.workspace import materialize
 def department_scorecard(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Export every department's counts, coverage and risk rating as CSV."""
+    """Export every department's counts, coverage and risk rating as CSV.
+
+    Coverage is the share of a department's connections that are active; the rating adds stale reviews and highly
+    sensitive applications to that. A department without connections is listed with a coverage of 0.
+    """
     report = departments.scorecard_report(departments.scorecard(Estate(spark, data_dir, as_of).by_department))
     return export_csv(report, output_path(spark, output_dir, "department_scorecard"))
 
 
 def department_coverage_bands(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The dashboard's department table, with coverage sorted into good, fair and poor."""
+    """The dashboard's department table, with coverage sorted into good, fair and poor.
+
+    Good is from 95 percent and fair from 80. Active rows without a connection id can lift coverage above 100, so the
+    figure shown is capped.
+    """
     return departments.coverage_bands(departments.scorecard(Estate(spark, data_dir, as_of).by_department))
 
 
 def department_gap_views(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the gaps as one CSV folder per department, so that each can be given access to its own alone."""
+    """Export the gaps as one CSV folder per department, so that each can be given access to its own alone.
+
+    Departments are told apart by their exact text. Gaps of unknown applications go to the folder ``view=unassigned``.
+    Each export replaces all folders of the one before.
+    """
     found = Estate(spark, data_dir, as_of).gaps("department")
     views = found.select("department", *gaps.GAP_COLUMNS, departments.view_name(F.col("department")).alias("view"))
     return export_csv(gather(views, "view"), output_path(spark, output_dir, "department_gap_views"), "view")
 
 
 def department_full_coverage(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Each department's applications that have all required products, and its gaps of each kind."""
+    """Each department's applications that have all required products, and its gaps of each kind.
+
+    The scorecard's coverage looks only at connections that exist; this shows those that are missing. An application
+    that needs no product counts as covered.
+    """
     estate = Estate(spark, data_dir, as_of)
     facts = gaps.app_facts(estate.apps, "department")
     return departments.full_coverage(facts, gaps.find_gaps(facts, estate.connections))
 
 
 def department_worst_apps(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The three applications of each department that most need attention."""
+    """The three applications of each department that most need attention.
+
+    They are ranked by their critical queue items, and then by all their items.
+    """
     return departments.worst_apps(Estate(spark, data_dir, as_of).queue("department"), 3)
 
 
 def department_rating_changes(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, until: date = FEED_END
 ) -> DataFrame:
-    """How each department's coverage and rating move between ``as_of`` and, after the connection feed, ``until``."""
+    """How each department's coverage and rating move between ``as_of`` and, after the connection feed, ``until``.
+
+    Both scorecards are made from current records, so a move comes from the feed or from reviews growing old, and
+    never from repeated rows. ``trend`` goes by the rating.
+    """
     estate = Estate(spark, data_dir, as_of)
     apps = materialize(estate.current_apps())
     cards = (departments.scorecard(departments.department_totals(apps, log)) for log in estate.logs_around_feed(until))
@@ -57,6 +80,9 @@ def department_rating_changes(
 
 
 def reviews_coming_due(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """How many connections of each department will turn stale in each coming week."""
+    """How many connections of each department will turn stale in each coming week.
+
+    For planning reviews before they become gaps. Weeks start on Monday, and each has the running total up to it.
+    """
     estate = Estate(spark, data_dir, as_of)
     return departments.reviews_coming_due(estate.apps, estate.connections)

@@ -13,18 +13,30 @@ SCORED_FROM = date(2025, 12, 1)
 
 
 def duplicate_app_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The applications registered more than once, under different ids and nearly the same name."""
+    """The applications registered more than once, under different ids and nearly the same name.
+
+    Names are compared within a department, by their letters and digits alone, and may differ by one character. Chains
+    of such names form one group. Names under eight characters are too alike by chance to be compared.
+    """
     return duplicates.duplicate_groups(Estate(spark, data_dir).current_apps("app_name", "department"))
 
 
 def suggest_sensitivity(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, valid_days: int = 90) -> DataFrame:
-    """A sensitivity for each application whose own is missing or due for its check, learned from the others."""
+    """A sensitivity for each application whose own is missing or due for its check, learned from the others.
+
+    The model learns from the applications confirmed within the last ``valid_days``, and never sees the recorded class
+    of one that it scores. A confident suggestion that differs from that class is worth a look.
+    """
     estate = Estate(spark, data_dir)
     return predictions.suggest_sensitivity(estate.current_apps(), estate.connections, as_of - timedelta(valid_days))
 
 
 def predict_review_revocation(spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM) -> DataFrame:
-    """How likely each recent review was to end in revocation, so that such connections are looked at first."""
+    """How likely each recent review was to end in revocation, so that such connections are looked at first.
+
+    The model learns from the reviews before ``scored_from``: their product, reviewer, account counts and application.
+    The true outcome is given beside the probability, so that the model can be judged.
+    """
     estate = Estate(spark, data_dir)
     return predictions.predict_revocation(estate.table("access_reviews"), estate.current_apps(), scored_from)
 
@@ -32,30 +44,49 @@ def predict_review_revocation(spark: SparkSession, data_dir: str, scored_from: d
 def predict_ticket_breach(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, scored_from: date = SCORED_FROM
 ) -> DataFrame:
-    """How likely each recent ticket was, when it was opened, to miss its deadline."""
+    """How likely each recent ticket was, when it was opened, to miss its deadline.
+
+    The model learns from the tickets that were due before ``scored_from``. ``was_breached`` is the true outcome, and
+    null for an open ticket that can still be in time.
+    """
     estate = Estate(spark, data_dir)
     tickets = estate.table("remediation_tickets")
     return predictions.predict_breach(tickets, estate.current_apps(), estate.rules, scored_from, as_of)
 
 
 def app_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight groups of applications that use similar products, and how far each application is from its peers."""
+    """Eight groups of applications that use similar products, and how far each application is from its peers.
+
+    A large ``squared_distance`` marks an application that is set up unlike any group, which may be a mistake.
+    """
     estate = Estate(spark, data_dir)
     return peer_groups.peer_groups(estate.current_apps(), estate.connections, estate.products)
 
 
 def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of products that applications commonly connect together, as candidates for new requirements."""
+    """The sets of products that applications commonly connect together, as candidates for new requirements.
+
+    A set is listed if two percent of the connected applications hold all of it. A ``lift`` well above 1 means that
+    its products go together, and are not merely all popular.
+    """
     return bundles.product_bundles(Estate(spark, data_dir).connections)
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each application, further products that similar ones use, beyond those that policy requires."""
+    """For each application, further products that similar ones use, beyond those that policy requires.
+
+    Up to three per application, and none that cannot run in its environment. ``because_of`` is the product already in
+    use that speaks most for each.
+    """
     estate = Estate(spark, data_dir)
     return recommendations.recommend_products(estate.current_apps(), estate.connections, estate.products)
 
 
 def unusual_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reviewer's pace, hours and approvals against their peers', with those flagged who stand out."""
+    """Each reviewer's pace, hours and approvals against their peers', with those flagged who stand out.
+
+    The signs are several reviews in one minute, work outside office hours and approving nearly everything. A flag is
+    a lead for an audit of rubber-stamping, not a finding.
+    """
     estate = Estate(spark, data_dir)
     return reviewers.unusual_reviewers(estate.table("access_reviews"), estate.table("staff_directory"))

@@ -18,24 +18,40 @@ def _by_source(results: dict[str, DataFrame]) -> DataFrame:
 
 
 def current_apps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current record of each application, with how often and in how many versions it was entered."""
+    """The current record of each application, with how often and in how many versions it was entered.
+
+    The inventory enforces no key. The row updated last wins whole, and its other values break ties, so the order of
+    the file never matters.
+    """
     return cleaning.current_apps(Estate(spark, data_dir).apps, with_counts=True)
 
 
 def current_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current record of each connection, with how often and in how many versions it was entered."""
+    """The current record of each connection, with how often and in how many versions it was entered.
+
+    The log enforces no key. The row reviewed last wins whole, and its other values break ties, so the order of the
+    file never matters.
+    """
     return cleaning.current_connections(Estate(spark, data_dir).connections, with_counts=True)
 
 
 def load_registry_drafts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The typed product entries of all registry drafts. Unreadable drafts are quarantined with the reason."""
+    """The typed product entries of all registry drafts. Unreadable drafts are quarantined with the reason.
+
+    One row per entry, numbered within its draft. A member that is absent, or a review cycle that is no whole number,
+    becomes null and spoils nothing else.
+    """
     parsed = registry.parse_documents(Estate(spark, data_dir).table("registry_drafts"))
     save(registry.rejected_documents(parsed), output_path(spark, output_dir, "registry_drafts/quarantine"))
     return registry.product_entries(parsed, "draft_id")
 
 
 def load_review_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the records of all review spreadsheets. Bad sheets and records are quarantined with the reason."""
+    """Store the records of all review spreadsheets. Bad sheets and records are quarantined with the reason.
+
+    Each sheet's own header says which column is which, and must name the three ids. A record is accepted if it has as
+    many fields as that header. Its number within the sheet lets the sender find it again.
+    """
     folder = output_path(spark, output_dir, "review_sheets")
     with cached(sheets.parse_sheets(Estate(spark, data_dir).table("review_sheets"))) as parsed:
         save(sheets.rejected_records(parsed), f"{folder}/quarantine")
@@ -43,7 +59,11 @@ def load_review_sheets(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def source_quality_counts(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """One row with the sizes of the sources and the map, and with what cleaning had to fill or flag."""
+    """One row with the sizes of the sources and the map, and with what cleaning had to fill or flag.
+
+    A jump in any of them from one run to the next points to a broken export. A map with more rows than the log shows
+    that applications were entered more than once.
+    """
     estate = Estate(spark, data_dir, as_of)
     return quality.quality_counts(estate.apps, estate.connections, estate.products)
 
@@ -51,7 +71,11 @@ def source_quality_counts(spark: SparkSession, data_dir: str, as_of: date = RUN_
 def validate_sources(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the inventory and the log into passing and quarantined rows, and count the failures of each check."""
+    """Split the inventory and the log into passing and quarantined rows, and count the failures of each check.
+
+    The checks look for missing ids, values off their lists, unreadable dates and reviews in the future. Rows are
+    stored as they were typed, each failing one with the names of all the checks that it fails.
+    """
     folder = output_path(spark, output_dir, "validation")
     validations = {"app_inventory": quality.inventory_validation(), "connection_log": quality.log_validation(as_of)}
 
@@ -64,25 +88,40 @@ def validate_sources(
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blanks, padding, variety and dominant value of every column of the inventory and the log."""
+    """The blanks, padding, variety and dominant value of every column of the inventory and the log.
+
+    One row per column, over the raw text. It shows what cleaning has to deal with, and which keys are skewed.
+    """
     tables = ("app_inventory", "connection_log")
     return _by_source({table: quality.profile(Estate(spark, data_dir).table(table)) for table in tables})
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The application and product ids that the log uses but the inventory or the registry does not know."""
+    """The application and product ids that the log uses but the inventory or the registry does not know.
+
+    Such connections count for no department, or meet no requirement. ``likely_id`` is the known id that differs only
+    in case and padding, if there is one.
+    """
     estate = Estate(spark, data_dir)
     return quality.orphan_references(estate.apps, estate.connections, estate.products)
 
 
 def mixed_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date behind every date text of the inventory and the log, by an ordered list of accepted formats."""
+    """The date behind every date text of the inventory and the log, by an ordered list of accepted formats.
+
+    The audit itself takes only year-month-day; this shows what could be recovered of the rest, and by which format.
+    Where both fit, the day is taken to come before the month.
+    """
     estate = Estate(spark, data_dir)
     dated = {"app_inventory": ("app_id", "last_updated"), "connection_log": ("connection_id", "last_reviewed")}
     return _by_source({table: quality.recover_dates(estate.table(table), *columns) for table, columns in dated.items()})
 
 
 def feed_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By feed, source system and day, how many updates arrived, and how many came again, late or before their time."""
+    """By feed, source system and day, how many updates arrived, and how many came again, late or before their time.
+
+    The merges put up with all of these, so nothing else would show that a sender has begun to fail. Late means more
+    than an hour after the change.
+    """
     estate, tables = Estate(spark, data_dir), ("app_updates", "connection_updates")
     return _by_source({table: feeds.delivery_health(estate.table(table)) for table in tables})

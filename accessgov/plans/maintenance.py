@@ -17,13 +17,21 @@ from accessgov.stores.inventory import InventoryStore
 
 
 def owner_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every application's owner, taken from the connection log where the inventory has none."""
+    """Every application's owner, taken from the connection log where the inventory has none.
+
+    The log names no owners, so whoever last reviewed one of the application's connections stands in. ``owner_source``
+    says where each owner comes from.
+    """
     estate = Estate(spark, data_dir)
     return reconciliation.owner_fallback(estate.current_apps("owner"), estate.connections)
 
 
 def scheduled_refresh_due(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The application fields whose scheduled reconfirmation is due."""
+    """The application fields whose scheduled reconfirmation is due.
+
+    The field rules give the interval, which counts from the application's last update. An application without that
+    date is always due.
+    """
     estate = Estate(spark, data_dir)
     return reconciliation.scheduled_refresh_due(estate.current_apps("owner", "last_updated"), estate.field_rules, as_of)
 
@@ -35,14 +43,22 @@ def _log_conflicts(conflicts: DataFrame, folder: str) -> DataFrame:
 
 
 def app_field_conflicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Log the proposed application values that contradict the inventory, and queue those with a due date."""
+    """Log the proposed application values that contradict the inventory, and queue those with a due date.
+
+    One row per update and field. Only a field's authoritative source can raise a conflict, and only if both values
+    are present. The inventory keeps its value; the field's rule says who is told and by when.
+    """
     estate = Estate(spark, data_dir)
     conflicts = reconciliation.app_conflicts(estate.current_apps(), estate.table("app_updates"), estate.field_rules)
     return _log_conflicts(conflicts, output_path(spark, output_dir, "app_field_conflicts"))
 
 
 def connection_field_conflicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Log the incoming connection values that contradict the log, and queue those with a due date."""
+    """Log the incoming connection values that contradict the log, and queue those with a due date.
+
+    One row per update and field, for the status, the review date and the reviewer. ``kept_value`` is the log's,
+    unless the field's rule lets the more recent review date win.
+    """
     estate = Estate(spark, data_dir)
     current = estate.current_connections("connection_status", "last_reviewed", "reviewed_by")
     conflicts = reconciliation.connection_conflicts(current, estate.table("connection_updates"), estate.field_rules)
@@ -50,7 +66,11 @@ def connection_field_conflicts(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def latest_review_wins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each connection's most recent review date out of log and feed, and log every overwrite."""
+    """Store each connection's most recent review date out of log and feed, and log every overwrite.
+
+    A date can be filled or moved forward but never back, so an update that carries an old review cannot make a
+    connection stale again.
+    """
     estate = Estate(spark, data_dir)
     folder = output_path(spark, output_dir, "review_dates")
     current = estate.current_connections("last_reviewed")
@@ -61,7 +81,11 @@ def latest_review_wins(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def merge_app_inventory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the application feed into the stored inventory: add applications and fill blanks, but never overwrite."""
+    """Merge the application feed into the stored inventory: add applications and fill blanks, but never overwrite.
+
+    A blank takes the earliest value from the field's authoritative source, or else from its fallback source. Values
+    that contradict the inventory are left to ``app_field_conflicts``. Merging a feed twice changes nothing.
+    """
     estate = Estate(spark, data_dir)
     store = InventoryStore(spark, output_path(spark, output_dir, "stores"))
     store.load(estate.current_apps())
@@ -84,7 +108,11 @@ def _by_arrival(feed: DataFrame, batches: int) -> Iterator[DataFrame]:
 def merge_connection_log(
     spark: SparkSession, data_dir: str, batches: int = 3, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the feed's inserts, updates and deletes to the stored log, in batches by time of arrival."""
+    """Apply the feed's inserts, updates and deletes to the stored log, in batches by time of arrival.
+
+    The change that was made last decides, whenever it arrives, so late and repeated updates do no harm. Only the
+    log's own system may change it, and updates without a connection id are quarantined.
+    """
     estate = Estate(spark, data_dir)
     store = ConnectionStore(spark, output_path(spark, output_dir, "stores"))
     store.load(estate.current_connections())
@@ -96,7 +124,11 @@ def merge_connection_log(
 def refresh_master_map(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, until: date = FEED_END, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored map of ``as_of`` forward to ``until``, by the connection feed and the passing of time."""
+    """Bring the stored map of ``as_of`` forward to ``until``, by the connection feed and the passing of time.
+
+    This map has one row per connection. The result equals a rebuild from the merged log, but only the rows that the
+    feed changes are written.
+    """
     estate = Estate(spark, data_dir)
     apps = materialize(estate.current_apps(*MAP_APP_FIELDS))
     store = MapStore(spark, output_path(spark, output_dir, "stores"), apps, estate.products)
@@ -106,14 +138,22 @@ def refresh_master_map(
 
 
 def connection_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each connection's states as periods of validity, so that auditors can ask what held at any time."""
+    """Store each connection's states as periods of validity, so that auditors can ask what held at any time.
+
+    A state is a status or ``DELETED``. A period that begins with the log's own row has no ``valid_from``, and the
+    last has no ``valid_to``; in between there is neither overlap nor hole.
+    """
     estate = Estate(spark, data_dir)
     history = feeds.status_history(estate.current_connections("connection_status"), estate.table("connection_updates"))
     return save(history, output_path(spark, output_dir, "connection_status_history"))
 
 
 def review_sheet_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the latest spreadsheet record of each connection has to add to the log."""
+    """What the latest spreadsheet record of each connection has to add to the log.
+
+    The ``verdict`` is the first that applies of ``not_in_log``, ``other_link``, ``newer_review``, ``status_differs``
+    and ``nothing_new``. The log is the authority and is not changed.
+    """
     estate = Estate(spark, data_dir)
     records = sheets.accepted_records(sheets.parse_sheets(estate.table("review_sheets")))
     current = estate.current_connections("app_id", "iam_product_id", "connection_status", "last_reviewed")

@@ -10,12 +10,20 @@ from accessgov.sources.workspace import materialize
 
 
 def owner_gap_digest(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Each application owner's open work, for the weekly mailing."""
+    """Each application owner's open work, for the weekly mailing.
+
+    One row per owner, however their address was typed, with their counts, their first deadline and the five
+    applications that are due soonest.
+    """
     return people.owner_digest(Estate(spark, data_dir, as_of).queue("owner"))
 
 
 def queue_routing(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """For each queue item, the person or team that should get its ticket."""
+    """For each queue item, the person or team that should get its ticket.
+
+    The policy names only a role. An item for an owner who is unknown or has left goes to the head of the
+    application's department, and failing that to the team.
+    """
     estate = Estate(spark, data_dir, as_of)
     facts = gaps.app_facts(estate.apps, "owner", "department")
     with_contacts = materialize(people.with_contacts(facts, estate.table("staff_directory"), as_of))
@@ -24,19 +32,30 @@ def queue_routing(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) ->
 
 
 def owner_succession(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """For each application whose owner has left, the nearest manager up the line who is still employed."""
+    """For each application whose owner has left, the nearest manager up the line who is still employed.
+
+    The gap report takes any name as an owner, even that of somebody long gone. There is no successor if the reporting
+    line breaks off or loops first.
+    """
     estate = Estate(spark, data_dir)
     return people.owner_succession(estate.current_apps("owner"), estate.table("staff_directory"), as_of)
 
 
 def stranded_tickets(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The open tickets whose assignee is missing, unknown or gone, and who should take each over."""
+    """The open tickets whose assignee is missing, unknown or gone, and who should take each over.
+
+    Such tickets look as if they were in hand, but can only grow overdue.
+    """
     estate = Estate(spark, data_dir)
     return people.stranded_tickets(estate.table("remediation_tickets"), estate.table("staff_directory"), as_of)
 
 
 def manager_gap_rollup(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The applications and gaps of everybody's whole team, all the way down the reporting line."""
+    """The applications and gaps of everybody's whole team, all the way down the reporting line.
+
+    One row per person in the directory, who is part of their own team. Leavers still count, and where the line loops,
+    nobody counts twice.
+    """
     estate = Estate(spark, data_dir, as_of)
     facts = gaps.app_facts(estate.apps, "owner")
     return people.manager_rollup(facts, gaps.find_gaps(facts, estate.connections), estate.table("staff_directory"))

@@ -11,55 +11,91 @@ from accessgov.sources import registry
 
 
 def stale_by_product_cycle(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Every connection judged by its own product's review cycle instead of the flat limit."""
+    """Every connection judged by its own product's review cycle instead of the flat limit.
+
+    Each log row has both verdicts and the day on which its next review is due. The flat limit stands in where the
+    product is unknown or names no cycle.
+    """
     estate = Estate(spark, data_dir, as_of)
     return requirements.stale_by_product_cycle(estate.connections, estate.products)
 
 
 def registry_required_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing connections by the registry's own requirement lists instead of the built-in tiers."""
+    """The missing connections by the registry's own requirement lists instead of the built-in tiers.
+
+    Here sensitivity alone decides what an application needs. ``environment_supported`` tells whether the product
+    could be connected at all where the application runs.
+    """
     estate = Estate(spark, data_dir)
     return requirements.registry_required_gaps(estate.current_apps(), estate.connections, estate.products)
 
 
 def unsupported_environment_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The applications connected to a product that does not support their environment."""
+    """The applications connected to a product that does not support their environment.
+
+    One row per application and product. A product with an empty list of environments supports none; one with no list
+    is not judged.
+    """
     estate = Estate(spark, data_dir)
     return requirements.unsupported_environment_use(estate.current_apps(), estate.connections, estate.products)
 
 
 def ineffective_required_connections(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The requirements met only on paper: connected, but never both active and recently reviewed."""
+    """The requirements met only on paper: connected, but never both active and recently reviewed.
+
+    The gap report takes any connection as enough, even a pending or stale one. These are the pairs of application and
+    product that it lets pass for that reason.
+    """
     estate = Estate(spark, data_dir, as_of)
     return requirements.ineffective_connections(app_facts(estate.apps), estate.connections)
 
 
 def unconnected_apps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The applications with no connection at all."""
+    """The applications with no connection at all.
+
+    They are in neither the map nor the application summary, and the gap report does not notice if they lack an owner,
+    so ``is_ownerless`` is given here.
+    """
     estate = Estate(spark, data_dir)
     return requirements.unconnected_apps(estate.current_apps(), estate.connections)
 
 
 def capability_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The access-control capabilities that each application needs and gets from none of its active products."""
+    """The access-control capabilities that each application needs and gets from none of its active products.
+
+    An application needs whatever its required products offer, but any product can supply it. This tells a real hole
+    from a required product that another has replaced.
+    """
     estate = Estate(spark, data_dir)
     return requirements.capability_gaps(estate.current_apps(), estate.connections, estate.products)
 
 
 def product_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each product has been rolled out among the applications of each sensitivity."""
+    """How far each product has been rolled out among the applications of each sensitivity.
+
+    One row per product and sensitivity, unused products included. An application counts once, however many
+    connections it has to the product.
+    """
     estate = Estate(spark, data_dir)
     return requirements.product_adoption(estate.current_apps(), estate.connections, estate.products)
 
 
 def product_retirement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, how many applications would lose a capability that they need if it were retired."""
+    """For each product, how many applications would lose a capability that they need if it were retired.
+
+    A product with no ``exposed_apps`` can go without opening a capability gap. Each product is judged as the only one
+    to be retired, so the figures of two cannot be added.
+    """
     estate = Estate(spark, data_dir)
     return requirements.retirement_impact(estate.current_apps("data_sensitivity"), estate.connections, estate.products)
 
 
 def registry_draft_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing connections that each draft of the registry would open and close if it were approved."""
+    """The missing connections that each draft of the registry would open and close if it were approved.
+
+    A draft is taken to replace the whole registry, and is compared with the present gaps of
+    ``registry_required_gaps``. A draft that is unreadable or empty has no row.
+    """
     estate = Estate(spark, data_dir)
     entries = registry.product_entries(registry.parse_documents(estate.table("registry_drafts")), "draft_id")
     return requirements.draft_impact(estate.current_apps(), estate.connections, estate.products, entries)

@@ -13,7 +13,11 @@ from accessgov.sources.workspace import materialize, materialize_each, save
 def dashboard_report(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the management dashboard as HTML, and return its pages as written."""
+    """Publish the management dashboard as HTML, and return its pages as written.
+
+    The overview has the headline figures, the most urgent items and the scorecard. It links to the full tables of
+    departments, applications and gaps, which are cut into pages that a browser can open.
+    """
     estate = Estate(spark, data_dir, as_of)
     gaps, by_department = materialize_each(estate.gaps(), estate.by_department)
     queue = remediation.apply_rules(gaps, estate.rules, as_of)
@@ -33,7 +37,11 @@ def dashboard_report(
 def executive_summary(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the month's one-page summary as HTML, and return the figures on it."""
+    """Publish the month's one-page summary as HTML, and return the figures on it.
+
+    It shows the size of the estate, the gaps by priority and kind, the departments by rating and the five weakest of
+    them. Each month has a folder of its own, so earlier summaries stay.
+    """
     estate = Estate(spark, data_dir, as_of)
     folder = output_path(spark, output_dir, f"executive_summary/{as_of:%Y-%m}")
     figures = executive.summary_figures(estate.apps, materialize(estate.by_department), estate.queue())

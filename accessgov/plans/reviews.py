@@ -9,79 +9,127 @@ from accessgov.plans.estate import RUN_DATE, Estate
 
 
 def review_logging_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By department and month, whether completed reviews were entered in the log within a day."""
+    """By department and month, whether completed reviews were entered in the log within a day.
+
+    The audit sees only the log, so a review that is entered late or never shows up as a gap that is none.
+    """
     estate = Estate(spark, data_dir)
     return reviews.logging_delays(estate.table("access_reviews"), estate.current_apps("department"))
 
 
 def review_cycle_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By product, whether successive reviews of a connection keep to the product's cycle."""
+    """By product, whether successive reviews of a connection keep to the product's cycle.
+
+    Staleness looks only at the last review; this looks at every interval in the history. One row per product of the
+    registry.
+    """
     estate = Estate(spark, data_dir)
     return reviews.cycle_adherence(estate.table("access_reviews"), estate.products)
 
 
 def review_evidence_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connections whose log entry disagrees with the review tool's latest record."""
+    """The connections whose log entry disagrees with the review tool's latest record.
+
+    The worst case is access that was revoked and is still shown as active. In the others, the log's date is missing,
+    behind or ahead. Connections that the tool has never reviewed are not judged.
+    """
     estate = Estate(spark, data_dir)
     current = estate.current_connections("connection_status", "last_reviewed")
     return reviews.evidence_mismatches(current, estate.table("access_reviews"))
 
 
 def stale_ticket_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each closed stale-review ticket is backed by a review held while it was open."""
+    """Whether each closed stale-review ticket is backed by a review held while it was open.
+
+    Each ticket is shown with the last review of its connection up to its closing. One that is not backed may have
+    been closed without the work being done.
+    """
     estate = Estate(spark, data_dir)
     return reviews.ticket_evidence(estate.table("remediation_tickets"), estate.table("access_reviews"))
 
 
 def unauthorised_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who signed reviews after leaving, or without being in the staff directory, and how many."""
+    """Who signed reviews after leaving, or without being in the staff directory, and how many.
+
+    Such reviews are no evidence and must be held again. A review on the day of leaving still counts.
+    """
     estate = Estate(spark, data_dir)
     return reviews.unauthorised_reviews(estate.table("access_reviews"), estate.table("staff_directory"))
 
 
 def dormant_account_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By department and sensitivity, the unused accounts that the latest reviews approved instead of removing."""
+    """By department and sensitivity, the unused accounts that the latest reviews approved instead of removing.
+
+    An approved review satisfies the audit even if it leaves unused accounts open. This shows where most of them
+    remain. Unknown applications are counted under null.
+    """
     estate = Estate(spark, data_dir)
     apps = estate.current_apps("department", "data_sensitivity")
     return reviews.dormant_exposure(estate.table("access_reviews"), apps)
 
 
 def stale_trend_monthly(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, years: int = 2) -> DataFrame:
-    """Each department's share of stale reviews at the end of every month of the ``years`` before that of ``as_of``."""
+    """Each department's share of stale reviews at the end of every month of the ``years`` before that of ``as_of``.
+
+    Each month is judged only by the reviews completed up to its end, so the series is what monthly runs would have
+    shown. A connection counts from its first review on.
+    """
     estate = Estate(spark, data_dir)
     months = date(as_of.year - years, as_of.month, 1), as_of.replace(day=1) - timedelta(1)
     return reviews.stale_trend(estate.table("access_reviews"), estate.current_apps("department"), *months)
 
 
 def review_circles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The applications linked through shared reviewers, so that a campaign can be split without splitting work."""
+    """The applications linked through shared reviewers, so that a campaign can be split without splitting work.
+
+    A circle holds all applications joined by a chain of shared reviewers, and is named after its least application
+    id. An application without a reviewer is a circle of its own.
+    """
     return circles.review_circles(Estate(spark, data_dir).connections)
 
 
 def audit_sample(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, size: int = 25, seed: int = 0
 ) -> DataFrame:
-    """A reproducible sample of connections from every department and risk class, for auditors to test."""
+    """A reproducible sample of connections from every department and risk class, for auditors to test.
+
+    Every connection of a group has the same chance, and ``weight`` says how many it stands for. The same ``seed``
+    draws the same sample.
+    """
     estate = Estate(spark, data_dir, as_of)
     return sampling.audit_sample(estate.apps, estate.connections, size, seed)
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of how many applications and reviewers each product involves."""
+    """Estimates of how many applications and reviewers each product involves.
+
+    One row per product id in the log. The number of connections is exact; the two estimates have a standard error
+    below one percent.
+    """
     return estimates.product_reach(Estate(spark, data_dir).connections)
 
 
 def approx_review_age_quantiles(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The typical and the worst review ages of each department and risk class."""
+    """The typical and the worst review ages of each department and risk class.
+
+    These are the median and the 90th and 99th percentiles, in days, of the connections that have a review date.
+    """
     estate = Estate(spark, data_dir, as_of)
     return estimates.review_age_quantiles(estate.apps, estate.connections)
 
 
 def approx_busiest_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few reviewers who each sign off half a percent of all connections or more."""
+    """The few reviewers who each sign off half a percent of all connections or more.
+
+    Nobody can review that many with care. The counts are estimates, which are never too low.
+    """
     return estimates.busiest_reviewers(Estate(spark, data_dir).connections)
 
 
 def approx_rolling_reviewed_apps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Week by week, estimates of how many applications had a review in that week and in the past half year."""
+    """Week by week, estimates of how many applications had a review in that week and in the past half year.
+
+    Weeks start on Monday, and those without a review are included. The estimates have a standard error below one
+    percent.
+    """
     return estimates.rolling_reviewed_apps(Estate(spark, data_dir).table("access_reviews"))

@@ -16,40 +16,66 @@ from accessgov.streaming.sittings import ReviewSittings
 
 
 def remediation(spark: SparkSession, data_dir: str, state_dir: str) -> RemediationStream:
-    """Raise a queue entry as soon as a connection record shows a gap, and feed the critical ones to ticketing."""
+    """Raise a queue entry as soon as a connection record shows a gap, and feed the critical ones to ticketing.
+
+    Each gap is queued once, with a deadline from the day on which it first arrived. A later record that mends it does
+    not take the entry back.
+    """
     estate = Estate(spark, data_dir)
     return RemediationStream(spark, state_dir, estate.current_apps(), estate.rules)
 
 
 def update_archive(spark: SparkSession, data_dir: str, state_dir: str) -> UpdateArchive:
-    """Land the connection feed exactly once in an audit archive, validated and with its delivery lag."""
+    """Land the connection feed exactly once in an audit archive, validated and with its delivery lag.
+
+    Accepted updates are kept raw, by day of arrival. Those from another source, without an id or with an unknown kind
+    of change are quarantined.
+    """
     return UpdateArchive(spark, state_dir)
 
 
 def department_coverage(spark: SparkSession, data_dir: str, state_dir: str) -> DepartmentCoverage:
-    """Keep each department's connection counts and coverage current."""
+    """Keep each department's connection counts and coverage current.
+
+    It starts from the log. A connection that is changed or deleted is taken off where it was counted before.
+    """
     estate = Estate(spark, data_dir)
     connections = estate.current_connections(*DepartmentCoverage.connection_fields)
     return DepartmentCoverage(spark, state_dir, estate.current_apps("department"), connections)
 
 
 def hourly_risk(spark: SparkSession, data_dir: str, state_dir: str) -> HourlyRisk:
-    """Count the connection changes of each hour by risk class."""
+    """Count the connection changes of each hour by risk class.
+
+    For noticing a burst of changes to high-risk connections. A change counts in the hour in which it was made,
+    however late it arrives.
+    """
     return HourlyRisk(spark, state_dir, Estate(spark, data_dir).current_apps())
 
 
 def pending_timeouts(
     spark: SparkSession, data_dir: str, state_dir: str, clock: Callable[[], datetime] = datetime.now
 ) -> PendingTimeouts:
-    """Alert when a connection stays pending for more than seven days."""
+    """Alert when a connection stays pending for more than seven days.
+
+    The alert comes by the ``clock``, even if no further update arrives. It is withdrawn if a late update shows that
+    the wait had ended in time.
+    """
     return PendingTimeouts(spark, state_dir, clock)
 
 
 def review_sessions(spark: SparkSession, data_dir: str, state_dir: str) -> ReviewSittings:
-    """Group each reviewer's reviews into sittings."""
+    """Group each reviewer's reviews into sittings.
+
+    A sitting ends with a pause of more than 30 minutes. Many approvals in a short one suggest approving in bulk.
+    """
     return ReviewSittings(spark, state_dir)
 
 
 def reclassification_followup(spark: SparkSession, data_dir: str, state_dir: str) -> ReclassificationFollowup:
-    """Watch whether the connections of applications proposed as highly sensitive are confirmed within seven days."""
+    """Watch whether the connections of applications proposed as highly sensitive are confirmed within seven days.
+
+    One row per proposal, with the number of active connection records that followed it in time, and the first of
+    them. Either feed may arrive first.
+    """
     return ReclassificationFollowup(spark, state_dir, Estate(spark, data_dir).current_apps())

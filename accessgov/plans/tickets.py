@@ -11,13 +11,20 @@ from accessgov.stores.tickets import TicketStore
 
 
 def open_findings(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Every gap under an identity that stays the same from run to run, with its priority and time limit."""
+    """Every gap under an identity that stays the same from run to run, with its priority and time limit.
+
+    The wording of a gap can change from day to day. A finding is known instead by its kind, its application and its
+    ``subject``, which is the lacking product or the connection, and can therefore be ticketed.
+    """
     findings = Estate(spark, data_dir, as_of).findings()
     return findings.select(*gaps.FINDING_KEY, "risk_range", "priority", "deadline_days")
 
 
 def finding_changes(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, until: date = FEED_END) -> DataFrame:
-    """Which findings are new, resolved or persisting between ``as_of`` and, after the connection feed, ``until``."""
+    """Which findings are new, resolved or persisting between ``as_of`` and, after the connection feed, ``until``.
+
+    One row per finding of either day, with its risk on each. A stale review that has only grown older persists.
+    """
     estate = Estate(spark, data_dir, as_of)
     facts = materialize(gaps.app_facts(estate.current_apps()))
     return gaps.compare_findings(*(gaps.find_findings(facts, log) for log in estate.logs_around_feed(until)))
@@ -26,7 +33,11 @@ def finding_changes(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE,
 def ticket_sync(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, at: time = time(8), output_dir: str | None = None
 ) -> DataFrame:
-    """Raise tickets for critical findings and close resolved or doubled ones, in the stored ticket table."""
+    """Raise tickets for critical findings and close resolved or doubled ones, in the stored ticket table.
+
+    It returns the action for each open or new ticket. Of several tickets for one finding, that with the lowest id
+    stays open. Closed tickets are never touched, and a second sync finds nothing to do.
+    """
     estate = Estate(spark, data_dir, as_of)
     store = TicketStore(spark, output_path(spark, output_dir, "stores"))
     store.load(estate.table("remediation_tickets"))
@@ -34,25 +45,41 @@ def ticket_sync(
 
 
 def ticket_sla_compliance(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """By month and kind of gap, how many tickets met the policy's deadline."""
+    """By month and kind of gap, how many tickets met the policy's deadline.
+
+    A ticket counts in the month of its opening, as closed in time, closed late, overdue or still in time. The median
+    time to close is exact. Tickets closed before they were opened are left out.
+    """
     estate = Estate(spark, data_dir)
     return tickets.sla_compliance(estate.table("remediation_tickets"), estate.rules, as_of)
 
 
 def ticket_backlog_daily(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, days: int = 365) -> DataFrame:
-    """The open and overdue tickets of each kind on each of the ``days`` before ``as_of``."""
+    """The open and overdue tickets of each kind on each of the ``days`` before ``as_of``.
+
+    The service desk keeps only the present state; this rebuilds the past from the times of opening and closing. Quiet
+    days are included, so the result can be charted as it is.
+    """
     estate = Estate(spark, data_dir)
     span = as_of - timedelta(days), as_of - timedelta(1)
     return tickets.backlog_daily(estate.table("remediation_tickets"), estate.rules, *span)
 
 
 def ticket_escalations(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """The high-risk stale-review tickets that had no response within a day, and whom to escalate each to."""
+    """The high-risk stale-review tickets that had no response within a day, and whom to escalate each to.
+
+    Acknowledging and closing both count as a response. Escalation goes to the assignee's manager, or to the team if
+    there is none.
+    """
     estate = Estate(spark, data_dir)
     midnight = datetime.combine(as_of, time())
     return tickets.escalations(estate.table("remediation_tickets"), estate.table("staff_directory"), midnight)
 
 
 def recurring_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The faults that came back after their ticket was closed."""
+    """The faults that came back after their ticket was closed.
+
+    A fault that keeps returning was not really fixed. One row per fault, with its recurrences and the shortest time
+    that it stayed away. Tickets that merely overlap are no recurrence.
+    """
     return tickets.recurring_findings(Estate(spark, data_dir).table("remediation_tickets"))

@@ -17,15 +17,15 @@ _FIELD = f"(?:{_QUOTED})?+{_BARE}"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-
-
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
+def _fields(record: Column) -> Column:
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), _unquote)
+
+
 def parse_sheets(sheets: DataFrame) -> DataFrame:
     """One row per record, and one without a ``record_no`` per sheet that is rejected whole.
 
@@ -33,7 +33,7 @@ def parse_sheets(sheets: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace("body", r"\A\ufeff", "")
     cut = sheets.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0)).withColumn(
-        "header", F.transform(_fields(F.get("records", 0)), _unquote)
+        "header", _fields(F.get("records", 0))
     )
     lacks_ids = F.size(F.array_except(text_array(CONNECTION_IDS), "header")) > 0
     sheet_fault = F.when(F.col("header").isNull(), "empty_sheet").when(lacks_ids, "missing_id_column")
@@ -56,7 +56,7 @@ def parse_sheets(sheets: DataFrame) -> DataFrame:
         F.when(F.col("sheet_fault").isNull(), F.col("place") + 1).alias("record_no"),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("record")).alias("raw_text"),
-        *(_unquote(F.get("fields", F.col("places")[i])).alias(name) for i, name in enumerate(CONNECTION_COLUMNS)),
+        *(F.get("fields", F.col("places")[i]).alias(name) for i, name in enumerate(CONNECTION_COLUMNS)),
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessgov.functions import risk
-from accessgov.functions.literals import text_array
 from accessgov.scale.joins import fits_broadcast, lookup
 from accessgov.sources.schemas import text_schema
 from accessgov.sources.tables import MAX_SETTING_ROWS
@@ -96,20 +95,10 @@ def map_counts(
 
 
 def connected_products(connections: DataFrame, product_ids: Sequence[str]) -> DataFrame:
-    """For each ``app_id`` in the log, those ``products`` among the given ones that it is connected to, in order.
+    """For each ``app_id`` in the log, those ``products`` among the given ones that it is connected to, ascending.
 
-    While rows are combined and shuffled the set is one bit per product, however many connections there are.
+    A set is never larger than ``product_ids``, however many connections or mistyped ids an application has.
     """
-    place = F.array_position(text_array(product_ids), F.col("iam_product_id")).cast("int") - 1
-    words = [
-        F.expr(f"bit_or(if(place BETWEEN {first} AND {first + 63}, shiftleft(1L, place - {first}), 0L))")
-        for first in range(0, max(len(product_ids), 1), 64)
-    ]
-    held = F.filter(text_array(product_ids), lambda _, n: F.bit_get(F.col("words")[F.shiftright(n, 6)], n % 64) == 1)
-    return (
-        connections.dropna(subset="app_id")
-        .withColumn("place", place)
-        .groupBy("app_id")
-        .agg(F.array(*words).alias("words"))
-        .select("app_id", held.alias("products"))
-    )
+    listed = F.when(F.col("iam_product_id").isin(list(product_ids)), F.col("iam_product_id"))
+    per_app = connections.dropna(subset="app_id").groupBy("app_id")
+    return per_app.agg(F.sort_array(F.collect_set(listed)).alias("products"))

@@ -174,7 +174,7 @@ def test_the_most_urgent_items_do_not_depend_on_the_order_of_the_input(estate, p
     }
 
 
-def test_product_sets_hold_more_products_than_a_word_has_bits(spark):
+def test_product_sets_hold_each_listed_product_once_and_no_other(spark):
     product_ids = [f"P{number:03}" for number in range(130)]
     held = ["P000", "P063", "P064", "P129"]
     pairs = [("A1", product) for product in [*held, *held, "other", None]] + [("A2", "other"), (None, "P000")]

@@ -18,16 +18,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessgov.scale.joins import lookup
-from accessgov.sources.workspace import materialize
+from accessgov.sources.workspace import materialize, materialize_result
 
 # Bounds the memory of a task; further edges of its partition are merged in further chunks.
 EDGES_PER_CHUNK = 1_000_000
 
-_ROOTS = "node string, root string, rank bigint"
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, which is one of its nodes, for the ends of the edges in text columns ``a``, ``b``."""
+    """``node`` and ``component``, which is one of its nodes, for the ends ``a`` and ``b`` of the edges."""
+    return materialize_result(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     passes = []
     for seed in count():
         by_rank = Window.partitionBy("node").orderBy("rank", "root")
@@ -90,4 +92,5 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
 
     ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"))
     # Sorted, so that a task that is rerun after the loss of an executor cuts the same chunks.
-    return ranked.sortWithinPartitions("a_rank", "b_rank").mapInArrow(merge_chunks, _ROOTS)
+    in_order, node = ranked.sortWithinPartitions("a_rank", "b_rank"), edges.schema["a"].dataType.simpleString()
+    return in_order.mapInArrow(merge_chunks, f"node {node}, root {node}, rank bigint")

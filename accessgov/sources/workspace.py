@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -15,27 +15,36 @@ from accessgov.sources.filesystem import Location, TemporaryFolder
 # How the names begin that a Spark write leaves in its folder: data files, partitions, and the committers' own files.
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|\w+=|_SUCCESS|_temporary|_started_|_committed_|__magic|spark-staging-)")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a session on one machine may do without the setting."""
+    """The folder named in ``spark.checkpoint.dir``.
+
+    Only a session on one machine may do without the setting. It uses that machine's temporary folder, in which
+    nothing stays behind, and the session's own settings are left as they are.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise GovernanceError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="accessgov-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder. It lasts until its :func:`scratch_scope` or the application ends."""
+    return str(_scratch(spark))
+
+
+def _scratch(spark: SparkSession) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark))
     if (scope := _scope.get()) is not None:
         scope.callback(folder.remove)
-    return str(folder)
+    return folder
 
 
 @contextmanager
@@ -76,6 +85,40 @@ def materialize_each(*tables: DataFrame) -> list[DataFrame]:
     return save_each(spark, {f"{scratch_folder(spark)}/rows": rows for rows in tables})
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each write in this block as soon as it is complete."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
+class Relay:
+    """Stores the results of successive steps, each of which replaces the one before, so that disk use stays level."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, step: Callable[[], DataFrame]) -> DataFrame:
+        """Store what ``step`` returns. Its scratch tables and shuffle files go, and so does the previous result."""
+        folder = _scratch(self._spark)
+        with scratch_scope(), releasing_shuffles(self._spark):
+            stored = save(step(), f"{folder}/rows")
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = folder
+        return stored
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """As :func:`materialize`, for a computation of many steps, of which nothing but the result is kept."""
+    return Relay(spark).advance(compute)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several outputs are written from them. Lost blocks are recomputed."""

@@ -8,17 +8,18 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from accessgov.functions import risk
-from accessgov.functions.literals import constant, texts_by
+from accessgov.functions.literals import constant, text_array, texts_by
 from accessgov.functions.numbers import array_sum
 from accessgov.functions.text import strip
-from accessgov.models.profiles import distinct_profiles, product_users
+from accessgov.models.profiles import distinct_profiles
+from accessgov.operators.mapping import connected_products
 from accessgov.policy import REQUIRED_PRODUCTS
 from accessgov.scale.joins import lookup
 from accessgov.sources.tables import setting_rows
 from accessgov.sources.workspace import materialize
 
-# A score estimates the share of similar applications that use the product. Below this one, it is not worth naming.
-LEAST_SCORE = 0.02
+# Applications that agree in these are peers.
+_PEER_GROUP = ("data_sensitivity", "environment")
 
 # Keeps the regression of one product on the others stable when few applications use it.
 _RIDGE = 20.0
@@ -39,8 +40,17 @@ def _affinities(profiles: DataFrame, product_ids: Sequence[str]) -> np.ndarray:
     return np.eye(len(product_ids)) - inverse / np.diag(inverse)
 
 
+def _peer_shares(cases: DataFrame) -> DataFrame:
+    """For each group of ``peers``, a map of the ``shares`` of its applications that use each product."""
+    sizes = cases.groupBy("peers").agg(F.sum("count").alias("size"))
+    by_product = cases.withColumn("product", F.explode("products")).groupBy("peers", "product")
+    uses = by_product.agg(F.sum("count").alias("uses"))
+    shares = F.map_from_entries(F.collect_list(F.struct("product", F.col("uses") / F.col("size"))))
+    return uses.join(sizes, "peers").groupBy("peers").agg(shares.alias("shares"))
+
+
 def _offers(affinities: np.ndarray, product_ids: Sequence[str]) -> Column:
-    """For a row's ``products``, all products as structs of ``score``, ``product_id`` and ``because_of``."""
+    """For a row's ``products`` and its peers' ``shares``, the products for which either speaks, weakest first."""
     candidates = constant(
         [{"id": product, "pull": dict(zip(product_ids, pulls))} for product, pulls in zip(product_ids, affinities.T)],
         "array<struct<id:string,pull:map<string,double>>>",
@@ -49,13 +59,15 @@ def _offers(affinities: np.ndarray, product_ids: Sequence[str]) -> Column:
     def offer(candidate: Column) -> Column:
         pulls = F.transform("products", lambda held: candidate["pull"][held])
         strongest = F.array_position(pulls, F.array_max(pulls)).cast("int")
+        pull = F.round(array_sum(pulls), 6)
         return F.struct(
-            F.round(array_sum(pulls), 6).alias("score"),
+            (pull > 0).alias("by_own_products"),
+            F.when(pull > 0, pull).otherwise(F.try_element_at("shares", candidate["id"])).alias("score"),
             candidate["id"].alias("product_id"),
-            F.element_at("products", strongest).alias("because_of"),
+            F.when(pull > 0, F.element_at("products", strongest)).alias("because_of"),
         )
 
-    return F.transform(candidates, offer)
+    return F.sort_array(F.filter(F.transform(candidates, offer), lambda made: made["score"].isNotNull()))
 
 
 def _is_ruled_out(product_id: Column, registry: Sequence[Row]) -> Column:
@@ -75,8 +87,10 @@ def _is_ruled_out(product_id: Column, registry: Sequence[Row]) -> Column:
 
 
 def recommend_products(current_apps: DataFrame, connections: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
-    """Up to ``k`` further products for each connected application, each with the product that speaks most for it.
+    """Up to ``k`` further products for each application, each with the product that speaks most for it.
 
+    A ``score`` estimates the share of similar applications that use the product. Where an application's own products
+    speak for too few others, or it has none, those that its peers use most follow, without a ``because_of``.
     Applications that are alike in all that matters here are one ``case``, which is scored once.
     """
     registry = setting_rows(products, "products")
@@ -87,15 +101,16 @@ def recommend_products(current_apps: DataFrame, connections: DataFrame, products
         strip("environment").alias("environment"),
         risk.level_name(risk.tier_level()).alias("tier"),
     )
-    users = product_users(apps, connections, product_ids)
+    held = apps.join(connected_products(connections, product_ids), "app_id", "left")
+    users = materialize(held.withColumn("products", F.coalesce("products", text_array([]))))
     offers = _offers(_affinities(distinct_profiles(users, product_ids), product_ids), product_ids)
-    open_offers = F.filter(
-        offers, lambda offer: (offer["score"] >= LEAST_SCORE) & ~_is_ruled_out(offer["product_id"], registry)
-    )
+    open_offers = F.reverse(F.filter(offers, lambda offer: ~_is_ruled_out(offer["product_id"], registry)))
 
-    cases = users.drop("app_id").distinct()
-    case = F.struct(*cases.columns).alias("case")
-    best = materialize(cases.select(case, F.slice(F.sort_array(open_offers, asc=False), 1, k).alias("offers")))
+    traits = users.drop("app_id").columns
+    case = F.struct(*traits).alias("case")
+    cases = materialize(users.groupBy(*traits).count().withColumn("peers", F.struct(*_PEER_GROUP)))
+    among_peers = lookup(cases, materialize(_peer_shares(cases)), "peers")
+    best = materialize(among_peers.select(case, F.slice(open_offers, 1, k).alias("offers")))
     return (
         lookup(users.select("app_id", case), best, "case")
         .select("app_id", F.posexplode("offers").alias("place", "offer"))

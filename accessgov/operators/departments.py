@@ -7,7 +7,7 @@ from accessgov import policy
 from accessgov.functions.dates import week_start
 from accessgov.functions.numbers import coverage_percent, percent, totals
 from accessgov.functions.ordering import place_in
-from accessgov.operators.mapping import MAP_COUNTS, RISK_COUNTS, map_counts
+from accessgov.operators.mapping import MAP_COUNTS, RISK_COUNTS, as_map_counts, map_counts
 from accessgov.operators.remediation import is_critical
 from accessgov.scale.sequences import top_per_group
 from accessgov.scale.totals import add_up
@@ -38,8 +38,14 @@ def _rating() -> Column:
     )
 
 
-def department_totals(apps: DataFrame, connections: DataFrame) -> DataFrame:
-    """Each department's inventory rows, ``MAP_COUNTS``, coverage and rating.
+def with_rating(by_department: DataFrame) -> DataFrame:
+    """Add ``coverage_pct`` and ``risk_rating`` to the counts of departments. The null department gets no rating."""
+    covered = by_department.withColumn("coverage_pct", coverage_percent("active_connections", "total_connections"))
+    return covered.withColumn("risk_rating", F.when(F.col("department").isNotNull(), _rating()))
+
+
+def department_totals(apps: DataFrame, per_app: DataFrame) -> DataFrame:
+    """Each department's inventory rows, ``MAP_COUNTS``, coverage and rating, from the log's counts per application.
 
     Connections of unknown applications are counted under the null department, which gets no rating.
     """
@@ -48,12 +54,8 @@ def department_totals(apps: DataFrame, connections: DataFrame) -> DataFrame:
         F.count_if(F.col("data_sensitivity") == "HIGH").alias("high_sensitivity_apps"),
         F.count_if(F.col("business_critical") == "Yes").alias("critical_apps"),
     )
-    mapped = map_counts(apps, connections, ["department"]).select("department", *MAP_COUNTS)
-    return (
-        add_up([inventory, mapped], by=["department"])
-        .withColumn("coverage_pct", coverage_percent("active_connections", "total_connections"))
-        .withColumn("risk_rating", F.when(F.col("department").isNotNull(), _rating()))
-    )
+    mapped = as_map_counts(apps, per_app, ["department"]).select("department", *MAP_COUNTS)
+    return with_rating(add_up([inventory, mapped], by=["department"]))
 
 
 def scorecard(by_department: DataFrame) -> DataFrame:

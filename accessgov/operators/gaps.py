@@ -14,6 +14,7 @@ from accessgov.functions import risk
 from accessgov.functions.literals import texts_by
 from accessgov.functions.ordering import newest_row, place_in
 from accessgov.functions.text import fill_in
+from accessgov.operators.mapping import connection_counts
 from accessgov.policy import (
     GAP_TYPES,
     MISSING_CONNECTION,
@@ -31,6 +32,10 @@ GAP_COLUMNS = ("gap_type", "risk_range", "app_id", "app_name", "detail", "recomm
 GAP_KEY = ("gap_type", "app_id", "detail")
 FINDING_KEY = ("gap_type", "app_id", "subject")
 
+# The kinds of gap that a connection's own record shows, and the risk of an unknown owner whatever the application.
+CONNECTION_GAP_TYPES = (STALE_REVIEW, UNDOCUMENTED_CONNECTION, MISSING_REVIEW_DATE)
+UNKNOWN_OWNER_RISK = "MEDIUM"
+
 # The wording of the gap report: what is wrong, what to do about it (for a missing connection, by tier), and what
 # is written for a connection without an id. ``value`` is the product, age or connection that the gap is about.
 _DETAILS = {
@@ -111,33 +116,52 @@ def connection_faults(connections: DataFrame, gap_types: Sequence[str] = GAP_TYP
     )
 
 
-def rate_faults(merged_faults: DataFrame, facts: DataFrame) -> DataFrame:
+def rate_faults(merged: DataFrame, facts: DataFrame) -> DataFrame:
     """Give the aggregated faults of connections their application's columns and their ``risk_range``."""
-    rated = lookup(merged_faults, facts.drop("tier_level", "ownerless"), "app_id", costly=True)
+    rated = lookup(merged, facts.drop("tier_level", "ownerless"), "app_id", costly=True)
     return rated.withColumn("risk_range", risk.risk_class("app_level", "level")).drop("app_level", "level")
 
 
-def app_faults(facts: DataFrame, connections: DataFrame, gap_types: Sequence[str], required: Requirements) -> DataFrame:
-    """One row per product that an application lacks, as ``value``, and one with none if it is ownerless.
+def _product_ids(required: Requirements) -> list[str]:
+    return sorted(set().union(*required.values()))
+
+
+def per_application(
+    connections: DataFrame, by: Sequence[str] = (), required: Requirements = REQUIRED_PRODUCTS
+) -> DataFrame:
+    """All that the reports need of each application's connections: their counts, and the required products ``held``."""
+    marks = (F.bool_or(F.col("iam_product_id") == product_id) for product_id in _product_ids(required))
+    return connection_counts(connections, by, F.array(*marks).alias("held"))
+
+
+def app_fault_tests(required: Requirements = REQUIRED_PRODUCTS) -> dict[str, Column]:
+    """For facts joined to :func:`per_application`: whether the owner is unknown, and whether each product is lacking.
 
     Any connection meets a requirement, whatever its status. Only a connected application counts as ownerless.
     """
-    product_ids = sorted(set().union(*required.values())) if MISSING_CONNECTION in gap_types else []
-    marks = F.array(*(F.bool_or(F.col("iam_product_id") == product_id) for product_id in product_ids))
-    connected = connections.groupBy("app_id").agg(marks.alias("held"))
-
-    tier, held, fault = risk.level_name(F.col("tier_level")), F.col("held"), F.col("fault")
-    tests = {UNKNOWN_OWNER: F.col("ownerless") & held.isNotNull() & (UNKNOWN_OWNER in gap_types)}
-    for place, product_id in enumerate(product_ids):
+    tier, held = risk.level_name(F.col("tier_level")), F.col("held")
+    tests = {UNKNOWN_OWNER: F.col("ownerless") & held.isNotNull()}
+    for place, product_id in enumerate(_product_ids(required)):
         needs_it = tier.isin([name for name, needed in required.items() if product_id in needed])
         tests[product_id] = needs_it & ~held[place].eqNullSafe(True)
+    return tests
+
+
+def app_faults(facts: DataFrame, per_app: DataFrame, gap_types: Sequence[str], required: Requirements) -> DataFrame:
+    """One row per product that an application lacks, as ``value``, and one with none if it is ownerless."""
+    tests = {
+        name: test
+        for name, test in app_fault_tests(required).items()
+        if (UNKNOWN_OWNER if name == UNKNOWN_OWNER else MISSING_CONNECTION) in gap_types
+    }
+    fault = F.col("fault")
     is_product = fault != UNKNOWN_OWNER
     return (
-        _once_per_failed(facts.join(connected, "app_id", "left"), tests, "fault")
+        _once_per_failed(facts.join(per_app.select("app_id", "held"), "app_id", "left"), tests, "fault")
         .withColumns(
             {
                 "gap_type": F.when(is_product, MISSING_CONNECTION).otherwise(fault),
-                "risk_range": F.when(is_product, tier).otherwise("MEDIUM"),
+                "risk_range": F.when(is_product, risk.level_name(F.col("tier_level"))).otherwise(UNKNOWN_OWNER_RISK),
                 "value": F.when(is_product, fault),
             }
         )
@@ -145,6 +169,12 @@ def app_faults(facts: DataFrame, connections: DataFrame, gap_types: Sequence[str
     )
 
 
+def merged_faults(connections: DataFrame, gap_types: Sequence[str] = GAP_TYPES, by: Sequence[str] = ()) -> DataFrame:
+    """The faults of connections, those that read the same as one: with their highest ``level`` and least id."""
+    same_gap = connection_faults(connections, gap_types).groupBy("gap_type", "app_id", "value", *by)
+    return same_gap.agg(F.max("level").alias("level"), F.min("connection_id").alias("first_connection_id"))
+
+
 def describe(faults: DataFrame, stale_after: int = STALE_AFTER_DAYS) -> DataFrame:
     """Put rated faults into words: ``detail`` and ``recommended_action`` take the place of ``value``."""
     gap_type = F.col("gap_type")
@@ -164,24 +194,21 @@ def find_gaps(
     gap_types: Sequence[str] = GAP_TYPES,
     required: Requirements = REQUIRED_PRODUCTS,
     stale_after: int = STALE_AFTER_DAYS,
+    per_app: DataFrame | None = None,
 ) -> DataFrame:
     """The gaps of the given kinds, one per ``GAP_KEY``, each with the highest risk among its faults.
 
     Besides ``GAP_COLUMNS`` they have ``first_connection_id``, the least id behind them, which breaks ties in
     sorting. ``stale_after`` is the threshold by which the connections were aged; it is only quoted here.
+    ``per_app`` is their :func:`per_application`, for a caller that has stored it.
     """
     on_apps = {MISSING_CONNECTION, UNKNOWN_OWNER}.intersection(gap_types)
     parts = []
     if on_apps:
-        faults = app_faults(facts, connections, gap_types, required)
+        faults = app_faults(facts, per_app or per_application(connections, (), required), gap_types, required)
         parts.append(faults.withColumn("first_connection_id", F.lit(None).cast("string")))
     if set(gap_types) - on_apps:
-        merged = (
-            connection_faults(connections, gap_types)
-            .groupBy("gap_type", "app_id", "value")
-            .agg(F.max("level").alias("level"), F.min("connection_id").alias("first_connection_id"))
-        )
-        parts.append(rate_faults(merged, facts))
+        parts.append(rate_faults(merged_faults(connections, gap_types), facts))
     return describe(reduce(DataFrame.unionByName, parts), stale_after)
 
 
@@ -199,7 +226,8 @@ def gap_report(gaps: DataFrame) -> DataFrame:
 
 def find_findings(facts: DataFrame, connections: DataFrame, required: Requirements = REQUIRED_PRODUCTS) -> DataFrame:
     """One row per ``FINDING_KEY`` with its ``risk_range``. A connection that lacks an id cannot be followed."""
-    on_apps = app_faults(facts, connections, GAP_TYPES, required).withColumnRenamed("value", "subject")
+    per_app = per_application(connections, (), required)
+    on_apps = app_faults(facts, per_app, GAP_TYPES, required).withColumnRenamed("value", "subject")
     merged = (
         connection_faults(connections.dropna(subset=["app_id", "connection_id"]))
         .groupBy("gap_type", "app_id", F.col("connection_id").alias("subject"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessgov.functions import risk
@@ -52,8 +52,8 @@ def master_map(apps: DataFrame, connections: DataFrame, products: DataFrame) ->
     return classify_risk(enrich(connections, apps, products, repeated_keys=True)).select(*MAP_COLUMNS)
 
 
-def connection_counts(connections: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The log reduced to counts per ``app_id`` and the columns ``by``."""
+def connection_counts(connections: DataFrame, by: Sequence[str] = (), *more: Column) -> DataFrame:
+    """The log reduced to counts, and any ``more`` aggregates, per ``app_id`` and the columns ``by``."""
     return connections.groupBy("app_id", *by).agg(
         F.count("*").alias("map_rows"),
         F.count("connection_id").alias("total_connections"),
@@ -61,6 +61,7 @@ def connection_counts(connections: DataFrame, by: Sequence[str] = ()) -> DataFra
         F.count_if(risk.is_undocumented()).alias("undocumented"),
         F.count_if("is_stale").alias("stale"),
         F.count_if(risk.needs_attention()).alias("flagged"),
+        *more,
     )
 
 
@@ -90,7 +91,11 @@ def map_counts(
     Both sides are counted before they meet, so the map is never built: an application with a third of all
     connections enters the join as a handful of rows, and repeats multiply counts instead of rows.
     """
-    counts = connection_counts(connections, by_connection)
+    return as_map_counts(apps, connection_counts(connections, by_connection), by_app)
+
+
+def as_map_counts(apps: DataFrame, counts: DataFrame, by_app: Sequence[str] = ()) -> DataFrame:
+    """As :func:`map_counts`, from :func:`connection_counts` that are at hand."""
     return weigh_counts(counts.join(app_variants(apps, by_app), "app_id", "left"))
 
 

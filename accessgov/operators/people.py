@@ -34,14 +34,34 @@ def with_contacts(per_app: DataFrame, staff: DataFrame, as_of: date) -> DataFram
     return lookup(with_owner.drop("email", "owner"), heads, "department", costly=True).drop("department")
 
 
-def route_queue(queue: DataFrame) -> DataFrame:
-    """Give each item of a queue :func:`with_contacts` to its owner, else the head of department, else the team."""
-    role = F.col("responsible_owner")
+def _recipient(role: Column) -> list[Column]:
+    """For a row :func:`with_contacts`, whom its role is ``routed_to``, and the ``assignee``, null for the team."""
     owner = F.when(role == APPLICATION_OWNER, F.col("owner_email"))
     head = F.when(role.isin(APPLICATION_OWNER, DEPARTMENT_HEAD), F.col("head_email"))
     routed_to = F.when(owner.isNotNull(), APPLICATION_OWNER).when(head.isNotNull(), DEPARTMENT_HEAD).otherwise(IAM_TEAM)
-    return queue.select(
-        *GAP_KEY, "priority", role, routed_to.alias("routed_to"), F.coalesce(owner, head).alias("assignee")
+    return [routed_to.alias("routed_to"), F.coalesce(owner, head).alias("assignee")]
+
+
+def route_queue(queue: DataFrame) -> DataFrame:
+    """Give each item of a queue :func:`with_contacts` to its owner, else the head of department, else the team."""
+    return queue.select(*GAP_KEY, "priority", "responsible_owner", *_recipient(F.col("responsible_owner")))
+
+
+def route_conflicts(conflicts: DataFrame, contacts: DataFrame, as_of: date) -> DataFrame:
+    """Give each escalated conflict to whoever its role means for its application, and say whether it is overdue."""
+    return lookup(conflicts.filter(F.col("escalation") != "none"), contacts, "app_id", costly=True).select(
+        "feed",
+        "update_id",
+        "field_name",
+        "app_id",
+        "connection_id",
+        "current_value",
+        "incoming_value",
+        "conflict_resolution",
+        "escalation",
+        *_recipient(F.col("escalation")),
+        "due_date",
+        (F.col("due_date") < as_of).eqNullSafe(True).alias("is_overdue"),
     )
 
 

@@ -12,7 +12,7 @@ from accessgov.functions.dates import TYPED_FORMATS, DateFormat, match_date
 from accessgov.functions.numbers import total
 from accessgov.functions.text import as_code, blank_to_null, strip
 from accessgov.operators import cleaning
-from accessgov.operators.mapping import map_counts
+from accessgov.operators.mapping import connection_counts
 from accessgov.policy import ENVIRONMENTS, SENSITIVITIES, STATUSES, UNDOCUMENTED
 from accessgov.scale.totals import add_up
 
@@ -21,17 +21,21 @@ def quality_counts(apps: DataFrame, connections: DataFrame, products: DataFrame)
     """One row: what was loaded, what cleaning had to fill or flag, and how large the map is."""
     of_apps = apps.agg(F.count("*").alias("app_rows"), F.count_if(risk.is_ownerless()).alias("unknown_owners"))
     of_products = products.agg(F.count("*").alias("product_rows"))
-    of_log = connections.agg(
-        F.count("*").alias("connection_rows"),
-        F.count_if(F.col("connection_status") == UNDOCUMENTED).alias("undocumented"),
-        F.count_if("is_stale").alias("stale"),
-    )
-    of_map = map_counts(apps, connections).agg(
-        F.sum("map_rows").alias("map_rows"), F.count_distinct("app_id").alias("mapped_apps")
-    )
-    return add_up([of_apps, of_products, of_log, of_map]).select(
-        "app_rows", "product_rows", "connection_rows", "unknown_owners", "undocumented", "stale", *of_map.columns
+    filled = F.count_if(F.col("connection_status") == UNDOCUMENTED).alias("filled")
+    copies = apps.groupBy("app_id").agg(F.count("*").alias("copies"))
+    of_log = (
+        connection_counts(connections, (), filled)
+        .join(copies, "app_id", "left")
+        .agg(
+            F.sum("map_rows").alias("connection_rows"),
+            F.sum("filled").alias("undocumented"),
+            F.sum("stale").alias("stale"),
+            F.sum(F.col("map_rows") * F.coalesce("copies", F.lit(1))).alias("map_rows"),
+            F.count("app_id").alias("mapped_apps"),
+        )
     )
+    loaded = ("app_rows", "product_rows", "connection_rows")
+    return add_up([of_apps, of_products, of_log]).select(*loaded, "unknown_owners", *of_log.columns[1:])
 
 
 @dataclass(frozen=True)

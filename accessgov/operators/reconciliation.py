@@ -13,7 +13,11 @@ from accessgov.operators import feeds
 from accessgov.operators.cleaning import APP_DEFAULTS, clean_app_updates, clean_connections
 from accessgov.policy import INVENTORY_SOURCE, LOG_SOURCE, UNDOCUMENTED, UNKNOWN, FieldRule, FieldRules
 from accessgov.scale.joins import lookup
-from accessgov.sources.schemas import APP_FIELDS
+from accessgov.scale.totals import stack
+from accessgov.sources.schemas import APP_FIELDS, TABLES
+
+# A value that the feed offers for a field. Of two offers, the lesser is the better.
+OFFER_TYPE = "struct<preference int, changed_at timestamp_ntz, update_id bigint, value string>"
 
 _ROUTING = ("conflict_resolution", "escalation", "due_date")
 _RULE_TYPE = "struct<authoritative_source:string,conflict_resolution:string,escalation:string,sla_days:int>"
@@ -33,25 +37,26 @@ def owner_fallback(current_apps: DataFrame, connections: DataFrame) -> DataFrame
 
 
 def _conflicts(
-    current: DataFrame, updates: DataFrame, key: str, fields: Mapping[str, Column], rules: FieldRules
+    current: DataFrame, updates: DataFrame, key: str, fields: Mapping[str, Column], rules: FieldRules, *carried: str
 ) -> DataFrame:
     """One row per update and field in which the field's own source contradicts a value that is present.
 
-    ``fields`` gives each field's comparable text, null where it is missing, and applies to both sides.
+    ``fields`` gives each field's comparable text, null where it is missing, and applies to both sides. The
+    ``carried`` columns are taken from the current record.
     """
     values = F.array(*fields.values())
     incoming = updates.select("update_id", key, "source_system", "arrived_at", values.alias("incoming_value"))
-    pairs = lookup(incoming, current.select(key, values.alias("current_value")), key, "inner")
+    pairs = lookup(incoming, current.select(key, *carried, values.alias("current_value")), key, "inner")
     per_field = [{"field_name": name, "rule": asdict(rules[name]) if name in rules else None} for name in fields]
     field = constant(per_field, f"array<struct<field_name:string,rule:{_RULE_TYPE}>>").alias("field")
     side_by_side = F.inline(F.arrays_zip(field, "current_value", "incoming_value"))
     return (
-        pairs.select("update_id", key, "source_system", "arrived_at", side_by_side)
+        pairs.select("update_id", key, *carried, "source_system", "arrived_at", side_by_side)
         .select("*", "field.field_name", "field.rule.*")
         .filter(F.col("source_system") == F.col("authoritative_source"))
         .filter(F.col("current_value") != F.col("incoming_value"))
         .withColumn("due_date", F.date_add(F.to_date("arrived_at"), F.col("sla_days")))
-        .select("update_id", "field_name", key, "current_value", "incoming_value", *_ROUTING)
+        .select("update_id", "field_name", key, *carried, "current_value", "incoming_value", *_ROUTING)
         .distinct()
     )
 
@@ -62,7 +67,9 @@ def app_conflicts(current_apps: DataFrame, feed: DataFrame, rules: FieldRules) -
     return _conflicts(current_apps, clean_app_updates(feed), "app_id", fields, rules)
 
 
-def connection_conflicts(current_connections: DataFrame, feed: DataFrame, rules: FieldRules) -> DataFrame:
+def connection_conflicts(
+    current_connections: DataFrame, feed: DataFrame, rules: FieldRules, *carried: str
+) -> DataFrame:
     """The incoming statuses, review dates and reviewers that contradict the log, and which value the rules keep."""
     fields = {
         "connection_status": F.nullif(risk.status(), F.lit(UNDOCUMENTED)),
@@ -70,12 +77,40 @@ def connection_conflicts(current_connections: DataFrame, feed: DataFrame, rules:
         "reviewed_by": _known("reviewed_by"),
     }
     records = clean_connections(feed.filter(feeds.is_upsert()))
-    conflicts = _conflicts(current_connections, records, "connection_id", fields, rules)
+    conflicts = _conflicts(current_connections, records, "connection_id", fields, rules, *carried)
     later_wins = (F.col("field_name") == "last_reviewed") & (F.col("conflict_resolution") == "use_most_recent")
     kept = F.when(later_wins, F.greatest("current_value", "incoming_value")).otherwise(F.col("current_value"))
     return conflicts.select(*conflicts.drop(*_ROUTING).columns, kept.alias("kept_value"), *_ROUTING)
 
 
+def all_conflicts(
+    current_apps: DataFrame, current_connections: DataFrame, app_feed: DataFrame, log_feed: DataFrame, rules: FieldRules
+) -> DataFrame:
+    """The conflicts of both feeds, each with its ``feed``. That of a connection has the log's ``app_id``."""
+    by_feed = {
+        "app_updates": app_conflicts(current_apps, app_feed, rules),
+        "connection_updates": connection_conflicts(current_connections, log_feed, rules, "app_id").drop("kept_value"),
+    }
+    return stack([conflicts.withColumn("feed", F.lit(feed)) for feed, conflicts in by_feed.items()])
+
+
+def field_upkeep(rules: FieldRules, refreshes_due: DataFrame, conflicts: DataFrame, as_of: date) -> DataFrame:
+    """Each field's rule, with its number of :func:`scheduled_refresh_due` and counts of :func:`all_conflicts`."""
+    settings = [{"field_name": name, **asdict(rule)} for name, rule in rules.items()]
+    listed = constant(settings, f"array<struct<{TABLES['field_rules']}>>")
+    shown = ("update_mode", "authoritative_source", "schedule_days", "conflict_resolution", "escalation", "sla_days")
+    fields = conflicts.sparkSession.range(1).select(F.inline(listed)).select("field_name", *shown)
+    due = refreshes_due.groupBy("field_name").agg(F.count("*").alias("refresh_due"))
+    disputes = conflicts.groupBy("field_name").agg(
+        F.count("*").alias("conflicts"),
+        F.count_distinct(F.coalesce("connection_id", "app_id")).alias("disputed_records"),
+        F.count_if(F.col("due_date") < as_of).alias("overdue_conflicts"),
+    )
+    counted = fields.join(due, "field_name", "left").join(disputes, "field_name", "left")
+    refresh_due = F.when(F.col("field_name").isin(list(_schedule(rules))), F.zeroifnull("refresh_due"))
+    return counted.fillna(0, disputes.columns[1:]).withColumn("refresh_due", refresh_due)
+
+
 def latest_review_wins(current_connections: DataFrame, feed: DataFrame) -> DataFrame:
     """Each connection's review date after the feed, which can only move it forward, and whether it did."""
     incoming = feeds.logged_records(feed).groupBy("connection_id").agg(F.max("last_reviewed").alias("incoming_review"))
@@ -86,14 +121,19 @@ def latest_review_wins(current_connections: DataFrame, feed: DataFrame) -> DataF
     )
 
 
-def scheduled_refresh_due(current_apps: DataFrame, rules: FieldRules, as_of: date) -> DataFrame:
-    """The inventory fields whose scheduled reconfirmation is due, or cannot be dated."""
-    schedule = [
-        {"field_name": name, "days": rule.schedule_days}
+def _schedule(rules: FieldRules) -> dict[str, int]:
+    """The days after which each of the inventory's scheduled fields must be reconfirmed."""
+    return {
+        name: rule.schedule_days
         for name, rule in rules.items()
         if (rule.update_mode, rule.authoritative_source) == ("SCHEDULED", INVENTORY_SOURCE)
         and rule.schedule_days is not None
-    ]
+    }
+
+
+def scheduled_refresh_due(current_apps: DataFrame, rules: FieldRules, as_of: date) -> DataFrame:
+    """The inventory fields whose scheduled reconfirmation is due, or cannot be dated."""
+    schedule = [{"field_name": name, "days": days} for name, days in _schedule(rules).items()]
     return (
         current_apps.select("*", F.inline(constant(schedule, "array<struct<field_name:string,days:int>>")))
         .select("app_id", "field_name", "owner", F.date_add("last_updated", F.col("days")).alias("due_date"))
@@ -102,45 +142,54 @@ def scheduled_refresh_due(current_apps: DataFrame, rules: FieldRules, as_of: dat
     )
 
 
-def inventory_changes(current_apps: DataFrame, feed: DataFrame, rules: FieldRules) -> DataFrame:
-    """The inventory rows that the feed inserts or fills, with their ``merge_result``. Nothing is overwritten.
+def offered_values(feed: DataFrame, rules: FieldRules) -> DataFrame:
+    """For each raw update, its ``offers`` by field, and ``registered_on``, its day if it can register an application.
 
-    A missing value takes the earliest one from the field's own source, or else from its fallback source. Only the
-    inventory system can register an application, which is dated by that update. Filling a blank confirms none of
-    the other values, so it leaves ``last_updated`` alone.
+    A field takes offers from its own source and, less gladly, from its fallback source. Only the inventory system can
+    register an application.
     """
     source = F.col("source_system")
 
-    def best_offer(name: str) -> Column:
+    def offer(name: str) -> Column:
         rule = rules.get(name, FieldRule(INVENTORY_SOURCE))
         preference = F.when(source == rule.authoritative_source, 0).when(source == F.lit(rule.fallback_source), 1)
-        offer = F.struct(preference, "changed_at", "update_id", name)
-        return F.min(F.when(preference.isNotNull() & (F.col(name) != UNKNOWN), offer))[name].alias(name)
-
-    offers = (
-        clean_app_updates(feed)
-        .dropna(subset="app_id")
-        .groupBy("app_id")
-        .agg(
-            F.struct(*map(best_offer, APP_FIELDS)).alias("offer"),
-            F.min(F.when(source == INVENTORY_SOURCE, F.to_date("changed_at"))).alias("registered_on"),
-        )
+        made = F.struct(preference.alias("preference"), "changed_at", "update_id", F.col(name).alias("value"))
+        return F.when(preference.isNotNull() & (F.col(name) != UNKNOWN), made).alias(name)
+
+    registered_on = F.when(source == INVENTORY_SOURCE, F.to_date("changed_at")).alias("registered_on")
+    updates = clean_app_updates(feed).dropna(subset="app_id")
+    return updates.select("app_id", F.struct(*map(offer, APP_FIELDS)).alias("offers"), registered_on)
+
+
+def best_per_application(records: DataFrame) -> DataFrame:
+    """Of the inventory's ``own`` rows and any :func:`offered_values`, one row per application with the best offers."""
+    best = F.struct(*(F.min(f"offers.{name}").alias(name) for name in APP_FIELDS))
+    return records.groupBy("app_id").agg(
+        F.max("own").alias("own"),
+        F.when(F.count("offers") > 0, best).alias("offers"),
+        F.min("registered_on").alias("registered_on"),
     )
-    existing = current_apps.select("app_id", "last_updated", F.struct(*APP_FIELDS).alias("old"))
-    merged = (
-        F.coalesce(_known(f"old.{name}"), f"offer.{name}", f"old.{name}", F.lit(APP_DEFAULTS.get(name))).alias(name)
+
+
+def merged_inventory(records: DataFrame) -> DataFrame:
+    """The inventory that :func:`best_per_application` amounts to, with each row's ``merge_result``.
+
+    An offer fills a missing value, and overwrites nothing. A new application is dated by its registration. Filling a
+    blank confirms none of the other values, so it leaves ``last_updated`` alone.
+    """
+    merged = {
+        name: F.coalesce(_known(f"own.{name}"), f"offers.{name}.value", f"own.{name}", F.lit(APP_DEFAULTS.get(name)))
         for name in APP_FIELDS
-    )
-    is_new = F.col("old").isNull()
+    }
+    is_new, is_filled = F.isnull("own"), F.struct(*APP_FIELDS) != F.col("own").dropFields("last_updated")
     return (
-        offers.join(existing, "app_id", "left")
-        .withColumn("new", F.struct(*merged))
-        .filter(F.when(is_new, F.isnotnull("registered_on")).otherwise(F.col("new") != F.col("old")))
+        records.filter(~is_new | F.isnotnull("registered_on"))
+        .withColumns(merged)
         .select(
             "app_id",
-            "new.*",
-            F.when(is_new, F.col("registered_on")).otherwise(F.col("last_updated")).alias("last_updated"),
-            F.when(is_new, "inserted").otherwise("filled").alias("merge_result"),
+            *APP_FIELDS,
+            F.when(is_new, F.col("registered_on")).otherwise(F.col("own.last_updated")).alias("last_updated"),
+            F.when(is_new, "inserted").when(is_filled, "filled").otherwise("unchanged").alias("merge_result"),
         )
     )
 

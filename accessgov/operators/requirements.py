@@ -12,8 +12,10 @@ from accessgov.functions.text import strip
 from accessgov.operators.gaps import Requirements, requirement_tiers
 from accessgov.operators.mapping import connected_products, enrich_with_products
 from accessgov.policy import REQUIRED_PRODUCTS, SENSITIVITIES, STALE_AFTER_DAYS
-from accessgov.scale.totals import add_up, stack
+from accessgov.scale.joins import lookup
+from accessgov.scale.totals import add_up
 from accessgov.sources.tables import setting_rows
+from accessgov.sources.workspace import materialize
 
 
 def _required_by_sensitivity(entries: Iterable[Row]) -> dict[str, list[str]]:
@@ -36,6 +38,32 @@ def _with_products(current_apps: DataFrame, connections: DataFrame, product_ids:
     return joined.withColumn("products", F.coalesce("products", text_array([])))
 
 
+def _demands(entries: DataFrame, *keep: str) -> DataFrame:
+    """Each ``data_sensitivity`` for which a registry's entries require an ``iam_product_id``."""
+    sensitivity = F.explode("required_for_sensitivity").alias("data_sensitivity")
+    demands = entries.select(*keep, F.col("product_id").alias("iam_product_id"), sensitivity)
+    return demands.dropna(subset=["iam_product_id", "data_sensitivity"])
+
+
+def _product_set(name: str) -> Column:
+    return F.sort_array(F.collect_set("iam_product_id")).alias(name)
+
+
+def _holding(current_apps: DataFrame, connections: DataFrame, wanted: DataFrame) -> DataFrame:
+    """As :func:`_with_products`, for the products in a table of any size."""
+    links = connections.select("app_id", "iam_product_id")
+    relevant = lookup(links, wanted.select("iam_product_id").distinct(), "iam_product_id", "left_semi")
+    joined = current_apps.join(relevant.groupBy("app_id").agg(_product_set("products")), "app_id", "left")
+    return joined.withColumn("products", F.coalesce("products", text_array([])))
+
+
+def _lacking(holders: DataFrame, demands: DataFrame) -> DataFrame:
+    """Add to rows with a sensitivity and ``products`` the demanded ones that they are ``lacking``."""
+    required = demands.groupBy("data_sensitivity").agg(_product_set("lacking"))
+    lacking = F.coalesce(F.array_except("lacking", "products"), text_array([]))
+    return lookup(holders, required, "data_sensitivity", costly=True).withColumn("lacking", lacking)
+
+
 def _pair_counts(connections: DataFrame, *more: Column) -> DataFrame:
     return connections.groupBy("app_id", "iam_product_id").agg(
         F.count("*").alias("connections"), F.count_if(risk.is_active()).alias("active_connections"), *more
@@ -64,10 +92,9 @@ def stale_by_product_cycle(connections: DataFrame, products: DataFrame) -> DataF
 
 def registry_required_gaps(current_apps: DataFrame, connections: DataFrame, products: DataFrame) -> DataFrame:
     """The products that the registry requires for an application's sensitivity and that it is not connected to."""
-    required = _required_by_sensitivity(setting_rows(products, "products"))
-    lacking = F.array_except(texts_by("data_sensitivity", required), "products")
-    pairs = _with_products(current_apps, connections, _all_of(required.values())).select(
-        "app_id", "data_sensitivity", "environment", F.explode(lacking).alias("iam_product_id")
+    demands = _demands(products)
+    pairs = _lacking(_holding(current_apps, connections, demands), demands).select(
+        "app_id", "data_sensitivity", "environment", F.explode("lacking").alias("iam_product_id")
     )
     supported = F.coalesce(F.array_contains("supported_environments", strip("environment")), F.lit(False))
     return enrich_with_products(pairs, products, "product_name", "supported_environments").select(
@@ -167,9 +194,9 @@ def retirement_impact(current_apps: DataFrame, connections: DataFrame, products:
 def product_adoption(current_apps: DataFrame, connections: DataFrame, products: DataFrame) -> DataFrame:
     """For each product and sensitivity, how many applications there are, are connected, and are actively so."""
     classified = current_apps.filter(F.col("data_sensitivity").isin(*SENSITIVITIES))
-    product_ids = text_array(product.product_id for product in setting_rows(products, "products"))
+    registered = products.select(F.col("product_id").alias("iam_product_id"))
     reach = (
-        _pair_counts(connections.filter(F.array_contains(product_ids, F.col("iam_product_id"))))
+        _pair_counts(lookup(connections, registered, "iam_product_id", "left_semi"))
         .join(classified, "app_id")
         .groupBy(F.col("iam_product_id").alias("product_id"), "data_sensitivity")
         .agg(F.count("*").alias("connected_apps"), F.count_if(F.col("active_connections") > 0).alias("active_apps"))
@@ -187,43 +214,29 @@ def product_adoption(current_apps: DataFrame, connections: DataFrame, products:
     )
 
 
-def _requirements_of_drafts(entries: DataFrame) -> dict[int, dict[str, list[str]]]:
-    by_draft: dict[int, list[Row]] = {}
-    for entry in setting_rows(entries.select("draft_id", "product_id", "required_for_sensitivity"), "draft entries"):
-        by_draft.setdefault(entry.draft_id, []).append(entry)
-    return {draft_id: _required_by_sensitivity(rows) for draft_id, rows in by_draft.items()}
-
-
 def draft_impact(current_apps: DataFrame, connections: DataFrame, products: DataFrame, entries: DataFrame) -> DataFrame:
     """For each draft of the registry, given as its ``entries``, the missing connections it would add and drop.
 
-    Applications with the same sensitivity and products fare alike, so each such profile is judged once.
+    Applications with the same sensitivity and products fare alike, so each such profile is judged once. A draft starts
+    out as dropping every present gap, and is joined only to the profiles of the sensitivities that it names.
     """
-    present = _required_by_sensitivity(setting_rows(products, "products"))
-    drafts = _requirements_of_drafts(entries)
-    involved = _all_of(ids for required in (present, *drafts.values()) for ids in required.values())
-    profiles = _with_products(current_apps, connections, involved).groupBy("data_sensitivity", "products").count()
-    # Gives every draft a row even if there are no applications.
-    nobody = entries.sparkSession.sql("SELECT 0L AS count")
-    listed = constant(
-        [{"draft_id": draft_id, "required": required} for draft_id, required in drafts.items()],
-        "array<struct<draft_id:bigint,required:map<string,array<string>>>>",
-    )
-
-    def lacking(required: Column) -> Column:
-        return F.array_except(F.coalesce(required, text_array([])), "products")
-
-    now = lacking(texts_by("data_sensitivity", present))
-    then = lacking(F.try_element_at("required", "data_sensitivity"))
-    new, dropped, apps = F.size(F.array_except(then, now)), F.size(F.array_except(now, then)), F.col("count")
-    return (
-        stack([profiles, nobody])
-        .select("*", F.inline(listed))
-        .groupBy("draft_id")
-        .agg(
-            total(F.size(then) * apps).alias("draft_gaps"),
-            total(new * apps).alias("new_gaps"),
-            total(dropped * apps).alias("dropped_gaps"),
-            total(F.when(new + dropped > 0, apps)).alias("affected_apps"),
-        )
+    entries = materialize(entries.select("draft_id", "product_id", "required_for_sensitivity"))
+    present, drafted = _demands(products), _demands(entries, "draft_id")
+    holders = _holding(current_apps, connections, present.unionByName(drafted.drop("draft_id")))
+    profiles = materialize(_lacking(holders.groupBy("data_sensitivity", "products").count(), present))
+    apps, now, then = F.col("count"), F.size("lacking"), F.size(F.array_except("required", "products"))
+    present_gaps, apps_with_gaps = profiles.agg(total(now * apps), total(F.when(now > 0, apps))).first()
+
+    start = entries.select("draft_id").distinct()
+    start = start.withColumns({"dropped_gaps": F.lit(present_gaps), "affected_apps": F.lit(apps_with_gaps)})
+    required = drafted.groupBy("draft_id", "data_sensitivity").agg(_product_set("required"))
+    kept = F.size(F.array_intersect("lacking", "required"))
+    is_affected = (kept < now) | (kept < then)
+    corrections = lookup(profiles, required, "data_sensitivity", "inner", repeated_keys=True).select(
+        "draft_id",
+        (then * apps).alias("draft_gaps"),
+        ((then - kept) * apps).alias("new_gaps"),
+        (-kept * apps).alias("dropped_gaps"),
+        ((is_affected.cast("int") - (now > 0).cast("int")) * apps).alias("affected_apps"),
     )
+    return add_up([corrections, start], by=["draft_id"])

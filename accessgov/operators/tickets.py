@@ -37,7 +37,7 @@ def was_breached(as_of: date) -> Column:
 def sync_actions(findings: DataFrame, tickets: DataFrame) -> DataFrame:
     """What to do with each open ticket, and which tickets to create. ``findings`` have had the rules applied.
 
-    Of a finding's tickets, the oldest, by its id, is kept. Only critical findings get a new one.
+    Of a finding's tickets, that with the lowest id is kept. Only critical findings get a new one.
     """
     fault = F.struct(*FINDING_KEY).alias("fault")
     open_tickets = tickets.filter(F.col("closed_at").isNull()).select("ticket_id", fault)
@@ -59,13 +59,16 @@ def sync_actions(findings: DataFrame, tickets: DataFrame) -> DataFrame:
 
 
 def synced_tickets(actions: DataFrame, tickets: DataFrame, now: datetime) -> DataFrame:
-    """The ticket rows that the actions close or create. New ids go on from the highest in use."""
+    """The ticket rows that the actions close or create.
+
+    New ids count down from -1, so that they never meet those which the service desk will give out.
+    """
     closing = actions.filter(F.col("sync_action").startswith("close"))
     closed = tickets.join(closing, "ticket_id", "left_semi").withColumn("closed_at", moment(now))
-    highest = tickets.agg(F.greatest(F.max("ticket_id"), F.lit(0))).scalar()
+    lowest = tickets.agg(F.least(F.min("ticket_id"), F.lit(0))).scalar()
     wanted = actions.filter(F.col("sync_action") == "create").select(*FINDING_KEY, "risk_range")
     created = numbered(wanted, FINDING_KEY, "ticket_id").withColumns(
-        {"ticket_id": F.col("ticket_id") + highest, "opened_at": moment(now)}
+        {"ticket_id": lowest - F.col("ticket_id"), "opened_at": moment(now)}
     )
     return stack([closed, created])
 

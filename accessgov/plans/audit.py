@@ -3,8 +3,10 @@
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from accessgov.operators import gaps, mapping, metrics, remediation
+from accessgov.operators import gaps, headline, mapping, metrics, remediation
+from accessgov.operators.cleaning import with_review_age
 from accessgov.plans.estate import RUN_DATE, Estate, output_path
 from accessgov.policy import (
     MISSING_CONNECTION,
@@ -14,6 +16,7 @@ from accessgov.policy import (
     UNKNOWN_OWNER,
 )
 from accessgov.sources.csv_files import export_csv
+from accessgov.sources.workspace import materialize_each, scratch_scope
 from accessgov.stores.audit_trail import AuditTrail
 
 
@@ -123,7 +126,8 @@ def governance_kpis(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE)
     figures can be checked against the exports.
     """
     estate = Estate(spark, data_dir, as_of)
-    return metrics.kpis(estate.apps, estate.by_department, estate.queue())
+    digests = headline.inventory_digest(estate.apps), headline.log_digest(estate.connections)
+    return headline.headline_figures(*digests, estate.rules)
 
 
 def app_summary(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
@@ -133,7 +137,7 @@ def app_summary(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> D
     out.
     """
     estate = Estate(spark, data_dir, as_of)
-    return metrics.app_summary(estate.apps, estate.connections)
+    return metrics.app_summary(estate.apps, estate.per_app)
 
 
 def risk_distribution(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
@@ -166,10 +170,18 @@ def run_audit_log(
     """Log one run a week from ``as_of`` on, each with reviews aged to its own day, and return the whole trail.
 
     A record holds the numbers of applications, connections, gaps and critical items. It is written once and never
-    changed; a run time that the trail already has is skipped.
+    changed; a run time that the trail already has is skipped. The sources are read once for all the weeks.
     """
     trail = AuditTrail(spark, output_path(spark, output_dir, "run_audit_log"))
-    for week in range(weeks):
-        day = as_of + timedelta(weeks=week)
-        trail.record(datetime.combine(day, at), governance_kpis(spark, data_dir, day))
+    run_times = (datetime.combine(as_of + timedelta(weeks=week), at) for week in range(weeks))
+    if due := [run_time for run_time in run_times if not trail.has(run_time)]:
+        estate = Estate(spark, data_dir)
+        on_each_day = estate.connections.withColumn("day", F.explode(F.lit([run_time.date() for run_time in due])))
+        aged = with_review_age(on_each_day, F.col("day"))
+        digests = headline.inventory_digest(estate.apps), headline.log_digest(aged, ["day"])
+        with scratch_scope():
+            inventory, log = materialize_each(*digests)
+            for run_time in due:
+                that_day = log.filter(F.col("day") == run_time.date())
+                trail.record(run_time, headline.headline_figures(inventory, that_day, estate.rules))
     return trail.read()

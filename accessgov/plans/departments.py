@@ -75,7 +75,8 @@ def department_rating_changes(
     """
     estate = Estate(spark, data_dir, as_of)
     apps = materialize(estate.current_apps())
-    cards = (departments.scorecard(departments.department_totals(apps, log)) for log in estate.logs_around_feed(until))
+    counts = map(gaps.per_application, estate.logs_around_feed(until))
+    cards = (departments.scorecard(departments.department_totals(apps, per_app)) for per_app in counts)
     return departments.rating_changes(*cards)
 
 

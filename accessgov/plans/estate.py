@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accessgov.operators import cleaning, departments, feeds, gaps, remediation
+from accessgov.operators import cleaning, departments, feeds, gaps, reconciliation, remediation
 from accessgov.policy import FieldRules, RemediationRules
 from accessgov.sources.folder import SourceFolder
 from accessgov.sources.workspace import materialize, scratch_folder
@@ -56,10 +56,15 @@ class Estate:
         """The ownership of each field."""
         return self._sources.field_rules()
 
+    @cached_property
+    def per_app(self) -> DataFrame:
+        """The counts and required products of each application's connections."""
+        return gaps.per_application(self.connections)
+
     @cached_property
     def by_department(self) -> DataFrame:
         """All counts per department."""
-        return departments.department_totals(self.apps, self.connections)
+        return departments.department_totals(self.apps, self.per_app)
 
     def current_apps(self, *fields: str) -> DataFrame:
         """One record per application: whole, or, which is cheaper, only its id and these fields."""
@@ -87,3 +92,9 @@ class Estate:
         before = materialize(self.current_connections("app_id", "iam_product_id", "connection_status", "last_reviewed"))
         after = feeds.merged_log(before, self.table("connection_updates"))
         return cleaning.with_review_age(before, self.as_of), cleaning.with_review_age(after, until)
+
+    def conflicts(self) -> DataFrame:
+        """The field conflicts of both feeds."""
+        connections = self.current_connections("app_id", "connection_status", "last_reviewed", "reviewed_by")
+        updates = self.table("app_updates"), self.table("connection_updates")
+        return reconciliation.all_conflicts(self.current_apps(), connections, *updates, self.field_rules)

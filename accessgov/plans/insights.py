@@ -76,7 +76,8 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each application, further products that similar ones use, beyond those that policy requires.
 
     Up to three per application, and none that cannot run in its environment. ``because_of`` is the product already in
-    use that speaks most for each.
+    use that speaks most for each. It is null where the advice is instead what most applications of the same
+    sensitivity and environment use, as it is for an application without any connection.
     """
     estate = Estate(spark, data_dir)
     return recommendations.recommend_products(estate.current_apps(), estate.connections, estate.products)

@@ -11,7 +11,7 @@ from accessgov.operators import feeds, reconciliation
 from accessgov.operators.mapping import MAP_APP_FIELDS, MAP_CONNECTION_FIELDS
 from accessgov.plans.estate import FEED_END, RUN_DATE, Estate, output_path
 from accessgov.sources import sheets
-from accessgov.sources.workspace import materialize, save
+from accessgov.sources.workspace import materialize, save, scratch_folder
 from accessgov.stores.connections import ConnectionStore, MapStore
 from accessgov.stores.inventory import InventoryStore
 
@@ -84,7 +84,8 @@ def merge_app_inventory(spark: SparkSession, data_dir: str, output_dir: str | No
     """Merge the application feed into the stored inventory: add applications and fill blanks, but never overwrite.
 
     A blank takes the earliest value from the field's authoritative source, or else from its fallback source. Values
-    that contradict the inventory are left to ``app_field_conflicts``. Merging a feed twice changes nothing.
+    that contradict the inventory are left to ``app_field_conflicts``. Merging a feed twice changes nothing, and
+    neither does the order in which its parts are merged. Each run first takes in the inventory's own changes.
     """
     estate = Estate(spark, data_dir)
     store = InventoryStore(spark, output_path(spark, output_dir, "stores"))
@@ -94,15 +95,17 @@ def merge_app_inventory(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _by_arrival(feed: DataFrame, batches: int) -> Iterator[DataFrame]:
-    """The feed cut into equal spans of arrival time, earliest first."""
+    """The feed cut, in one pass, into equal spans of arrival time, earliest first."""
     first, last = feed.agg(F.min("arrived_at"), F.max("arrived_at")).first()
     if first is None:
         return
-    for number in range(1, batches):
-        earlier = F.col("arrived_at") < moment(first + (last - first) * number / batches)
-        yield feed.filter(earlier)
-        feed = feed.filter(~earlier)
-    yield feed
+    cuts = (moment(first + (last - first) * number / batches) for number in range(1, batches))
+    spanned = feed.withColumn("span", sum(((F.col("arrived_at") >= cut).cast("int") for cut in cuts), F.lit(0)))
+    folder = f"{scratch_folder(feed.sparkSession)}/spans"
+    spanned.write.partitionBy("span").parquet(folder)
+    stored = feed.sparkSession.read.schema(spanned.schema).parquet(folder)
+    for number in range(max(batches, 1)):
+        yield stored.filter(F.col("span") == number).drop("span")
 
 
 def merge_connection_log(
@@ -127,7 +130,7 @@ def refresh_master_map(
     """Bring the stored map of ``as_of`` forward to ``until``, by the connection feed and the passing of time.
 
     This map has one row per connection. The result equals a rebuild from the merged log, but only the rows that the
-    feed changes are written.
+    feed changes are written, and those that have changed with the inventory, the log or the registry.
     """
     estate = Estate(spark, data_dir)
     apps = materialize(estate.current_apps(*MAP_APP_FIELDS))

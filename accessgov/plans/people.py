@@ -5,8 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from accessgov.operators import gaps, people, remediation
-from accessgov.plans.estate import RUN_DATE, Estate
-from accessgov.sources.workspace import materialize
+from accessgov.plans.estate import FEED_END, RUN_DATE, Estate, output_path
+from accessgov.sources.workspace import materialize, save_each
+
+# Where the conflicts go that are settled in each way.
+CONFLICT_OUTPUTS = {
+    "flag_for_review": "review_queue",
+    "escalate_to_iam_team": "governance_tickets",
+    "reject_update": "alert_log",
+}
 
 
 def owner_gap_digest(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
@@ -31,6 +38,23 @@ def queue_routing(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) ->
     return people.route_queue(remediation.apply_rules(found, estate.rules, as_of))
 
 
+def conflict_routing(
+    spark: SparkSession, data_dir: str, as_of: date = FEED_END, output_dir: str | None = None
+) -> DataFrame:
+    """Bring every escalated field conflict of both feeds to whoever must settle it, and say if it is overdue.
+
+    The owner in the inventory counts, never a proposed one; if that owner has left, the head of department takes
+    over, and failing that the team. By the way they are settled, conflicts are also written to a review queue, a
+    feed of governance tickets and an alert log.
+    """
+    estate = Estate(spark, data_dir)
+    contacts = people.with_contacts(estate.current_apps("owner", "department"), estate.table("staff_directory"), as_of)
+    routed = materialize(people.route_conflicts(estate.conflicts(), materialize(contacts), as_of))
+    folder, way = output_path(spark, output_dir, "conflicts"), routed["conflict_resolution"]
+    save_each(spark, {f"{folder}/{output}": routed.filter(way == name) for name, output in CONFLICT_OUTPUTS.items()})
+    return routed
+
+
 def owner_succession(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """For each application whose owner has left, the nearest manager up the line who is still employed.
 

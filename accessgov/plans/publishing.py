@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accessgov.operators import departments, metrics, remediation
-from accessgov.plans.estate import RUN_DATE, Estate, output_path
-from accessgov.reports import dashboard, executive, pages
+from accessgov.operators import departments, gaps, metrics, reconciliation, remediation
+from accessgov.plans.estate import FEED_END, RUN_DATE, Estate, output_path
+from accessgov.reports import dashboard, executive, pages, upkeep
 from accessgov.sources.workspace import materialize, materialize_each, save
 
 
@@ -15,12 +15,17 @@ def dashboard_report(
 ) -> DataFrame:
     """Publish the management dashboard as HTML, and return its pages as written.
 
-    The overview has the headline figures, the most urgent items and the scorecard. It links to the full tables of
-    departments, applications and gaps, which are cut into pages that a browser can open.
+    The overview has the headline figures, the most urgent items, and the first 500 departments, applications and
+    gaps. For a small estate it is complete, and can be sent as one file. It links to the full tables, which are cut
+    into pages that a browser can open.
     """
     estate = Estate(spark, data_dir, as_of)
-    gaps, by_department = materialize_each(estate.gaps(), estate.by_department)
-    queue = remediation.apply_rules(gaps, estate.rules, as_of)
+    per_app = materialize(estate.per_app)
+    found, by_department = materialize_each(
+        gaps.find_gaps(gaps.app_facts(estate.apps), estate.connections, per_app=per_app),
+        departments.department_totals(estate.apps, per_app),
+    )
+    queue = remediation.apply_rules(found, estate.rules, as_of)
     folder = output_path(spark, output_dir, "dashboard")
     dashboard.publish_dashboard(
         folder,
@@ -28,8 +33,8 @@ def dashboard_report(
         kpis=metrics.kpis(estate.apps, by_department, queue),
         scorecard=departments.scorecard(by_department),
         top_items=remediation.most_urgent(queue),
-        app_summary=metrics.app_summary(estate.apps, estate.connections),
-        gaps=gaps,
+        app_summary=materialize(metrics.app_summary(estate.apps, per_app)),
+        gaps=found,
     )
     return pages.read_pages(spark, folder)
 
@@ -48,3 +53,20 @@ def executive_summary(
     stored = save(figures, f"{folder}/figures")
     executive.publish_summary(f"{folder}/index.html", as_of, stored)
     return stored
+
+
+def dashboard_maintenance(
+    spark: SparkSession, data_dir: str, as_of: date = FEED_END, output_dir: str | None = None
+) -> DataFrame:
+    """Publish how each field is kept up, and how much work that causes, as one HTML file; return its rows.
+
+    Each field rule comes with the reconfirmations that are due and with the conflicts of both feeds: how many, over
+    how many records, and how many overdue. ``refresh_due`` is null for a field that the inventory does not reconfirm
+    on a schedule.
+    """
+    estate = Estate(spark, data_dir)
+    due = reconciliation.scheduled_refresh_due(estate.current_apps("owner", "last_updated"), estate.field_rules, as_of)
+    folder = output_path(spark, output_dir, "dashboard_maintenance")
+    stored = save(reconciliation.field_upkeep(estate.field_rules, due, estate.conflicts(), as_of), f"{folder}/fields")
+    upkeep.publish_upkeep(f"{folder}/index.html", as_of, stored)
+    return stored

@@ -10,6 +10,7 @@ from accessgov.streaming.archive import UpdateArchive
 from accessgov.streaming.coverage import DepartmentCoverage
 from accessgov.streaming.followup import ReclassificationFollowup
 from accessgov.streaming.hourly_risk import HourlyRisk
+from accessgov.streaming.missing import MissingConnections
 from accessgov.streaming.pending import PendingTimeouts
 from accessgov.streaming.remediation import RemediationStream
 from accessgov.streaming.sittings import ReviewSittings
@@ -37,7 +38,8 @@ def update_archive(spark: SparkSession, data_dir: str, state_dir: str) -> Update
 def department_coverage(spark: SparkSession, data_dir: str, state_dir: str) -> DepartmentCoverage:
     """Keep each department's connection counts and coverage current.
 
-    It starts from the log. A connection that is changed or deleted is taken off where it was counted before.
+    It starts from the log. A connection that is changed or deleted is taken off where it was counted before. A restart
+    takes in what has changed in the inventory and the log.
     """
     estate = Estate(spark, data_dir)
     connections = estate.current_connections(*DepartmentCoverage.connection_fields)
@@ -79,3 +81,14 @@ def reclassification_followup(spark: SparkSession, data_dir: str, state_dir: str
     them. Either feed may arrive first.
     """
     return ReclassificationFollowup(spark, state_dir, Estate(spark, data_dir).current_apps())
+
+
+def missing_connections(spark: SparkSession, data_dir: str, state_dir: str) -> MissingConnections:
+    """Notice when an application loses its last connection to a required product, and record how long it went without.
+
+    One row per application, product and unbroken period, with the priority that the policy gives the gap. Changes made
+    at the same instant act together, and a late update may move, split or withdraw a period.
+    """
+    estate = Estate(spark, data_dir)
+    connections = estate.current_connections(*MissingConnections.connection_fields)
+    return MissingConnections(spark, state_dir, estate.apps, connections, estate.rules)

@@ -3,10 +3,19 @@
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from accessgov.operators import gaps, tickets
+from accessgov.errors import GovernanceError
+from accessgov.functions.dates import moment
+from accessgov.operators import gaps, remediation, tickets
+from accessgov.operators.cleaning import with_review_age
 from accessgov.plans.estate import FEED_END, RUN_DATE, Estate, output_path
-from accessgov.sources.workspace import materialize
+from accessgov.scale.concurrency import all_at_once
+from accessgov.sources.workspace import materialize, materialize_each, scratch_scope
+from accessgov.stores.audit_trail import RunLog
+from accessgov.stores.connections import ConnectionStore
+from accessgov.stores.episodes import EpisodeStore
+from accessgov.stores.inventory import InventoryStore
 from accessgov.stores.tickets import TicketStore
 
 
@@ -30,13 +39,60 @@ def finding_changes(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE,
     return gaps.compare_findings(*(gaps.find_findings(facts, log) for log in estate.logs_around_feed(until)))
 
 
+def weekly_audit_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = RUN_DATE,
+    at: time = time(8),
+    weeks: int = 5,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Audit once a week from ``as_of`` on, and follow each finding from its detection to its resolution.
+
+    Each run merges what both feeds have delivered since the last into the stored inventory and log, and is logged.
+    The result has one row per episode, which is an unbroken series of runs with the same finding. Its deadline is set
+    by its first run and never moves. A run that is in the log already is skipped.
+    """
+    estate, folder = Estate(spark, data_dir), output_path(spark, output_dir, "audit_cycle")
+    inventory, log = InventoryStore(spark, folder), ConnectionStore(spark, folder)
+    episodes = EpisodeStore(spark, folder)
+    runs = RunLog(spark, f"{folder}/runs", "open bigint, opened bigint, resolved bigint")
+    run_times = [datetime.combine(as_of + timedelta(weeks=week), at) for week in range(weeks)]
+    due, previous = [run_time for run_time in run_times if not runs.has(run_time)], runs.latest() or datetime.min
+    if due and due[0].date() <= previous.date():
+        raise GovernanceError(f"the cycle has reached {previous}; a new run must be on a later day")
+    if due:
+        all_at_once(
+            spark, lambda: inventory.load(estate.current_apps()), lambda: log.load(estate.current_connections())
+        )
+    app_feed, log_feed = estate.table("app_updates"), estate.table("connection_updates")
+
+    @scratch_scope()
+    def run(since: datetime, now: datetime) -> None:
+        is_new = (F.col("arrived_at") >= moment(since)) & (F.col("arrived_at") < moment(now))
+        all_at_once(
+            spark,
+            lambda: inventory.merge(app_feed.filter(is_new), estate.field_rules),
+            lambda: log.merge(log_feed.filter(is_new)),
+        )
+        facts, connections = materialize_each(gaps.app_facts(inventory.read()), log.read().drop("reviewed_by", "notes"))
+        findings = gaps.find_findings(facts, with_review_age(connections, now.date()))
+        episodes.follow(remediation.apply_rules(findings, estate.rules, now.date()), now.date())
+        runs.append(now, episodes.tally(now.date()))
+
+    for span in zip([previous, *due], due):
+        run(*span)
+    return episodes.read(max([previous.date(), as_of, *(run_time.date() for run_time in due)]))
+
+
 def ticket_sync(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, at: time = time(8), output_dir: str | None = None
 ) -> DataFrame:
     """Raise tickets for critical findings and close resolved or doubled ones, in the stored ticket table.
 
     It returns the action for each open or new ticket. Of several tickets for one finding, that with the lowest id
-    stays open. Closed tickets are never touched, and a second sync finds nothing to do.
+    stays open. Closed tickets are never touched. Each sync first takes in what the service desk has opened, changed or
+    closed since the last; without any of that, it finds nothing to do. The tickets that it raises have negative ids.
     """
     estate = Estate(spark, data_dir, as_of)
     store = TicketStore(spark, output_path(spark, output_dir, "stores"))

@@ -67,7 +67,7 @@ def _company_figures(apps: DataFrame, by_department: DataFrame, queue: DataFrame
 
 
 def _weakest_departments(by_department: DataFrame) -> DataFrame:
-    weakness = [place_in("risk_rating", RATINGS), F.desc("high_sensitivity_apps"), F.asc("department")]
+    weakness = [place_in("risk_rating", RATINGS), "coverage_pct", F.desc("high_sensitivity_apps"), "department"]
     weakest = top_rows(by_department.dropna(subset="department"), weakness, WATCHED_DEPARTMENTS, "place")
     figure = _figure(_WEAKEST, F.col("place"), F.col("department"), F.col("coverage_pct"), "percent")
     return weakest.select(figure.alias("figure")).select("figure.*")

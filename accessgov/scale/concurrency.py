@@ -23,3 +23,8 @@ def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor(MOST_AT_ONCE) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item) for item in items]
     return [future.result() for future in started]
+
+
+def all_at_once(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """As :func:`side_by_side`, for different steps."""
+    return side_by_side(spark, lambda step: step(), steps)

@@ -4,6 +4,7 @@ Every node has at most one parent. A null or unknown parent ends a line, and lin
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from accessgov.functions.numbers import totals
 from accessgov.scale.components import connected_components
 from accessgov.scale.joins import lookup
-from accessgov.sources.workspace import materialize
+from accessgov.sources.workspace import Relay, materialize
 
 
 def first_outside(links: DataFrame) -> DataFrame:
@@ -22,17 +23,9 @@ def first_outside(links: DataFrame) -> DataFrame:
     state = links.select(
         "node", F.col("parent").alias("ancestor"), F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("done")
     )
-    walking = None
+    walking, passes = None, Relay(links.sparkSession)
     while walking != 0:
-        ahead = state.toDF("ancestor", "next_ancestor", "next_hops", "next_done")
-        inside = F.col("next_hops").isNotNull()
-        moved = lookup(state.filter(~F.col("done")), ahead, "ancestor").select(
-            "node",
-            F.when(inside, F.col("next_ancestor")).otherwise(F.col("ancestor")).alias("ancestor"),
-            (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
-            (~inside | F.col("next_done")).alias("done"),
-        )
-        state = materialize(state.filter("done").unionByName(moved))
+        state = passes.advance(partial(_twice_as_far, state))
         earlier, walking = walking, state.filter(~F.col("done")).count()
         # Some node of every line with an end finishes in each pass, so what is left now is caught in loops.
         if walking == earlier:
@@ -40,6 +33,18 @@ def first_outside(links: DataFrame) -> DataFrame:
     return state.filter("done").drop("done")
 
 
+def _twice_as_far(state: DataFrame) -> DataFrame:
+    ahead = state.toDF("ancestor", "next_ancestor", "next_hops", "next_done")
+    inside = F.col("next_hops").isNotNull()
+    moved = lookup(state.filter(~F.col("done")), ahead, "ancestor").select(
+        "node",
+        F.when(inside, F.col("next_ancestor")).otherwise(F.col("ancestor")).alias("ancestor"),
+        (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
+        (~inside | F.col("next_done")).alias("done"),
+    )
+    return state.filter("done").unionByName(moved)
+
+
 def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """For each ``node`` with its ``parent``, the sums of ``measures`` over itself and all nodes that reach it.
 
@@ -47,20 +52,9 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     ancestor and descendant are never listed.
     """
     state = own = materialize(nodes.select("node", "parent", *measures))
-    pointed_at = None
+    pointed_at, passes = None, Relay(nodes.sparkSession)
     while pointed_at != 0:
-        from_below = state.groupBy(F.col("parent").alias("node")).agg(F.struct(*totals(*measures)).alias("below"))
-        ahead = state.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
-        state = materialize(
-            lookup(state, ahead, "parent")
-            .join(from_below, "node", "left")
-            .select(
-                "node",
-                F.col("grandparent").alias("parent"),
-                *((F.col(name) + F.coalesce(f"below.{name}", F.lit(0))).alias(name) for name in measures),
-                F.col("below").isNotNull().alias("pointed_at"),
-            )
-        )
+        state = passes.advance(partial(_twice_as_deep, state, measures))
         earlier, pointed_at = pointed_at, state.filter("pointed_at").count()
         # When going twice as far reaches just as many nodes, these are the members of loops.
         if pointed_at == earlier:
@@ -69,6 +63,21 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     return state.select("node", *measures)
 
 
+def _twice_as_deep(state: DataFrame, measures: Sequence[str]) -> DataFrame:
+    from_below = state.groupBy(F.col("parent").alias("node")).agg(F.struct(*totals(*measures)).alias("below"))
+    ahead = state.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
+    return (
+        lookup(state, ahead, "parent")
+        .join(from_below, "node", "left")
+        .select(
+            "node",
+            F.col("grandparent").alias("parent"),
+            *((F.col(name) + F.coalesce(f"below.{name}", F.lit(0))).alias(name) for name in measures),
+            F.col("below").isNotNull().alias("pointed_at"),
+        )
+    )
+
+
 def _loop_totals(own: DataFrame, state: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The sums for members of loops: each is reached by exactly the nodes whose line runs into its loop."""
     members = own.join(state.filter("pointed_at"), "node", "left_semi")

@@ -25,20 +25,12 @@ _ODD_RECORD = "_odd_record"
 # Keeps an export in files small enough for one task each to read back.
 ROWS_PER_FILE = 1_000_000
 
-# Spark gives a file with line breaks in its values to a single task. Above this size it is cut into records instead.
-LARGEST_UNSPLIT_BYTES = 512 * 2**20
-
 
 def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
     """Whether some line leaves a quote open. The search runs in parallel and ends at the first one."""
     return not spark.read.text(path).filter(leaves_quote_open(F.col("value"))).isEmpty()
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task. The smaller ones are not even opened."""
-    return not spark.read.text(path).filter(F.col("_metadata.file_size") > LARGEST_UNSPLIT_BYTES).isEmpty()
-
-
 def _refuse_long_records(rows: DataFrame, width: int, label: str) -> DataFrame:
     """Fail on a value beyond the header's ``width``: an unquoted comma has shifted the record's other values."""
     beyond = F.from_csv(_ODD_RECORD, text_schema([f"c{place}" for place in range(width + 1)]), {"escape": '"'})
@@ -46,10 +38,10 @@ def _refuse_long_records(rows: DataFrame, width: int, label: str) -> DataFrame:
     return rows.filter(F.assert_true(beyond[f"c{width}"].isNull(), complaint).isNull())
 
 
-def _parse_files(spark: SparkSession, path: str, header: Sequence[str], multi_line: bool) -> DataFrame:
+def _parse_lines(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
     return (
         spark.read.options(**_READING, columnNameOfCorruptRecord=_ODD_RECORD, columnPruning=False)
-        .option("multiLine", multi_line)
+        .option("multiLine", False)
         .schema(StructType([StructField(name, StringType()) for name in (*header, _ODD_RECORD)]))
         .csv(path)
     )
@@ -73,17 +65,17 @@ def _parse_records(records: DataFrame, header: Sequence[str], columns: Sequence[
 def read_source_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of a CSV file or folder, as text, wherever the header puts them.
 
-    Extra columns are ignored and a missing one fails at once. A short record is filled with nulls. A long one fails
-    the read, and so does a file whose header differs from that of the others in its folder. A large file is read by
-    many tasks, even if its values hold line breaks.
+    Extra columns are ignored and a missing one fails at once. So does a stray quote that would swallow the records
+    after it. A short record is filled with nulls. A long one fails the read, and so does a file whose header differs
+    from that of the others in its folder. Lines may end in LF or CRLF, in any mixture. Files of every size are read
+    alike, and by many tasks, even if their values hold line breaks.
     """
     header = spark.read.options(**_READING).csv(path).columns
     require_columns(path, header, columns)
-    multi_line = _has_line_breaks_in_values(spark, path)
-    if multi_line and _has_large_file(spark, path):
+    if _has_line_breaks_in_values(spark, path):
         rows = _parse_records(read_records(spark, path), header, columns)
     else:
-        rows = _parse_files(spark, path, header, multi_line)
+        rows = _parse_lines(spark, path, header)
     return _refuse_long_records(rows, len(header), label=columns[0]).select(*columns)
 
 

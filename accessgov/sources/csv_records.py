@@ -1,9 +1,12 @@
-"""The records of a CSV file that is too large for one task, although its values hold line breaks.
+"""The records of CSV files whose values hold line breaks, found by many tasks side by side.
 
 Spark cuts a text file into blocks at any line end, and a block cannot tell whether it starts within a quoted value.
 So every line is judged for both cases: whether it ``opens`` a quote if none was open, and whether an open one
 ``stays_open``. Chaining these two flags through each block, and then through the blocks of each file, shows which
 lines belong together. Only these are grouped; every other line is a record as it stands.
+
+A quote that was opened by mistake would swallow the records after it. It is caught because it never closes, or
+because what closes it is the start of a later value, and so is not followed by a comma or the end of the line.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -17,6 +20,11 @@ from accessgov.sources.workspace import materialize, materialize_each
 # Any whole fields, then one whose quote is not closed. A quote in the middle of a field, as in 5" disk, is just text.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _ENDS_WITHIN_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+# Any whole fields, then a CR outside quotes that ends no CRLF.
+_FIELD_WITHOUT_CR = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r]*+'
+_HAS_BARE_CR = rf"\A(?:{_FIELD_WITHOUT_CR},)*+{_FIELD_WITHOUT_CR}\r++(?!\z)"
+# The rest of a quoted value, and then anything but the end of the field.
+_CLOSES_WITHIN_FIELD = rf'\A{_QUOTED_TEXT}"(?!,|\r*\z)'
 
 _BLOCK = ["file", "block"]
 
@@ -28,14 +36,25 @@ def leaves_quote_open(line: Column) -> Column:
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     text = F.col("value")
+    continued = F.concat(F.lit('"'), text)
+
+    def bare_cr(line: Column) -> Column:
+        found = (F.instr(text, "\r").between(1, F.length(text) - 1)) & line.rlike(_HAS_BARE_CR)
+        return F.when(found, "has a line that ends in CR alone")
+
+    stray_quote = text.contains('"') & text.rlike(_CLOSES_WITHIN_FIELD)
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         text.alias("text"),
-        text.isin("", "\r").alias("is_empty"),
+        (~text.rlike(r"[^\x00-\x20]")).alias("is_empty"),
         leaves_quote_open(text).alias("opens"),
-        (~text.contains('"') | leaves_quote_open(F.concat(F.lit('"'), text))).alias("stays_open"),
+        (~text.contains('"') | leaves_quote_open(continued)).alias("stays_open"),
+        bare_cr(text).alias("fault_if_closed"),
+        F.when(stray_quote, "has a stray quote that runs over the end of its line")
+        .otherwise(bare_cr(continued))
+        .alias("fault_if_open"),
     )
 
 
@@ -59,7 +78,7 @@ def _chained(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
 
 
 def _marks(lines: DataFrame) -> DataFrame:
-    """The lines that can change the state, and whether each ``ends_open``.
+    """The lines that can change the state or be at fault, and whether each ``ends_open``.
 
     In front of each block stands one more mark, which has the state at its start and its ``last_line``.
     """
@@ -70,7 +89,8 @@ def _marks(lines: DataFrame) -> DataFrame:
         F.lit(False).alias("opens"),
         F.lit(True).alias("stays_open"),
     )
-    changing = lines.filter(opens | ~stays_open).drop("text", "is_empty")
+    suspect = F.coalesce("fault_if_closed", "fault_if_open").isNotNull()
+    changing = lines.filter(opens | ~stays_open | suspect).drop("text", "is_empty")
     marks = materialize(_chained(stack([starts, changing]), Window.partitionBy(*_BLOCK).orderBy("line")))
 
     in_file = Window.partitionBy("file").orderBy("block")
@@ -87,6 +107,11 @@ def _pieces(marks: DataFrame) -> DataFrame:
     """Each ``line`` of the records that span several, with the number of its ``record`` among those of its file."""
     in_block = Window.partitionBy(*_BLOCK).orderBy("line")
     begins_record, next_mark = ~F.lag("ends_open", default=True).over(in_block), F.lead("line").over(in_block)
+    was_open = F.lag("ends_open", default=False).over(in_block)
+    fault = F.coalesce(
+        F.when(was_open, F.col("fault_if_open")).otherwise(F.col("fault_if_closed")),
+        F.when(F.col("ends_open") & F.col("ends_file") & next_mark.isNull(), "ends within a quoted value"),
+    )
     spans = materialize(
         marks.select(
             *_BLOCK,
@@ -94,11 +119,11 @@ def _pieces(marks: DataFrame) -> DataFrame:
             begins_record.cast("int").alias("begun"),
             F.when(begins_record, F.col("line")).otherwise(F.col("line") + 1).alias("first"),
             F.coalesce(next_mark, F.first("last_line").over(in_block)).alias("last"),
-            (F.col("ends_file") & next_mark.isNull()).alias("never_closed"),
-        ).filter("ends_open")
+            fault.alias("fault"),
+        ).filter(F.col("ends_open") | F.isnotnull("fault"))
     )
-    if broken := spans.filter("never_closed").first():
-        raise SourceError(f"{broken.file} ends within a quoted value")
+    if broken := spans.dropna(subset="fault").orderBy(*_BLOCK, "first").first():
+        raise SourceError(f"{broken.file} {broken.fault}")
     counted = with_running(spans, ["file"], ["first"], F.col("block"), before={"earlier": (F.sum, F.col("begun"))})
     return counted.filter(F.col("first") <= F.col("last")).select(
         F.explode(F.sequence("first", "last")).alias("line"), (F.zeroifnull("earlier") + F.col("begun")).alias("record")

@@ -53,11 +53,6 @@ class Location:
         finally:
             stream.close()
 
-    def rename(self, target: "Location") -> None:
-        """Give a file or folder a name that is not taken yet."""
-        if not self._system.rename(self._path, target._path):
-            raise OSError(f"cannot rename {self} to {target}")
-
 
 class TemporaryFolder(Location):
     """A folder that is made under a new name, and removed when the application ends at the latest."""

@@ -34,8 +34,10 @@ class SourceFolder:
         self._names = names
 
     def table(self, name: str) -> DataFrame:
-        """A source with its declared schema, raw."""
+        """A source with its declared schema, raw. One that lacks a declared column is refused."""
         if self._has_table(name):
+            path = table_path(self._path, name)
+            require_columns(path, self._spark.read.parquet(path).columns, StructType.fromDDL(TABLES[name]).names)
             return read_table(self._spark, self._path, name)
         match name:
             case "app_inventory":
@@ -58,12 +60,6 @@ class SourceFolder:
             return rules.field_rules_from_table(self.table("field_rules"))
         return rules.field_rules_from_policy(rules.read_policy(self._spark, self._file(self._names.policy)))
 
-    def check_tables(self) -> None:
-        """Fail if one of the Parquet tables that are there lacks a declared column."""
-        for name in filter(self._has_table, TABLES):
-            path = table_path(self._path, name)
-            require_columns(path, self._spark.read.parquet(path).columns, StructType.fromDDL(TABLES[name]).names)
-
     def _has_table(self, name: str) -> bool:
         return Location(self._spark, table_path(self._path, name)).exists()
 

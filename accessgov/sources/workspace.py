@@ -3,20 +3,19 @@
 import re
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from accessgov.errors import GovernanceError, OutputError
 from accessgov.scale.concurrency import side_by_side
+from accessgov.session import configured
 from accessgov.sources.filesystem import Location, TemporaryFolder
 
 # How the names begin that a Spark write leaves in its folder: data files, partitions, and the committers' own files.
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|\w+=|_SUCCESS|_temporary|_started_|_committed_|__magic|spark-staging-)")
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -85,15 +84,9 @@ def materialize_each(*tables: DataFrame) -> list[DataFrame]:
     return save_each(spark, {f"{scratch_folder(spark)}/rows": rows for rows in tables})
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete the shuffle files of each write in this block as soon as it is complete."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark delete the shuffle files of each write in a block as soon as that write is complete."""
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 class Relay:

@@ -13,31 +13,30 @@ from pyspark.sql import functions as F
 from accessgov.functions.text import blank_to_null
 from accessgov.operators import feeds, mapping
 from accessgov.operators.cleaning import with_review_age
+from accessgov.scale.concurrency import side_by_side
+from accessgov.scale.totals import stack
 from accessgov.sources.filesystem import Location
 from accessgov.sources.schemas import CONNECTION_FIELDS, TABLES, text_schema
 from accessgov.stores.tables import KeyedTable
 
 _KEY = ["connection_id"]
+_VERSION_COLUMNS = ("changed_at", "last_update_id", "is_deleted")
 _VERSION_SCHEMA = "changed_at timestamp_ntz, last_update_id bigint, is_deleted boolean"
 
 
-def _as_first_version(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {
-            "changed_at": F.lit(None).cast("timestamp_ntz"),
-            "last_update_id": F.lit(None).cast("bigint"),
-            "is_deleted": F.lit(False),
-        }
-    )
+def _under_the_feed(current_connections: DataFrame, table: KeyedTable) -> DataFrame:
+    """The log's rows as first versions, except where the table has a version from the feed, which then stays."""
+    fed = table.read().dropna(subset="last_update_id").select(*current_connections.columns, *_VERSION_COLUMNS)
+    return stack([current_connections.join(fed, _KEY, "left_anti").withColumn("is_deleted", F.lit(False)), fed])
 
 
 def _alive(rows: DataFrame) -> DataFrame:
     return rows.filter(~F.col("is_deleted")).drop("changed_at", "is_deleted")
 
 
-def _changes(table: KeyedTable, batch: int, feed: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The rows by which raw updates change the table as it was before the batch."""
-    stored = table.read(before=batch, among=feed.select(*_KEY))
+def _changes(table: KeyedTable, feed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The rows by which raw updates change the table."""
+    stored = table.read(among=feed.select(*_KEY))
     return feeds.newer_than_stored(feeds.deciding_updates(feed, fields), stored)
 
 
@@ -51,26 +50,21 @@ class ConnectionStore:
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", TABLES["connection_updates"], ["update_id"])
 
     def load(self, current_connections: DataFrame) -> None:
-        """Start from the log, as batch 0. A store that has been loaded stays as it is."""
-        self._table.replace(0, _as_first_version(current_connections))
-
-    def merge(self, feed: DataFrame, batch: int | None = None) -> None:
-        """Apply raw updates, as the given batch or else as the next one."""
-        batch = self._table.next_batch() if batch is None else batch
-        without_id = feed.filter(blank_to_null("connection_id").isNull()).distinct()
-        self.quarantine.upsert(self.quarantine.next_batch(), without_id)
-        self._table.upsert(batch, _changes(self._table, batch, feed, self._fields))
+        """Take in the log as it is now. After the first time, only what has changed is written."""
+        self._table.align(_under_the_feed(current_connections.select(*_KEY, *self._fields), self._table))
+
+    def merge(self, feed: DataFrame) -> None:
+        """Apply raw updates as the next batch."""
+        changes = {
+            self._table: _changes(self._table, feed, self._fields),
+            self.quarantine: feed.filter(blank_to_null("connection_id").isNull()).distinct(),
+        }
+        side_by_side(feed.sparkSession, lambda table: table.upsert(table.next_batch(), changes[table]), changes)
 
     def read(self) -> DataFrame:
         """The surviving connections, each with the ``last_update_id`` that set it."""
         return _alive(self._table.read())
 
-    def difference(self, batch: int) -> DataFrame:
-        """The records that a batch put in, with ``sign`` 1, and those that it replaced or deleted, with -1."""
-        changes = self._table.changed_in(batch)
-        replaced = self._table.read(before=batch, among=changes.select(*_KEY))
-        return _alive(changes.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1))))
-
 
 class MapStore:
     """The master map with one row per connection.
@@ -87,15 +81,16 @@ class MapStore:
         self._products = products
 
     def load(self, current_connections: DataFrame, as_of: date) -> None:
-        """Store the first map. A store that has one stays as it is."""
+        """Store the first map, for ``as_of``. Later, write the rows that changes of the three sources affect."""
         if self._table.next_batch() == 0:
             self._run_date.write_text(as_of.isoformat())
-            self._table.replace(0, _as_first_version(self._enriched(current_connections)))
+        log = current_connections.select(*_KEY, *mapping.MAP_CONNECTION_FIELDS)
+        self._table.align(self._enriched(_under_the_feed(log, self._table)))
 
     def refresh(self, feed: DataFrame, as_of: date) -> None:
         """Apply raw updates and move the run date to ``as_of``."""
-        batch = self._table.next_batch()
-        self._table.upsert(batch, self._enriched(_changes(self._table, batch, feed, mapping.MAP_CONNECTION_FIELDS)))
+        changes = _changes(self._table, feed, mapping.MAP_CONNECTION_FIELDS)
+        self._table.upsert(self._table.next_batch(), self._enriched(changes))
         self._run_date.write_text(as_of.isoformat())
 
     def read(self) -> DataFrame:

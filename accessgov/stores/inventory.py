@@ -3,28 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessgov.operators.reconciliation import inventory_changes
+from accessgov.operators.reconciliation import OFFER_TYPE, best_per_application, merged_inventory, offered_values
 from accessgov.policy import FieldRules
-from accessgov.sources.schemas import APP_COLUMNS, text_schema
+from accessgov.scale.totals import stack
+from accessgov.sources.schemas import APP_COLUMNS, APP_FIELDS, text_schema
 from accessgov.stores.tables import KeyedTable
 
+_SCHEMA = (
+    f"app_id string, own struct<{text_schema(APP_COLUMNS[1:], last_updated='date')}>, "
+    f"offers struct<{', '.join(f'{name} {OFFER_TYPE}' for name in APP_FIELDS)}>, registered_on date"
+)
+
 
 class InventoryStore:
-    """One record per application, with the ``merge_result`` of the last merge that changed it."""
+    """One record per application: the inventory's ``own`` values, and beside them the feed's best ``offers``.
+
+    Since the two are kept apart, a better offer that comes late still wins, an offer waits for its application to be
+    registered, and a blank that was filled gives way when the inventory gets a value of its own.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = text_schema((*APP_COLUMNS, "merge_result"), last_updated="date")
-        self._table = KeyedTable(spark, f"{folder}/inventory", schema, ["app_id"])
+        self._table = KeyedTable(spark, f"{folder}/inventory", _SCHEMA, ["app_id"])
 
     def load(self, current_apps: DataFrame) -> None:
-        """Start from the inventory. A store that has been loaded stays as it is."""
-        self._table.replace(0, current_apps.withColumn("merge_result", F.lit("unchanged")))
+        """Take in the inventory as it is now. After the first time, only what has changed is written."""
+        own = current_apps.select("app_id", F.struct(*APP_COLUMNS[1:]).alias("own"))
+        offers = self._table.read().drop("own").filter(F.isnotnull("offers"))
+        self._table.align(best_per_application(stack([own, offers])))
 
     def merge(self, feed: DataFrame, rules: FieldRules) -> None:
-        """Add the new applications of a raw feed and fill blanks from it. Only these rows are written."""
+        """Take in the offers of a raw feed. Only the applications for which one is the best so far are written."""
         touched = self._table.read(among=feed.select("app_id"))
-        self._table.upsert(self._table.next_batch(), inventory_changes(touched, feed, rules))
+        improved = best_per_application(stack([touched, offered_values(feed, rules)])).exceptAll(touched)
+        self._table.upsert(self._table.next_batch(), improved)
 
     def read(self) -> DataFrame:
-        """The inventory as it stands."""
-        return self._table.read()
+        """The inventory as it stands, with the ``merge_result`` that says what the feed has done to each row."""
+        return merged_inventory(self._table.read())

@@ -1,21 +1,23 @@
-"""Parquet tables that change in numbered batches.
+"""Parquet tables that change in batches, which are numbered without a gap from 0 or 1.
 
-Every batch goes into a folder of its own and counts only once that folder is marked complete. A job that stops
-half way therefore leaves the table as it was, and a batch that is sent again is not written again. A job that
-derives batch ``n`` from the table as it was ``before=n`` gets the same input on every attempt.
+Every batch goes into folders of its own and counts only once it is marked complete. A job that stops half way
+therefore leaves the table as it was, and a batch that is sent again is not written again. A job that derives batch
+``n`` from the table as it was ``before=n`` gets the same input on every attempt.
 
-A table has one writer at a time. Folders that a later snapshot has superseded are left to the store's own
-retention rules.
+No read lists all the batches ever written, and a read of some days opens only the folders of those days. A table has
+one writer at a time. Folders that a later snapshot has superseded are left to the store's own retention rules.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from accessgov.sources.filesystem import Location
-from accessgov.sources.workspace import replacing
+from accessgov.sources.workspace import materialize, replacing
 
 _COMPLETE = "_COMPLETE"
 
@@ -29,82 +31,144 @@ def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, how)
 
 
-class _BatchFolders:
-    """The complete ``batch=n`` folders below one path."""
+def _next_number(is_complete: Callable[[int], bool]) -> int:
+    """The number after that of the last complete batch, found by doubling and halving."""
+    if not is_complete(1):
+        return int(is_complete(0))
+    known = 1
+    while is_complete(2 * known):
+        known *= 2
+    return bisect_left(range(2 * known), True, known + 1, key=lambda number: not is_complete(number))
+
+
+def _days_in(folder: Location, column: str) -> list[date]:
+    names = (name.partition("=") for name in folder.names())
+    return sorted(date.fromisoformat(day) for name, _, day in names if name == column)
+
+
+def _read(spark: SparkSession, path: str, schema: str, folders: Sequence[str]) -> DataFrame:
+    """The rows in some folders of a table, with their ``batch``."""
+    reader = spark.read.schema(f"{schema}, batch bigint")
+    rows = reader.option("basePath", path).parquet(*folders) if folders else reader.parquet().limit(0)
+    return rows.select(*StructType.fromDDL(schema).names, "batch")
+
+
+class BatchFolders:
+    """The ``batch=n`` folders below one path."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._fields = StructType.fromDDL(schema).fields
 
-    def numbers(self, before: int | None = None) -> list[int]:
+    def has(self, number: int) -> bool:
+        """Whether this batch is complete."""
+        return self._marker(number).exists()
+
+    def numbers(self) -> list[int]:
+        """All complete batches, ascending, for a table whose batches are few."""
         markers = Location(self._spark, self._path).glob(f"batch=*/{_COMPLETE}")
-        found = sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
-        return [number for number in found if before is None or number < before]
-
-    def write(self, number: int, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
-        folder = self._folder(number)
-        marker = Location(self._spark, f"{folder}/{_COMPLETE}")
-        if not marker.exists():
-            columns = [field.name for field in self._fields]
-            replacing(rows.select(*columns), folder).parquet(folder, partitionBy=list(split_by))
-            marker.write_text("")
-
-    def read(self, numbers: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, batch bigint")
-        if numbers:
-            rows = reader.option("basePath", self._path).parquet(*map(self._folder, numbers))
-        else:
-            rows = reader.parquet().limit(0)
-        return rows.select(*(field.name for field in self._fields), "batch")
+        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+
+    def write(self, number: int, rows: DataFrame, day: Column | None = None) -> None:
+        """Write a batch unless it is complete, with a folder for each ``day`` if that is given."""
+        if not self.has(number):
+            rows, folder = rows.select(*StructType.fromDDL(self._schema).names), self._folder(number)
+            if day is None:
+                replacing(rows, folder).parquet(folder)
+            else:
+                by_day = rows.withColumn("day", day).hint("rebalance", "day")
+                replacing(by_day, folder).partitionBy("day").parquet(folder)
+            self._marker(number).write_text("")
+
+    def read(self, numbers: Iterable[int], since: date | None = None) -> DataFrame:
+        """The rows of these batches, with their ``batch``; for batches written by day, maybe only ``since`` one."""
+        folders = list(map(self._folder, numbers))
+        if since is not None:
+            days = {folder: _days_in(Location(self._spark, folder), "day") for folder in folders}
+            folders = [f"{folder}/day={day}" for folder in folders for day in days[folder] if day >= since]
+        return _read(self._spark, self._path, self._schema, folders)
 
     def _folder(self, number: int) -> str:
         return f"{self._path}/batch={number}"
 
+    def _marker(self, number: int) -> Location:
+        return Location(self._spark, f"{self._folder(number)}/{_COMPLETE}")
 
-class AppendTable:
-    """A table to which batches only add rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: Sequence[str] = ()):
-        self._folders = _BatchFolders(spark, path, schema)
-        self._split_by = split_by
+class DailyTable:
+    """A table to which batches only add rows, kept first by the date in ``day_column`` and then by batch."""
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        return self._folders.numbers(before)
+    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str = "day"):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self.day_column = day_column
+
+    def days(self) -> list[date]:
+        """The days that have a folder, ascending."""
+        return _days_in(Location(self._spark, self._path), self.day_column)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add rows, unless the table has this batch already."""
-        self._folders.write(batch, rows, self._split_by)
+        if not self._marker(batch).exists():
+            numbered = rows.select(*StructType.fromDDL(self._schema).names, F.lit(batch).alias("batch"))
+            # This replaces only what a stopped attempt at the same batch has left.
+            writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(self.day_column, "batch").parquet(self._path)
+            self._marker(batch).write_text("")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one."""
-        return self._folders.read(self.batches(before)).drop("batch")
+    def read(self, before: int | None = None, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows of all batches or of those before the given one, and of all days or of the given ones."""
+        before = _next_number(lambda number: self._marker(number).exists()) if before is None else before
+        chosen = self.days() if days is None else sorted(set(days).intersection(self.days()))
+        rows = _read(self._spark, self._path, self._schema, list(map(self._folder, chosen)))
+        return rows.filter(F.col("batch") < before).drop("batch")
 
-    def added_in(self, batch: int) -> DataFrame:
-        """The rows of one complete batch."""
-        return self._folders.read([batch]).drop("batch")
+    def added_in(self, batch: int, days: Iterable[date]) -> DataFrame:
+        """The rows that one complete batch added to the given days."""
+        folders = (f"{self._folder(day)}/batch={batch}" for day in days)
+        written = [folder for folder in folders if Location(self._spark, folder).exists()]
+        return _read(self._spark, self._path, self._schema, written).drop("batch")
+
+    def _folder(self, day: date) -> str:
+        return f"{self._path}/{self.day_column}={day}"
+
+    def _marker(self, batch: int) -> Location:
+        return Location(self._spark, f"{self._path}/{_COMPLETE}/batch={batch}")
 
 
 class KeyedTable:
     """A table with one row per key: a snapshot, and the batches of changed rows that came after it.
 
-    A batch costs only its own size to write. Nulls in a key are equal.
+    A batch costs only its own size to write. Nulls in a key are equal. A table that holds history should say up to
+    which ``day`` each row matters; its snapshots are then kept by that day, and a read can leave out the past.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        self._snapshots = _BatchFolders(spark, f"{path}/snapshots", schema)
-        self._changes = _BatchFolders(spark, f"{path}/changes", f"{schema}, removed boolean")
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], day: Column | None = None):
+        self._snapshots = BatchFolders(spark, f"{path}/snapshots", schema)
+        self._changes = BatchFolders(spark, f"{path}/changes", f"{schema}, removed boolean")
         self._key = list(key)
+        self._day = None if day is None else F.coalesce(F.to_date(day), F.lit(date.max.isoformat()).cast("date"))
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch; 0 for a table that was never written."""
-        return max(self._snapshots.numbers() + self._changes.numbers(), default=-1) + 1
+        return _next_number(lambda number: self._changes.has(number) or self._snapshots.has(number))
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make these rows the whole table, unless it has a snapshot of this batch already."""
-        self._snapshots.write(batch, rows)
+        self._snapshots.write(batch, rows, self._day)
+
+    def align(self, rows: DataFrame) -> None:
+        """Make these rows the whole table by writing, as the next batch, only what differs, if anything does."""
+        if (batch := self.next_batch()) == 0:
+            self.replace(batch, rows)
+            return
+        stored = self.read()
+        both = rows.select(*stored.columns, F.lit(1).alias("sign")).union(stored.withColumn("sign", F.lit(-1)))
+        difference = materialize(both.groupBy(*stored.columns).agg(F.sum("sign").alias("sign")).filter("sign != 0"))
+        if not difference.isEmpty():
+            self.upsert(batch, difference.filter("sign > 0"), withdrawn=difference.filter("sign < 0"))
 
     def upsert(self, batch: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Insert or replace rows, unless the table has this batch already.
@@ -116,36 +180,47 @@ class KeyedTable:
             gone = _match(withdrawn.select(*self._key), rows.select(*self._key), "left_anti")
             changes = changes.unionByName(gone.withColumn("removed", F.lit(True)), allowMissingColumns=True)
         self._changes.write(batch, changes)
-        if len(self._layers(batch + 1)[1]) >= CHANGES_PER_SNAPSHOT:
+        snapshot, later = self._layers(batch + 1)
+        # A first batch tends to bring a backlog, which should be put away by day at once.
+        if len(later) >= CHANGES_PER_SNAPSHOT or (self._day is not None and not snapshot):
             self.replace(batch, self.read(before=batch + 1))
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, among: DataFrame | None = None, since: date | None = None) -> DataFrame:
         """The table as it is, or as it was before the given batch.
 
         ``among`` has some or all of the key's columns and limits the result to their values. It is applied at the
-        scans, so that looking up a few keys shuffles nothing else.
+        scans, so that looking up a few keys shuffles nothing else. ``since`` leaves out the rows of earlier days.
         """
 
-        def scan(folders: _BatchFolders, numbers: list[int]) -> DataFrame:
-            rows = folders.read(numbers)
+        def narrowed(rows: DataFrame) -> DataFrame:
             return rows if among is None else _match(rows, among.distinct(), "left_semi")
 
-        snapshot, later = self._layers(before)
-        base = scan(self._snapshots, snapshot).drop("batch")
+        snapshot, later = self._layers(self.next_batch() if before is None else before)
+        base = narrowed(self._snapshots.read(snapshot, since)).drop("batch")
         if not later:
             return base
-        latest = changes = scan(self._changes, later)
-        if len(later) > 1:
-            values = F.struct(*(name for name in changes.columns if name not in self._key))
-            latest = changes.groupBy(*self._key).agg(F.max_by(values, "batch").alias("row")).select(*self._key, "row.*")
-        present = latest.filter(~F.col("removed")).select(*base.columns)
+        changes = narrowed(self._changes.read(later))
+        present = self._latest(changes, later).filter(~F.col("removed")).select(*base.columns)
+        if since is not None:
+            present = present.filter(self._day >= since.isoformat())
         return _match(base, changes.select(*self._key), "left_anti").unionByName(present)
 
-    def changed_in(self, batch: int) -> DataFrame:
-        """The rows that one complete batch inserted or replaced."""
-        return self._changes.read([batch]).filter(~F.col("removed")).drop("removed", "batch")
+    def changes(self, batches: range) -> DataFrame:
+        """For each key that these complete batches of changes touched, its last row and whether it was ``removed``."""
+        return self._latest(self._changes.read(batches), batches).drop("batch")
+
+    def _latest(self, changes: DataFrame, batches: Sequence[int]) -> DataFrame:
+        if len(batches) <= 1:
+            return changes
+        values = F.struct(*(name for name in changes.columns if name not in self._key))
+        return changes.groupBy(*self._key).agg(F.max_by(values, "batch").alias("row")).select(*self._key, "row.*")
 
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
+    def _layers(self, before: int) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the batches of changes after it."""
-        snapshot = self._snapshots.numbers(before)[-1:]
-        return snapshot, [number for number in self._changes.numbers(before) if not snapshot or number > snapshot[0]]
+        later = []
+        for number in reversed(range(before)):
+            if self._snapshots.has(number):
+                return [number], later
+            if self._changes.has(number):
+                later.append(number)
+        return [], later

@@ -17,8 +17,13 @@ class TicketStore:
         self._table = KeyedTable(spark, f"{folder}/tickets", TABLES["remediation_tickets"], ["ticket_id"])
 
     def load(self, tickets: DataFrame) -> None:
-        """Start from the service desk's table. A store that has been loaded stays as it is."""
-        self._table.replace(0, tickets)
+        """Take in the service desk's tickets that are new or have changed. One that is stored as closed stays so."""
+        if (batch := self._table.next_batch()) == 0:
+            self._table.replace(batch, tickets)
+        else:
+            stored = self.read()
+            unsettled = tickets.join(stored.dropna(subset="closed_at"), "ticket_id", "left_anti")
+            self._table.upsert(batch, unsettled.select(*stored.columns).exceptAll(stored.filter("closed_at IS NULL")))
 
     def sync(self, findings: DataFrame, now: datetime) -> DataFrame:
         """Close and create tickets as the findings demand, and return the action taken for each."""

@@ -1,6 +1,6 @@
 """Jobs that follow the feeds with Structured Streaming.
 
 An audit may not drop a record for being late, and nothing bounds how late one can be, so no job has a watermark.
-Spark's state store would then grow for ever; instead each job keeps what it must remember in stored tables. A batch
-searches them for the keys that it touches, and writes only the rows that it changes.
+Yet no batch pays for the history before it. A job that needs one winning record per key keeps it in Spark's state
+store. A job that needs time lines keeps them by day, and reads only the days that its batch can affect.
 """

@@ -8,7 +8,7 @@ from accessgov.functions.text import blank_to_null
 from accessgov.operators import feeds
 from accessgov.scale.concurrency import side_by_side
 from accessgov.sources.schemas import TABLES
-from accessgov.stores.tables import AppendTable
+from accessgov.stores.tables import DailyTable
 from accessgov.streaming.job import FeedJob, append_unseen
 
 _SCHEMA = f"{TABLES['connection_updates']}, lag_seconds bigint, disposition string, arrival_date date"
@@ -19,8 +19,8 @@ class UpdateArchive(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.archive = AppendTable(spark, f"{folder}/archive", _SCHEMA, split_by=["arrival_date"])
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", _SCHEMA)
+        self.archive = DailyTable(spark, f"{folder}/archive", _SCHEMA, "arrival_date")
+        self.quarantine = DailyTable(spark, f"{folder}/quarantine", _SCHEMA, "arrival_date")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         disposition = (
@@ -37,9 +37,7 @@ class UpdateArchive(FeedJob):
         )
         accepted = F.col("disposition") == "accepted"
         parts = {self.archive: judged.filter(accepted), self.quarantine: judged.filter(~accepted)}
-        side_by_side(
-            self._spark, lambda table: append_unseen(table, batch, parts[table], "update_id", "arrival_date"), parts
-        )
+        side_by_side(self._spark, lambda table: append_unseen(table, batch, parts[table], "update_id"), parts)
 
     def result(self) -> DataFrame:
         """What became of each update, and how long it took to arrive."""

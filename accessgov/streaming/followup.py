@@ -15,8 +15,8 @@ from accessgov.scale.joins import lookup
 from accessgov.scale.sequences import with_running
 from accessgov.scale.totals import stack
 from accessgov.sources.workspace import materialize
-from accessgov.stores.tables import AppendTable, KeyedTable
-from accessgov.streaming.job import FeedJob, append_unseen
+from accessgov.stores.tables import DailyTable, KeyedTable
+from accessgov.streaming.job import FeedJob, append_unseen, days_of, first_day
 
 FOLLOWUP_TIME = timedelta(days=7)
 
@@ -55,14 +55,18 @@ def count_followups(proposals: DataFrame, confirmations: DataFrame, within: time
 
 
 class ReclassificationFollowup(FeedJob):
-    """Follows both feeds. Either side may come first: each batch recounts the proposals that it touches."""
+    """Follows both feeds. Either side may come first: each batch recounts the proposals that it touches.
+
+    For that it reads the proposals from a week before its earliest confirmation on, and the confirmations of the
+    week after each touched proposal.
+    """
 
     feeds = ("app_updates", "connection_updates")
 
     def __init__(self, spark: SparkSession, folder: str, current_apps: DataFrame):
         super().__init__(spark, folder)
-        self._confirmations = AppendTable(spark, f"{folder}/confirmations", _CONFIRMATIONS)
-        self._proposals = KeyedTable(spark, f"{folder}/proposals", _PROPOSALS, ["update_id"])
+        self._confirmations = DailyTable(spark, f"{folder}/confirmations", _CONFIRMATIONS)
+        self._proposals = KeyedTable(spark, f"{folder}/proposals", _PROPOSALS, ["update_id"], day=F.col("raised_at"))
         is_high = F.col("data_sensitivity").eqNullSafe("HIGH")
         self._not_high = materialize(current_apps.filter(~is_high).select("app_id"))
 
@@ -75,15 +79,18 @@ class ReclassificationFollowup(FeedJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         confirming = rows.filter(~F.col("is_proposal")).select(*_EVENT, F.to_date("changed_at").alias("day"))
-        confirmed = append_unseen(self._confirmations, batch, confirming, "update_id", "day")
+        confirmed = append_unseen(self._confirmations, batch, confirming, "update_id")
+        reach = F.col("changed_at") - duration(FOLLOWUP_TIME)
+        spans = confirmed.groupBy("app_id").agg(F.min(reach).alias("earliest"), F.max("changed_at").alias("latest"))
+        known = self._proposals.read(before=batch, since=first_day(confirmed, reach))
+        followed = lookup(known, spans, "app_id", "inner").filter(F.expr("raised_at BETWEEN earliest AND latest"))
+
         proposed = rows.filter("is_proposal").select("update_id", "app_id", F.col("changed_at").alias("raised_at"))
-        known = self._proposals.read(before=batch).select(*proposed.columns)
-        touched = materialize(
-            lookup(proposed, self._not_high, "app_id", "left_semi")
-            .unionByName(lookup(known, confirmed.select("app_id").distinct(), "app_id", "left_semi"))
-            .distinct()
-        )
-        confirmations = self._confirmations.read(before=batch + 1)
+        new = lookup(proposed, self._not_high, "app_id", "left_semi")
+        touched = materialize(new.unionByName(followed.select(*proposed.columns)).distinct())
+        week = [timedelta(days) for days in range(FOLLOWUP_TIME.days + 1)]
+        days = (day + later for day in days_of(touched, "raised_at") for later in week)
+        confirmations = self._confirmations.read(batch + 1, days)
         relevant = lookup(confirmations, touched.select("app_id").distinct(), "app_id", "left_semi")
         self._proposals.upsert(batch, count_followups(touched, relevant))
 

@@ -10,7 +10,7 @@ from accessgov.operators.cleaning import with_review_age
 from accessgov.scale.joins import lookup
 from accessgov.scale.totals import add_up
 from accessgov.sources.workspace import materialize
-from accessgov.stores.tables import AppendTable, KeyedTable
+from accessgov.stores.tables import DailyTable, KeyedTable
 from accessgov.streaming.job import FeedJob, append_unseen
 
 _KEY = ["hour_start", "risk_range"]
@@ -26,7 +26,7 @@ class HourlyRisk(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, current_apps: DataFrame):
         super().__init__(spark, folder)
-        self._counted = AppendTable(spark, f"{folder}/counted", _RECORDS)
+        self._counted = DailyTable(spark, f"{folder}/counted", _RECORDS)
         self._hours = KeyedTable(spark, f"{folder}/hours", _HOURS, _KEY)
         self._levels = materialize(current_apps.select("app_id", risk.app_level().alias("app_level")))
 
@@ -41,7 +41,7 @@ class HourlyRisk(FeedJob):
             "is_stale",
             day.alias("day"),
         )
-        fresh = append_unseen(self._counted, batch, records, "update_id", "day")
+        fresh = append_unseen(self._counted, batch, records, "update_id")
         added = materialize(
             lookup(fresh, self._levels, "app_id")
             .groupBy("hour_start", risk.risk_class("app_level", "level").alias("risk_range"))

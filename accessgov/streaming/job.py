@@ -1,38 +1,53 @@
 """What all streaming jobs share: reading a feed, taking each batch exactly once, and resuming."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from accessgov.session import configured
 from accessgov.sources.schemas import TABLES
 from accessgov.sources.workspace import scratch_scope
-from accessgov.stores.tables import AppendTable
+from accessgov.stores.tables import DailyTable
 
+# State lives on disk, and a batch saves only its own changes of it, so it may grow without slowing the batches.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLES[table])
+
+def read_files(spark: SparkSession, schema: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark would skip a file that is dated a week before the newest it has seen.
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def append_unseen(table: AppendTable, batch: int, rows: DataFrame, id_column: str, day_column: str) -> DataFrame:
+def days_of(rows: DataFrame, time: Column | str) -> list[date]:
+    """The days on which the rows have the given time."""
+    return [day for (day,) in rows.select(F.to_date(time)).distinct().collect()]
+
+
+def first_day(rows: DataFrame, time: Column) -> date:
+    """The earliest day of the given time; the last day there is if there are no rows."""
+    return rows.agg(F.min(F.to_date(time))).first()[0] or date.max
+
+
+def append_unseen(table: DailyTable, batch: int, rows: DataFrame, id_column: str) -> DataFrame:
     """Append, once each, the rows whose id the table does not have yet, and return them.
 
-    A redelivered row is an exact copy and so has its original's day. Only the days that the batch spans are
-    searched; Parquet statistics skip the files of all others.
+    A redelivered row is an exact copy and so has its original's day. Only the days of the batch are searched.
     """
-    fresh = rows.distinct()
-    if table.batches(before=batch):
-        first, last = rows.agg(F.min(day_column), F.max(day_column)).first()
-        seen = table.read(before=batch).filter(F.col(day_column).between(first, last))
-        fresh = fresh.join(seen, id_column, "left_anti")
-    table.append(batch, fresh)
-    return table.added_in(batch)
+    days = days_of(rows, table.day_column)
+    table.append(batch, rows.distinct().join(table.read(batch, days), id_column, "left_anti"))
+    return table.added_in(batch, days)
 
 
 class FeedJob(ABC):
@@ -81,6 +96,7 @@ class FeedJob(ABC):
             self.process(rows, epoch + 1)
 
     def _start(self, feeds_dir: str, files_per_batch: int | None, **trigger) -> StreamingQuery:
-        streams = (read_feed(self._spark, feed, f"{feeds_dir}/{feed}", files_per_batch) for feed in self.feeds)
-        writer = self.events(*streams).writeStream.foreachBatch(self._take_batch)
-        return writer.option("checkpointLocation", self._progress).trigger(**trigger).start()
+        streams = (read_files(self._spark, TABLES[feed], f"{feeds_dir}/{feed}", files_per_batch) for feed in self.feeds)
+        writer = self.events(*streams).writeStream.outputMode("update").foreachBatch(self._take_batch)
+        with configured(self._spark, _STATE_STORE):
+            return writer.option("checkpointLocation", self._progress).trigger(**trigger).start()

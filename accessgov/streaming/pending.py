@@ -10,62 +10,84 @@ from accessgov.functions.dates import duration, moment
 from accessgov.operators import feeds
 from accessgov.scale.joins import lookup
 from accessgov.scale.sequences import state_periods
-from accessgov.sources.workspace import materialize
-from accessgov.stores.tables import AppendTable, KeyedTable
-from accessgov.streaming.job import FeedJob
+from accessgov.sources.filesystem import Location
+from accessgov.sources.workspace import materialize, materialize_each
+from accessgov.stores.tables import DailyTable, KeyedTable
+from accessgov.streaming.job import FeedJob, append_unseen, first_day
 
 PATIENCE = timedelta(days=7)
+PENDING = "PENDING"
 
 _KEY = ["connection_id", "pending_since"]
-_CHANGES = "connection_id string, changed_at timestamp_ntz, update_id bigint, app_id string, state string"
+_CHANGES = "connection_id string, changed_at timestamp_ntz, update_id bigint, app_id string, state string, day date"
 _SPELLS = (
     "connection_id string, pending_since timestamp_ntz, app_id string, "
     "timeout_at timestamp_ntz, resolved_at timestamp_ntz"
 )
 
 
-def long_spells(changes: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
-    """The unbroken runs of pending states that have not ended, or did so only after their ``timeout_at``."""
-    periods = state_periods(feeds.last_per_instant(changes, "state", "app_id"), "connection_id")
-    spells = periods.filter(F.col("state") == "PENDING").select(
-        "connection_id",
-        F.col("valid_from").alias("pending_since"),
-        "app_id",
-        (F.col("valid_from") + duration(patience)).alias("timeout_at"),
-        F.col("valid_to").alias("resolved_at"),
+def pending_spells(events: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
+    """The unbroken runs of pending states, given one ``state`` and ``app_id`` per connection and ``valid_from``."""
+    return (
+        state_periods(events, "connection_id")
+        .filter(F.col("state") == PENDING)
+        .select(
+            "connection_id",
+            F.col("valid_from").alias("pending_since"),
+            "app_id",
+            (F.col("valid_from") + duration(patience)).alias("timeout_at"),
+            F.col("valid_to").alias("resolved_at"),
+        )
     )
-    return spells.filter(F.isnull("resolved_at") | (F.col("resolved_at") > F.col("timeout_at")))
 
 
 class PendingTimeouts(FeedJob):
     """Raises an alert for each spell that has timed out by the ``clock``.
 
-    A late update can split, join or end spells, so those of the connections in a batch are derived anew from their
-    whole history, and alerts that no longer hold are withdrawn.
+    A late update can split, join or end spells. Those of a connection are derived anew from its earliest change in the
+    batch on, for which the spell then under way stands in for all that went before. Alerts that no longer hold are
+    withdrawn.
     """
 
     def __init__(self, spark: SparkSession, folder: str, clock: Callable[[], datetime] = datetime.now):
         super().__init__(spark, folder)
-        self._changes = AppendTable(spark, f"{folder}/state_changes", _CHANGES)
-        self._spells = KeyedTable(spark, f"{folder}/spells", _SPELLS, _KEY)
+        self._changes = DailyTable(spark, f"{folder}/state_changes", _CHANGES)
+        self._spells = KeyedTable(spark, f"{folder}/spells", _SPELLS, _KEY, day=F.col("resolved_at"))
         self._alerts = KeyedTable(spark, f"{folder}/alerts", _SPELLS, _KEY)
+        self._last_tick = Location(spark, f"{folder}/_LAST_TICK")
         self._clock = clock
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._changes.append(batch, feeds.state_changes(rows).distinct())
-        touched = self._changes.added_in(batch).select("connection_id").distinct()
-        history = lookup(self._changes.read(before=batch + 1), touched, "connection_id", "left_semi")
-        earlier = self._spells.read(before=batch, among=touched)
-        self._spells.upsert(batch, long_spells(history), withdrawn=earlier)
+        changes = feeds.state_changes(rows).withColumn("day", F.to_date("changed_at"))
+        fresh = append_unseen(self._changes, batch, changes, "update_id")
+        touched = materialize(fresh.groupBy("connection_id").agg(F.min("changed_at").alias("since")))
+        since, earliest = F.col("since"), first_day(touched, F.col("since"))
+
+        stored = self._spells.read(before=batch, among=touched.select("connection_id"), since=earliest)
+        recent = self._changes.read(batch + 1, [day for day in self._changes.days() if day >= earliest])
+        later = lookup(recent, touched, "connection_id", "inner").filter(F.col("changed_at") >= since)
+        affected, events = materialize_each(
+            lookup(stored, touched, "connection_id", "inner").filter(F.coalesce("resolved_at", since) >= since),
+            feeds.last_per_instant(later, "state", "app_id"),
+        )
+        under_way = affected.filter(F.col("pending_since") < since).select(*_KEY, F.lit(PENDING), "app_id")
+        self._spells.upsert(batch, pending_spells(events.union(under_way)), withdrawn=affected)
 
     def pass_time(self) -> None:
-        """Alert on the spells that have timed out by now, whether or not anything has arrived."""
-        due = self._spells.read().filter(F.col("timeout_at") < moment(self._clock()))
-        raised = self._alerts.read()
-        both = due.withColumn("sign", F.lit(1)).unionByName(raised.withColumn("sign", F.lit(-1)))
-        difference = materialize(both.groupBy(*due.columns).agg(F.sum("sign").alias("sign")).filter("sign != 0"))
-        if not difference.isEmpty():
-            self._alerts.upsert(self._alerts.next_batch(), difference.filter("sign > 0"), difference.filter("sign < 0"))
+        """Look at the spells that have changed or timed out since the last tick, whether or not anything arrived."""
+        seen, _, time = (self._last_tick.read_text() if self._last_tick.exists() else "").partition(" ")
+        then = datetime.fromisoformat(time) if time else datetime.min + PATIENCE
+        now, batch = max(self._clock(), then), self._spells.next_batch()
+
+        old_enough = F.col("pending_since") < moment(now - PATIENCE)
+        changed = self._spells.changes(range(max(int(seen or 0), 1), batch)).filter(old_enough)
+        matured = self._spells.read(batch, since=then.date()).filter(F.col("pending_since") >= moment(then - PATIENCE))
+        timed_out = old_enough & (F.isnull("resolved_at") | (F.col("resolved_at") > F.col("timeout_at")))
+        candidates = changed.filter(~F.col("removed")).drop("removed").unionByName(matured)
+        due = materialize(candidates.filter(timed_out).distinct())
+        if not (due.isEmpty() and changed.isEmpty()):
+            self._alerts.upsert(self._alerts.next_batch(), due, withdrawn=changed)
+        self._last_tick.write_text(f"{batch} {now.isoformat()}")
 
     def result(self) -> DataFrame:
         """The alerts that hold."""

@@ -12,6 +12,7 @@ from accessgov.operators.cleaning import with_review_age
 from accessgov.operators.gaps import GAP_KEY
 from accessgov.operators.remediation import QUEUE_SCHEMA, apply_rules, is_critical
 from accessgov.policy import RemediationRules
+from accessgov.scale.concurrency import side_by_side
 from accessgov.sources.workspace import materialize
 from accessgov.stores.tables import KeyedTable
 from accessgov.streaming.job import FeedJob
@@ -20,7 +21,10 @@ _SCHEMA = f"{QUEUE_SCHEMA}, detected_at timestamp_ntz, update_id bigint"
 
 
 class RemediationStream(FeedJob):
-    """Keeps in ``queue`` one entry per gap, from the first record to show it, and in ``tickets`` the critical ones."""
+    """Keeps in ``queue`` one entry per gap, from the first record to show it, and in ``tickets`` the critical ones.
+
+    The state store knows each gap's first record, so a batch writes to both tables without reading either.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, current_apps: DataFrame, rules: RemediationRules):
         super().__init__(spark, folder)
@@ -29,26 +33,33 @@ class RemediationStream(FeedJob):
         self._facts = materialize(gaps.app_facts(current_apps))
         self._rules = rules
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        key, arrival = F.struct(*GAP_KEY).alias("key"), F.struct("detected_at", "update_id")
-        entries = materialize(self._entries(rows))
-        queued = self.queue.read(before=batch, among=entries.select(*GAP_KEY))
-        compared = entries.select("*", key).join(queued.select(key, arrival.alias("known_since")), "key", "left")
-        self.queue.upsert(batch, compared.filter(F.isnull("known_since") | (arrival < F.col("known_since"))))
+    def events(self, *streams: DataFrame) -> DataFrame:
+        """The faults that are the first of their gap so far, and whether each ``replaces`` an earlier batch's."""
+        (feed,) = streams
+        records = with_review_age(feeds.logged_records(feed), F.to_date("arrived_at"))
+        # In a stream this is the time of the batch, which stays the same if the batch is run again.
+        this_batch = F.current_timestamp()
+        same_gap = ["gap_type", "app_id", "value"]
+        firsts = (
+            gaps.connection_faults(records)
+            .withColumns({"detected_at": F.col("arrived_at"), "batch": this_batch})
+            .groupBy(*same_gap)
+            .agg(
+                F.min(F.struct("detected_at", "update_id", "level", "batch")).alias("first"),
+                (F.min("batch") != F.max("batch")).alias("replaces"),
+            )
+        )
+        return firsts.filter(F.col("first.batch") == this_batch).select(*same_gap, "first.*", "replaces")
 
+    def process(self, rows: DataFrame, batch: int) -> None:
+        described = gaps.describe(gaps.rate_faults(rows, self._facts))
+        entries = materialize(apply_rules(described, self._rules, F.to_date("detected_at")))
         # A record that was delivered out of turn replaces an entry, and may thereby take its ticket back.
-        raised = self.queue.changed_in(batch)
-        replaced = self.tickets.read(before=batch, among=raised.select(*GAP_KEY))
-        self.tickets.upsert(batch, raised.filter(is_critical()), withdrawn=replaced)
+        changes = {
+            self.queue: (entries, None), self.tickets: (entries.filter(is_critical()), entries.filter("replaces"))
+        }
+        side_by_side(self._spark, lambda table: table.upsert(batch, *changes[table]), changes)
 
     def result(self) -> DataFrame:
         """The queue, with the time at which each entry was detected."""
         return self.queue.read().drop("update_id")
-
-    def _entries(self, rows: DataFrame) -> DataFrame:
-        records = with_review_age(feeds.logged_records(rows), F.to_date("arrived_at"))
-        first = F.min(F.struct(F.col("arrived_at").alias("detected_at"), "update_id", "level")).alias("first")
-        same_gap = ["gap_type", "app_id", "value"]
-        faults = gaps.connection_faults(records).groupBy(*same_gap).agg(first).select(*same_gap, "first.*")
-        described = gaps.describe(gaps.rate_faults(faults, self._facts))
-        return apply_rules(described, self._rules, F.to_date("detected_at"))

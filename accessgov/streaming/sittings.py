@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from accessgov.functions.dates import duration, time_slot
 from accessgov.functions.numbers import totals
 from accessgov.sources.workspace import materialize
-from accessgov.stores.tables import AppendTable, KeyedTable
-from accessgov.streaming.job import FeedJob, append_unseen
+from accessgov.stores.tables import DailyTable, KeyedTable
+from accessgov.streaming.job import FeedJob, append_unseen, first_day
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -62,19 +62,21 @@ class ReviewSittings(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counted = AppendTable(spark, f"{folder}/counted", _REVIEWS)
-        self._sittings = KeyedTable(spark, f"{folder}/sittings", _SITTINGS, ["reviewer", "started_at"])
+        self._counted = DailyTable(spark, f"{folder}/counted", _REVIEWS)
+        key = ["reviewer", "started_at"]
+        self._sittings = KeyedTable(spark, f"{folder}/sittings", _SITTINGS, key, day=F.col("ended_at"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         day = F.to_date("completed_at")
         reviews = rows.select("review_id", "reviewer", "completed_at", "outcome", "accounts", day.alias("day"))
-        fresh = as_sittings(append_unseen(self._counted, batch, reviews, "review_id", "day"))
+        fresh = as_sittings(append_unseen(self._counted, batch, reviews, "review_id"))
         pause = duration(LONGEST_PAUSE)
         reach = fresh.groupBy("reviewer").agg(
             (F.min("started_at") - pause).alias("earliest"), (F.max("ended_at") + pause).alias("latest")
         )
         within = (F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest"))
-        stored = self._sittings.read(before=batch, among=fresh.select("reviewer"))
+        since = first_day(fresh, F.col("started_at") - pause)
+        stored = self._sittings.read(before=batch, among=fresh.select("reviewer"), since=since)
         nearby = materialize(stored.join(reach, "reviewer").filter(within).drop("earliest", "latest"))
         self._sittings.upsert(batch, join_sittings(fresh.unionByName(nearby)), withdrawn=nearby)
 

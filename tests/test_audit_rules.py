@@ -136,7 +136,8 @@ def test_department_ratings_at_their_limits(estate):
         for active, stale in cases
         for number in range(20)
     ]
-    cards = departments.scorecard(departments.department_totals(*estate(apps, [*log, CONNECTION | {"app_id": "gone"}])))
+    inventory, connections = estate(apps, [*log, CONNECTION | {"app_id": "gone"}])
+    cards = departments.scorecard(departments.department_totals(inventory, gaps.per_application(connections)))
     expected = {str(case): rating for case, rating in cases.items()} | {"unconnected": "CRITICAL", "Finance": "AT RISK"}
     assert by_key(cards, "department", "risk_rating") == expected
 
@@ -144,7 +145,8 @@ def test_department_ratings_at_their_limits(estate):
 def test_the_summary_leaves_out_applications_with_a_null_in_their_key(estate):
     apps = [APP | {"data_sensitivity": "TBD"}, APP | {"app_id": "A2", "data_sensitivity": None}, APP | {"app_id": "A3"}]
     log = [STALE, CONNECTION | {"connection_id": None}, CONNECTION | {"app_id": "A2"}]
-    summary = metrics.app_summary(*estate(apps, log)).drop(*metrics.SUMMARY_KEY[1:])
+    inventory, connections = estate(apps, log)
+    summary = metrics.app_summary(inventory, gaps.per_application(connections)).drop(*metrics.SUMMARY_KEY[1:])
     assert summary.collect() == [("A1", 1, 2, 0, 1, "LOW", True)]
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from accessgov.errors import OutputError, PolicyError, SourceError
 from accessgov.functions.text import NULL_TOKENS
 from accessgov.policy import FieldRule, RemediationRule
-from accessgov.sources import csv_files, registry, rules, sheets
+from accessgov.sources import registry, rules, sheets
 from accessgov.sources.csv_files import export_csv, read_source_csv
 from accessgov.sources.folder import SourceFolder
 from accessgov.sources.schemas import CONNECTION_IDS
@@ -66,33 +66,34 @@ def test_an_empty_export_keeps_its_header(spark, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("*.csv")] == ["a,b\n"]
 
 
-@pytest.mark.parametrize("left_out", ["\r", "\r\n"], ids=["with line breaks", "without"])
-@pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
-def test_source_columns_are_taken_by_name(spark, tmp_path, line_end, encoding, left_out):
-    values = [text for text in TRICKY if not set(text) & set(left_out)]
-    with (tmp_path / "source.csv").open("w", newline="", encoding=encoding) as file:
-        csv.writer(file, lineterminator=line_end).writerows(
-            [("b", "extra", "a"), *((text, "x", "007") for text in values)]
-        )
+@pytest.mark.parametrize("values", [TRICKY, TRICKY[:6] + TRICKY[9:]], ids=["with line breaks", "without"])
+@pytest.mark.parametrize(
+    ("header_end", "line_end", "encoding"),
+    [("\n", "\n", "utf-8"), ("\r\n", "\r\n", "utf-8-sig"), ("\n", "\r\n", "utf-8")],
+    ids=["LF", "CRLF", "mixed"],
+)
+def test_source_columns_are_taken_by_name(spark, tmp_path, header_end, line_end, encoding, values):
+    quoted = ('"' + text.replace('"', '""') + '"' if set(text) & set(',"\r\n') else text for text in values)
+    content = f"b,extra,a{header_end}" + "".join(f"{text},x,007{line_end}" for text in quoted)
+    (tmp_path / "source.csv").write_bytes(content.encode(encoding))
     rows = read_source_csv(spark, str(tmp_path / "source.csv"), ["a", "b"])
     assert bag(rows) == bag(("007", text) for text in values)
 
 
-@pytest.mark.parametrize(("last_value", "is_split"), [('a "b", c', True), ("two\nlines", False)])
-def test_a_modest_file_is_split_unless_a_value_spans_lines(spark, configure, tmp_path, last_value, is_split):
+@pytest.mark.parametrize("last_value", ['a "b", c', "two\nlines"])
+def test_a_modest_file_is_split_even_if_a_value_spans_lines(spark, configure, tmp_path, last_value):
     configure("spark.sql.files.maxPartitionBytes", "1000")
     records = [(f"row {number}",) for number in range(1000)] + [(last_value,)]
     with (tmp_path / "source.csv").open("w", newline="") as file:
         csv.writer(file).writerows([("a",), *records])
     rows = read_source_csv(spark, str(tmp_path), ["a"])
     assert bag(rows) == bag(records)
-    assert (len(bag(rows.select(F.spark_partition_id()))) > 1) == is_split
+    assert max(bag(rows.select(F.spark_partition_id())).values()) < len(records) / 3
 
 
 @pytest.fixture
-def as_if_huge(configure, monkeypatch):
-    """Make every file too large for one task, and cut it into blocks shorter than some of its records."""
-    monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_BYTES", 0)
+def as_if_huge(configure):
+    """Cut every file into blocks shorter than some of its records."""
     configure("spark.sql.files.maxPartitionBytes", "150")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
@@ -122,6 +123,8 @@ def test_a_huge_file_may_have_stray_quotes_empty_lines_and_short_records(spark,
     ("text", "complaint"),
     [
         ('a,b\n3,"never closed\n4,5\n', "ends within a quoted value"),
+        ('a,b\n3,"see mail\n4,5\n6,"a later value"\n', "broken.csv has a stray quote"),
+        ("a,b\n3,4\r5\n", "broken.csv has a line that ends in CR alone"),
         ("a,b\n3,4,shifted\n", "the record of 3 has more values"),
         ("b,a\n4,3\n", "header does not conform"),
     ],
@@ -144,7 +147,7 @@ def test_a_short_record_is_filled_and_a_long_one_fails(spark, tmp_path, value):
     text = f'a,b\n1,"{value}"\n2\n3,"{value}",\n'
     (tmp_path / "short.csv").write_text(text)
     (tmp_path / "long.csv").write_text(f'{text}4,"{value}",shifted\n')
-    assert read_source_csv(spark, str(tmp_path / "short.csv"), ["b"]).collect() == [(value,), (None,), (value,)]
+    assert bag(read_source_csv(spark, str(tmp_path / "short.csv"), ["b"])) == bag([(value,), (None,), (value,)])
     with pytest.raises(Exception, match="the record of 4 has more values"):
         read_source_csv(spark, str(tmp_path / "long.csv"), ["a"]).count()
 
@@ -163,7 +166,7 @@ def test_a_folder_reports_missing_sources_and_columns(spark, tmp_path):
             folder.table(name)
     frame(spark, "email string", []).write.parquet(str(tmp_path / "staff_directory.parquet"))
     with pytest.raises(SourceError, match="department, job_role, manager_email, left_on"):
-        folder.check_tables()
+        folder.table("staff_directory")
 
 
 def parsed_sheets(spark, bodies):

@@ -184,6 +184,13 @@ def test_nothing_held_required_or_unsupported_is_recommended(spark, tmp_path):
     )
 
 
+def test_every_application_gets_what_its_peers_use_however_rarely(spark, tmp_path):
+    apps = [APP | {"app_id": f"A{n}"} for n in range(100)] + [APP | {"app_id": "alone", "environment": "Staging"}]
+    tables = {"connection_log": [{"app_id": "A0", "iam_product_id": "RARE"}], "iam_products": [{"product_id": "RARE"}]}
+    result = insights.recommend_products(spark, write_tables(tmp_path, app_inventory=apps, **tables))
+    assert bag(result) == bag((f"A{n}", 1, "RARE", 0.01, None) for n in range(1, 100))
+
+
 def test_planted_rubber_stampers_stand_out_from_their_peers(spark):
     # Made-up habits: minutes between reviews, the hour at which they start, the share approved, and their number.
     habits = {f"p{n}": (7, 9, 0.6, 60) for n in range(60)}

@@ -6,7 +6,7 @@ from html.parser import HTMLParser
 from accessgov.plans import publishing
 from accessgov.plans.statements import load_statements
 from accessgov.reports import pages
-from tests.helpers import bag, by_key, frame, run_sql
+from tests.helpers import APP, CONNECTION, bag, by_key, frame, run_sql, write_tables
 
 STATEMENTS = load_statements()
 
@@ -42,22 +42,27 @@ class Page(HTMLParser):
             self.figures[self._label] = self._text
 
 
+def rows_behind(index):
+    """The rows of all pages to which a list of pages leads, in the order of its links."""
+    page = Page(index)
+    targets = [index.parent / link for link in page.links if link.endswith(".htm")]
+    assert all((index.parent / link).resolve().name == "index.html" for link in page.links[: -len(targets) or None])
+    return [row for target in targets for row in rows_behind(target)] if targets else page.rows
+
+
 def test_a_long_table_is_cut_into_linked_pages_in_order(spark, tmp_path):
     # The markup is made up for the test; it must come out as text.
-    rows = [(n, '<script>alert("x")</script> & 100%') for n in range(25)]
+    rows = [(n, '<script>alert("x")</script> & 100%\n\\"') for n in range(25)]
     cells = {"No.": pages.text("n"), "Remark": pages.badge("remark")}
     table = pages.Table(frame(spark, "n int, remark string", rows[::-1]), ["n"], cells)
-    assert pages.write_long_table("A & B", table, str(tmp_path), rows_per_page=2) == 13
-    assert pages.write_long_table("A & B", table, str(tmp_path), rows_per_page=10) == 3
+    for rows_per_page, page_count in ((2, 13), (10, 3)):
+        assert pages.write_long_table("A & B", table, str(tmp_path), rows_per_page) == page_count
+        assert rows_behind(tmp_path / "index.html") == [(str(n), remark) for n, remark in rows]
     assert "first 24 rows" in pages.short_table("A", table, 24) and "first" not in pages.short_table("A", table, 25)
 
     sizes = by_key(pages.read_pages(spark, str(tmp_path)), "file", "row_count")
-    assert sizes == {"page=1/index.html": 10, "page=2/index.html": 10, "page=3/index.html": 5}
-    written = [Page(path) for path in sorted(tmp_path.glob("page=*/index.html"))]
-    assert [row for page in written for row in page.rows] == [(str(n), remark) for n, remark in rows]
-    assert not any("script" in page.tags for page in written)
-    neighbours = [[f"../page={n}/index.html" for n in numbers] for numbers in ([2], [1, 3], [2])]
-    assert [page.links[1:] for page in written] == neighbours
+    assert [sizes[name] for name in sorted(sizes)] == [3, 10, 10, 5]
+    assert not any("script" in Page(tmp_path / name).tags for name in sizes)
 
 
 def test_the_dashboard_shows_the_audit(spark, awkward_dir, tmp_path):
@@ -66,24 +71,25 @@ def test_the_dashboard_shows_the_audit(spark, awkward_dir, tmp_path):
         return bag(run_sql(awkward_dir, f"SELECT coalesce(COLUMNS(*)::VARCHAR, '') FROM ({chosen})"))
 
     listed = publishing.dashboard_report(spark, awkward_dir, output_dir=str(tmp_path)).collect()
-    shown = {row.file.split("/")[0]: Page(tmp_path / "dashboard" / row.file).rows for row in listed}
-    assert [len(rows) for rows in shown.values()] == [row.row_count for row in listed]
+    assert all(len(Page(tmp_path / "dashboard" / row.file).rows) == row.row_count for row in listed)
+    overview = Page(tmp_path / "dashboard" / "index.html")
+    shown = {link.split("/")[0]: rows_behind(tmp_path / "dashboard" / link) for link in overview.links}
     assert bag(shown["gaps"]) == expected("governance_gaps", "*")
     counts = "total_connections, active_connections, high_risk, stale"
     columns = f"app_id, app_name, owner, department, sensitivity_band, {counts}"
     assert bag(shown["applications"]) == expected("app_summary", columns)
     assert bag(row[:2] for row in shown["departments"]) == expected("department_scorecard", "department, risk_rating")
 
-    overview = Page(tmp_path / "dashboard" / "index.html")
     assert bag([[value.replace(",", "") for value in overview.figures.values()]]) == expected("governance_kpis", "*")
     assert bag(overview.rows[:20]) == expected("remediation_top20", "* EXCLUDE (deadline_days)")
-    assert overview.rows[20:] == shown["departments"]
-    assert sorted([*overview.links, "index.html"]) == sorted(row.file for row in listed)
+    assert overview.rows[20:] == shown["departments"] + shown["applications"] + shown["gaps"]
 
 
 def test_the_dashboard_of_an_empty_estate_is_its_overview(spark, empty_dir, tmp_path):
     listed = publishing.dashboard_report(spark, empty_dir, output_dir=str(tmp_path))
-    assert by_key(listed, "file", "row_count") == {"index.html": 0}
+    assert by_key(listed, "file", "row_count") == {
+        f"{folder}index.html": 0 for folder in ("", "applications/", "departments/", "gaps/")
+    }
     overview = Page(tmp_path / "dashboard" / "index.html")
     assert overview.links == [] and set(overview.figures.values()) == {"0"}
 
@@ -102,6 +108,15 @@ def test_the_executive_summary_adds_up_to_the_headline_figures(spark, awkward_di
     assert page.figures.keys() == {item for _, item in values}
 
 
+def test_the_weakest_departments_are_led_by_the_critical_one_without_coverage(spark, tmp_path):
+    apps = [APP | {"app_id": f"A{n}", "data_sensitivity": "HIGH"} for n in range(1, 4)]
+    apps += [apps[0] | {"app_id": "new", "department": "Ventures"}, APP | {"app_id": "idle", "department": "Archive"}]
+    log = [CONNECTION, CONNECTION | {"connection_status": "PENDING"}]
+    figures = publishing.executive_summary(spark, write_tables(tmp_path, app_inventory=apps, connection_log=log))
+    weakest = figures.filter("section LIKE '%weakest%'").orderBy("item_no").select("item", "value")
+    assert weakest.collect() == [("Ventures", 0.0), ("Finance", 50.0), ("Archive", 0.0)]
+
+
 def test_the_executive_summary_of_an_empty_estate(spark, empty_dir, tmp_path):
     publishing.executive_summary(spark, empty_dir, date(2026, 4, 1), str(tmp_path))
     page = Page(tmp_path / "executive_summary" / "2026-04" / "index.html")

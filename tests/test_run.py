@@ -4,16 +4,19 @@ import csv
 import json
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 import yaml
 
 from accessgov.cli import main
 from accessgov.errors import GovernanceError, IncompleteRunError
+from accessgov.plans.audit import gap_undocumented
 from accessgov.plans.run import CSV_REPORTS, DASHBOARD_DATA, OutputFolder, run_audit
 from accessgov.plans.statements import load_statements
 from accessgov.policy import GAP_TYPES, PRIORITIES
+from accessgov.sources.schemas import CONNECTION_COLUMNS
 from tests.awkward import awkward_tables
-from tests.helpers import assert_matches_sql, by_key, csv_records
+from tests.helpers import APP, CONNECTION, arrow_table, assert_matches_sql, by_key, csv_records, write_tables
 
 FIRST, SECOND = datetime(2026, 3, 2, 8), datetime(2026, 3, 9, 8)
 STATEMENTS = load_statements()
@@ -86,6 +89,16 @@ def test_an_unusable_source_fails_the_run_before_it_writes(spark, sources, tmp_p
     assert not (tmp_path / "reports").exists()
 
 
+@pytest.mark.parametrize("later_note", ["plain", '"quoted, later on"'])
+def test_a_stray_quote_fails_the_run_before_it_writes(spark, sources, tmp_path, later_note):
+    notes = {1: '"see mail', 900: later_note}
+    records = "".join(f"C{number},A1,IAM001,,,,{notes.get(number, '')}\n" for number in range(1000))
+    (sources / "connection_log.csv").write_text(f"{','.join(CONNECTION_COLUMNS)}\n{records}")
+    with pytest.raises(GovernanceError, match="connection_log.csv .* quote"):
+        run_audit(spark, str(sources), str(tmp_path / "reports"), FIRST)
+    assert not (tmp_path / "reports").exists()
+
+
 def test_the_command_line_publishes_sorted_reports_and_the_dashboard(spark, sources, tmp_path):
     reports = tmp_path / "reports"
     folders = ["--input", str(sources), "--output", str(reports)]
@@ -105,6 +118,10 @@ def test_the_command_line_publishes_sorted_reports_and_the_dashboard(spark, sour
         keys = list(map(order, csv_records(reports / name)))
         assert len(set(keys)) > 3 and keys == sorted(keys)
 
+    run_audit(spark, str(sources), str(reports), datetime(2026, 3, 16, 8))
+    titles = [page.read_text().partition("</title>")[0] for page in (reports / "dashboard").rglob("[ip]*.htm*")]
+    assert len(titles) == 7 and all(title.endswith("2026-03-16") for title in titles)
+
 
 def test_a_single_job_runs_on_the_source_files(spark, sources, awkward_dir, tmp_path):
     name, folders = "gap_stale_reviews", ["--input", str(sources), "--output", str(tmp_path)]
@@ -112,6 +129,15 @@ def test_a_single_job_runs_on_the_source_files(spark, sources, awkward_dir, tmp_
     assert_matches_sql(spark.read.parquet(str(tmp_path / name)), awkward_dir, STATEMENTS[name])
 
 
+def test_a_job_refuses_a_table_that_lacks_a_column(spark, tmp_path):
+    folder = write_tables(tmp_path, app_inventory=[APP])
+    pq.write_table(
+        arrow_table("connection_log", [CONNECTION]).drop("connection_status"), f"{folder}/connection_log.parquet"
+    )
+    with pytest.raises(GovernanceError, match="lacks the required columns connection_status"):
+        gap_undocumented(spark, folder)
+
+
 def test_the_command_line_reports_a_missing_source(spark, tmp_path, capsys):
     assert main(["job", "recurring_findings", "--input", str(tmp_path)], spark) == 1
     assert "remediation_tickets" in capsys.readouterr().err

@@ -16,7 +16,7 @@ from accessgov.scale.concurrency import side_by_side
 from accessgov.scale.joins import lookup
 from accessgov.sources.filesystem import Location
 from accessgov.sources.tables import MAX_SETTING_ROWS, setting_rows
-from accessgov.sources.workspace import materialize, scratch_folder, scratch_scope, shared_folder
+from accessgov.sources.workspace import Relay, materialize, scratch_folder, scratch_scope, shared_folder
 from tests.helpers import bag, by_key, frame, plan_of
 
 
@@ -217,3 +217,23 @@ def test_a_few_rows_do_not_make_a_large_table_shuffle(spark, configure):
 
 def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(spark, awkward_dir):
     assert "row_number(), 25, Partial" in plan_of(reviews.audit_sample(spark, awkward_dir))
+
+
+def test_the_headline_figures_scan_no_source_more_than_twice(spark, awkward_dir):
+    scans = [
+        line
+        for line in plan_of(audit.governance_kpis(spark, awkward_dir)).splitlines()
+        if line.startswith("ReadSchema")
+    ]
+    assert sum("connection_id" in scan for scan in scans) == 2 and len(scans) == 3
+
+
+def test_only_the_latest_step_of_a_relay_stays_on_disk(spark):
+    def step():
+        files.append(materialize(spark.range(len(files))).inputFiles())
+        return spark.range(len(files))
+
+    files, relay = [], Relay(spark)
+    for _ in range(2):
+        files.append(relay.advance(step).inputFiles())
+    assert [Location(spark, paths[0]).exists() for paths in files] == [False, False, False, True]

@@ -10,12 +10,13 @@ from accessgov.plans.estate import FEED_END, RUN_DATE, Estate
 from accessgov.plans.statements import load_statements
 from accessgov.stores import tables
 from accessgov.stores.connections import ConnectionStore, MapStore
-from accessgov.stores.tables import AppendTable, KeyedTable
+from accessgov.stores.tables import DailyTable, KeyedTable
 from accessgov.stores.tickets import TicketStore
 from tests.helpers import APP, CONNECTION, assert_matches_sql, bag, by_key, csv_records, frame, write_tables
 
 STATEMENTS = load_statements()
 PAIRS = "k string, v int"
+DATED = "k string, day date"
 
 
 def test_a_keyed_table_shows_the_latest_row_of_each_key(spark, tmp_path, monkeypatch):
@@ -37,12 +38,31 @@ def test_a_keyed_table_shows_the_latest_row_of_each_key(spark, tmp_path, monkeyp
 
 
 def test_a_batch_that_was_not_completed_does_not_count(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), PAIRS)
-    table.append(1, frame(spark, PAIRS, [("a", 1)]))
-    frame(spark, PAIRS, [("left by a stopped job", 2)]).write.parquet(str(tmp_path / "batch=2"))
-    assert table.read().collect() == [("a", 1)]
-    table.append(2, frame(spark, PAIRS, [("b", 2)]))
-    assert bag(table.read()) == bag([("a", 1), ("b", 2)])
+    table = DailyTable(spark, str(tmp_path), DATED)
+    table.append(1, frame(spark, DATED, [("a", RUN_DATE), ("old", date(2020, 1, 1))]))
+    frame(spark, "k string", [("left by a stopped job",)]).write.parquet(str(tmp_path / f"day={RUN_DATE}" / "batch=2"))
+    assert bag(table.read().select("k")) == bag([("a",), ("old",)])
+    table.append(2, frame(spark, DATED, [("b", RUN_DATE)]))
+    one_day = table.read(days=[RUN_DATE, FEED_END])
+    assert bag(one_day.select("k")) == bag([("a",), ("b",)]) and len(one_day.inputFiles()) == 2
+
+
+def test_a_keyed_table_leaves_the_files_of_past_days_unopened(spark, tmp_path):
+    schema, long_ago = "k string, until date", date(2020, 1, 1)
+    table = KeyedTable(spark, str(tmp_path), schema, ["k"], day=F.col("until"))
+    table.upsert(1, frame(spark, schema, [("past", long_ago), ("today", RUN_DATE), ("open", None), ("to end", None)]))
+    table.upsert(2, frame(spark, schema, [("to end", long_ago)]))
+    lasting = table.read(since=RUN_DATE)
+    assert by_key(lasting, "k", "until") == {"today": RUN_DATE, "open": None}
+    assert not any(str(long_ago) in path for path in lasting.inputFiles())
+
+
+@pytest.mark.parametrize("first", [0, 1])
+def test_the_last_batch_is_found_with_few_looks(first):
+    for following in (*range(first + 1, 40), 500_000):
+        looks = []
+        assert tables._next_number(lambda number: looks.append(number) or first <= number < following) == following
+        assert len(looks) < 45
 
 
 def test_the_log_ends_the_same_when_batches_come_backwards_and_twice(spark, awkward_dir, tmp_path):

@@ -73,7 +73,6 @@ def test_batches_and_stops_do_not_change_the_result(spark, awkward_dir, tmp_path
     # The rows are in no order of time, and copies fall into both halves.
     for half in (0, 1):
         deliver(tmp_path / "halves", **{feed: tables[feed][half::2] for feed in undisturbed.feeds})
-    job = STREAM_JOBS[name](spark, awkward_dir, str(tmp_path / "disturbed"))
     # Tables may be written side by side. Only one of them stops in each attempt, so that the others get ahead of it.
     write_text, stopped_at, one_stop = Location.write_text, set(), Lock()
 
@@ -86,12 +85,12 @@ def test_batches_and_stops_do_not_change_the_result(spark, awkward_dir, tmp_path
     monkeypatch.setattr(Location, "write_text", stop_once_before_each_table_is_complete)
     while True:
         try:
+            job = STREAM_JOBS[name](spark, awkward_dir, str(tmp_path / "disturbed"))
             job.catch_up(str(tmp_path / "halves"), files_per_batch=1)
             break
-        except StreamingQueryException as error:
-            assert "InterruptedError" in str(error)
+        except (StreamingQueryException, InterruptedError) as error:
+            assert isinstance(error, InterruptedError) or "InterruptedError" in str(error)
             one_stop.release()
-            job = STREAM_JOBS[name](spark, awkward_dir, str(tmp_path / "disturbed"))
 
     assert stopped_at
     assert bag(job.result()) == bag(undisturbed.result()) != {}
@@ -123,7 +122,7 @@ def test_the_archive_takes_an_update_once_however_late_it_comes_again(small, rec
         ]
     )
     assert bag(job.archive.read().select("update_id", "connection_status")) == bag([(1, " raw "), (2, "Active")])
-    assert (tmp_path / "state/archive/batch=1/arrival_date=2026-03-09").is_dir()
+    assert (tmp_path / "state/archive/arrival_date=2026-03-09/batch=1").is_dir()
 
 
 def test_a_connection_counts_only_where_it_is_now(small, receive):
@@ -190,6 +189,42 @@ def test_followups_count_whichever_feed_comes_first(small, receive):
     assert receive(job, connection_updates=[update(4, START), *confirmations]) == bag([(1, "A1", START, 2, START)])
 
 
+def test_late_updates_move_split_and_withdraw_the_periods_without_a_connection(small, receive):
+    def periods(*updates):
+        result = receive(job, connection_updates=updates)
+        return {row[2:4] for row in result if row[:2] == ("A2", "IAM001")}
+
+    job, linked, deleted = streams.missing_connections(*small), {"app_id": "A2"}, {"change_type": "DELETE"}
+    assert periods(update(1, at(days=2), **linked), update(2, at(days=5), **deleted)) == {
+        (None, at(days=2)),
+        (at(days=5), None),
+    }
+    second = {"connection_id": "C2"}
+    assert periods(update(3, at(days=5), **linked, **second), update(4, at(days=9), **second)) == {
+        (None, at(days=2)),
+        (at(days=9), None),
+    }
+    assert periods(update(5, at(days=2), **deleted), update(6, at(days=3), **linked), update(7, at(days=4))) == {
+        (None, at(days=3)),
+        (at(days=4), at(days=5)),
+        (at(days=9), None),
+    }
+
+
+def test_a_repeated_gap_and_an_idle_tick_write_nothing(spark, small, receive, tmp_path):
+    pending = update(1, START, connection_status="PENDING", last_reviewed="2020-01-01")
+    queueing = streams.remediation(*small)
+    for _ in range(2):
+        assert len(receive(queueing, connection_updates=[pending])) == 1
+    assert queueing.queue.changes(range(2, 3)).isEmpty()
+
+    alerting = streams.pending_timeouts(spark, small[1], str(tmp_path / "alerts"))
+    assert len(receive(alerting)) == 1
+    written = set((tmp_path / "alerts").rglob("*"))
+    alerting.pass_time()
+    assert set((tmp_path / "alerts").rglob("*")) == written
+
+
 def test_following_goes_on_until_the_query_is_stopped(spark, small, tmp_path):
     job, ticked = streams.review_sessions(*small), Event()
     job.pass_time = ticked.set

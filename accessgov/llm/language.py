@@ -26,8 +26,8 @@ LONGEST_GRAM = 3
 FEATURE_BITS = 16
 MAX_LANGUAGES = 256
 
-# Each training text also gives an excerpt of each of these lengths. Whole texts alone are told apart by so few
-# n-grams that short texts would often have none of them.
+# Each sampled text also gives an excerpt of each of these lengths. Whole texts alone are told apart by so few
+# n-grams that short texts would often have none of them, and so surely that there would be nothing to calibrate on.
 EXCERPT_LENGTHS = (16, 24, 40, 80)
 TEXTS_PER_PARTITION = 1_500
 CALIBRATION_SHARE = 0.15
@@ -96,9 +96,10 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 3_000, training
         sample = materialize(examples.filter(unit_hash("text") < rate).select("text", label.alias("label")).distinct())
         # A handful of texts are all needed for the weights, and would say nothing about the temperature.
         held_out = unit_hash(F.lit("calibration"), "text") < (CALIBRATION_SHARE if sample_size >= 100 else 0)
-        with cached(_vectors(sample.filter(~held_out), idf, math.ceil(sample_size / TEXTS_PER_PARTITION))) as vectors:
+        known, unseen = _with_excerpts(sample.filter(~held_out)), _with_excerpts(sample.filter(held_out))
+        with cached(_vectors(known, idf, math.ceil(sample_size / TEXTS_PER_PARTITION))) as vectors:
             model = LanguageModel(tuple(sizes), idf, training.train(vectors, len(sizes), len(idf)))
-        return replace(model, temperature=_temperature(sample.filter(held_out), model))
+        return replace(model, temperature=_temperature(unseen, model))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -128,19 +129,23 @@ def keep_languages(
     return unpacked(judged.filter(is_wanted & (F.col("score") >= least_score)))
 
 
-def _vectors(sample: DataFrame, idf: np.ndarray, partitions: int) -> DataFrame:
-    """The texts and their excerpts as labelled TF-IDF vectors, in an order that is shuffled but always the same."""
+def _with_excerpts(sample: DataFrame) -> DataFrame:
+    """The labelled texts, and the whole words of a few places in each."""
+    excerpts = []
+    for length in map(F.lit, EXCERPT_LENGTHS):
+        start = (unit_hash(length, "text") * F.length("text")).cast("int") + 1
+        excerpts.append(F.regexp_extract(F.substr("text", start, length), r"(?s)\s(.*)\s", 1))
+    return sample.select("label", F.explode(F.array("text", *excerpts)).alias("text")).filter(F.col("text") != "")
+
+
+def _vectors(passages: DataFrame, idf: np.ndarray, partitions: int) -> DataFrame:
+    """The passages as labelled TF-IDF vectors, in an order that is shuffled but always the same."""
 
     def vectorise(texts: pa.Array) -> pa.StructArray:
         vectors = count_grams(texts).tf_idf(idf)
         columns = vectors.columns.astype(np.int32)
         return struct_array(columns=vectors.lists(columns), values=vectors.lists(vectors.values))
 
-    excerpts = []
-    for length in map(F.lit, EXCERPT_LENGTHS):
-        start = (unit_hash(length, "text") * F.length("text")).cast("int") + 1
-        excerpts.append(F.regexp_extract(F.substr("text", start, length), r"(?s)\s(.*)\s", 1))
-    passages = sample.select("label", F.explode(F.array("text", *excerpts)).alias("text")).filter(F.col("text") != "")
     dealt = passages.repartition(partitions, "text").sortWithinPartitions(F.xxhash64("text"), "label")
     vector = computed(vectorise, F.col("text"), "struct<columns array<int>, values array<float>>")
     return with_fields(dealt, vector).drop("text")

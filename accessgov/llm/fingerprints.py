@@ -35,11 +35,11 @@ class Sketcher:
         """
 
         def shingle_hashes(words: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (self.shingle_words - 1), F.lit(1)))
-            return F.transform(
-                starts,
-                lambda start: F.shiftrightunsigned(F.xxhash64(F.slice(words, start, self.shingle_words)), 64 - _HASH_BITS),
-            )
+            def hashed(start: Column) -> Column:
+                return F.shiftrightunsigned(F.xxhash64(F.slice(words, start, self.shingle_words)), 64 - _HASH_BITS)
+
+            last_start = F.greatest(F.size(words) - (self.shingle_words - 1), F.lit(1))
+            return F.transform(F.sequence(F.lit(1), last_start), hashed)
 
         words = F.regexp_extract_all(F.lower(whole_text(text)), F.lit(r"\S+"), 0)
         return self._retained(_once(words, shingle_hashes))

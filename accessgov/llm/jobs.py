@@ -133,3 +133,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every document, where texts that share 80% of their five-word shingles are in one class."""
     return duplicate_classes(read(spark, data_dir, "documents"))
+
+
+JOBS = (
+    url_verdicts,
+    nearest_vectors,
+    archived_pages,
+    token_digests,
+    document_languages,
+    document_fingerprints,
+    document_shards,
+    source_mix,
+    toxicity_scores,
+    near_duplicate_classes,
+)

@@ -39,7 +39,7 @@ def plan_mix(
     max_repeats: float = 3.0,
     seeds: Sequence[int] = range(32),
 ) -> DataFrame:
-    """One row per ``source``, with its ``source_size``, ``target``, ``rate`` of repetition and the ``seed`` of its coins.
+    """Each ``source`` with its ``source_size``, ``target``, ``rate`` of repetition and the ``seed`` of its coins.
 
     The sources share ``budget_share`` of all tokens by their ``weight``. No target exceeds ``max_repeats`` times its
     source's size; the excess is shared out again until none does. Null is a source like any other. One without a

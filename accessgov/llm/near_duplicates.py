@@ -85,13 +85,12 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     are one class. Repeated rows each get the same row. Other columns are ignored, and an empty table stays empty.
     """
     texts = docs.select("doc_id", _digest().alias("digest"))
+    is_duplicate = F.isnotnull("kept") & ~(F.col("kept") & F.col("doc_id").eqNullSafe(F.col("class_id")))
     return lookup(texts, _classes(docs, likeness), "digest", costly=True).select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
-        F.coalesce(~F.col("kept") | F.col("kept") & ~F.col("doc_id").eqNullSafe(F.col("class_id")), F.lit(False)).alias(
-            "duplicate"
-        ),
+        is_duplicate.alias("duplicate"),
     )
 
 
@@ -102,7 +101,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     beaten = _classes(docs, likeness).filter(~F.col("kept"))
     rows = packed(docs, digest=_digest(), place=_place(F.col("doc_id")))
-    return unpacked(rows.groupBy("digest").agg(F.min_by("row", "place").alias("row")).join(beaten, "digest", "left_anti"))
+    one_per_text = rows.groupBy("digest").agg(F.min_by("row", "place").alias("row"))
+    return unpacked(one_per_text.join(beaten, "digest", "left_anti"))
 
 
 def _digest() -> Column:
@@ -181,9 +181,8 @@ def _with_totals(rows: DataFrame, key: str, only_if: Column | bool = True, **tot
 def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The links found in the tiles, given each ``tile`` of each ``digest``, its ``component`` and if it is a probe."""
     seats = tiles.groupBy("tile", "digest", "component").agg(F.max("probe").alias("probe"))
-    return seats.join(texts, "digest").drop("digest").groupBy("tile").applyInArrow(
-        lambda tile: likeness.links(tile), "a binary, b binary"
-    )
+    by_tile = seats.join(texts, "digest").drop("digest").groupBy("tile")
+    return by_tile.applyInArrow(lambda tile: likeness.links(tile), "a binary, b binary")
 
 
 def _piece(load: Column) -> Column:
@@ -232,7 +231,8 @@ def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> D
 def _exhaustive_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which every text outside its bucket's heaviest component probes all texts of that bucket."""
     loads = members.groupBy("bucket", "component").agg(_load().alias("load"))
-    buckets = loads.groupBy("bucket").agg(F.max(F.struct("load", "component")).alias("main"), F.sum("load").alias("load"))
+    heaviest = F.max(F.struct("load", "component")).alias("main")
+    buckets = loads.groupBy("bucket").agg(heaviest, F.sum("load").alias("load"))
     whole, outside = F.col("load"), F.col("load") - F.col("main.load")
     seated = lookup(members, materialize(buckets.filter(outside > 0)), "bucket", "inner")
     outsiders = seated.filter(F.col("component") != F.col("main.component"))

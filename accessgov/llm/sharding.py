@@ -37,7 +37,8 @@ def build_directory(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFram
             oversized = reached.filter(F.col("splits") & (F.col("depth") == bottom)).select("prefix")
             if oversized.isEmpty():
                 break
-            pending = materialize(lookup(pending.withColumn("prefix", _prefix(bottom)), oversized, "prefix", "left_semi"))
+            placed = pending.withColumn("prefix", _prefix(bottom))
+            pending = materialize(lookup(placed, oversized, "prefix", "left_semi"))
         return reduce(DataFrame.unionByName, buckets)
 
     return materialize_result(docs.sparkSession, split_until_all_fit)
@@ -109,4 +110,5 @@ def _split(pending: DataFrame, top: int, bottom: int, shard_bytes: int) -> DataF
     halves = Window.partitionBy("depth", F.shiftright("prefix", 1))
     parent_splits = splits({name: fold(name).over(halves) for name, fold in measures.items()})
     judged = buckets.withColumns({"arises": parent_splits, "splits": splits({name: F.col(name) for name in measures})})
-    return judged.filter(F.col("arises") | (F.col("depth") == top)).select("depth", "prefix", "bytes", "largest", "splits")
+    reached = judged.filter(F.col("arises") | (F.col("depth") == top))
+    return reached.select("depth", "prefix", "bytes", "largest", "splits")

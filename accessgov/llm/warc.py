@@ -81,7 +81,8 @@ def write_archives(
             .filter(F.col("copies") > 1)
         )
         original = F.when(~F.col("original").eqNullSafe(own_place), F.col("original")).alias("original")
-        captures = lookup(digested, repeated, "sha1").select(*payloads.columns, base32("sha1").alias("digest"), original)
+        digest = base32("sha1").alias("digest")
+        captures = lookup(digested, repeated, "sha1").select(*payloads.columns, digest, original)
         records = captures.mapInArrow(layout.records, "record binary").select(F.col("record").cast("string"))
         writer = replacing(records, path).option("zlib.compress.level", "BEST_SPEED")
         writer.text(path, compression="gzip", lineSep=BLANK_LINE.decode())
@@ -116,7 +117,8 @@ class _Layout:
         }
         if original:
             response_id = _record_id(original["page_id"], original["url"], digest)
-            yield record(headers | {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": response_id}, _HTTP_HEAD + b"\r\n")
+            reference = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": response_id}
+            yield record(headers | reference, _HTTP_HEAD + b"\r\n")
             return
 
         block = _HTTP_HEAD + b"Transfer-Encoding: chunked" + BLANK_LINE + chunked(payload, self.chunk_bytes)
@@ -155,9 +157,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     has_payload = F.col("problem").isNull() & ~record_type.eqNullSafe("revisit")
     is_http = F.coalesce(F.lower(_header("content-type")).startswith("application/http"), F.lit(False))
     # The block goes into one column or the other, so that it does not also wait in the JVM while it is decoded.
-    parted = records.withColumns(
-        {"message": F.when(has_payload & is_http, F.col("block")), "block": F.when(has_payload & ~is_http, F.col("block"))}
-    )
+    block = F.when(has_payload, F.col("block"))
+    parted = records.withColumns({"message": F.when(is_http, block), "block": F.when(~is_http, block)})
     decoded = parted.withColumn("payload", F.coalesce(computed(_payloads, F.col("message"), "binary"), "block"))
     broken = F.when(has_payload & F.col("payload").isNull(), "broken HTTP framing")
     return decoded.select(

@@ -1,7 +1,7 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Each stage takes all documents that the one before it kept. All but the last return them with their columns as they
-came, extra ones included. Given an empty table, every stage returns an empty one; given a long text, it reads all of it.
+came, extra ones included. Every stage reads whole texts, however long, and turns an empty table into an empty one.
 """
 
 from functools import partial

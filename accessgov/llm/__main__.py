@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from accessgov.errors import GovernanceError
 from accessgov.llm.jobs import JOBS
 from accessgov.session import build_session
-from accessgov.sources.workspace import save
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -21,17 +20,18 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         summary = job.__doc__.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=job.__doc__)
         command.add_argument("--input", required=True, help="the folder of tables")
-        command.add_argument("--output", required=True, help="the folder to write to")
+        command.add_argument("--output", required=True, help="the folder to write to; nothing in it is ever replaced")
         command.set_defaults(job=job)
     args = parser.parse_args(arguments)
 
     options = {"output_dir": args.output} if "output_dir" in inspect.signature(args.job).parameters else {}
+    spark, path = spark or build_session(), f"{args.output}/{args.job.__name__}"
     try:
-        result = args.job(spark or build_session(), args.input, **options)
-        save(result, f"{args.output}/{args.job.__name__}").show(truncate=40)
+        args.job(spark, args.input, **options).write.parquet(path)
     except GovernanceError as error:
         print(f"accessgov.llm: {error}", file=sys.stderr)
         return 1
+    spark.read.parquet(path).show(truncate=40)
     return 0
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from accessgov.llm.columns import packed, unpacked
 from accessgov.scale.joins import lookup
-from accessgov.sources.workspace import materialize, materialize_result, replacing
+from accessgov.sources.workspace import materialize, materialize_result
 
 SHARD_BYTES = 16 << 20
 
@@ -80,9 +80,9 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write one Parquet file per shard, each in its folder ``shard=NAME``, and return the documents as stored."""
+    """Write each shard as one Parquet file in ``shard=NAME`` below a new folder; return the documents as stored."""
     assigned = assign_shards(docs, shard_bytes)
-    replacing(assigned.repartition("shard"), path).partitionBy("shard").parquet(path)
+    assigned.repartition("shard").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)
 
 

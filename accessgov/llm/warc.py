@@ -21,7 +21,7 @@ from accessgov.llm.columns import packed, unpacked, whole_text
 from accessgov.llm.tasks import CHUNK_SIZE, ROW_OVERHEAD, computed
 from accessgov.llm.warc_format import BLANK_LINE, MAGIC, chunked, http_payload, record, split_records
 from accessgov.scale.joins import lookup
-from accessgov.sources.workspace import materialize, releasing_shuffles, replacing, scratch_scope
+from accessgov.sources.workspace import materialize, releasing_shuffles, scratch_scope
 
 SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 4 << 10
@@ -56,7 +56,7 @@ def write_archives(
     segment_bytes: int = SEGMENT_BYTES,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> None:
-    """Write a record for every ``page_id``, ``url`` and ``html``, to one gzip archive per task in the folder ``path``.
+    """Write a record for every ``page_id``, ``url`` and ``html``, to a gzip archive per task in a new folder.
 
     Of pages with equal payloads of at least ``revisit_from_bytes``, the one with the smallest id is a response, and
     the others are revisits of it that hold no payload. Ties go to the smaller URL, and null ids come last. Payloads
@@ -84,7 +84,7 @@ def write_archives(
         digest = base32("sha1").alias("digest")
         captures = lookup(digested, repeated, "sha1").select(*payloads.columns, digest, original)
         records = captures.mapInArrow(layout.records, "record binary").select(F.col("record").cast("string"))
-        writer = replacing(records, path).option("zlib.compress.level", "BEST_SPEED")
+        writer = records.write.option("zlib.compress.level", "BEST_SPEED")
         writer.text(path, compression="gzip", lineSep=BLANK_LINE.decode())
 
 

@@ -47,11 +47,11 @@ def test_growth_moves_documents_only_into_parts_of_their_shard(spark):
 def test_odd_rows_are_all_written_and_identical_ones_fill_pages(spark, tmp_path):
     rows = [(None, None, None, None), (None, "", None, None), *ROWS[:20], *[(7, "x" * 300, None, None)] * 50]
     docs = with_clashes(frame(spark, DOCUMENTS, rows))
-    stored = write_shards(docs, str(tmp_path), LIMIT)
+    stored = write_shards(docs, str(tmp_path / "shards"), LIMIT)
     assert bag(stored.drop("shard", "depth", "bytes")) == bag(docs)
     sizes = by_key(stored.groupBy("shard").agg(F.sum("bytes").alias("total")), "shard", "total")
     assert max(sizes.values()) <= LIMIT
-    assert Counter(path.parent.name for path in tmp_path.glob("*/*.parquet")) == {f"shard={name}": 1 for name in sizes}
+    assert Counter(path.parent.name for path in tmp_path.rglob("*.parquet")) == {f"shard={name}": 1 for name in sizes}
 
 
 def test_the_command_line_writes_the_shards_and_their_list(spark, sample_dir, tmp_path):

@@ -56,8 +56,9 @@ def test_any_page_comes_back_as_it_went_in(spark, tmp_path):
         (None, "http://e", LOOKS_LIKE_A_RECORD * 9),
     ]
     table = with_clashes(frame(spark, SCHEMAS["pages"], pages))
-    write_archives(table, str(tmp_path), revisit_from_bytes=1, segment_bytes=333, chunk_bytes=100)
-    records = resolve_revisits(read_archives(spark, str(tmp_path))).collect()
+    folder = tmp_path / "archives"
+    write_archives(table, str(folder), revisit_from_bytes=1, segment_bytes=333, chunk_bytes=100)
+    records = resolve_revisits(read_archives(spark, str(folder))).collect()
     assert bag((row.url, row.record_type, row.payload, row.problem) for row in records) == bag(
         (url, kind, (page[2] or "").encode(), None)
         for page, url, kind in zip(
@@ -71,7 +72,7 @@ def test_any_page_comes_back_as_it_went_in(spark, tmp_path):
             hashlib.sha1(row.payload).digest()
         ).decode()
     assert max(row.segments for row in records) > 3_000
-    written = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*.gz"))
+    written = b"".join(gzip.decompress(path.read_bytes()) for path in folder.glob("*.gz"))
     assert written.startswith(b"WARC/1.1\r\nWARC-Type: ") and written.endswith(b"\r\n\r\n")
 
 

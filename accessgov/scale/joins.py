@@ -86,7 +86,8 @@ def _with_pieces(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
 
 def _scatter(rows: DataFrame, hot: DataFrame, key: str, name: str) -> DataFrame:
     # The partition number parts exact copies and, unlike a random number, is the same when a lost task is rerun.
-    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    salt = F.xxhash64(F.spark_partition_id(), *hashable)
     piece = F.when(F.col("_pieces").isNotNull(), F.pmod(salt, F.col("_pieces"))).otherwise(0)
     return _with_pieces(rows, hot, key).withColumn(name, piece).drop("_pieces")
 

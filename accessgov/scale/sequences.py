@@ -25,7 +25,8 @@ def with_running(
 
     A window by key would send a key's rows to one task. Here ``period``, which must never descend along ``order``,
     cuts them into stretches. Only one total per stretch is seen by a window over the whole key; the outcome is
-    put in front of each stretch as an extra row, and a window over the stretch does the rest.
+    put in front of each stretch as an extra row, and a window over the stretch does the rest. The rows are read twice,
+    so store them first if they are costly.
     """
     before, after = before or {}, after or {}
     folds = {**before, **after}

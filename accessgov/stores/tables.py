@@ -113,9 +113,9 @@ class DailyTable:
         """Add rows, unless the table has this batch already."""
         if not self._marker(batch).exists():
             numbered = rows.select(*StructType.fromDDL(self._schema).names, F.lit(batch).alias("batch"))
+            writer = numbered.hint("rebalance", self.day_column).write.partitionBy(self.day_column, "batch")
             # This replaces only what a stopped attempt at the same batch has left.
-            writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(self.day_column, "batch").parquet(self._path)
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
             self._marker(batch).write_text("")
 
     def read(self, before: int | None = None, days: Iterable[date] | None = None) -> DataFrame:

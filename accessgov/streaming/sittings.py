@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accessgov.functions.dates import duration, time_slot
+from accessgov.functions.dates import duration, time_slot, week_start
 from accessgov.functions.numbers import totals
 from accessgov.sources.workspace import materialize
 from accessgov.stores.tables import DailyTable, KeyedTable
@@ -13,7 +13,7 @@ from accessgov.streaming.job import FeedJob, append_unseen, first_day
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
-_REVIEWS = "review_id bigint, reviewer string, completed_at timestamp_ntz, outcome string, accounts int, day date"
+_REVIEWS = "review_id bigint, reviewer string, completed_at timestamp_ntz, outcome string, accounts int, week date"
 _SITTINGS = (
     "reviewer string, started_at timestamp_ntz, ended_at timestamp_ntz, "
     "reviews bigint, approved bigint, accounts bigint"
@@ -56,19 +56,22 @@ def join_sittings(sittings: DataFrame, longest_pause: timedelta = LONGEST_PAUSE)
 
 
 class ReviewSittings(FeedJob):
-    """Joins the new reviews of each batch with the stored sittings around them; a late one may join two."""
+    """Joins the new reviews of each batch with the stored sittings around them; a late one may join two.
+
+    Reviews are entered up to weeks after they were held and reach back for years, so both tables are kept by week.
+    """
 
     feeds = ("access_reviews",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counted = DailyTable(spark, f"{folder}/counted", _REVIEWS)
-        key = ["reviewer", "started_at"]
-        self._sittings = KeyedTable(spark, f"{folder}/sittings", _SITTINGS, key, day=F.col("ended_at"))
+        self._counted = DailyTable(spark, f"{folder}/counted", _REVIEWS, "week")
+        week_end = F.date_add(week_start("ended_at"), 6)
+        self._sittings = KeyedTable(spark, f"{folder}/sittings", _SITTINGS, ["reviewer", "started_at"], day=week_end)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        day = F.to_date("completed_at")
-        reviews = rows.select("review_id", "reviewer", "completed_at", "outcome", "accounts", day.alias("day"))
+        week = week_start("completed_at")
+        reviews = rows.select("review_id", "reviewer", "completed_at", "outcome", "accounts", week.alias("week"))
         fresh = as_sittings(append_unseen(self._counted, batch, reviews, "review_id"))
         pause = duration(LONGEST_PAUSE)
         reach = fresh.groupBy("reviewer").agg(

@@ -237,3 +237,8 @@ def test_only_the_latest_step_of_a_relay_stays_on_disk(spark):
     for _ in range(2):
         files.append(relay.advance(step).inputFiles())
     assert [Location(spark, paths[0]).exists() for paths in files] == [False, False, False, True]
+
+
+def test_rows_with_a_map_can_be_salted(spark, as_if_large):
+    rows = spark.range(50).select(F.lit(1).alias("k"), F.struct(F.create_map("id", "id")).alias("nested"))
+    assert lookup(rows, spark.range(3).toDF("k"), "k", "inner").count() == 50

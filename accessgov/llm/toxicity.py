@@ -32,6 +32,9 @@ ABSTAINING_WEIGHT = 3.0
 # as it does with few labels, the best of those that pass the 1% level are used as well.
 STRONG_EVIDENCE, SOME_EVIDENCE = 10.83, 6.63
 FEW_WORDS = 200
+# It must also be this many times as common among toxic examples as among clean ones. With many labels, the slightest
+# lean of an everyday word is significant, and such words would make every document a neighbour of every example.
+LEAST_LIFT = 5
 
 FOLDS = 5
 
@@ -164,14 +167,14 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _g_statistic(toxic, clean, all_toxic, all_clean, log: Callable):
-    """The evidence that a word, found in so many toxic and clean examples, goes with toxic; negative if with clean.
+    """The evidence that a word in so many toxic and clean examples goes with toxic; negative if it lacks lift.
 
     The counts are all columns or all arrays, and ``log`` is the logarithm for them.
     """
     cells = (toxic, clean, all_toxic - toxic, all_clean - clean, all_toxic + all_clean)
     margins = (toxic + clean, all_toxic + all_clean - toxic - clean, all_toxic, all_clean)
     gain, loss = (sum(count * log(count + 1e-9) for count in counts) for counts in (cells, margins))
-    excess = toxic * all_clean - clean * all_toxic
+    excess = toxic * all_clean - LEAST_LIFT * clean * all_toxic
     return 2 * (gain - loss) * excess / (excess**2 + 1e-9) ** 0.5
 
 

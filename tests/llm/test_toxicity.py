@@ -99,3 +99,9 @@ def test_the_index_is_exact_although_it_skips_most_blocks(monkeypatch):
         found, found_scores = index.nearest(*vectors[query], 10)
         assert list(found) == best and list(found_scores) == list(scores[best])
     assert len(scored) < 0.4 * 200 * rows / block_max.BLOCK_SIZE
+
+
+def test_an_everyday_word_that_merely_leans_towards_toxic_is_not_used(spark):
+    rows = [(n, f"{text} indeed" if n % 5 < 3 else text, None, None) for n, text in TEXTS.items()]
+    model = fit_toxicity(frame(spark, DOCUMENTS, rows), frame(spark, SCHEMAS["labels"], LABELS))
+    assert "indeed" not in model.vocabulary.to_pylist()

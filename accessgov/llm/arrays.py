@@ -113,7 +113,7 @@ class SparseRows:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), per_entry)
 
     def tf_idf(self, idf: np.ndarray) -> "SparseRows":
-        """Counts as vectors of unit length: one plus the logarithm of each count, times its column's rarity."""
-        weights = (1 + np.log(self.values.astype(idf.dtype))) * idf.take(self.columns)
+        """Frequencies, each times the rarity of its column, as vectors of unit length."""
+        weights = self.values.astype(idf.dtype) * idf.take(self.columns)
         weights /= np.repeat(np.sqrt(self.row_sums(weights * weights)), self.lengths)
         return SparseRows(self.offsets, self.columns, weights)

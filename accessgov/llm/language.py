@@ -105,9 +105,10 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 3_000, training
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the language of each whole ``text``, and its probability ``score``, without a shuffle.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. A tie
-    goes to the language first in the alphabet. All rows are kept, repeated ones too, and all other columns, of which
-    none affects the result. An empty table stays empty.
+    Frequencies are plain counts, so the parts of a mixed text weigh by their length. A text that is null or has no
+    letter is ``und`` with score 0, as is every text if no language was learned. A tie goes to the language first in
+    the alphabet. All rows are kept, repeated ones too, and all other columns, of which none affects the result. An
+    empty table stays empty.
     """
     shared = share(docs.sparkSession, model)
     predicted = "struct<lang_pred string, score double>"

@@ -66,9 +66,10 @@ class Examples:
         self._index = BlockMaxIndex(self.vectors(counts), len(idf))
 
     def vectors(self, counts: SparseRows) -> SparseRows:
-        """Word counts as TF-IDF vectors over the telling words."""
+        """Word counts as TF-IDF vectors over the telling words. A word's frequency is one plus its log count."""
         kept = self._telling[counts.columns]
-        return SparseRows(offsets_of(kept)[counts.offsets], counts.columns[kept], counts.values[kept]).tf_idf(self._idf)
+        frequencies = 1 + np.log(counts.values[kept])
+        return SparseRows(offsets_of(kept)[counts.offsets], counts.columns[kept], frequencies).tf_idf(self._idf)
 
     def nearest(self, counts: SparseRows) -> SparseRows:
         """For each document, its nearest examples and their cosines, nearest first."""

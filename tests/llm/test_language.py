@@ -1,6 +1,7 @@
 """Language identification by its accuracy and calibration on held-out documents, and its parts by hand."""
 
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,13 @@ def test_held_out_documents_are_identified_with_fitting_confidence(docs, model,
     assert accuracy >= least_accuracy and abs(accuracy - confidence) < 0.1
 
 
+def test_a_foreign_opening_does_not_outweigh_the_rest(docs, model):
+    long = docs.filter(F.length("text") > 3_000).select("text", "lang").collect()
+    mixed = pa.array([f"{other.text[:750]} {main.text[:2_250]}" for other, main in pairwise(long)])
+    found = model.predict(mixed).field("lang_pred").to_pylist()
+    assert np.mean([language == main.lang for language, main in zip(found, long[1:])]) > 0.97
+
+
 def test_the_penalty_leaves_most_weights_of_seen_features_at_zero(model):
     seen = model.idf < model.idf.max()
     assert 0 < np.count_nonzero(model.weights) < 0.5 * model.weights[:, seen].size

@@ -156,7 +156,7 @@ def _components(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
     placed = placed.select("bucket", "digest", "weight", F.coalesce("component", "digest").alias("component"))
     hopeful = _able_to_link(materialize(placed), texts, likeness)
     if not hopeful.isEmpty():
-        more = materialize(_links(_exhaustive_tiles(hopeful), texts, likeness))
+        more = _links(_exhaustive_tiles(hopeful), texts, likeness)
         if not more.isEmpty():
             components = connected_components(components.toDF("a", "b").unionByName(more))
     return components.toDF("digest", "component")
@@ -182,7 +182,8 @@ def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The links found in the tiles, given each ``tile`` of each ``digest``, its ``component`` and if it is a probe."""
     seats = tiles.groupBy("tile", "digest", "component").agg(F.max("probe").alias("probe"))
     by_tile = seats.join(texts, "digest").drop("digest").groupBy("tile")
-    return by_tile.applyInArrow(lambda tile: likeness.links(tile), "a binary, b binary")
+    # Stored, because a task that is rerun may see its texts in another order, and join them by other links.
+    return materialize(by_tile.applyInArrow(lambda tile: likeness.links(tile), "a binary, b binary"))
 
 
 def _piece(load: Column) -> Column:

@@ -1,6 +1,8 @@
 """Joins and repartitioning in which no key, however frequent, is left to one task."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessgov.sources.workspace import materialize
@@ -35,6 +37,10 @@ def lookup(
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
+    if dict(rows.dtypes)[key] != dict(table.dtypes)[key]:
+        # Frequent keys are known by their hash, which is the same on both sides only if the type is.
+        common_type = rows.select(key).union(table.select(key)).schema[key].dataType
+        rows, table = (side.withColumn(key, F.col(key).cast(common_type)) for side in (rows, table))
     if how in ("inner", "left_semi"):
         rows = rows.filter(F.col(key).isNotNull())
     table = table.filter(F.col(key).isNotNull())
@@ -45,11 +51,11 @@ def lookup(
         table = table.join(rows.select(key).distinct(), key, "left_semi")
 
     on = [key]
-    if (hot := _hot_keys(rows, key)) is not None:
+    if (hot := hot_keys(rows, key)) is not None:
         rows = _scatter(rows, hot, key, "_row_piece")
         table = _copy_to_pieces(table, hot, key, "_row_piece").drop("_pieces")
         on.append("_row_piece")
-    if repeated_keys and (hot := _hot_keys(table, key)) is not None:
+    if repeated_keys and (hot := hot_keys(table, key)) is not None:
         table = _scatter(table, hot, key, "_table_piece").withColumn("_matched", F.lit(True))
         rows = _copy_to_pieces(rows, hot, key, "_table_piece")
         on.append("_table_piece")
@@ -62,16 +68,36 @@ def lookup(
 def gather(rows: DataFrame, key: str) -> DataFrame:
     """Repartition by a key, but give a frequent one as many partitions as it needs."""
     rows = materialize(rows)
-    if (hot := _hot_keys(rows, key)) is None:
+    if (hot := hot_keys(rows, key)) is None:
         return rows.repartition(_shuffle_partitions(rows), key)
     return _scatter(rows, hot, key, "_piece").repartition(_shuffle_partitions(rows), key, "_piece").drop("_piece")
 
 
+def with_totals(
+    rows: DataFrame, key: str, hot: DataFrame | None, totals: Mapping[str, Column], *, costly: bool = False
+) -> DataFrame:
+    """Add aggregates over all rows with the same key, which must not be null.
+
+    ``hot`` are the :func:`hot_keys` of these rows, or of any rows that include them. Their totals are aggregated and
+    broadcast, for which ``costly`` rows are stored first. All other keys are small enough for a window.
+    """
+
+    def by_window(ordinary: DataFrame) -> DataFrame:
+        return ordinary.withColumns({name: total.over(Window.partitionBy(key)) for name, total in totals.items()})
+
+    if hot is None:
+        return by_window(rows)
+    marked = _with_pieces(materialize(rows) if costly else rows, hot, key)
+    frequent, ordinary = (marked.filter(side("_pieces")).drop("_pieces") for side in (F.isnotnull, F.isnull))
+    of_frequent = frequent.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    return by_window(ordinary).unionByName(frequent.join(F.broadcast(of_frequent), key))
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """The hashes of the most frequent keys, null among them, with the ``_pieces`` each needs; None without any."""
     most = PIECES_PER_PARTITION * _shuffle_partitions(rows)
     counts = rows.groupBy(F.xxhash64(key).alias("_hot_key")).count().filter(F.col("count") > ROWS_PER_PIECE)

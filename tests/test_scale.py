@@ -13,7 +13,7 @@ from accessgov.errors import GovernanceError, SourceError
 from accessgov.plans import audit, reviews
 from accessgov.scale import components, hierarchy, sequences
 from accessgov.scale.concurrency import side_by_side
-from accessgov.scale.joins import lookup
+from accessgov.scale.joins import hot_keys, lookup, with_totals
 from accessgov.sources.filesystem import Location
 from accessgov.sources.tables import MAX_SETTING_ROWS, setting_rows
 from accessgov.sources.workspace import Relay, materialize, scratch_folder, scratch_scope, shared_folder
@@ -239,6 +239,12 @@ def test_only_the_latest_step_of_a_relay_stays_on_disk(spark):
     assert [Location(spark, paths[0]).exists() for paths in files] == [False, False, False, True]
 
 
-def test_rows_with_a_map_can_be_salted(spark, as_if_large):
+def test_salting_copes_with_a_map_column_and_with_keys_of_different_widths(spark, as_if_large):
     rows = spark.range(50).select(F.lit(1).alias("k"), F.struct(F.create_map("id", "id")).alias("nested"))
     assert lookup(rows, spark.range(3).toDF("k"), "k", "inner").count() == 50
+
+
+def test_totals_are_the_same_for_frequent_and_ordinary_keys(spark, as_if_large):
+    rows = spark.range(30).select(F.least(F.floor(F.col("id") / 2), F.lit(2)).alias("k"))
+    counted = with_totals(rows, "k", hot_keys(rows, "k"), {"rows": F.count("*")})
+    assert bag(counted) == {(0, 2): 2, (1, 2): 2, (2, 26): 26}

@@ -223,3 +223,13 @@ def test_planted_rubber_stampers_stand_out_from_their_peers(spark):
         "owl": ("off_hours", "staff"),
         "yes-sayer": ("approval", "staff"),
     }
+
+
+def test_reviewers_whom_auditors_caught_score_higher_than_those_they_cleared(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    audited = insights.unusual_reviewers(spark, folder).join(
+        spark.read.parquet(f"{folder}/reviewer_audits.parquet"), "reviewer"
+    )
+    scores = by_key(audited.groupBy("verdict").agg(F.collect_list("score").alias("scores")), "verdict", "scores")
+    in_order = [caught > cleared for caught in scores["RUBBER_STAMPING"] for cleared in scores["CLEARED"]]
+    assert sum(in_order) / len(in_order) > 0.7

@@ -11,7 +11,9 @@ is capped, yet the pairs of a bucket are never listed:
 4. What is left of a bucket is checked exhaustively, in tiles of bounded size that return only links that join.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,15 @@ from accessgov.llm.bag_minhash import band_keys, shingle_bags, signatures
 from accessgov.llm.columns import packed, unpacked, whole_text
 from accessgov.llm.tasks import computed, struct_array
 from accessgov.scale.components import connected_components
-from accessgov.scale.joins import lookup
+from accessgov.scale.joins import hot_keys, lookup, with_totals
 from accessgov.sources.workspace import materialize, materialize_result
 
 # About how many shingles each side of a tile has. Every text counts for some more, which bounds their number too.
 TILE_LOAD = 200_000
-LOAD_PER_TEXT = 100
+LOAD_PER_TEXT = 1_000
+
+# Adds ``totals`` over each bucket to rows that are members of buckets.
+_Totals = Callable[..., DataFrame]
 
 
 @dataclass(frozen=True)
@@ -130,7 +135,8 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
         in_company = placed.filter(F.col("component").isNotNull() | (F.col("copies") > 1))
         members = materialize(in_company.withColumn("component", F.coalesce("component", "digest")))
         first = F.min(_place(F.col("doc_id")).withField("digest", F.col("digest")))
-        return _with_totals(members, "component", first=first, class_size=F.sum("copies")).select(
+        totals = {"first": first, "class_size": F.sum("copies")}
+        return with_totals(members, "component", hot_keys(members, "component"), totals).select(
             "digest",
             F.col("first.doc_id").alias("class_id"),
             "class_size",
@@ -143,39 +149,40 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def _components(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``component`` of the ``digest`` of every text that is linked to another."""
     memberships = sketches.select("digest", "weight", F.explode("buckets").alias("bucket"))
-    crowded = _with_totals(memberships, "bucket", F.count("*") > 1, load=_load())
-    members = materialize(crowded.withColumn("reach", F.sum("load").over(Window.partitionBy("digest"))).drop("load"))
+    by_bucket = partial(with_totals, key="bucket", hot=hot_keys(memberships, "bucket"), costly=True)
+    in_company = by_bucket(memberships, totals={"load": F.sum(_load())}, costly=False).filter(F.col("load") > _load())
+    reaching = in_company.withColumn("reach", F.sum("load").over(Window.partitionBy("digest"))).drop("load")
+    members = materialize(by_bucket(reaching, totals={"pivot": F.max(F.struct("reach", "digest", "weight"))}))
     once_each = texts.groupBy("digest").agg(F.first("text").alias("text"))
     texts = materialize(once_each.join(members.select("digest").distinct(), "digest", "left_semi"))
 
-    led = _with_totals(members, "bucket", pivot=F.max(F.struct("reach", "digest", "weight")))
-    followers = led.filter(F.col("digest") != F.col("pivot.digest"))
+    followers = members.filter(F.col("digest") != F.col("pivot.digest"))
     components = connected_components(_links(_pivot_tiles(followers, likeness), texts, likeness))
-
-    placed = followers.join(components.toDF("digest", "component"), "digest", "left")
-    placed = placed.select("bucket", "digest", "weight", F.coalesce("component", "digest").alias("component"))
-    hopeful = _able_to_link(materialize(placed), texts, likeness)
+    placed = followers.drop("pivot").join(components.toDF("digest", "component"), "digest", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "digest"))
+    hopeful = _able_to_link(placed, texts, likeness, by_bucket)
     if not hopeful.isEmpty():
-        more = _links(_exhaustive_tiles(hopeful), texts, likeness)
-        if not more.isEmpty():
-            components = connected_components(components.toDF("a", "b").unionByName(more))
+        components = _merged(components, _links(_exhaustive_tiles(hopeful, by_bucket), texts, likeness))
     return components.toDF("digest", "component")
 
 
-def _load() -> Column:
-    return F.sum(F.col("weight") + LOAD_PER_TEXT)
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links, whose ends are components or texts that were alone so far."""
+    if links.isEmpty():
+        return components
+    joined = connected_components(links)
+    renamed = lookup(components.filter("node != component"), joined.toDF("component", "joint"), "component")
+    unaffected = components.filter("node = component").join(joined, "node", "left_anti")
+    return renamed.select("node", F.coalesce("joint", "component")).union(unaffected).union(joined)
 
 
-def _mixed(key: Column) -> Column:
-    """An aggregate: whether the rows differ in a key."""
-    return F.min(key) < F.max(key)
+def _load() -> Column:
+    return F.col("weight") + LOAD_PER_TEXT
 
 
-def _with_totals(rows: DataFrame, key: str, only_if: Column | bool = True, **totals: Column) -> DataFrame:
-    """Add aggregates over the rows of the same key, however many these are, and keep the keys that meet a condition."""
-    named = (total.alias(name) for name, total in totals.items())
-    per_key = rows.groupBy(key).agg(F.lit(only_if).alias("wanted"), *named).filter("wanted").drop("wanted")
-    return lookup(rows, materialize(per_key), key, "inner")
+def _extremes(value: Column) -> dict[str, Column]:
+    """Aggregates that differ if the rows do."""
+    return {"least": F.min(value), "greatest": F.max(value)}
 
 
 def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -192,7 +199,7 @@ def _piece(load: Column) -> Column:
 
 
 def _all_pieces(load: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.ceil(load / TILE_LOAD) - 1))
+    return F.sequence(F.lit(0), F.ceil(load / TILE_LOAD) - 1)
 
 
 def _pivot_tiles(followers: DataFrame, likeness: Likeness) -> DataFrame:
@@ -206,38 +213,38 @@ def _pivot_tiles(followers: DataFrame, likeness: Likeness) -> DataFrame:
     return tiled.withColumns({"probe": F.col("probe") == 1, "component": F.col("digest")})
 
 
-def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness, by_bucket: _Totals) -> DataFrame:
     """The members of buckets that might yet be linked there to another component. The bounds used lose no link."""
     side = F.xxhash64("component")
-    unsettled = materialize(_with_totals(members, "bucket", _mixed(side)).withColumn("owner", F.xxhash64("digest")))
+    mixed = by_bucket(members, totals=_extremes(side)).filter("least < greatest")
+    unsettled = materialize(mixed.select(*members.columns, F.xxhash64("digest").alias("owner")))
     if unsettled.isEmpty():
         return unsettled
 
-    owners = unsettled.select("digest", "owner", side.alias("side")).distinct().join(texts, "digest")
-    bags = owners.withColumn(
-        "bag", computed(likeness.bags, F.col("text"), "array<struct<shingle bigint, occurrences bigint>>")
-    )
-    shingles = materialize(bags.select("owner", "side", F.inline("bag")))
-    seen_elsewhere = _with_totals(shingles, "shingle", _mixed(F.col("side")))
-    weighed = unsettled.join(seen_elsewhere.groupBy("owner").agg(F.sum("occurrences").alias("shared")), "owner")
+    owners = unsettled.groupBy("digest").agg(F.min("owner").alias("owner"), F.min(side).alias("side"))
+    bag = computed(likeness.bags, F.col("text"), "array<struct<shingle bigint, occurrences bigint>>")
+    shingles = materialize(owners.join(texts, "digest").withColumn("bag", bag).select("owner", "side", F.inline("bag")))
+    spread = with_totals(shingles, "shingle", hot_keys(shingles, "shingle"), _extremes(F.col("side")))
+    seen_elsewhere = spread.filter("least < greatest").groupBy("owner").agg(F.sum("occurrences").alias("shared"))
     shared, private = F.col("shared"), F.col("weight") - F.col("shared")
-    weighed = materialize(weighed.filter(shared / F.col("weight") >= likeness.threshold))
+    weighed = unsettled.join(seen_elsewhere, "owner").filter(shared / F.col("weight") >= likeness.threshold)
 
     # A partner brings its own private shingles into the union, and is no lighter than the lightest of the bucket.
-    bounded = _with_totals(weighed, "bucket", _mixed(side), lightest=F.min("weight"), least_private=F.min(private))
+    bounded = by_bucket(weighed, totals={"lightest": F.min("weight"), "least_private": F.min(private)})
     least_union = private + F.greatest("lightest", shared + F.col("least_private"))
     return materialize(bounded.filter(shared / least_union >= likeness.threshold).select(*members.columns))
 
 
-def _exhaustive_tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which every text outside its bucket's heaviest component probes all texts of that bucket."""
-    loads = members.groupBy("bucket", "component").agg(_load().alias("load"))
-    heaviest = F.max(F.struct("load", "component")).alias("main")
-    buckets = loads.groupBy("bucket").agg(heaviest, F.sum("load").alias("load"))
-    whole, outside = F.col("load"), F.col("load") - F.col("main.load")
-    seated = lookup(members, materialize(buckets.filter(outside > 0)), "bucket", "inner")
-    outsiders = seated.filter(F.col("component") != F.col("main.component"))
-    probes = outsiders.select("*", _piece(outside).alias("row"), _all_pieces(whole).alias("column"), F.lit(True))
-    targets = seated.select("*", _all_pieces(outside).alias("row"), _piece(whole).alias("column"), F.lit(False))
-    tiled = probes.union(targets).toDF(*seated.columns, "row", "column", "probe")
-    return tiled.withColumn("tile", F.xxhash64("bucket", "row", "column"))
+def _exhaustive_tiles(members: DataFrame, by_bucket: _Totals) -> DataFrame:
+    """Tiles in which every text outside the component of its bucket's best-connected one probes the whole bucket."""
+    centred = by_bucket(members, totals={"centre": F.max(F.struct("reach", "component")), "whole": F.sum(_load())})
+    is_outside, whole, outside = F.col("component") != F.col("centre.component"), F.col("whole"), F.col("outside")
+    seated = by_bucket(centred, totals={"outside": F.sum(F.when(is_outside, _load()))}).filter(outside > 0)
+    roles = F.when(is_outside, F.lit([True, False])).otherwise(F.lit([False]))
+    probe = F.col("probe")
+    return (
+        seated.withColumn("probe", F.explode(roles))
+        .withColumn("row", F.explode(F.when(probe, F.array(_piece(outside))).otherwise(_all_pieces(outside))))
+        .withColumn("column", F.explode(F.when(probe, _all_pieces(whole)).otherwise(F.array(_piece(whole)))))
+        .withColumn("tile", F.xxhash64("bucket", "row", "column"))
+    )

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessgov.llm.arrays import offsets_of, scramble, spans
-from accessgov.llm.columns import packed, unpacked, whole_text
-from accessgov.llm.tasks import computed, share
+from accessgov.llm.columns import packed, unpacked, whole_text, with_fields
+from accessgov.llm.tasks import computed, share, struct_array
 
 # The split that goes with the 50k rank files: contractions, then runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -199,10 +199,17 @@ def encode_and_verify(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     ``ids_sha256`` is that of the decimal ids with spaces between. ``decoded_sha256`` is that of the bytes to which
     they decode, and equals the digest of the text if nothing was lost.
     """
-    encoded = encode(packed(docs, text=F.col("text")), tokenizer)
+    shared = share(docs.sparkSession, tokenizer)
+
+    # One step for both directions, since each step in a task takes a Python process and buffers of its own.
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        return struct_array(token_ids=ids, decoded=shared.value.decode(ids))
+
+    both = computed(there_and_back, whole_text("row.text"), "struct<token_ids array<int>, decoded binary>")
     figures = {
         "n_tokens": F.size("token_ids").cast("bigint"),
         "ids_sha256": F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return unpacked(decode(encoded, tokenizer).withColumns(figures), "token_ids", *figures)
+    return unpacked(with_fields(packed(docs), both).withColumns(figures), "token_ids", *figures)

@@ -97,11 +97,11 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+def hot_keys(rows: DataFrame, key: str, rows_per_piece: int | None = None) -> DataFrame | None:
     """The hashes of the most frequent keys, null among them, with the ``_pieces`` each needs; None without any."""
-    most = PIECES_PER_PARTITION * _shuffle_partitions(rows)
-    counts = rows.groupBy(F.xxhash64(key).alias("_hot_key")).count().filter(F.col("count") > ROWS_PER_PIECE)
-    pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(most)).alias("_pieces")
+    most, rows_per_piece = PIECES_PER_PARTITION * _shuffle_partitions(rows), rows_per_piece or ROWS_PER_PIECE
+    counts = rows.groupBy(F.xxhash64(key).alias("_hot_key")).count().filter(F.col("count") > rows_per_piece)
+    pieces = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(most)).alias("_pieces")
     hot = materialize(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_hot_key", pieces))
     return None if hot.isEmpty() else hot
 

@@ -12,7 +12,7 @@ from accessgov.operators.cleaning import with_review_age
 from accessgov.operators.gaps import GAP_KEY
 from accessgov.operators.remediation import QUEUE_SCHEMA, apply_rules, is_critical
 from accessgov.policy import RemediationRules
-from accessgov.scale.concurrency import side_by_side
+from accessgov.scale.concurrency import all_at_once
 from accessgov.sources.workspace import materialize
 from accessgov.stores.tables import KeyedTable
 from accessgov.streaming.job import FeedJob
@@ -55,10 +55,11 @@ class RemediationStream(FeedJob):
         described = gaps.describe(gaps.rate_faults(rows, self._facts))
         entries = materialize(apply_rules(described, self._rules, F.to_date("detected_at")))
         # A record that was delivered out of turn replaces an entry, and may thereby take its ticket back.
-        changes = {
-            self.queue: (entries, None), self.tickets: (entries.filter(is_critical()), entries.filter("replaces"))
-        }
-        side_by_side(self._spark, lambda table: table.upsert(batch, *changes[table]), changes)
+        all_at_once(
+            self._spark,
+            lambda: self.queue.upsert(batch, entries),
+            lambda: self.tickets.upsert(batch, entries.filter(is_critical()), withdrawn=entries.filter("replaces")),
+        )
 
     def result(self) -> DataFrame:
         """The queue, with the time at which each entry was detected."""

@@ -30,6 +30,8 @@ from accessgov.sources.workspace import materialize, materialize_result
 # About how many shingles each side of a tile has. Every text counts for some more, which bounds their number too.
 TILE_LOAD = 200_000
 LOAD_PER_TEXT = 1_000
+# A bucket or class with more texts than this is never gathered in one task.
+CROWD = 200
 
 # Adds ``totals`` over each bucket to rows that are members of buckets.
 _Totals = Callable[..., DataFrame]
@@ -136,7 +138,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
         members = materialize(in_company.withColumn("component", F.coalesce("component", "digest")))
         first = F.min(_place(F.col("doc_id")).withField("digest", F.col("digest")))
         totals = {"first": first, "class_size": F.sum("copies")}
-        return with_totals(members, "component", hot_keys(members, "component"), totals).select(
+        return with_totals(members, "component", hot_keys(members, "component", CROWD), totals).select(
             "digest",
             F.col("first.doc_id").alias("class_id"),
             "class_size",
@@ -149,7 +151,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def _components(sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The ``component`` of the ``digest`` of every text that is linked to another."""
     memberships = sketches.select("digest", "weight", F.explode("buckets").alias("bucket"))
-    by_bucket = partial(with_totals, key="bucket", hot=hot_keys(memberships, "bucket"), costly=True)
+    by_bucket = partial(with_totals, key="bucket", hot=hot_keys(memberships, "bucket", CROWD), costly=True)
     in_company = by_bucket(memberships, totals={"load": F.sum(_load())}, costly=False).filter(F.col("load") > _load())
     reaching = in_company.withColumn("reach", F.sum("load").over(Window.partitionBy("digest"))).drop("load")
     members = materialize(by_bucket(reaching, totals={"pivot": F.max(F.struct("reach", "digest", "weight"))}))
@@ -188,7 +190,8 @@ def _extremes(value: Column) -> dict[str, Column]:
 def _links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The links found in the tiles, given each ``tile`` of each ``digest``, its ``component`` and if it is a probe."""
     seats = tiles.groupBy("tile", "digest", "component").agg(F.max("probe").alias("probe"))
-    by_tile = seats.join(texts, "digest").drop("digest").groupBy("tile")
+    # Tiles differ much in size, and ranges, unlike hashes, give every task about the same number of texts.
+    by_tile = seats.join(texts, "digest").drop("digest").repartitionByRange("tile").groupBy("tile")
     # Stored, because a task that is rerun may see its texts in another order, and join them by other links.
     return materialize(by_tile.applyInArrow(lambda tile: likeness.links(tile), "a binary, b binary"))
 

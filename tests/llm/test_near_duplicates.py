@@ -12,7 +12,6 @@ from accessgov.llm import jobs, near_duplicates
 from accessgov.llm.arrays import SparseRows, offsets_of
 from accessgov.llm.bag_minhash import shingle_bags, signatures
 from accessgov.llm.near_duplicates import drop_near_duplicates, duplicate_classes
-from accessgov.scale import joins
 from tests.helpers import bag, by_key, frame
 from tests.llm.corpus import prose, sample_texts, with_clashes, write_corpus
 
@@ -58,7 +57,7 @@ def test_the_job_finds_what_comparing_all_pairs_finds(spark, sample_dir):
 def test_crowded_buckets_lose_no_link(spark, configure, monkeypatch, pivots_link):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(near_duplicates, "TILE_LOAD", 20_000)
-    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 20)
+    monkeypatch.setattr(near_duplicates, "CROWD", 20)
     dice, template, chain = Random(0), prose("template", 100), prose("chain", 400)
     texts = [template + prose(n, dice.randrange(5, 60)) for n in range(90)]
     texts += [[word if dice.random() > 0.015 else f"new{n}" for word in texts[n % 9]] for n in range(60)]

@@ -9,13 +9,14 @@ A quote that was opened by mistake would swallow the records after it. It is cau
 because what closes it is the start of a later value, and so is not followed by a comma or the end of the line.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accessgov.errors import SourceError
-from accessgov.scale.sequences import with_running
-from accessgov.scale.totals import stack
-from accessgov.sources.workspace import materialize, materialize_each
+from accessgov.sources.workspace import materialize
 
 # Any whole fields, then one whose quote is not closed. A quote in the middle of a field, as in 5" disk, is just text.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -58,93 +59,65 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _chained(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Make both flags speak of a row together with all those before it in the window.
+def _in_both_cases(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``was_open`` and ``ends_open``, both ``if_closed`` and ``if_open`` at its block's start.
 
-    A row whose flags agree settles the state, whatever came before. Any other leaves it alone or turns it round.
+    A line whose flags agree settles the state, whatever came before. Any other leaves it alone or turns it round.
     """
+    so_far = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     opens, stays_open, turns = F.col("opens"), F.col("stays_open"), F.col("turns")
     settled = F.last(F.when(opens == stays_open, opens.cast("int") + turns), ignorenulls=True).over(so_far)
 
-    def ends_open(starts_open: bool) -> Column:
-        return (F.coalesce("settled", F.lit(int(starts_open))) + turns) % 2 == 1
+    def states(starts_open: bool) -> Column:
+        was_open = (F.coalesce("settled", F.lit(int(starts_open))) + turns) % 2 == 1
+        return F.struct(was_open.alias("was_open"), F.when(was_open, stays_open).otherwise(opens).alias("ends_open"))
 
-    return (
-        rows.withColumn("turns", F.count_if(opens & ~stays_open).over(so_far))
-        .withColumn("settled", settled)
-        .withColumns({"opens": ends_open(False), "stays_open": ends_open(True)})
-        .drop("turns", "settled")
-    )
+    counted = lines.withColumn("turns", F.count_if(opens & ~stays_open).over(so_far)).withColumn("settled", settled)
+    return counted.withColumns({"if_closed": states(False), "if_open": states(True)})
 
 
-def _marks(lines: DataFrame) -> DataFrame:
-    """The lines that can change the state or be at fault, and whether each ``ends_open``.
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Whether each block ``starts_open``, the line on which that ``open_record`` began, and its file's ``header`` line.
 
-    In front of each block stands one more mark, which has the state at its start and its ``last_line``.
+    This takes one row per block, as many as Spark itself has listed to plan the scan. A broken file is refused.
     """
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    starts = lines.groupBy(*_BLOCK).agg(
-        (F.min("line") - 1).alias("line"),
-        F.max("line").alias("last_line"),
-        F.lit(False).alias("opens"),
-        F.lit(True).alias("stays_open"),
-    )
-    suspect = F.coalesce("fault_if_closed", "fault_if_open").isNotNull()
-    changing = lines.filter(opens | ~stays_open | suspect).drop("text", "is_empty")
-    marks = materialize(_chained(stack([starts, changing]), Window.partitionBy(*_BLOCK).orderBy("line")))
-
-    in_file = Window.partitionBy("file").orderBy("block")
-    ends = marks.groupBy(*_BLOCK).agg(*(F.max_by(flag, "line").alias(flag) for flag in ("opens", "stays_open")))
-    blocks = _chained(ends, in_file).select(
-        *_BLOCK,
-        F.lag(opens, default=False).over(in_file).alias("starts_open"),
-        F.lead("block").over(in_file).isNull().alias("ends_file"),
-    )
-    return marks.join(blocks, _BLOCK).withColumn("ends_open", F.when(F.col("starts_open"), stays_open).otherwise(opens))
-
 
-def _pieces(marks: DataFrame) -> DataFrame:
-    """Each ``line`` of the records that span several, with the number of its ``record`` among those of its file."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
-    begins_record, next_mark = ~F.lag("ends_open", default=True).over(in_block), F.lead("line").over(in_block)
-    was_open = F.lag("ends_open", default=False).over(in_block)
-    fault = F.coalesce(
-        F.when(was_open, F.col("fault_if_open")).otherwise(F.col("fault_if_closed")),
-        F.when(F.col("ends_open") & F.col("ends_file") & next_mark.isNull(), "ends within a quoted value"),
-    )
-    spans = materialize(
-        marks.select(
-            *_BLOCK,
-            "ends_open",
-            begins_record.cast("int").alias("begun"),
-            F.when(begins_record, F.col("line")).otherwise(F.col("line") + 1).alias("first"),
-            F.coalesce(next_mark, F.first("last_line").over(in_block)).alias("last"),
-            fault.alias("fault"),
-        ).filter(F.col("ends_open") | F.isnotnull("fault"))
-    )
-    if broken := spans.dropna(subset="fault").orderBy(*_BLOCK, "first").first():
-        raise SourceError(f"{broken.file} {broken.fault}")
-    counted = with_running(spans, ["file"], ["first"], F.col("block"), before={"earlier": (F.sum, F.col("begun"))})
-    return counted.filter(F.col("first") <= F.col("last")).select(
-        F.explode(F.sequence("first", "last")).alias("line"), (F.zeroifnull("earlier") + F.col("begun")).alias("record")
-    )
+    def outcome(case: str) -> Column:
+        was_open = F.col(case)["was_open"]
+        fault = F.when(was_open, F.col("fault_if_open")).otherwise(F.col("fault_if_closed"))
+        return F.struct(F.max_by(f"{case}.ends_open", "line"), F.max(F.when(~was_open, F.col("line"))), F.max(fault))
+
+    first_filled = F.min(F.when(~F.col("is_empty"), F.col("line")))
+    blocks = lines.groupBy(*_BLOCK).agg(first_filled, outcome("if_closed"), outcome("if_open")).collect()
+    starts = []
+    for file, own_blocks in groupby(sorted(blocks), key=lambda row: row.file):
+        is_open, record, header = False, -1, -1
+        for _, block, first_line, *outcomes in own_blocks:
+            header = first_line if header < 0 and first_line is not None else header
+            starts.append((file, block, is_open, record, header))
+            is_open, begun, fault = outcomes[is_open]
+            if fault:
+                raise SourceError(f"{file} {fault}")
+            record = record if begun is None else begun
+        if is_open:
+            raise SourceError(f"{file} ends within a quoted value")
+    names = [*_BLOCK, "starts_open", "open_record", "header"]
+    return lines.sparkSession.createDataFrame(pa.table(dict(zip(names, zip(*starts)))))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The ``text`` of every record of the files, whose lines end in LF or CRLF, and whether it ``is_header``."""
     # Stored, because a second scan could choose other blocks once executors have come or gone.
-    lines = materialize(_lines(spark, path))
-    filled = lines.filter(~F.col("is_empty"))
-    first_lines = filled.filter(F.col("block") == 0).groupBy("file").agg(F.min("line").alias("line"))
-    pieces, headers = materialize_each(_pieces(_marks(lines)), first_lines.select("line", F.lit(True).alias("found")))
-
+    stored = materialize(_lines(spark, path))
+    # Blocks are few and large, so hashing them would give some tasks several and others none.
+    lines = _in_both_cases(stored.repartitionByRange(*_BLOCK))
+    state = F.when(F.col("starts_open"), F.col("if_open")).otherwise(F.col("if_closed"))
+    begun = F.max(F.when(~state["was_open"], F.col("line"))).over(Window.partitionBy(*_BLOCK).orderBy("line"))
+    known = lines.join(_block_starts(lines), _BLOCK)
+    is_piece = state["was_open"] | state["ends_open"]
+
+    pieces = known.filter(is_piece).withColumn("record", F.coalesce(begun, "open_record"))
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "\n")
-    joined = lines.join(pieces, "line").groupBy("file", "record")
-    long_records = joined.agg(F.min(F.struct("block", "line"))["line"].alias("line"), whole.alias("text"))
-    return (
-        filled.join(pieces, "line", "left_anti")
-        .select("line", "text")
-        .union(long_records.select("line", "text"))
-        .join(headers, "line", "left")
-        .select(F.rtrim("text", F.lit("\r")).alias("text"), F.isnotnull("found").alias("is_header"))
-    )
+    single = known.filter(~is_piece & ~F.col("is_empty")).select("line", "header", "text")
+    records = single.union(pieces.groupBy("record", "header").agg(whole))
+    return records.select(F.rtrim("text", F.lit("\r")).alias("text"), F.expr("line = header").alias("is_header"))

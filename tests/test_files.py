@@ -83,6 +83,7 @@ def test_source_columns_are_taken_by_name(spark, tmp_path, header_end, line_end,
 @pytest.mark.parametrize("last_value", ['a "b", c', "two\nlines"])
 def test_a_modest_file_is_split_even_if_a_value_spans_lines(spark, configure, tmp_path, last_value):
     configure("spark.sql.files.maxPartitionBytes", "1000")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1000")
     records = [(f"row {number}",) for number in range(1000)] + [(last_value,)]
     with (tmp_path / "source.csv").open("w", newline="") as file:
         csv.writer(file).writerows([("a",), *records])

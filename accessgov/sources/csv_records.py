@@ -29,6 +29,13 @@ _CLOSES_WITHIN_FIELD = rf'\A{_QUOTED_TEXT}"(?!,|\r*\z)'
 
 _BLOCK = ["file", "block"]
 
+# Faults travel as numbers, which Spark can aggregate without sorting.
+_BARE_CR, _STRAY_QUOTE = 1, 2
+_FAULTS = {
+    _BARE_CR: "has a line that ends in CR alone",
+    _STRAY_QUOTE: "has a stray quote that runs over the end of its line",
+}
+
 
 def leaves_quote_open(line: Column) -> Column:
     """Whether a line that begins a record ends within a quoted value."""
@@ -40,11 +47,12 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     continued = F.concat(F.lit('"'), text)
 
     def bare_cr(line: Column) -> Column:
-        found = (F.instr(text, "\r").between(1, F.length(text) - 1)) & line.rlike(_HAS_BARE_CR)
-        return F.when(found, "has a line that ends in CR alone")
+        has_inner_cr = text.contains("\r") & (F.instr(text, "\r") < F.length(text))
+        return F.when(has_inner_cr & line.rlike(_HAS_BARE_CR), _BARE_CR)
 
     stray_quote = text.contains('"') & text.rlike(_CLOSES_WITHIN_FIELD)
     return spark.read.text(path, lineSep="\n").select(
+        F.spark_partition_id().alias("task"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
@@ -53,27 +61,36 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         leaves_quote_open(text).alias("opens"),
         (~text.contains('"') | leaves_quote_open(continued)).alias("stays_open"),
         bare_cr(text).alias("fault_if_closed"),
-        F.when(stray_quote, "has a stray quote that runs over the end of its line")
-        .otherwise(bare_cr(continued))
-        .alias("fault_if_open"),
+        F.when(stray_quote, _STRAY_QUOTE).otherwise(bare_cr(continued)).alias("fault_if_open"),
     )
 
 
 def _in_both_cases(lines: DataFrame) -> DataFrame:
-    """Add whether each line ``was_open`` and ``ends_open``, both ``if_closed`` and ``if_open`` at its block's start.
+    """The state of each line, both ``if_closed`` and ``if_open`` at its block's start.
 
-    A line whose flags agree settles the state, whatever came before. Any other leaves it alone or turns it round.
+    A state says whether the line ``was_open`` and ``ends_open``, where in the block its ``record`` began, and what
+    ``fault`` it has. A line whose flags agree settles the state, whatever came before. Any other leaves it alone or
+    turns it round.
     """
-    so_far = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("task", *_BLOCK).orderBy("line")
+    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
     opens, stays_open, turns = F.col("opens"), F.col("stays_open"), F.col("turns")
-    settled = F.last(F.when(opens == stays_open, opens.cast("int") + turns), ignorenulls=True).over(so_far)
+    settled = F.last(F.when(opens == stays_open, opens.cast("int") + turns), ignorenulls=True).over(before)
 
-    def states(starts_open: bool) -> Column:
+    def state(starts_open: bool) -> Column:
         was_open = (F.coalesce("settled", F.lit(int(starts_open))) + turns) % 2 == 1
-        return F.struct(was_open.alias("was_open"), F.when(was_open, stays_open).otherwise(opens).alias("ends_open"))
+        return F.struct(
+            was_open.alias("was_open"),
+            F.when(was_open, stays_open).otherwise(opens).alias("ends_open"),
+            F.max(F.when(~was_open, F.col("line"))).over(so_far).alias("record"),
+            F.when(was_open, F.col("fault_if_open")).otherwise(F.col("fault_if_closed")).alias("fault"),
+        )
 
-    counted = lines.withColumn("turns", F.count_if(opens & ~stays_open).over(so_far)).withColumn("settled", settled)
-    return counted.withColumns({"if_closed": states(False), "if_open": states(True)})
+    # Blocks are few and large, so hashing them would give some tasks several and others none.
+    dealt = lines.repartitionById(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "task")
+    counted = dealt.withColumn("turns", F.count_if(opens & ~stays_open).over(before)).withColumn("settled", settled)
+    cases = state(False).alias("if_closed"), state(True).alias("if_open")
+    return counted.select(*_BLOCK, "line", "text", "is_empty", *cases)
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
@@ -83,9 +100,7 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     """
 
     def outcome(case: str) -> Column:
-        was_open = F.col(case)["was_open"]
-        fault = F.when(was_open, F.col("fault_if_open")).otherwise(F.col("fault_if_closed"))
-        return F.struct(F.max_by(f"{case}.ends_open", "line"), F.max(F.when(~was_open, F.col("line"))), F.max(fault))
+        return F.struct(F.max_by(f"{case}.ends_open", "line"), F.max(f"{case}.record"), F.max(f"{case}.fault"))
 
     first_filled = F.min(F.when(~F.col("is_empty"), F.col("line")))
     blocks = lines.groupBy(*_BLOCK).agg(first_filled, outcome("if_closed"), outcome("if_open")).collect()
@@ -97,7 +112,7 @@ def _block_starts(lines: DataFrame) -> DataFrame:
             starts.append((file, block, is_open, record, header))
             is_open, begun, fault = outcomes[is_open]
             if fault:
-                raise SourceError(f"{file} {fault}")
+                raise SourceError(f"{file} {_FAULTS[fault]}")
             record = record if begun is None else begun
         if is_open:
             raise SourceError(f"{file} ends within a quoted value")
@@ -106,17 +121,17 @@ def _block_starts(lines: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``text`` of every record of the files, whose lines end in LF or CRLF, and whether it ``is_header``."""
+    """The ``text`` of every record of the files, whose lines end in LF or CRLF, and whether it ``is_header``.
+
+    All lines are shuffled once, here. Reading the result shuffles only those of records that have several.
+    """
     # Stored, because a second scan could choose other blocks once executors have come or gone.
-    stored = materialize(_lines(spark, path))
-    # Blocks are few and large, so hashing them would give some tasks several and others none.
-    lines = _in_both_cases(stored.repartitionByRange(*_BLOCK))
+    lines = materialize(_in_both_cases(_lines(spark, path)))
     state = F.when(F.col("starts_open"), F.col("if_open")).otherwise(F.col("if_closed"))
-    begun = F.max(F.when(~state["was_open"], F.col("line"))).over(Window.partitionBy(*_BLOCK).orderBy("line"))
     known = lines.join(_block_starts(lines), _BLOCK)
     is_piece = state["was_open"] | state["ends_open"]
 
-    pieces = known.filter(is_piece).withColumn("record", F.coalesce(begun, "open_record"))
+    pieces = known.filter(is_piece).withColumn("record", F.coalesce(state["record"], "open_record"))
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"], "\n")
     single = known.filter(~is_piece & ~F.col("is_empty")).select("line", "header", "text")
     records = single.union(pieces.groupBy("record", "header").agg(whole))

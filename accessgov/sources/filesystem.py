@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -66,3 +66,14 @@ class TemporaryFolder(Location):
         """Remove the folder with all that was put into it."""
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+def first_file_has_columns(table: DataFrame) -> bool:
+    """Whether a Parquet table has a first file whose footer names all the table's columns. No job is run."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not len(files):
+        return False
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    stored = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    return all(map(stored.containsField, table.columns))

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from accessgov.errors import SourceError
 from accessgov.policy import FieldRules, RemediationRules
@@ -11,8 +10,8 @@ from accessgov.sources import rules
 from accessgov.sources.csv_files import read_source_csv
 from accessgov.sources.filesystem import Location
 from accessgov.sources.registry import read_registry
-from accessgov.sources.schemas import APP_COLUMNS, CONNECTION_COLUMNS, TABLES
-from accessgov.sources.tables import read_table, require_columns, table_path
+from accessgov.sources.schemas import APP_COLUMNS, CONNECTION_COLUMNS
+from accessgov.sources.tables import read_complete_table, table_path
 
 
 @dataclass(frozen=True)
@@ -36,9 +35,7 @@ class SourceFolder:
     def table(self, name: str) -> DataFrame:
         """A source with its declared schema, raw. One that lacks a declared column is refused."""
         if self._has_table(name):
-            path = table_path(self._path, name)
-            require_columns(path, self._spark.read.parquet(path).columns, StructType.fromDDL(TABLES[name]).names)
-            return read_table(self._spark, self._path, name)
+            return read_complete_table(self._spark, self._path, name)
         match name:
             case "app_inventory":
                 return read_source_csv(self._spark, self._file(self._names.inventory), APP_COLUMNS)

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from accessgov.errors import SourceError
+from accessgov.sources.filesystem import first_file_has_columns
 from accessgov.sources.schemas import TABLES
 
 MAX_SETTING_ROWS = 10_000
@@ -20,6 +21,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_complete_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As :func:`read_table`, but a table that lacks a declared column is refused."""
+    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if not first_file_has_columns(table):
+        # The table may be partitioned by the others. To tell, Spark lists it again and runs a job.
+        require_columns(path, spark.read.parquet(path).columns, table.columns)
+    return table
+
+
 def require_columns(source: str, found: Iterable[str], required: Iterable[str]) -> None:
     """Refuse a source that lacks a column, which would otherwise be read as blanks and reported as gaps."""
     present = set(found)

@@ -17,9 +17,9 @@ from accessgov.policy import FieldRule, RemediationRule
 from accessgov.sources import registry, rules, sheets
 from accessgov.sources.csv_files import export_csv, read_source_csv
 from accessgov.sources.folder import SourceFolder
-from accessgov.sources.schemas import CONNECTION_IDS
+from accessgov.sources.schemas import CONNECTION_IDS, TABLES
 from accessgov.sources.workspace import scratch_folder
-from tests.helpers import bag, by_key, csv_records, frame
+from tests.helpers import bag, by_key, csv_records, frame, write_tables
 
 TRICKY = [
     "a,b",
@@ -143,6 +143,22 @@ def test_a_missing_column_fails_at_once(spark, tmp_path):
         read_source_csv(spark, str(tmp_path), ["a", "b"])
 
 
+def test_the_columns_of_a_table_are_checked_without_a_job(spark, tmp_path):
+    sources, context = SourceFolder(spark, write_tables(tmp_path / "50% done")), spark.sparkContext
+    context.setJobGroup("column check", "")
+    try:
+        sources.table("connection_log")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("column check")
+
+
+def test_a_column_that_partitions_a_table_is_not_missing(spark, tmp_path):
+    staff = frame(spark, TABLES["staff_directory"], [("a@example.org", "Legal", "staff", None, None)])
+    staff.write.partitionBy("department").parquet(str(tmp_path / "staff_directory.parquet"))
+    assert bag(SourceFolder(spark, str(tmp_path)).table("staff_directory").select(*staff.columns)) == bag(staff)
+
+
 @pytest.mark.parametrize("value", ["one line", "two\nlines"])
 def test_a_short_record_is_filled_and_a_long_one_fails(spark, tmp_path, value):
     text = f'a,b\n1,"{value}"\n2\n3,"{value}",\n'

@@ -6,16 +6,20 @@ hashing", 1979). So when a corpus grows, only the documents of the shards that o
 nor a large group of copies can overfill a shard, since the address depends on the id.
 """
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accessgov.functions.numbers import total
 from accessgov.llm.columns import packed, unpacked
 from accessgov.scale.joins import lookup
 from accessgov.sources.workspace import materialize, materialize_result
 
 SHARD_BYTES = 16 << 20
+# About how much text one task writes at most, unless a single shard is larger.
+BYTES_PER_WRITER = 128 << 20
 
 ADDRESS_BITS = 60
 # The splits on this many successive bits are decided from one pass over the sizes.
@@ -54,7 +58,23 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     A null text has no bytes and a null id is hashed like any other. Every row is kept, with all its columns but for
     any of the three names. An empty table stays empty.
     """
-    directory = build_directory(docs, shard_bytes)
+    return _assigned(docs, build_directory(docs, shard_bytes), shard_bytes)
+
+
+def write_shards(docs: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Write each shard as one Parquet file in ``shard=NAME`` below a new folder; return the documents as stored.
+
+    The rows are those of :func:`assign_shards`. A larger corpus is written by more tasks, not by larger ones.
+    """
+    spark, directory = docs.sparkSession, build_directory(docs, shard_bytes)
+    (corpus_bytes,) = directory.agg(total("bytes")).first()
+    writers = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(corpus_bytes / BYTES_PER_WRITER))
+    assigned = _assigned(docs, directory, shard_bytes)
+    assigned.repartitionById(writers, _writer(F.col("shard"), writers)).write.partitionBy("shard").parquet(path)
+    return spark.read.schema(assigned.schema).parquet(path)
+
+
+def _assigned(docs: DataFrame, directory: DataFrame, shard_bytes: int) -> DataFrame:
     overflowing = (F.col("bytes") > shard_bytes) & (F.col("bytes") > F.col("largest"))
     bucket_count, overflows = directory.agg(F.count("*"), F.count_if(overflowing)).first()
 
@@ -79,11 +99,13 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     return unpacked(placed, "shard", "depth", "bytes")
 
 
-def write_shards(docs: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write each shard as one Parquet file in ``shard=NAME`` below a new folder; return the documents as stored."""
-    assigned = assign_shards(docs, shard_bytes)
-    assigned.repartition("shard").write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema(assigned.schema).parquet(path)
+def _writer(shard: Column, writers: int) -> Column:
+    """The task that writes a shard. Each takes an equal range of the addresses, and so an equal share of the bytes.
+
+    Overflow pages, which all have one address, are spread by the hash of their names.
+    """
+    leading_bits = F.conv(F.rpad(F.substring(shard, 2, 32), 32, "0"), 2, 10).cast("bigint")
+    return F.when(shard.contains("-"), F.hash(shard)).otherwise(F.shiftright(leading_bits * writers, 32).cast("int"))
 
 
 def _addressed(docs: DataFrame) -> DataFrame:

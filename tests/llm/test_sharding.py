@@ -54,6 +54,15 @@ def test_odd_rows_are_all_written_and_identical_ones_fill_pages(spark, tmp_path)
     assert Counter(path.parent.name for path in tmp_path.rglob("*.parquet")) == {f"shard={name}": 1 for name in sizes}
 
 
+def test_a_larger_corpus_is_written_by_more_tasks_of_even_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "BYTES_PER_WRITER", 10 * LIMIT)
+    docs = frame(spark, DOCUMENTS, [(n, "x" * 50, None, "one") for n in range(3_200)])
+    stored = write_shards(docs, str(tmp_path / "shards"), 8 * LIMIT)
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).alias("task")
+    written = by_key(stored.groupBy(task).agg(F.sum("bytes").alias("total")), "task", "total")
+    assert len(written) == 16 and max(written.values()) < 13 * LIMIT
+
+
 def test_the_command_line_writes_the_shards_and_their_list(spark, sample_dir, tmp_path):
     assert main(["document_shards", "--input", sample_dir, "--output", str(tmp_path)], spark) == 0
     docs = jobs.read(spark, sample_dir, "documents")

@@ -3,7 +3,7 @@
 import csv
 import io
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -97,6 +97,21 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the stages of some work write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def new_stage() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first = new_stage()
+    work()
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, new_stage()))
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def csv_records(folder: Path) -> list[dict[str, str]]:
     """The records of an export in the order of its files, read without Spark."""
     records = []

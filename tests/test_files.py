@@ -19,7 +19,7 @@ from accessgov.sources.csv_files import export_csv, read_source_csv
 from accessgov.sources.folder import SourceFolder
 from accessgov.sources.schemas import CONNECTION_IDS, TABLES
 from accessgov.sources.workspace import scratch_folder
-from tests.helpers import bag, by_key, csv_records, frame, write_tables
+from tests.helpers import bag, by_key, csv_records, frame, rows_shuffled, write_tables
 
 TRICKY = [
     "a,b",
@@ -92,6 +92,16 @@ def test_a_modest_file_is_split_even_if_a_value_spans_lines(spark, configure, tm
     assert max(bag(rows.select(F.spark_partition_id())).values()) < len(records) / 3
 
 
+@pytest.mark.parametrize("codec", [None, "gzip"])
+def test_only_records_of_several_lines_are_shuffled(spark, configure, tmp_path, codec):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    records = [(f"row {number}",) for number in range(1000)] + [('many "lines"\n' * 20 + "end",)]
+    export_csv(frame(spark, "a string", records), str(tmp_path), codec=codec)
+    read = []
+    assert rows_shuffled(spark, lambda: read.extend(read_source_csv(spark, str(tmp_path), ["a"]).collect())) < 100
+    assert bag(read) == bag(records)
+
+
 @pytest.fixture
 def as_if_huge(configure):
     """Cut every file into blocks shorter than some of its records."""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from accessgov.scale.key_sets import KeySet, match
 from accessgov.sources.filesystem import Location
 from accessgov.sources.workspace import materialize, replacing
 
@@ -25,12 +26,6 @@ _COMPLETE = "_COMPLETE"
 CHANGES_PER_SNAPSHOT = 50
 
 
-def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on all columns of ``keys``, in which nulls are equal."""
-    same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
-    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), same, how)
-
-
 def _next_number(is_complete: Callable[[int], bool]) -> int:
     """The number after that of the last complete batch, found by doubling and halving."""
     if not is_complete(1):
@@ -177,7 +172,7 @@ class KeyedTable:
         """
         changes = rows.withColumn("removed", F.lit(False))
         if withdrawn is not None:
-            gone = _match(withdrawn.select(*self._key), rows.select(*self._key), "left_anti")
+            gone = match(withdrawn.select(*self._key), rows.select(*self._key), "left_anti")
             changes = changes.unionByName(gone.withColumn("removed", F.lit(True)), allowMissingColumns=True)
         self._changes.write(batch, changes)
         snapshot, later = self._layers(batch + 1)
@@ -190,10 +185,12 @@ class KeyedTable:
 
         ``among`` has some or all of the key's columns and limits the result to their values. It is applied at the
         scans, so that looking up a few keys shuffles nothing else. ``since`` leaves out the rows of earlier days.
+        Of the snapshot, little more is shuffled than the rows that have changed since.
         """
+        wanted = None if among is None else KeySet(among)
 
         def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if among is None else _match(rows, among.distinct(), "left_semi")
+            return rows if wanted is None else wanted.kept_in(rows)
 
         snapshot, later = self._layers(self.next_batch() if before is None else before)
         base = narrowed(self._snapshots.read(snapshot, since)).drop("batch")
@@ -203,7 +200,9 @@ class KeyedTable:
         present = self._latest(changes, later).filter(~F.col("removed")).select(*base.columns)
         if since is not None:
             present = present.filter(self._day >= since.isoformat())
-        return _match(base, changes.select(*self._key), "left_anti").unionByName(present)
+        changed = changes.select(*self._key)
+        unchanged = KeySet(changed).dropped_from(base) if among is None else match(base, changed, "left_anti")
+        return unchanged.unionByName(present)
 
     def changes(self, batches: range) -> DataFrame:
         """For each key that these complete batches of changes touched, its last row and whether it was ``removed``."""

@@ -8,11 +8,22 @@ from pyspark.sql import functions as F
 from accessgov.plans import audit, departments, intake, maintenance, tickets
 from accessgov.plans.estate import FEED_END, RUN_DATE, Estate
 from accessgov.plans.statements import load_statements
+from accessgov.scale import key_sets
 from accessgov.stores import tables
 from accessgov.stores.connections import ConnectionStore, MapStore
 from accessgov.stores.tables import DailyTable, KeyedTable
 from accessgov.stores.tickets import TicketStore
-from tests.helpers import APP, CONNECTION, assert_matches_sql, bag, by_key, csv_records, frame, write_tables
+from tests.helpers import (
+    APP,
+    CONNECTION,
+    assert_matches_sql,
+    bag,
+    by_key,
+    csv_records,
+    frame,
+    rows_shuffled,
+    write_tables,
+)
 
 STATEMENTS = load_statements()
 PAIRS = "k string, v int"
@@ -37,6 +48,22 @@ def test_a_keyed_table_shows_the_latest_row_of_each_key(spark, tmp_path, monkeyp
     assert bag(table.read(before=2, among=some)) == bag([("b", 0), (None, 1)])
 
 
+def test_reading_a_keyed_table_shuffles_few_of_its_unchanged_rows(spark, as_if_large, tmp_path, monkeypatch):
+    table, first = KeyedTable(spark, str(tmp_path), PAIRS, ["k"]), dict.fromkeys([None, *map(str, range(5000))], 0)
+    changes = dict.fromkeys([None, "new", *map(str, range(0, 5000, 100))], 1)
+    table.replace(0, frame(spark, PAIRS, first.items()).coalesce(2))
+    table.upsert(1, frame(spark, PAIRS, changes.items()))
+    some = frame(spark, "k string", [("1",), ("1",), ("100",), (None,), ("absent",)])
+
+    def read():
+        assert bag(table.read()) == bag((first | changes).items())
+        assert bag(table.read(among=some)) == bag([("1", 0), ("100", 1), (None, 1)])
+
+    assert rows_shuffled(spark, read) < 1000
+    monkeypatch.setattr(key_sets, "MAX_WORDS", 1)
+    assert rows_shuffled(spark, read) > 1000
+
+
 def test_a_batch_that_was_not_completed_does_not_count(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path), DATED)
     table.append(1, frame(spark, DATED, [("a", RUN_DATE), ("old", date(2020, 1, 1))]))

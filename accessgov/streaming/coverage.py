@@ -1,32 +1,25 @@
 """Each department's connection counts, kept current."""
 
-from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from accessgov.functions import risk
 from accessgov.functions.dates import time_slot
 from accessgov.functions.numbers import coverage_percent
 from accessgov.operators import feeds
-from accessgov.scale.totals import add_up
-from accessgov.sources.filesystem import Location
+from accessgov.scale.key_sets import KeySet
+from accessgov.scale.totals import add_up, stack
 from accessgov.sources.workspace import materialize, materialize_each
 from accessgov.stores.tables import KeyedTable
-from accessgov.streaming.job import FeedJob, read_files
-
-# Connections share an entry of the state store with about so many others, since each entry costs a call into Python.
-CONNECTIONS_PER_ENTRY = 500
-LEAST_ENTRIES = 256
+from accessgov.streaming.job import FeedJob
 
 _SCHEMA = (
     "department string, total_connections bigint, active_connections bigint, undocumented bigint, coverage_pct double"
 )
-# A record's version is the microsecond of its change and its update's id. The log's records have -1 for the former,
-# and the number of the start that sent them for the latter. A deleted connection is one without an application.
+# A record's version is the microsecond of its change and its update's id. The log's records have none, and so are
+# older than any of the feed's. A deleted connection is one without an application.
 _RECORD = {
     "connection_id": "string",
     "app_id": "string",
@@ -37,43 +30,11 @@ _RECORD = {
 _RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _RECORD.items())
 
 
-def replacements(records: DataFrame, entries: int) -> DataFrame:
-    """Of a stream of records, the feed's that become current, with ``sign`` 1, and those that they replace, with -1.
-
-    The current record of every connection is in the state store. The log's records only set that state.
-    """
-    columns = list(_RECORD)
-
-    # These functions are nested so that they travel with the task, and executors need not have the package.
-    def newest(*parts: pd.DataFrame | None) -> pd.DataFrame:
-        return pd.concat(parts).sort_values(["changed", "update_id"]).drop_duplicates("connection_id", keep="last")
-
-    def thin_out(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            yield from (newest(same_origin) for _, same_origin in part.groupby(part["changed"] < 0))
-
-    def advance(_: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before, arrived = pd.DataFrame(dict(zip(columns, state.get))) if state.exists else None, None
-        for part in parts:
-            before = newest(before, part.loc[part["changed"] < 0, columns])
-            arrived = newest(arrived, part.loc[part["changed"] >= 0, columns])
-        after = newest(before, arrived)
-        state.update(tuple(after[name].tolist() for name in columns))
-        both = pd.concat([after.assign(sign=1), before.assign(sign=-1)], ignore_index=True)
-        yield both.drop_duplicates(["connection_id", "changed", "update_id"], keep=False)
-
-    # Thinned out first, so that a connection with very many updates reaches its task as a few rows.
-    thinned = records.mapInPandas(thin_out, _RECORD_SCHEMA)
-    by_entry = thinned.withColumn("entry", F.pmod(F.xxhash64("connection_id"), F.lit(entries))).groupBy("entry")
-    state_schema = ", ".join(f"{name} array<{kind}>" for name, kind in _RECORD.items())
-    signed = f"{_RECORD_SCHEMA}, sign bigint"
-    return by_entry.applyInPandasWithState(advance, signed, state_schema, "update", GroupStateTimeout.NoTimeout)
-
-
 class DepartmentCoverage(FeedJob):
     """Counts everything when it starts, and then only adds what each batch puts in and subtracts what it takes out.
 
-    A restart thereby takes in the changes of the inventory and of the log.
+    A restart thereby takes in the changes of the inventory and of the log. A batch scans the stored records for those
+    of its own connections, and shuffles little else.
     """
 
     connection_fields = ("app_id", "connection_status")
@@ -83,16 +44,11 @@ class DepartmentCoverage(FeedJob):
         self._departments, self._log = materialize_each(current_apps, current_connections)
         self._fed = KeyedTable(spark, f"{folder}/connections", _RECORD_SCHEMA, ["connection_id"])
         self._coverage = KeyedTable(spark, f"{folder}/coverage", _SCHEMA, ["department"])
-        self._log_records = Location(spark, f"{folder}/log_records")
-        self._entries = Location(spark, f"{folder}/_STATE_ENTRIES")
-        if not self._log_records.exists():
-            self._entries.write_text(str(max(LEAST_ENTRIES, self._log.count() // CONNECTIONS_PER_ENTRY)))
-        self._send_changes_of_log()
         self._count_everything()
-        self._last_counted: int | None = None
+        self._last_counted: int | None = max(self._fed.next_batch() - 1, 0)
 
     def events(self, *streams: DataFrame) -> DataFrame:
-        """The :func:`replacements` that the feed makes."""
+        """The feed's records."""
         (feed,) = streams
         updates = feeds.usable_updates(feed).withColumns(
             {
@@ -100,15 +56,16 @@ class DepartmentCoverage(FeedJob):
                 "changed": time_slot("changed_at", timedelta(microseconds=1)),
             }
         )
-        of_log = read_files(self._spark, _RECORD_SCHEMA, str(self._log_records))
-        return replacements(updates.select(*_RECORD).union(of_log), int(self._entries.read_text()))
+        return updates.select(*_RECORD).dropna(subset="changed")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        signed = materialize(rows)
-        self._fed.upsert(batch, signed.filter("sign > 0"))
-        # After a stop, a batch may be counted already, or may have been planned before the log changed.
-        if self._last_counted == batch - 1:
-            self._count(self._coverage.read().drop("coverage_pct"), signed)
+        replaced = materialize(self._replacements(materialize(rows), batch))
+        last_counted, self._last_counted = self._last_counted, None
+        self._fed.upsert(batch, replaced.select("new.*"))
+        # After a stop, a batch may be counted already.
+        if last_counted == batch - 1:
+            signed = F.array(F.col("new").withField("sign", F.lit(1)), F.col("old").withField("sign", F.lit(-1)))
+            self._count(self._coverage.read().drop("coverage_pct"), replaced.select(F.inline(signed)))
         else:
             self._count_everything()
         self._last_counted = batch
@@ -117,16 +74,13 @@ class DepartmentCoverage(FeedJob):
         """The counts and coverage of every department."""
         return self._coverage.read()
 
-    def _send_changes_of_log(self) -> None:
-        """Add to the stream of the log's records those that differ from the last ones sent."""
-        values, records, start = F.struct(*self.connection_fields), self._log, 0
-        if self._log_records.exists():
-            sent = self._spark.read.schema(_RECORD_SCHEMA).parquet(str(self._log_records))
-            start = (sent.agg(F.max("update_id")).first()[0] or 0) + 1
-            last_sent = sent.groupBy("connection_id").agg(F.max_by(values, "update_id").alias("sent"))
-            records = self._log.join(last_sent, "connection_id", "full").filter(~values.eqNullSafe(F.col("sent")))
-        version = {"changed": F.lit(-1).cast("bigint"), "update_id": F.lit(start).cast("bigint")}
-        records.withColumns(version).select(*_RECORD).write.mode("append").parquet(str(self._log_records))
+    def _replacements(self, records: DataFrame, batch: int) -> DataFrame:
+        """Each ``new`` record of a batch that becomes current, with the ``old`` one that it replaces, if any."""
+        touched, record = records.select("connection_id"), F.struct("changed", "update_id", *self._log.columns)
+        known = stack([self._fed.read(before=batch, among=touched), KeySet(touched).kept_in(self._log)])
+        sides = stack([known.withColumn("old", record), records.withColumn("new", record)])
+        newest = sides.groupBy("connection_id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        return newest.filter(F.isnull("old") | (F.col("new") > F.col("old"))).select("old", "new")
 
     def _count_everything(self) -> None:
         fed = self._fed.read().select(*self._log.columns)

@@ -14,7 +14,7 @@ from accessgov.plans import streams
 from accessgov.plans.catalog import STREAM_JOBS
 from accessgov.sources.filesystem import Location
 from tests.awkward import awkward_tables
-from tests.helpers import APP, CONNECTION, arrow_table, bag, write_tables
+from tests.helpers import APP, CONNECTION, arrow_table, bag, rows_shuffled, write_tables
 
 START = datetime(2026, 3, 9)
 
@@ -135,6 +135,14 @@ def test_a_connection_counts_only_where_it_is_now(small, receive):
     assert receive(job, connection_updates=[update(2, at(days=2))]) == bag([("Finance", *nothing), ("Legal", *nothing)])
 
 
+def test_coverage_moves_only_the_connections_that_a_batch_names(spark, receive, tmp_path):
+    log = [CONNECTION | {"connection_id": f"C{number}"} for number in range(2000)]
+    sources = write_tables(tmp_path / "tables", app_inventory=[APP], connection_log=log)
+    job = streams.department_coverage(spark, sources, str(tmp_path / "state"))
+    assert rows_shuffled(spark, lambda: receive(job, connection_updates=[update(1, START, change_type="DELETE")])) < 100
+    assert bag(job.result()) == bag([("Finance", 1999, 1999, 0, 100.0)])
+
+
 def test_a_late_change_counts_in_its_own_hour(small, receive):
     job = streams.hourly_risk(*small)
     first = update(1, at(minutes=59), connection_status="PENDING")

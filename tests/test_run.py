@@ -73,6 +73,24 @@ def test_a_stopped_run_is_finished_by_starting_it_again(spark, sources, awkward_
     assert files_of(reports) == finished
 
 
+@pytest.mark.parametrize("log_changes", [False, True])
+def test_a_restart_keeps_its_written_reports_unless_a_source_has_changed(spark, sources, tmp_path, log_changes):
+    def stop(name):
+        raise InterruptedError
+
+    reports = tmp_path / "reports"
+    with pytest.raises(InterruptedError):
+        run_audit(spark, str(sources), str(reports), FIRST, on_published=stop)
+    written = files_of(reports / "master_map") | files_of(reports / "governance_gaps")
+    if log_changes:
+        (sources / "connection_log.csv").write_text(f"{','.join(CONNECTION_COLUMNS)}\nonly,,,,,,\n")
+    assert run_audit(spark, str(sources), str(reports), FIRST).is_complete()
+    if log_changes:
+        assert [record["connection_id"] for record in csv_records(reports / "master_map")] == ["only"]
+    else:
+        assert written and written.items() < files_of(reports).items()
+
+
 @pytest.mark.parametrize(
     ("name", "written", "instead"),
     [

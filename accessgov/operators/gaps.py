@@ -226,15 +226,24 @@ def gap_report(gaps: DataFrame) -> DataFrame:
 
 def find_findings(facts: DataFrame, connections: DataFrame, required: Requirements = REQUIRED_PRODUCTS) -> DataFrame:
     """One row per ``FINDING_KEY`` with its ``risk_range``. A connection that lacks an id cannot be followed."""
+    return app_findings(facts, connections, required).unionByName(connection_findings(facts, connections))
+
+
+def app_findings(facts: DataFrame, connections: DataFrame, required: Requirements = REQUIRED_PRODUCTS) -> DataFrame:
+    """The findings about the applications in ``facts``, all of whose connections must be among those given."""
     per_app = per_application(connections, (), required)
-    on_apps = app_faults(facts, per_app, GAP_TYPES, required).withColumnRenamed("value", "subject")
+    faults = app_faults(facts, per_app, GAP_TYPES, required).withColumnRenamed("value", "subject")
+    return faults.select(*FINDING_KEY, "risk_range")
+
+
+def connection_findings(facts: DataFrame, connections: DataFrame) -> DataFrame:
+    """The findings that these connections' own records show."""
     merged = (
         connection_faults(connections.dropna(subset=["app_id", "connection_id"]))
         .groupBy("gap_type", "app_id", F.col("connection_id").alias("subject"))
         .agg(F.max("level").alias("level"))
     )
-    on_connections = rate_faults(merged, facts.select("app_id", "app_level"))
-    return on_apps.select(*FINDING_KEY, "risk_range").unionByName(on_connections)
+    return rate_faults(merged, facts.select("app_id", "app_level"))
 
 
 def compare_findings(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from accessgov.operators import gaps, remediation, tickets
 from accessgov.operators.cleaning import with_review_age
 from accessgov.plans.estate import FEED_END, RUN_DATE, Estate, output_path
 from accessgov.scale.concurrency import all_at_once
+from accessgov.scale.key_sets import KeySet
+from accessgov.scale.totals import stack
 from accessgov.sources.workspace import materialize, materialize_each, scratch_scope
 from accessgov.stores.audit_trail import RunLog
 from accessgov.stores.connections import ConnectionStore
@@ -39,6 +41,31 @@ def finding_changes(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE,
     return gaps.compare_findings(*(gaps.find_findings(facts, log) for log in estate.logs_around_feed(until)))
 
 
+def _audit_changes(
+    facts: DataFrame, inventory: InventoryStore, log: ConnectionStore, since: date, today: date
+) -> tuple[DataFrame, DataFrame]:
+    """The findings about all that the last merges or the days ``since`` can have affected, and the list of those.
+
+    Which findings a connection has depends only on its record and on whether that is stale. Which an application has
+    depends only on its record and on the products that it is connected to.
+    """
+    earlier = with_review_age(log.read(), since).withColumnRenamed("is_stale", "was_stale")
+    aged = with_review_age(earlier, today).filter("is_stale != was_stale").withColumn("sign", F.lit(0))
+    fields = ("connection_id", "app_id", "iam_product_id", "connection_status", "last_reviewed", "sign")
+    facts, moved = materialize_each(facts, stack([log.last_merge(), aged]).select(*fields))
+    links = moved.filter("sign != 0").groupBy("app_id", "iam_product_id").agg(F.sum("sign").alias("gained"))
+    apps = materialize(links.filter("gained != 0").select("app_id").union(inventory.last_merge()).dropna().distinct())
+
+    changed_apps = KeySet(apps)
+    their_connections = with_review_age(changed_apps.candidates_in(log.read()), today)
+    findings = [
+        gaps.app_findings(changed_apps.kept_in(facts), their_connections),
+        gaps.connection_findings(facts, with_review_age(moved.filter("sign >= 0"), today)),
+    ]
+    audited = apps.select("app_id", F.lit(False)).union(moved.select("connection_id", F.lit(True)))
+    return stack(findings), audited.toDF("id", "is_connection")
+
+
 def weekly_audit_cycle(
     spark: SparkSession,
     data_dir: str,
@@ -51,7 +78,8 @@ def weekly_audit_cycle(
 
     Each run merges what both feeds have delivered since the last into the stored inventory and log, and is logged.
     The result has one row per episode, which is an unbroken series of runs with the same finding. Its deadline is set
-    by its first run and never moves. A run that is in the log already is skipped.
+    by its first run and never moves. A run that is in the log already is skipped. The first run of a call audits
+    everything, since the sources may have changed; later ones audit what the feeds and the week can have affected.
     """
     estate, folder = Estate(spark, data_dir), output_path(spark, output_dir, "audit_cycle")
     inventory, log = InventoryStore(spark, folder), ConnectionStore(spark, folder)
@@ -75,9 +103,14 @@ def weekly_audit_cycle(
             lambda: inventory.merge(app_feed.filter(is_new), estate.field_rules),
             lambda: log.merge(log_feed.filter(is_new)),
         )
-        facts, connections = materialize_each(gaps.app_facts(inventory.read()), log.read().drop("reviewed_by", "notes"))
-        findings = gaps.find_findings(facts, with_review_age(connections, now.date()))
-        episodes.follow(remediation.apply_rules(findings, estate.rules, now.date()), now.date())
+        # Findings carry no name, and choosing each application's would take a sort of the whole inventory.
+        facts = gaps.app_facts(inventory.read()).drop("app_name")
+        if now == due[0]:
+            facts, connections = materialize_each(facts, log.read().drop("reviewed_by", "notes", "last_update_id"))
+            findings, audited = gaps.find_findings(facts, with_review_age(connections, now.date())), None
+        else:
+            findings, audited = _audit_changes(facts, inventory, log, since.date(), now.date())
+        episodes.follow(remediation.apply_rules(findings, estate.rules, now.date()), now.date(), audited)
         runs.append(now, episodes.tally(now.date()))
 
     for span in zip([previous, *due], due):

@@ -31,6 +31,10 @@ class KeySet:
         candidates = self._sifted(rows, True) if self._is_worth_sifting(rows) else rows
         return match(candidates, self._keys.distinct(), "left_semi")
 
+    def candidates_in(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys, and maybe some others. A large table is not shuffled for this."""
+        return self._sifted(rows, True) if self._is_worth_sifting(rows) else self.kept_in(rows)
+
     def dropped_from(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
         if not self._is_worth_sifting(rows):

@@ -65,6 +65,13 @@ class ConnectionStore:
         """The surviving connections, each with the ``last_update_id`` that set it."""
         return _alive(self._table.read())
 
+    def last_merge(self) -> DataFrame:
+        """The connections as the last merge has set them, with ``sign`` 1, and as they were before it, with -1."""
+        batch = self._table.next_batch() - 1
+        after = self._table.changes(range(batch, batch + 1)).drop("removed")
+        before = self._table.read(before=batch, among=after.select(*_KEY))
+        return _alive(stack([after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))]))
+
 
 class MapStore:
     """The master map with one row per connection.

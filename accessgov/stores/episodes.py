@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessgov.operators.gaps import FINDING_KEY
+from accessgov.operators.gaps import CONNECTION_GAP_TYPES, FINDING_KEY
+from accessgov.scale.key_sets import KeySet
 from accessgov.sources.schemas import text_schema
 from accessgov.stores.tables import KeyedTable
 
@@ -21,10 +22,18 @@ class EpisodeStore:
         key = [*FINDING_KEY, "first_seen"]
         self._table = KeyedTable(spark, f"{folder}/episodes", schema, key, day=F.col("resolved_on"))
 
-    def follow(self, findings: DataFrame, day: date) -> None:
-        """Open an episode for each new finding and resolve those that are gone. Doing so twice changes nothing."""
-        finding = F.struct(*FINDING_KEY).alias("finding")
-        ongoing = self._table.read(since=date.max).select(finding, F.struct("first_seen", *_TERMS).alias("ongoing"))
+    def follow(self, findings: DataFrame, day: date, audited: DataFrame | None = None) -> None:
+        """Open an episode for each new finding and resolve those that are gone. Doing so twice changes nothing.
+
+        If only some applications and connections were ``audited``, each a row with its ``id`` and whether it
+        ``is_connection``, then the findings must be just theirs, and all other episodes stay as they are.
+        """
+        finding, unresolved = F.struct(*FINDING_KEY).alias("finding"), self._table.read(since=date.max)
+        if audited is not None:
+            is_connection = F.col("gap_type").isin(*CONNECTION_GAP_TYPES)
+            about = F.when(is_connection, F.col("subject")).otherwise(F.col("app_id"))
+            unresolved = KeySet(audited).kept_in(unresolved.withColumns({"id": about, "is_connection": is_connection}))
+        ongoing = unresolved.select(finding, F.struct("first_seen", *_TERMS).alias("ongoing"))
         found = findings.select(finding, F.struct(F.lit(day).alias("first_seen"), *_TERMS).alias("found"))
         changed = ongoing.join(found, "finding", "full").filter(F.isnull("ongoing") | F.isnull("found"))
         resolved_on = F.when(F.isnull("found"), day).alias("resolved_on")

@@ -37,6 +37,11 @@ class InventoryStore:
         improved = best_per_application(stack([touched, offered_values(feed, rules)])).exceptAll(touched)
         self._table.upsert(self._table.next_batch(), improved)
 
+    def last_merge(self) -> DataFrame:
+        """The ``app_id`` of each application that the last merge has written."""
+        batch = self._table.next_batch() - 1
+        return self._table.changes(range(batch, batch + 1)).select("app_id")
+
     def read(self) -> DataFrame:
         """The inventory as it stands, with the ``merge_result`` that says what the feed has done to each row."""
         return merged_inventory(self._table.read())

@@ -8,7 +8,7 @@ from accessgov.errors import GovernanceError
 from accessgov.plans import maintenance, streams, tickets
 from accessgov.stores.tickets import TicketStore
 from tests.awkward import awkward_tables
-from tests.helpers import APP, CONNECTION, bag, by_key, write_tables
+from tests.helpers import APP, CONNECTION, bag, by_key, rows_shuffled, write_tables
 from tests.test_streaming import at, deliver, update
 
 FEEDS = ("app_updates", "connection_updates")
@@ -117,3 +117,19 @@ def test_the_weekly_cycle_goes_on_where_it_stopped_and_never_moves_a_deadline(sp
     assert [row[1:4] for row in log] == [(1, 1, 0), (1, 0, 0), (0, 0, 1), (1, 1, 0), (1, 0, 0)]
     with pytest.raises(GovernanceError, match="later day"):
         cycle(5)
+
+
+def test_a_later_week_audits_only_what_has_changed_or_aged(spark, tmp_path):
+    log = [CONNECTION | {"connection_id": f"C{number}", "connection_status": None} for number in range(2000)]
+    log.append(CONNECTION | {"connection_id": "ageing", "last_reviewed": "2025-09-12"})
+    feed = [update(1, at(days=1))]
+    sources = write_tables(tmp_path, app_inventory=[APP], connection_log=log, connection_updates=feed)
+    results = []
+    one, two = (
+        rows_shuffled(spark, lambda: results.append(tickets.weekly_audit_cycle(spark, sources, weeks=weeks)))
+        for weeks in (1, 2)
+    )
+    assert two - one < 500
+    changed = results[-1].filter("'2026-03-16' IN (first_seen, resolved_on)")
+    assert by_key(changed, "subject", "resolved_on") == {"C1": date(2026, 3, 16), "ageing": None}
+    assert results[-1].count() == 2001
